@@ -1,0 +1,130 @@
+"""Gradient boosting over rows that are spread across the cluster.
+
+The rows are binned once. For each level of a round's trees, every task sums the gradients of its
+own rows into histograms, a shuffle adds up each node's histograms, and the task that receives them
+chooses the node's split. Only the splits are collected. After each round the updated margins are
+written to the shared folder, so the lineage stays one step long and a lost executor costs one task.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import closing
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskframe.cluster import ENSEMBLE_ROWS, parallelism
+from riskframe.functions.vectors import from_matrix, to_matrix
+from riskframe.models.histograms import Bins, Block, BoostingSettings, RoundTrees, Splits
+from riskframe.sources.folders import RollingCheckpoint
+
+_STATE_SCHEMA = "cells binary, target int, copies bigint, row_key bigint, margins array<double>"
+_SPLIT_SCHEMA = "node bigint, total binary, cell bigint, gain double, sides binary"
+
+# Bounds the histograms that a task holds; a wider level takes several passes.
+_CELLS_PER_PASS = 1 << 23
+
+
+def boost_across_tasks(
+    rows: DataFrame,
+    n_rows: int,
+    to_block: Callable[[pa.RecordBatch], Block],
+    settings: BoostingSettings,
+    bins: Bins,
+    rounds: range,
+) -> Iterator[RoundTrees]:
+    """Yield the trees of each round in turn."""
+    spark = rows.sparkSession
+    n_tasks = max(parallelism(spark), n_rows // ENSEMBLE_ROWS.of(spark))
+    pending = rows.repartition(n_tasks, "row_key").mapInArrow(
+        lambda batches: (_pack(to_block(batch)) for batch in batches), _STATE_SCHEMA
+    )
+    with closing(RollingCheckpoint(spark)) as checkpoint:
+        for round_no in rounds:
+            state = checkpoint.store(pending)
+            trees = RoundTrees(settings, bins, round_no)
+            depth = 0
+            while depth < settings.max_depth and len(trees.open_nodes):
+                _split_level(state, trees, depth)
+                depth += 1
+            pending = _with_new_margins(state, trees, depth)
+            yield trees
+
+
+def _split_level(state: DataFrame, trees: RoundTrees, depth: int) -> None:
+    n_passes = -(-len(trees.open_nodes) * trees.bins.n_cells // _CELLS_PER_PASS)
+    found = sorted(
+        row
+        for nodes in np.array_split(trees.open_nodes, n_passes)
+        for row in _best_splits(state, trees, depth, nodes).collect()
+    )
+    for row in found:
+        trees.sums[row.node] = np.frombuffer(row.total, complex)[0]
+    chosen = [row for row in found if row.cell is not None]
+    node, cell = (np.array([row[name] for row in chosen], int) for name in ("node", "cell"))
+    sides = np.frombuffer(b"".join(row.sides for row in chosen), complex)
+    trees.extend(Splits(node, cell, np.array([row.gain for row in chosen]), sides[::2], sides[1::2]))
+
+
+def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndarray) -> DataFrame:
+    """For each of these consecutive ``nodes``: its gradient total, and its split if it has one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histograms = np.zeros((len(nodes), trees.bins.n_cells), complex)
+        for block in map(_unpack, batches):
+            gradients = block.gradients(trees.settings, trees.round_no)
+            node = trees.nodes_of(block, depth).ravel() - nodes[0]
+            places = np.flatnonzero((node >= 0) & (node < len(nodes)) & (gradients.imag > 0))
+            block.add_to(histograms, places, node[places], gradients)
+        is_reached = histograms.any(1)
+        yield pa.record_batch({"node": nodes[is_reached], "sums": _to_binary(histograms[is_reached])})
+
+    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node = key[0].as_py()
+        histogram = sum(_from_binary(b["sums"], complex).sum(0, keepdims=True) for b in batches)
+        split = trees.best_splits(np.array([node]), histogram)
+        yield pa.record_batch(
+            {
+                "node": [node],
+                "total": [trees.totals(histogram).tobytes()],
+                "cell": pa.array(split.cell.tolist() or [None], pa.int64()),
+                "gain": [split.gain.sum()],
+                "sides": [split.left_sum.tobytes() + split.right_sum.tobytes()],
+            }
+        )
+
+    partial_sums = state.mapInArrow(count, "node bigint, sums binary")
+    return partial_sums.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA)
+
+
+def _with_new_margins(state: DataFrame, trees: RoundTrees, depth: int) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(_unpack, batches):
+            margins = block.margins + trees.values()[trees.nodes_of(block, depth)]
+            yield _pack(block._replace(margins=margins))
+
+    return state.mapInArrow(update, _STATE_SCHEMA)
+
+
+def _pack(block: Block) -> pa.RecordBatch:
+    columns = block._replace(cells=_to_binary(block.cells), margins=from_matrix(block.margins.T))
+    return pa.record_batch(columns._asdict())
+
+
+def _unpack(batch: pa.RecordBatch) -> Block:
+    scalars = (np.asarray(batch[name]) for name in ("target", "copies", "row_key"))
+    margins = np.ascontiguousarray(to_matrix(batch["margins"]).T)
+    return Block(_from_binary(batch["cells"], np.int32), *scalars, margins)
+
+
+def _to_binary(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark moves far faster than an array."""
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def _from_binary(values: pa.Array, kind: type) -> np.ndarray:
+    fixed = values.cast(pa.binary(len(values[0].as_py())))
+    width = fixed.type.byte_width
+    content = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
+    return np.frombuffer(content, kind).reshape(len(fixed), -1)

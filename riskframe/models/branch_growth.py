@@ -1,0 +1,182 @@
+"""Finishing trees inside a task, below a node whose rows Spark has brought together.
+
+All nodes of a level, over several trees, are split by the same few array operations. Thresholds
+are exact: every gap between two values of a node is tried.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from riskframe.functions.draws import SEED, scramble
+from riskframe.functions.vectors import to_matrix
+from riskframe.models.branches import LEAF, Branch
+from riskframe.models.criteria import Criterion, Cuts
+from riskframe.models.training_sets import between
+
+# Node numbers double with each level and must fit a bigint.
+DEEPEST = 62
+# A row's node, value and position are packed into one 63-bit sort key.
+_BITS = 21
+MAX_BRANCH_ROWS = (1 << _BITS) - 1
+
+_ROWS_PER_STEP = 40_000
+
+
+@dataclass(frozen=True)
+class TreeRule:
+    """How a tree is grown. The defaults give a single unpruned tree that tries every feature."""
+
+    criterion: Criterion
+    n_trees: int = 1
+    max_depth: int = DEEPEST
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    features_per_split: int | None = None
+    bootstrap: bool = False
+    seed: int = SEED
+    slot: int = 0
+
+
+class BranchGrower:
+    """Grows branches below ``node`` from pooled rows: features, target and copies."""
+
+    def __init__(self, rows: pa.Table, rule: TreeRule, bundle: int, node: int):
+        self.rule, self.bundle, self.node = rule, bundle, node
+        target = np.asarray(rows["target"])
+        columns = [*to_matrix(rows["features"]).T, target]
+        distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in columns))
+        self.n_features = len(columns) - 1
+        self.values = np.concatenate(distinct)
+        self.first_value = np.cumsum([0, *map(len, distinct)])
+
+        # Columns are padded to a multiple of eight, so that flags can be combined a word at a time.
+        kind = np.min_scalar_type(max(map(len, distinct)))
+        self.ranks = np.zeros((len(rows), -(-len(columns) // 8) * 8), kind)
+        self.ranks[:, : len(columns)] = np.column_stack(ranks)
+        # A shuffle delivers rows in any order; bootstrap draws need the same one every time.
+        order = np.lexsort(self.ranks.T)
+        self.ranks, self.target = self.ranks[order], target[order]
+        self.copies = np.asarray(rows["copies"])[order]
+
+    def grow(self, trees: Sequence[int]) -> Iterator[Branch]:
+        step = max(1, _ROWS_PER_STEP // len(self.copies))
+        for start in range(0, len(trees), step):
+            part = trees[start : start + step]
+            randoms = [np.random.default_rng([self.rule.seed, tree, self.node]) for tree in part]
+            seeds = np.array([random.bit_generator.random_raw() for random in randoms], np.uint64)
+            draws = [r.poisson(self.copies) if self.rule.bootstrap else self.copies for r in randoms]
+            if np.any(draws):
+                yield from self._grow_together(part, seeds, np.array(draws))
+
+    def _grow_together(self, trees: Sequence[int], seeds: np.ndarray, draws: np.ndarray):
+        tree_of_row, source = np.nonzero(draws)
+        ranks, target, copies = self.ranks[source], self.target[source], draws[draws > 0]
+        prepared = self.rule.criterion.prepare(target, copies)
+        fewest_to_split = max(self.rule.min_split_rows, 2 * self.rule.min_leaf_rows)
+
+        # The nodes of the current level, and their rows laid out node after node.
+        tree, sizes = np.unique(tree_of_row, return_counts=True)
+        seeds, rows, depth = seeds[tree], np.arange(len(source)), self.node.bit_length() - 1
+        node_of_row, n_nodes, levels = np.empty_like(rows), 0, []
+        while len(sizes):
+            node_of_row[rows] = np.repeat(np.arange(n_nodes, n_nodes + len(sizes)), sizes)
+            n_nodes += len(sizes)
+            feature, (threshold, gain) = np.full(len(sizes), LEAF), np.zeros((2, len(sizes)))
+            levels.append((tree, feature, threshold, gain))
+
+            starts = np.cumsum(sizes) - sizes
+            varies = _varying_columns(ranks.take(rows, axis=0), starts)
+            is_large = np.add.reduceat(copies[rows], starts) >= fewest_to_split
+            is_open = varies[:, self.n_features] & is_large
+            if depth >= self.rule.max_depth or not is_open.any():
+                break
+            nodes = np.flatnonzero(is_open)
+            rows, sizes = rows[np.repeat(is_open, sizes)], sizes[nodes]
+            tried = self._features_to_try(varies[nodes, : self.n_features], seeds[nodes])
+            rows, n_left, *best = self._best_splits(ranks, prepared, copies, rows, sizes, tried)
+
+            splits = n_left > 0
+            nodes = nodes[splits]
+            feature[nodes], threshold[nodes], gain[nodes] = (found[splits] for found in best)
+            rows = rows[np.repeat(splits, sizes)]
+            sizes = np.column_stack([n_left, sizes - n_left])[splits].ravel()
+            seeds = scramble(seeds[nodes, None] - np.array([1, 2], np.uint64)).ravel()
+            tree, depth = np.repeat(tree[nodes], 2), depth + 1
+
+        tree, feature, threshold, gain = map(np.concatenate, zip(*levels))
+        is_leaf = feature == LEAF
+        leaf_of_row = (np.cumsum(is_leaf) - 1)[node_of_row]
+        leaf_values = self.rule.criterion.leaf_values(leaf_of_row, target, copies)
+        for index in levels[0][0]:
+            own = tree == index
+            splits = own & ~is_leaf
+            yield Branch(
+                self.bundle,
+                trees[index],
+                self.node,
+                self.rule.slot,
+                feature[own],
+                threshold[splits],
+                leaf_values[own[is_leaf]].ravel(),
+                np.bincount(feature[splits], gain[splits], self.n_features),
+            )
+
+    def _features_to_try(self, varies: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """A row per attempt and a column per node: random features, the varying ones first."""
+        features = np.arange(self.n_features)
+        if self.rule.features_per_split is None:
+            return np.repeat(features[:, None], len(seeds), axis=1)
+        priority = scramble(seeds[:, None] + features.astype(np.uint64)) * varies
+        return np.argsort(~priority)[:, : self.rule.features_per_split].T
+
+    def _best_splits(self, ranks, prepared, copies, rows, sizes, tried):
+        """The rows in split order, and each node's left size, feature, threshold and gain.
+
+        A node that has no valid split has a left size of 0.
+        """
+        purity_of, nodes = self.rule.criterion.purity, np.arange(len(sizes))
+        ends, node = np.cumsum(sizes), np.repeat(nodes, sizes)
+        starts = ends - sizes
+        row_start, node_and_row = rows * ranks.shape[1], node << 2 * _BITS | rows
+
+        best = np.full(len(sizes), -np.inf)
+        best_attempt, best_middle = np.zeros_like(sizes), starts.copy()
+        keys = np.empty((len(tried), len(rows)), np.int64)
+        for attempt, key in enumerate(keys):
+            key[:] = ranks.ravel()[row_start + np.repeat(tried[attempt], sizes)]
+            key <<= _BITS
+            key |= node_and_row
+            key.sort()
+            is_gap = (key[1:] ^ key[:-1]) > MAX_BRANCH_ROWS
+            is_gap[starts[1:] - 1] = False
+            middle = np.flatnonzero(is_gap) + 1
+            owner = node[middle]
+            cuts = Cuts(key & MAX_BRANCH_ROWS, node, starts[owner], middle, ends[owner])
+            purity = purity_of(prepared, cuts)
+            if self.rule.min_leaf_rows > 1:
+                purity[cuts.sides(copies[cuts.rows]).min(0) < self.rule.min_leaf_rows] = -np.inf
+            improves = purity > best[owner]
+            np.maximum.at(best, owner, purity)
+            # Reversed, so that the lowest of equally good thresholds is written last.
+            won = np.flatnonzero(improves & (purity == best[owner]))[::-1]
+            best_attempt[owner[won]], best_middle[owner[won]] = attempt, middle[won]
+
+        key = keys.ravel()[np.repeat(best_attempt * len(rows), sizes) + np.arange(len(rows))]
+        feature = tried[best_attempt, nodes]
+        below, above = (
+            self.values[self.first_value[feature] + (key[place] >> _BITS & MAX_BRANCH_ROWS)]
+            for place in (np.maximum(best_middle - 1, starts), best_middle)
+        )
+        gain = np.maximum(best - purity_of(prepared, Cuts(rows, node, starts, ends, ends)), 0)
+        return key & MAX_BRANCH_ROWS, best_middle - starts, feature, between(below, above), gain
+
+
+def _varying_columns(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each node and column, whether the node's rows differ in it."""
+    changes = np.empty(ranks.shape, bool)
+    np.not_equal(ranks[1:], ranks[:-1], out=changes[1:])
+    changes[starts] = False
+    return np.bitwise_or.reduceat(changes.view(np.uint64), starts).view(bool)

@@ -1,0 +1,124 @@
+"""The stored form of trees, and its use inside a task.
+
+A *branch* is a tree, or the part of one below some node, small enough for one task. It is stored
+as one row, with its nodes in level order: the children of the n-th split are nodes 2n + 1 and
+2n + 2. A row goes left if its value is at most the threshold.
+"""
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from riskframe.functions.vectors import to_lists
+
+ROOT = 1
+LEAF = -1
+
+BRANCH_SCHEMA = """bundle int, tree_no int, node bigint, slot int,
+    feature array<smallint>, threshold array<double>, leaf_values array<double>, gain array<double>"""
+
+_VALUE_GRID = float(1 << 30)
+_WALKS_PER_STEP = 1 << 15
+
+
+class Branch(NamedTuple):
+    """One row of ``BRANCH_SCHEMA``.
+
+    Trees of one ``bundle`` are applied by the same task. ``node`` numbers the branch's top node
+    in its tree, in which node n has the children 2n and 2n + 1. ``feature`` has an entry per node,
+    ``threshold`` one per split and ``gain`` one per feature. ``leaf_values`` has the same number
+    of entries for each leaf, which add to a row's totals from position ``slot`` on.
+    """
+
+    bundle: int
+    tree_no: int
+    node: int
+    slot: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf_values: np.ndarray
+    gain: np.ndarray
+
+
+def to_table(branches: Iterable[Branch]) -> pa.Table:
+    kinds = (np.int32, np.int32, np.int64, np.int32, np.int16, float, float, float)
+    columns = list(zip(*branches)) or [()] * len(kinds)
+    scalars = [np.array(values, kind) for values, kind in zip(columns[:4], kinds)]
+    lists = [
+        to_lists(np.concatenate([[], *values]).astype(kind), [len(value) for value in values])
+        for values, kind in zip(columns[4:], kinds[4:])
+    ]
+    return pa.table(scalars + lists, names=Branch._fields)
+
+
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """Leaf values as multiples of 2**-30. Their sums are exact, and so equal in any order."""
+    return np.rint(values * _VALUE_GRID) / _VALUE_GRID
+
+
+class Walker(NamedTuple):
+    """Branches laid end to end, so that many rows can descend many of them at once."""
+
+    roots: np.ndarray
+    tree_no: np.ndarray
+    slot: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    leaf_no: np.ndarray
+    leaf_values: np.ndarray
+
+    @classmethod
+    def of(cls, branches: pa.Table) -> Self:
+        feature, cuts, values = (
+            np.asarray(pc.list_flatten(branches[name]))
+            for name in ("feature", "threshold", "leaf_values")
+        )
+        sizes = np.asarray(pc.list_value_length(branches["feature"]), int)
+        splits = feature != LEAF
+        threshold = np.full(len(feature), np.inf)
+        threshold[splits] = cuts
+        # Every branch has two nodes per split, plus its root. A leaf leads back to itself.
+        first_child = 2 * np.cumsum(splits) - 1 + np.repeat(np.arange(len(sizes)), sizes)
+        n_leaves = len(feature) - len(cuts)
+        return cls(
+            roots=np.cumsum(sizes) - sizes,
+            tree_no=np.asarray(branches["tree_no"]),
+            slot=np.asarray(branches["slot"]),
+            feature=np.maximum(feature, 0),
+            threshold=threshold,
+            left=np.where(splits, first_child, np.arange(len(feature))),
+            leaf_no=np.cumsum(~splits, dtype=np.int32) - 1,
+            leaf_values=values.reshape(n_leaves, len(values) // max(n_leaves, 1)),
+        )
+
+    def totals(
+        self, features: np.ndarray, width: int, branches: Sequence[int] | None = None
+    ) -> np.ndarray:
+        """For each row, the sum of the leaf values that it reaches in ``branches`` (default: all)."""
+        branches = np.arange(len(self.roots)) if branches is None else branches
+        totals = np.zeros((len(features), width))
+        step = max(1, _WALKS_PER_STEP // len(features))
+        for start in range(0, len(branches), step):
+            part = branches[start : start + step]
+            reached = self.leaf_values.take(self._leaves(features, self.roots[part]), axis=0)
+            for slot, values in zip(self.slot[part], reached):
+                totals[:, slot : slot + values.shape[1]] += values
+        return totals
+
+    def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        values = features.ravel()
+        node = np.repeat(roots, len(features))
+        row_start = np.tile(np.arange(0, features.size, features.shape[1]), len(roots))
+        walk, end = np.arange(len(node)), np.empty_like(node)
+        while len(node):
+            for _ in range(3):
+                goes_right = values[row_start + self.feature[node]] > self.threshold[node]
+                node = self.left[node] + goes_right
+            end[walk] = node
+            unfinished = np.flatnonzero(self.left[node] != node)
+            node, row_start, walk = node[unfinished], row_start[unfinished], walk[unfinished]
+        return self.leaf_no[end].reshape(len(roots), len(features))

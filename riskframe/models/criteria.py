@@ -1,0 +1,138 @@
+"""What a tree optimizes, and what its leaves hold.
+
+Each row adds an *amount* to one *channel*, and has a *weight*. The purity of a set of rows is the
+sum of its squared channel totals over its weight, and a split is as good as the purity of its two
+sides together. With a channel per class that is the Gini criterion; with the target as the amount
+of a single channel it is least squares. Each criterion states this twice: as columns, for nodes
+that Spark splits, and on arrays, for nodes that a task splits.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from riskframe.functions.literals import array_of
+from riskframe.models.branches import on_grid
+
+_TINY = np.finfo(float).tiny
+
+
+class Cuts(NamedTuple):
+    """Possible splits of rows that are laid out node after node.
+
+    ``rows`` lists the rows in that layout and ``node`` their nodes. Cut i sends the positions from
+    ``start[i]`` up to ``middle[i]`` left, and those from there up to ``end[i]`` right.
+    """
+
+    rows: np.ndarray
+    node: np.ndarray
+    start: np.ndarray
+    middle: np.ndarray
+    end: np.ndarray
+
+    def sides(self, values: np.ndarray) -> np.ndarray:
+        """The sums of ``values``, given by position, to the left and to the right of each cut."""
+        running = np.empty(len(values) + 1, values.dtype)
+        running[0] = 0
+        np.cumsum(values, out=running[1:])
+        at_cut, sums = running[self.middle], np.empty((2, len(self.middle)))
+        sums[0], sums[1] = at_cut - running[self.start], running[self.end] - at_cut
+        return sums
+
+
+def _purity(squares: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    left, right = squares / (weight + _TINY)
+    return left + right
+
+
+@dataclass(frozen=True)
+class ClassShares:
+    """Gini splits over a few weighted classes; a leaf holds the weighted share of each."""
+
+    weights: tuple[float, ...]
+
+    @property
+    def width(self) -> int:
+        return len(self.weights)
+
+    def columns(self) -> dict[str, Column]:
+        weight = F.col("copies") * F.get(array_of(self.weights, "double"), "target")
+        return {"channel": F.col("target"), "amount": weight, "weight": weight}
+
+    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
+        return [copies * (target == code) for code in range(self.width)]
+
+    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
+        squares = total = 0
+        for copies, weight in zip(prepared, self.weights):
+            amount = weight * cuts.sides(copies[cuts.rows])
+            squares, total = squares + amount * amount, total + amount
+        return _purity(squares, total)
+
+    def leaf_values(self, leaf: np.ndarray, target: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        counts = np.bincount(leaf * self.width + target, copies, (leaf.max() + 1) * self.width)
+        amounts = counts.reshape(-1, self.width) * self.weights
+        return on_grid(amounts / amounts.sum(1, keepdims=True))
+
+
+class _CommonestValue:
+    """A leaf holds its most frequent target, ties to the smallest: always an observed value."""
+
+    width = 1
+
+    def leaf_values(self, leaf: np.ndarray, target: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        values, code = np.unique(target, return_inverse=True)
+        pairs, pair_of_row = np.unique(leaf * len(values) + code, return_inverse=True)
+        pair_leaf, pair_code = np.divmod(pairs, len(values))
+        commonest_first = np.lexsort((-np.bincount(pair_of_row, copies), pair_leaf))
+        firsts = np.flatnonzero(np.diff(pair_leaf, prepend=-1))
+        return values[pair_code[commonest_first[firsts]], None]
+
+
+class Quantity(_CommonestValue):
+    """Least-squares splits of a numeric target."""
+
+    def columns(self) -> dict[str, Column]:
+        weight = F.col("copies").cast("double")
+        return {"channel": F.lit(0), "amount": weight * F.col("target"), "weight": weight}
+
+    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
+        return [(target - np.median(target)) * copies, copies]
+
+    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
+        amount, weight = (cuts.sides(values[cuts.rows]) for values in prepared)
+        return _purity(amount * amount, weight)
+
+
+class Category(_CommonestValue):
+    """Gini splits over any number of classes, at a cost that does not depend on that number."""
+
+    def columns(self) -> dict[str, Column]:
+        weight = F.col("copies").cast("double")
+        return {"channel": F.col("target"), "amount": weight, "weight": weight}
+
+    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
+        return [np.unique(target, return_inverse=True)[1], copies]
+
+    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
+        # A row that joins a side changes only its own class's square there, by an amount that
+        # depends on how many rows of that class and node come before it, or after it.
+        code, copies = (values[cuts.rows] for values in prepared)
+        bits = len(prepared[0]).bit_length()
+        keys = np.sort((cuts.node << bits | code) << bits | np.arange(len(code)))
+        position = keys & ((1 << bits) - 1)
+        own = copies[position]
+        running = np.cumsum(own)
+        bounds = np.flatnonzero(np.diff(keys >> bits, prepend=-1, append=-1))
+        up_to = running - np.repeat((running - own)[bounds[:-1]], np.diff(bounds))
+        after = np.repeat(running[bounds[1:] - 1], np.diff(bounds)) - running
+        to_left, to_right = np.empty_like(own), np.empty_like(own)
+        to_left[position], to_right[position] = own * (2 * up_to - own), own * (2 * after + own)
+        squares = np.array([cuts.sides(to_left)[0], cuts.sides(to_right)[1]])
+        return _purity(squares, cuts.sides(copies))
+
+
+Criterion = ClassShares | Quantity | Category

@@ -1,0 +1,146 @@
+"""Splitting the nodes whose rows are too many for one task, with aggregations and joins.
+
+Each level takes two passes over the rows, for all trees at once: one finds the crowded nodes and
+the range of each feature in them, and one builds their histograms. Both combine on the map side,
+so a node that holds most of the rows is no hot key. Bins are laid anew over each node's own
+range, and so grow finer on the way down.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskframe.functions.draws import random_bits
+from riskframe.models.branch_growth import TreeRule
+from riskframe.models.ensemble import NODE, descend
+from riskframe.operators.joins import Measured, lookup_join, measure
+
+_BINS_PER_NODE = 1024
+
+
+def grow_crown(
+    placed: DataFrame, rule: TreeRule, n_features: int, max_rows: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Split nodes until none has more than ``max_rows`` rows.
+
+    ``placed`` has bundle, node, features, target and copies, with a bundle for each tree. Returns
+    the splits of each level, and the rows at the nodes where their branches begin.
+    """
+    levels, dead_ends = [], []
+    for depth in range(rule.max_depth + 1):
+        frontier = placed.where(f"node >= {1 << depth}")
+        crowded = measure(_crowded_nodes(frontier, rule, n_features, max_rows, depth))
+        if crowded.n_rows == 0:
+            break
+        splits = measure(_best_splits(_histograms(frontier, crowded, rule), rule))
+        if splits.n_rows < crowded.n_rows:
+            dead_ends.append(crowded.rows.select(*NODE).join(splits.rows, list(NODE), "left_anti"))
+        levels.append(splits.rows.withColumn("depth", F.lit(depth)))
+        placed = descend(placed, splits)
+    if dead_ends:
+        placed = _condense(placed, measure(reduce(DataFrame.union, dead_ends)), rule, n_features)
+    return levels, placed
+
+
+def _crowded_nodes(
+    placed: DataFrame, rule: TreeRule, n_features: int, max_rows: int, depth: int
+) -> DataFrame:
+    """The nodes with too many rows, each with the features to try there and their finite ranges."""
+    ranges = ", ".join(
+        f"""struct({i} AS feature, min(features[{i}]) < max(features[{i}]) AS varies,
+            min(nullif(features[{i}], double('-Infinity'))) AS low, max(features[{i}]) AS high)"""
+        for i in range(n_features)
+    )
+    may_split = f"min(target) < max(target) AND sum(copies) >= {rule.min_split_rows}"
+    varying = F.filter("ranges", lambda span: span.varies & F.col("may_split"))
+    lots = F.transform(
+        varying,
+        lambda span: F.struct(random_bits(rule.seed, "features", *NODE, span.feature), span.alias("span")),
+    )
+    tried = F.slice(F.sort_array(lots)["span"], 1, rule.features_per_split or n_features)
+    return (
+        placed.groupBy(*NODE)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr(f"{depth < rule.max_depth} AND {may_split} AS may_split"),
+            F.expr(f"array({ranges}) AS ranges"),
+        )
+        .where(f"n_rows > {max_rows}")
+        .select(*NODE, tried.alias("tried"))
+    )
+
+
+def _histograms(placed: DataFrame, crowded: Measured, rule: TreeRule) -> DataFrame:
+    """Sums per node, feature, bin and channel. Missing values, at minus infinity, have bin -1."""
+    bin_no = f"if(value < low, -1, coalesce(width_bucket(value, low, high, {_BINS_PER_NODE}), 0))"
+    return (
+        lookup_join(placed, crowded, NODE)
+        .withColumns(rule.criterion.columns())
+        .selectExpr("*", "inline(tried)")
+        .withColumn("value", F.expr("features[feature]"))
+        .groupBy(*NODE, "feature", F.expr(f"{bin_no} AS bin_no"), "channel")
+        .agg(*_sums("amount", "weight", "copies"), *_bounds("value", "value"))
+    )
+
+
+def _best_splits(histograms: DataFrame, rule: TreeRule) -> DataFrame:
+    """Each node's best split: feature, threshold and gain.
+
+    Channels may be countless, so each works out what a bin adds to its own square on either side.
+    No window is longer than the number of bins.
+    """
+    column = [*NODE, "feature"]
+    channel = Window.partitionBy(*column, "channel").orderBy("bin_no")
+    amount = F.col("amount")
+    up_to = F.sum(amount).over(channel)
+    after = F.sum(amount).over(Window.partitionBy(*column, "channel")) - up_to
+    bins = (
+        histograms.withColumns(
+            {"to_left": amount * (2 * up_to - amount), "to_right": amount * (2 * after + amount)}
+        )
+        .groupBy(*column, "bin_no")
+        .agg(*_sums("to_left", "to_right", "weight", "copies"), *_bounds("lowest", "highest"))
+    )
+
+    whole = Window.partitionBy(*column)
+    in_order = whole.orderBy("bin_no")
+    sides = {"above": F.lead("lowest").over(in_order)}
+    for name in ("to_left", "to_right", "weight", "copies"):
+        sides[f"left_{name}"] = F.sum(name).over(in_order)
+        sides[f"all_{name}"] = F.sum(name).over(whole)
+    gain = """greatest(0D, left_to_left / left_weight - all_to_left / all_weight
+        + try_divide(all_to_right - left_to_right, all_weight - left_weight))"""
+    middle = "highest / 2 + above / 2"
+    # Single precision hides the dependence of a gain on the order of the rows.
+    best = "max_by(struct(feature, threshold, gain), struct(float(gain), -feature, -threshold))"
+    return (
+        bins.withColumns(sides)
+        .where(f"least(left_copies, all_copies - left_copies) >= {rule.min_leaf_rows}")
+        .selectExpr("*", f"if({middle} < above, {middle}, highest) AS threshold", f"{gain} AS gain")
+        .groupBy(*NODE)
+        .agg(F.expr(f"{best} AS best"))
+        .select(*NODE, "best.*")
+    )
+
+
+def _condense(placed: DataFrame, leaves: Measured, rule: TreeRule, n_features: int) -> DataFrame:
+    """Reduce crowded nodes that cannot be split to the few target counts that decide their leaf."""
+    commonest_first = Window.partitionBy(*NODE).orderBy(F.desc("copies"), "target")
+    counts = (
+        lookup_join(placed, leaves, NODE, "left_semi")
+        .groupBy(*NODE, "target")
+        .agg(*_sums("copies"))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(f"place <= {rule.criterion.width}")
+        .selectExpr("* EXCEPT (place)", f"array_repeat(0D, {n_features}) AS features")
+    )
+    return lookup_join(placed, leaves, NODE, "left_anti").unionByName(counts)
+
+
+def _sums(*names: str):
+    return (F.sum(name).alias(name) for name in names)
+
+
+def _bounds(low: str, high: str):
+    return F.min(low).alias("lowest"), F.max(high).alias("highest")

@@ -1,0 +1,141 @@
+"""Fitted trees, kept as tables because unpruned trees grow with their training data."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.cluster import TASK_ROWS, materialize, parallelism
+from riskframe.functions.literals import array_of
+from riskframe.functions.vectors import from_matrix, to_matrix
+from riskframe.models.branches import BRANCH_SCHEMA, ROOT, Walker
+from riskframe.operators.joins import SHARD, Measured, lookup_join, measure, shard_hot_keys, size_up
+from riskframe.sources.folders import read_json, write_json
+
+NODE = ("bundle", "node")
+
+
+def descend(rows: DataFrame, splits: Measured) -> DataFrame:
+    """Move each row whose node is among ``splits`` to the child that its features select."""
+    child = F.expr("coalesce(2 * node + int(features[feature] > threshold), node)")
+    return lookup_join(rows, splits, NODE, "left").withColumn("node", child).select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """The trees of one or more models. Applying a model sums ``width`` numbers for each row.
+
+    Model m owns the bundles from ``first_bundles[m]`` up to ``first_bundles[m + 1]``. Trees that
+    were too large for one task have a bundle each, and the splits above their branches are in
+    ``crown``: bundle, node, depth, feature, threshold and gain.
+    """
+
+    branches: DataFrame
+    first_bundles: Sequence[int]
+    width: int
+    crown: DataFrame | None = None
+
+    def materialized(self) -> Self:
+        return replace(self, branches=materialize(self.branches))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.branches.write.parquet(f"{path}/branches")
+        if self.crown is not None:
+            self.crown.write.parquet(f"{path}/crown")
+        layout = {
+            "first_bundles": list(self.first_bundles),
+            "width": self.width,
+            "has_crown": self.crown is not None,
+        }
+        write_json(spark, f"{path}/layout.json", layout)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        layout = read_json(spark, f"{path}/layout.json")
+        branches = spark.read.schema(BRANCH_SCHEMA).parquet(f"{path}/branches")
+        crown = spark.read.parquet(f"{path}/crown") if layout["has_crown"] else None
+        return cls(branches, layout["first_bundles"], layout["width"], crown)
+
+    def with_totals(
+        self, rows: DataFrame, keys: Sequence[str], model: Column | None = None
+    ) -> DataFrame:
+        """Add ``totals``: the sum of the leaf values that each row's ``features`` reach.
+
+        ``keys`` identify a row. Where there are several models, ``model`` says which one a row is
+        for. A single small model goes to the rows; otherwise the rows go to the branches.
+        """
+        if model is None and self._shared_walker is not None:
+            return rows.withColumn("totals", self._walk_in_place())
+        return self._walk_at_branches(materialize(rows), keys, F.lit(0) if model is None else model)
+
+    def gains(self) -> DataFrame:
+        """The decrease of impurity due to each feature, in parts: tree_no, feature and gain."""
+        gains = self.branches.selectExpr("tree_no", "posexplode(gain) AS (feature, gain)")
+        if self.crown is None:
+            return gains
+        return gains.union(self.crown.selectExpr("bundle AS tree_no", "feature", "gain"))
+
+    @cached_property
+    def _shared_walker(self) -> Broadcast | None:
+        if self.crown is not None or not size_up(self.branches).is_small:
+            return None
+        walker = Walker.of(self.branches.toArrow())
+        return self.branches.sparkSession.sparkContext.broadcast(tuple(walker))
+
+    @cached_property
+    def _crown_levels(self) -> list[Measured]:
+        if self.crown is None:
+            return []
+        n_levels = self.crown.selectExpr("coalesce(max(depth) + 1, 0)").first()[0]
+        splits = self.crown.select(*NODE, "feature", "threshold")
+        return [measure(splits.where(f"depth = {depth}")) for depth in range(n_levels)]
+
+    def _walk_in_place(self) -> Column:
+        shared, width = self._shared_walker, self.width
+
+        @F.arrow_udf("array<double>")
+        def walk(features: pa.Array) -> pa.Array:
+            return from_matrix(Walker(*shared.value).totals(to_matrix(features), width))
+
+        return walk("features")
+
+    def _walk_at_branches(self, rows: DataFrame, keys: Sequence[str], model: Column) -> DataFrame:
+        spark, width, keys = rows.sparkSession, self.width, list(keys)
+        firsts = array_of(self.first_bundles, "int")
+        first, end = F.get(firsts, model), F.get(firsts, model + 1)
+        placed = rows.select(
+            *keys,
+            "features",
+            F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("bundle"),
+            F.lit(ROOT).cast("bigint").alias("node"),
+        )
+        for splits in self._crown_levels:
+            placed = descend(placed, splits)
+        visitors, branches = (
+            side.repartition(parallelism(spark), *NODE, SHARD).groupBy(*NODE, SHARD)
+            for side in shard_hot_keys(placed, self.branches, NODE, F.struct(*keys), TASK_ROWS.of(spark))
+        )
+
+        def walk(visitors: pa.Table, branches: pa.Table) -> pa.Table:
+            totals = np.empty((0, width))
+            if len(visitors):
+                totals = Walker.of(branches).totals(to_matrix(visitors["features"]), width)
+            return visitors.select(keys).append_column("part", from_matrix(totals))
+
+        schema = rows.selectExpr(*keys, "array(0D) AS part").schema.toNullable()
+        sums = ", ".join(f"sum(part[{slot}])" for slot in range(width))
+        totals = (
+            visitors.cogroup(branches)
+            .applyInArrow(walk, schema)
+            .groupBy(*keys)
+            .agg(F.expr(f"array({sums}) AS totals"))
+        )
+        return rows.join(totals, keys, "left").withColumn(
+            "totals", F.expr(f"coalesce(totals, array_repeat(0D, {width}))")
+        )

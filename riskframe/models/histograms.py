@@ -1,0 +1,212 @@
+"""The array steps of gradient boosting: gradients, their histograms, and the splits they give.
+
+A gradient and its second derivative are held as the real and imaginary part of one number, so
+that one operation sums both. A *cell* is one bin of one feature.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from riskframe.functions.draws import SEED, scramble
+from riskframe.models.branches import LEAF, ROOT, Branch, on_grid
+from riskframe.schema import LEVELS
+
+_SMALLEST_GAIN = 1e-6
+_SMALLEST_WEIGHT = 1e-6
+_ROWS_PER_STEP = 2048
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    n_rounds: int = 100
+    learning_rate: float = 0.3
+    max_depth: int = 6
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    min_child_weight: float = 1
+    min_split_gain: float = 0.0
+    l2_penalty: float = 1.0
+    n_classes: int = len(LEVELS)
+    seed: int = SEED
+
+
+class Bins:
+    """The cells of all features, laid end to end."""
+
+    def __init__(self, edges: list[np.ndarray]):
+        sizes = [len(thresholds) + 1 for thresholds in edges]
+        self.edges = edges
+        self.n_cells = sum(sizes)
+        self.first_cell = np.cumsum(sizes) - sizes
+        self.feature = np.repeat(np.arange(len(edges)), sizes)
+        self.upper_edge = np.concatenate([[*thresholds, np.inf] for thresholds in edges])
+
+    def cells_of(self, features: np.ndarray) -> np.ndarray:
+        places = [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
+        return (np.column_stack(places) + self.first_cell).astype(np.int32)
+
+
+class Block(NamedTuple):
+    """Training rows inside a task. ``margins`` has a row per class and a column per row."""
+
+    cells: np.ndarray
+    target: np.ndarray
+    copies: np.ndarray
+    row_key: np.ndarray
+    margins: np.ndarray
+
+    def gradients(self, settings: BoostingSettings, round_no: int) -> np.ndarray:
+        """The softmax loss's derivatives, class after class; zero for rows that are not drawn."""
+        drawn = self.copies
+        if settings.row_share < 1:
+            salt = np.random.default_rng([settings.seed, round_no, 0]).bit_generator.random_raw()
+            chance = (scramble(self.row_key.view(np.uint64) ^ np.uint64(salt)) >> 11) / 2.0**53
+            drawn = np.floor(self.copies * settings.row_share + chance)
+        odds = np.exp(self.margins - self.margins.max(0))
+        p = odds / odds.sum(0)
+        gradients = np.empty(p.shape, complex)
+        gradients.real = (p - (self.target == np.arange(len(p))[:, None])) * drawn
+        gradients.imag = p * (1 - p) * drawn
+        return gradients.ravel()
+
+    def add_to(
+        self, histograms: np.ndarray, places: np.ndarray, nodes: np.ndarray, gradients: np.ndarray
+    ) -> None:
+        """Add the ``gradients`` at ``places`` to the histograms of their ``nodes``."""
+        n_rows, n_features = self.cells.shape
+        rows, offsets = places % n_rows, nodes * histograms.shape[1]
+        for start in range(0, len(places), _ROWS_PER_STEP):
+            part = slice(start, start + _ROWS_PER_STEP)
+            cells = np.repeat(offsets[part], n_features)
+            cells += self.cells.take(rows[part], axis=0).ravel()
+            np.add.at(histograms.ravel(), cells, np.repeat(gradients[places[part]], n_features))
+
+
+class Splits(NamedTuple):
+    """Chosen splits: a row goes right if its cell for that feature is beyond ``cell``."""
+
+    node: np.ndarray
+    cell: np.ndarray
+    gain: np.ndarray
+    left_sum: np.ndarray
+    right_sum: np.ndarray
+
+
+class RoundTrees:
+    """The trees of one round, one per class, grown level by level in a shared list of nodes.
+
+    The nodes from ``first_open`` on form the level that is split next.
+    """
+
+    def __init__(self, settings: BoostingSettings, bins: Bins, round_no: int):
+        self.settings, self.bins, self.round_no = settings, bins, round_no
+        n_classes, n_features = settings.n_classes, len(bins.edges)
+        lots = np.random.default_rng([settings.seed, round_no, 1]).random((n_classes, n_features))
+        is_drawn = np.argsort(lots) < max(1, int(settings.feature_share * n_features))
+        self.may_use = is_drawn[:, bins.feature]
+        self.first_open = 0
+        self.tree, self.left = np.arange(n_classes), np.arange(n_classes)
+        # A leaf has the very last cell, which no row is beyond, and leads back to itself.
+        self.cell = np.full(n_classes, bins.n_cells - 1)
+        self.gain, self.sums = np.zeros(n_classes), np.zeros(n_classes, complex)
+
+    @property
+    def open_nodes(self) -> np.ndarray:
+        return np.arange(self.first_open, len(self.tree))
+
+    def totals(self, histograms: np.ndarray) -> np.ndarray:
+        return histograms[:, : len(self.bins.edges[0]) + 1].sum(1)
+
+    def best_splits(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
+        """The best split of each node that has one worth making."""
+        settings, penalty = self.settings, self.settings.l2_penalty + _SMALLEST_WEIGHT**2
+        total = self.totals(histograms)
+        left = histograms.copy()
+        left[:, self.bins.first_cell[1:]] -= total[:, None]
+        np.cumsum(left, axis=1, out=left)
+        right = total[:, None] - left
+        score = left.real**2 / (left.imag + penalty) + right.real**2 / (right.imag + penalty)
+        lightest = max(settings.min_child_weight, _SMALLEST_WEIGHT)
+        score *= (np.minimum(left.imag, right.imag) >= lightest) & self.may_use[self.tree[nodes]]
+        # Single precision makes ties of splits that differ only by the order of summation.
+        best = np.arange(len(nodes)), score.astype(np.float32).argmax(1)
+        gain = score[best] - total.real**2 / (total.imag + penalty)
+        is_worth = gain > max(settings.min_split_gain, _SMALLEST_GAIN)
+        return Splits(*(part[is_worth] for part in (nodes, best[1], gain, left[best], right[best])))
+
+    def extend(self, splits: Splits) -> None:
+        """Apply ``splits``, in rising order of node. Their children become the open level."""
+        self.first_open = len(self.tree)
+        children = self.first_open + np.arange(2 * len(splits.node))
+        self.cell[splits.node], self.gain[splits.node] = splits.cell, splits.gain
+        self.left[splits.node] = children[::2]
+        sums = np.array([splits.left_sum, splits.right_sum]).T.ravel()
+        self.tree = np.concatenate([self.tree, self.tree[splits.node].repeat(2)])
+        self.left = np.concatenate([self.left, children])
+        self.cell = np.concatenate([self.cell, np.full(len(children), self.bins.n_cells - 1)])
+        self.gain = np.concatenate([self.gain, np.zeros(len(children))])
+        self.sums = np.concatenate([self.sums, sums])
+
+    def roots_of(self, block: Block) -> np.ndarray:
+        """Every row at the root of each tree, in the shape of the block's margins."""
+        return np.arange(self.settings.n_classes)[:, None].repeat(len(block.cells), axis=1)
+
+    def step(self, block: Block, node: np.ndarray) -> np.ndarray:
+        """Move every row one level down each tree."""
+        place = self.bins.feature[self.cell][node]
+        place += np.arange(0, block.cells.size, block.cells.shape[1])
+        return self.left[node] + (block.cells.ravel()[place] > self.cell[node])
+
+    def nodes_of(self, block: Block, depth: int) -> np.ndarray:
+        node = self.roots_of(block)
+        for _ in range(depth):
+            node = self.step(block, node)
+        return node
+
+    def values(self) -> np.ndarray:
+        """What each node would add to its class's margin as a leaf: a damped Newton step."""
+        weight = np.maximum(self.sums.imag + self.settings.l2_penalty, _SMALLEST_WEIGHT)
+        return on_grid(-self.settings.learning_rate * self.sums.real / weight)
+
+    def branches(self, bundle: int) -> list[Branch]:
+        is_leaf = self.left == np.arange(len(self.left))
+        feature = np.where(is_leaf, LEAF, self.bins.feature[self.cell])
+        values, branches = self.values(), []
+        for code in range(self.settings.n_classes):
+            own = self.tree == code
+            splits = own & ~is_leaf
+            gains = np.bincount(feature[splits], self.gain[splits], len(self.bins.edges))
+            nodes = feature[own], self.bins.upper_edge[self.cell[splits]], values[own & is_leaf]
+            branches.append(Branch(bundle, self.round_no, ROOT, code, *nodes, gains))
+        return branches
+
+
+def boost_block(block: Block, trees: RoundTrees) -> None:
+    """Grow one round's trees from a block that holds all their rows, and update its margins.
+
+    Only the lighter child of a split is counted; the other is what remains of the parent.
+    """
+    gradients = block.gradients(trees.settings, trees.round_no)
+    is_drawn = gradients.imag > 0
+    node, places = trees.roots_of(block), np.flatnonzero(is_drawn)
+    histograms = np.zeros((len(node), trees.bins.n_cells), complex)
+    block.add_to(histograms, places, node.ravel()[places], gradients)
+    trees.sums = trees.totals(histograms)
+    for depth in range(1, trees.settings.max_depth + 1):
+        splits = trees.best_splits(trees.open_nodes, histograms)
+        if len(splits.node) == 0:
+            break
+        parents = histograms[splits.node - trees.first_open]
+        trees.extend(splits)
+        node = trees.step(block, node)
+        if depth < trees.settings.max_depth:
+            lighter = 2 * np.arange(len(parents)) + (splits.right_sum.imag < splits.left_sum.imag)
+            is_counted = np.zeros(len(trees.tree), bool)
+            is_counted[trees.first_open + lighter] = True
+            places = np.flatnonzero(is_counted[node.ravel()] & is_drawn)
+            histograms = np.zeros((2 * len(parents), trees.bins.n_cells), complex)
+            block.add_to(histograms, places, node.ravel()[places] - trees.first_open, gradients)
+            histograms[lighter ^ 1] = parents - histograms[lighter]
+    block.margins[:] += trees.values()[node]

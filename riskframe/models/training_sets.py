@@ -1,0 +1,93 @@
+"""The rows that models learn from."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.cluster import materialize
+from riskframe.operators.ranking import with_running_totals
+
+MAX_BINS = 256
+
+
+@dataclass(frozen=True)
+class TrainingSets:
+    """One or more numbered training sets, such as the training sides of all folds.
+
+    ``rows`` has set_no, features, target and copies. Equal rows are pooled into one, so a large
+    group of copies weighs as much as it should and costs as little as a single row. ``sizes``
+    counts the pooled rows of each set that has any.
+    """
+
+    rows: DataFrame
+    sizes: dict[int, int]
+    n_features: int
+
+    @classmethod
+    def of(cls, samples: DataFrame, target: Column | str, set_no: str | None = None) -> Self:
+        rows = materialize(
+            samples.select(set_no or F.lit(0), "features", target)
+            .toDF("set_no", "features", "target")
+            .groupBy("set_no", "features", "target")
+            .agg(F.count("*").alias("copies"))
+        )
+        shapes = rows.groupBy("set_no").agg(F.count("*"), F.max(F.size("features"))).collect()
+        sizes = {number: size for number, size, _ in shapes}
+        return cls(rows, sizes, max((width for _, _, width in shapes), default=0))
+
+    @property
+    def largest(self) -> int:
+        return max(self.sizes.values(), default=0)
+
+    @cached_property
+    def class_sizes(self) -> dict[int, dict[int, int]]:
+        """For targets that are class codes: the rows of each set and class, copies included."""
+        sizes = {number: {} for number in self.sizes}
+        for number, code, size in self.rows.groupBy("set_no", "target").sum("copies").collect():
+            sizes[number][code] = size
+        return sizes
+
+    @cached_property
+    def bin_edges(self) -> dict[int, list[np.ndarray]]:
+        """For each set and feature, the thresholds between at most ``MAX_BINS`` bins.
+
+        A feature with few values has a bin for each; the others are cut at exact quantiles.
+        """
+        column = ["set_no", "feature"]
+        counts = (
+            self.rows.selectExpr("set_no", "posexplode(features) AS (feature, value)", "copies")
+            .groupBy(*column, "value")
+            .agg(F.sum("copies").alias("n"))
+        )
+        ranked = with_running_totals(counts, column, ["value"], {"n": F.col("n"), "values": F.lit(1)})
+        quantile = f"(running_n - n) * {MAX_BINS} DIV total_n"
+        bins = (
+            ranked.groupBy(*column, F.expr(f"if(total_values <= {MAX_BINS}, running_values, {quantile})"))
+            .agg(F.struct(F.min("value"), F.max("value")).alias("bounds"))
+            .groupBy(*column)
+            .agg(F.sort_array(F.collect_list("bounds")))
+        )
+        edges = {number: [] for number in self.sizes}
+        for number, _, bounds in sorted(bins.collect()):
+            lows, highs = np.array(bounds).T
+            edges[number].append(between(highs[:-1], lows[1:]))
+        return edges
+
+    def copies_for(self, set_of_task: list[int]) -> DataFrame:
+        """A copy of a set's rows for each task, in a partition of its own, numbered by task_no."""
+        tasks_of_set = {number: [] for number in set_of_task}
+        for task_no, number in enumerate(set_of_task):
+            tasks_of_set[number].append(str(task_no))
+        cases = " ".join(f"WHEN {n} THEN array({', '.join(t)})" for n, t in tasks_of_set.items())
+        copied = self.rows.selectExpr("*", f"explode(CASE set_no {cases} END) AS task_no")
+        return copied.repartitionById(len(set_of_task), "task_no")
+
+
+def between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Thresholds that separate adjacent values: the midpoint, wherever doubles can hold it."""
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)

@@ -1,0 +1,94 @@
+"""Growing unpruned trees from any number of rows, after PLANET (Panda et al., 2009).
+
+Spark splits the top of each tree until every node's rows fit one task, then groups the rows by
+node, and each task finishes one branch. The result stays a table. MLlib's learner, by contrast,
+takes a job for every level of every group of nodes and holds the whole model in one process,
+which limits it to shallow trees.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.cluster import concurrently, parallelism
+from riskframe.functions.draws import poisson
+from riskframe.models.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
+from riskframe.models.branches import BRANCH_SCHEMA, ROOT, to_table
+from riskframe.models.crown import grow_crown
+from riskframe.models.ensemble import NODE, TreeEnsemble
+from riskframe.models.training_sets import TrainingSets
+
+# Bounds the trees that one task returns, and that one task later applies: rows times trees.
+_MAX_BUNDLE_SIZE = 4_000_000
+
+Fit = tuple[int, TreeRule]
+
+
+def grow_trees(training: TrainingSets, fits: Sequence[Fit], max_rows: int) -> TreeEnsemble:
+    """Grow a model for each (set_no, rule). No task is given more than ``max_rows`` rows.
+
+    The branches of the result are not computed until they are used or stored.
+    """
+    max_rows = min(max_rows, MAX_BRANCH_ROWS)
+    width = max(rule.slot + rule.criterion.width for _, rule in fits)
+    if training.largest <= max_rows:
+        return _grow_from_roots(training, fits, width)
+
+    first_bundles = list(accumulate((rule.n_trees for _, rule in fits), initial=0))
+    jobs = (partial(_grow_large, training, *fit, first, max_rows) for fit, first in zip(fits, first_bundles))
+    crowns, branches = zip(*concurrently(training.rows.sparkSession, jobs))
+    levels = [splits for crown in crowns for splits in crown]
+    crown = reduce(DataFrame.union, levels) if levels else None
+    return TreeEnsemble(reduce(DataFrame.union, branches), first_bundles, width, crown)
+
+
+def _grow_from_roots(training: TrainingSets, fits: Sequence[Fit], width: int) -> TreeEnsemble:
+    """Where even the roots fit a task, the trees are dealt out in bundles that share their rows."""
+    tasks_per_fit = -(-parallelism(training.rows.sparkSession) // len(fits))
+    bundles, first_bundles = [], [0]
+    for set_no, rule in fits:
+        needed = -(-training.sizes.get(set_no, 0) * rule.n_trees // _MAX_BUNDLE_SIZE)
+        count = min(rule.n_trees, max(tasks_per_fit, needed))
+        bundles += [(set_no, rule, range(first, rule.n_trees, count)) for first in range(count)]
+        first_bundles.append(len(bundles))
+
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        bundle = key[0].as_py()
+        _, rule, trees = bundles[bundle]
+        return to_table(BranchGrower(rows, rule, bundle, ROOT).grow(trees))
+
+    copies = training.copies_for([set_no for set_no, _, _ in bundles])
+    branches = copies.groupBy("task_no").applyInArrow(grow, BRANCH_SCHEMA)
+    return TreeEnsemble(branches, first_bundles, width)
+
+
+def _grow_large(
+    training: TrainingSets, set_no: int, rule: TreeRule, first_bundle: int, max_rows: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """The crown, level by level, and the branches of one model."""
+    placed = training.rows.where(f"set_no = {set_no}").selectExpr(
+        "*", "xxhash64(features, target) AS row_key"
+    )
+    placed = placed.selectExpr("*", f"explode(sequence(0, {rule.n_trees - 1})) AS tree_no")
+    if rule.bootstrap:
+        draws = poisson(F.col("copies"), rule.seed, "bootstrap", "row_key", "tree_no")
+        placed = placed.withColumn("copies", draws).where("copies > 0")
+    placed = placed.selectExpr(
+        f"tree_no + {first_bundle} AS bundle", f"{ROOT}L AS node", "features", "target", "copies"
+    )
+    levels, placed = grow_crown(placed, rule, training.n_features, max_rows)
+    already_drawn = replace(rule, bootstrap=False)
+
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        bundle, node = (part.as_py() for part in key)
+        grower = BranchGrower(rows, already_drawn, bundle, node)
+        return to_table(grower.grow([bundle - first_bundle]))
+
+    needed = training.sizes.get(set_no, 0) * rule.n_trees // _MAX_BUNDLE_SIZE
+    grouped = placed.repartition(max(parallelism(placed.sparkSession), needed), *NODE).groupBy(*NODE)
+    return levels, grouped.applyInArrow(grow, BRANCH_SCHEMA)

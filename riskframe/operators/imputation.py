@@ -1,0 +1,158 @@
+"""Filling gaps with unpruned decision trees learned from the rows that have a value."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.cluster import TASK_ROWS
+from riskframe.functions.features import valid_days_employed
+from riskframe.functions.vectors import assemble
+from riskframe.models.branch_growth import TreeRule
+from riskframe.models.criteria import Category, Quantity
+from riskframe.models.ensemble import TreeEnsemble
+from riskframe.models.training_sets import TrainingSets
+from riskframe.models.trees import grow_trees
+from riskframe.operators.encoding import Dictionary
+from riskframe.schema import ATTRIBUTES, TEXT_ATTRIBUTES
+from riskframe.sources.folders import read_json, write_json
+
+
+@dataclass(frozen=True)
+class TreeImputer:
+    """One tree for each target column, all over the same predictors.
+
+    A text target gets a classification tree. A numeric one gets a regression tree, which copes
+    with thousands of values; either way an answer is a value seen in training, never an average.
+    Null and unseen predictors sort below all known values, so every row gets an answer. ``learned``
+    says for each target whether any row had it; if none had, the answer is null.
+    """
+
+    dictionary: Dictionary
+    trees: TreeEnsemble
+    predictors: Sequence[str]
+    learned: Mapping[str, bool]
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        targets: Sequence[str],
+        predictors: Sequence[str],
+        dictionary: Dictionary | None = None,
+    ) -> Self:
+        """``dictionary`` may supply codes of the text columns that are already fitted."""
+        text = _text_columns(rows, [*predictors, *targets])
+        dictionary = dictionary or Dictionary.fit(rows, text)
+        values = [f"`_code_{name}`" if name in text else f"`{name}`" for name in targets]
+        pairs = ", ".join(f"{slot}, double({value})" for slot, value in enumerate(values))
+        examples = (
+            _with_features(rows, dictionary, predictors, text)
+            .selectExpr("features", f"stack({len(targets)}, {pairs}) AS (slot, target)")
+            .dropna(subset="target")
+        )
+        training = TrainingSets.of(examples, "target", set_no="slot")
+        fits = [
+            (slot, TreeRule(Category() if name in text else Quantity(), slot=slot))
+            for slot, name in enumerate(targets)
+        ]
+        trees = grow_trees(training, fits, TASK_ROWS.of(rows.sparkSession))
+        as_one_model = replace(trees, first_bundles=[0, trees.first_bundles[-1]])
+        learned = {name: slot in training.sizes for slot, name in enumerate(targets)}
+        return cls(dictionary, as_one_model.materialized(), list(predictors), learned)
+
+    def answer(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``tree_<target>``, the tree's answer, to every row."""
+        text, types = _text_columns(rows, self.predictors), dict(rows.dtypes)
+        answered = self.trees.with_totals(
+            _with_features(rows, self.dictionary, self.predictors, text), [key]
+        )
+        for slot, (target, is_learned) in enumerate(self.learned.items()):
+            value = F.when(F.lit(is_learned), F.col("totals")[slot])
+            if types[target] == "string":
+                answered = self.dictionary.decode(answered, target, value, f"tree_{target}")
+            else:
+                answered = answered.withColumn(f"tree_{target}", value.cast(types[target]))
+        return answered.drop("features", "totals")
+
+    def fill(self, rows: DataFrame, key: str) -> DataFrame:
+        """As ``answer``, and null targets take the answer."""
+        filled = {target: F.coalesce(target, f"tree_{target}") for target in self.learned}
+        return self.answer(rows, key).withColumns(filled)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.dictionary.save(spark, f"{path}/dictionary")
+        self.trees.save(spark, f"{path}/trees")
+        columns = {"predictors": self.predictors, "learned": self.learned}
+        write_json(spark, f"{path}/columns.json", columns)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(
+            Dictionary.load(spark, f"{path}/dictionary"),
+            TreeEnsemble.load(spark, f"{path}/trees"),
+            **read_json(spark, f"{path}/columns.json"),
+        )
+
+
+def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    types = dict(rows.dtypes)
+    return [name for name in columns if types[name] == "string"]
+
+
+def _with_features(
+    rows: DataFrame, dictionary: Dictionary, predictors: Sequence[str], text: Sequence[str]
+) -> DataFrame:
+    """Add the predictors as a vector. Codes of text columns that are not predictors are kept."""
+    inputs = [f"_code_{name}" if name in text else name for name in predictors]
+    coded = dictionary.encode(rows, text, prefix="_code_")
+    return coded.select("*", assemble(inputs, float("-inf"))).drop(*set(inputs) - set(predictors))
+
+
+def attribute_predictors(target: str) -> list[str]:
+    """The attributes that predict ``target``: all others but flag_mobil, which is constant."""
+    return [name for name in ATTRIBUTES if name not in (target, "flag_mobil")]
+
+
+@dataclass(frozen=True)
+class AttributeImputer:
+    """Fills occupation_type, and then days_employed, of raw applications.
+
+    The order matters: the occupation tree still sees the placeholder that marks people out of
+    work, and the employment tree sees the completed occupation.
+    """
+
+    occupation: TreeImputer
+    employment: TreeImputer
+
+    @classmethod
+    def fit(cls, applications: DataFrame, key: str) -> Self:
+        dictionary = Dictionary.fit(applications, TEXT_ATTRIBUTES)
+
+        def fit_tree(rows: DataFrame, target: str) -> TreeImputer:
+            return TreeImputer.fit(rows, [target], attribute_predictors(target), dictionary)
+
+        occupation = fit_tree(applications, "occupation_type")
+        completed = _without_placeholders(occupation.fill(applications, key))
+        return cls(occupation, fit_tree(completed, "days_employed"))
+
+    def fill(self, applications: DataFrame, key: str) -> DataFrame:
+        completed = _without_placeholders(self.occupation.fill(applications, key))
+        return self.employment.fill(completed, key)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.occupation.save(spark, f"{path}/occupation")
+        self.employment.save(spark, f"{path}/employment")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(
+            TreeImputer.load(spark, f"{path}/occupation"),
+            TreeImputer.load(spark, f"{path}/employment"),
+        )
+
+
+def _without_placeholders(applications: DataFrame) -> DataFrame:
+    return applications.withColumn("days_employed", valid_days_employed(F.col("days_employed")))
