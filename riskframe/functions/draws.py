@@ -35,7 +35,8 @@ def poisson(mean: Column, seed: int, purpose: str, *keys: Column | str) -> Colum
     radius = F.sqrt(-2 * F.log(1 - uniform(seed, f"{purpose} radius", *keys)))
     z = radius * F.cos(2 * F.pi() * uniform(seed, f"{purpose} angle", *keys))
     root = F.sqrt(mean)
-    quantile = mean + root * z + (z * z + 2) / 6 - z * (z * z + 2) / (72 * root) - 8 / (405 * mean)
+    corrections = (z**2 + 2) * (12 - z / root) / 72 + (3 * z**4 + 7 * z**2 - 16) / (810 * mean)
+    quantile = mean + root * z + corrections
     return F.when(z < -2.5 * root, 0).otherwise(F.greatest(F.floor(quantile), F.lit(0)))
 
 

@@ -6,8 +6,9 @@ a pass would cost less than the job that carries it; a search then runs its fits
 ways give the same trees. A model's size is bounded by its settings, whatever the size of the data.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate, batched
 from typing import ClassVar, Self
@@ -92,8 +93,14 @@ class GradientBoosting(BoostingSettings):
     def fit_restartably(
         self, training: TrainingSets, folder: str, save_every: int = 25
     ) -> BoostingModel:
-        """As ``fit``, saving finished rounds to ``folder`` and going on from those it holds."""
-        saved = StoredTable(training.rows.sparkSession, folder, schema=BRANCH_SCHEMA)
+        """As ``fit``, saving finished rounds below ``folder``.
+
+        Rounds saved there for the same rows and settings are not grown again, so a stopped run goes
+        on, and a finished one can be extended by raising ``n_rounds``.
+        """
+        settings = zlib.crc32(repr(replace(self, n_rounds=0)).encode())
+        path = f"{folder}/{training.fingerprint}-{settings:08x}"
+        saved = StoredTable(training.rows.sparkSession, path, schema=BRANCH_SCHEMA)
         n_done = saved.read().selectExpr("coalesce(max(tree_no) + 1, 0)").first()[0]
         if _fits_a_task(training):
             for first in range(n_done, self.n_rounds, save_every):

@@ -23,7 +23,7 @@ NODE = ("bundle", "node")
 
 def descend(rows: DataFrame, splits: Measured) -> DataFrame:
     """Move each row whose node is among ``splits`` to the child that its features select."""
-    child = F.expr("coalesce(2 * node + int(features[feature] > threshold), node)")
+    child = F.expr("coalesce(2 * node + int(get(features, feature) > threshold), node)")
     return lookup_join(rows, splits, NODE, "left").withColumn("node", child).select(*rows.columns)
 
 

@@ -20,12 +20,14 @@ class TrainingSets:
 
     ``rows`` has set_no, features, target and copies. Equal rows are pooled into one, so a large
     group of copies weighs as much as it should and costs as little as a single row. ``sizes``
-    counts the pooled rows of each set that has any.
+    counts the pooled rows of each set that has any. ``fingerprint`` changes with the content, which
+    keeps restartable work from going on with results of other data.
     """
 
     rows: DataFrame
     sizes: dict[int, int]
     n_features: int
+    fingerprint: str
 
     @classmethod
     def of(cls, samples: DataFrame, target: Column | str, set_no: str | None = None) -> Self:
@@ -35,9 +37,17 @@ class TrainingSets:
             .groupBy("set_no", "features", "target")
             .agg(F.count("*").alias("copies"))
         )
-        shapes = rows.groupBy("set_no").agg(F.count("*"), F.max(F.size("features"))).collect()
-        sizes = {number: size for number, size, _ in shapes}
-        return cls(rows, sizes, max((width for _, _, width in shapes), default=0))
+        sets = rows.groupBy("set_no").agg(
+            F.count("*").alias("n_rows"),
+            F.max(F.size("features")).alias("n_features"),
+            F.bit_xor(F.xxhash64(*rows.columns)).alias("content"),
+        ).collect()
+        return cls(
+            rows,
+            sizes={each.set_no: each.n_rows for each in sets},
+            n_features=max((each.n_features for each in sets), default=0),
+            fingerprint=f"{sum(each.content for each in sets) % 2**64:016x}",
+        )
 
     @property
     def largest(self) -> int:

@@ -20,6 +20,7 @@ CELL_POINTS = Limit("spark.riskframe.cellPoints", 4096)
 
 _MAX_SLABS = 32
 _POINTS_FOR_QUANTILES = 2048
+_ON_AXIS = "get(features, axis)"
 
 
 def divide(points: Measured, max_points: int) -> tuple[DataFrame, list[Measured]]:
@@ -38,42 +39,38 @@ def divide(points: Measured, max_points: int) -> tuple[DataFrame, list[Measured]
         levels.append(measure(_cuts(placed, crowded, max_points)))
         placed = lookup_join(placed, levels[-1], ["cell"], "left").selectExpr(
             *points.rows.columns,
-            f"concat_ws('/', cell, {_slab_of('features[axis]')}) AS cell",
+            f"concat_ws('/', cell, {_slab_of(_ON_AXIS)}) AS cell",
             "coalesce(diagonal, span) AS span",
         )
     return placed, levels
 
 
-def cells_in_reach(queries: DataFrame, levels: Sequence[Measured]) -> DataFrame:
-    """Repeat each query for every ``cell`` of its group within its squared distance ``radius``."""
-    n_axes = len(levels[0].rows.first().lows)
-    gaps = [f"greatest(lows[{i}] - features[{i}], features[{i}] - highs[{i}], 0D)" for i in range(n_axes)]
-    off_axis = " + ".join(f"if(axis = {i}, 0D, pow({gap}, 2))" for i, gap in enumerate(gaps))
-    first, last = "features[axis] - reach", "features[axis] + reach"
+def cells_in_reach(queries: DataFrame, levels: Sequence[Measured], radius: str) -> DataFrame:
+    """Repeat each query for every ``cell`` of its group within ``radius``, a squared distance."""
+    gap = "greatest(lows[{0}] - features[{0}], features[{0}] - highs[{0}], 0D)"
+    axes = range(len(levels[0].rows.first().lows))
+    off_axis = " + ".join(f"if(axis = {i}, 0D, pow({gap.format(i)}, 2))" for i in axes)
+    slabs = f"""CASE
+        WHEN cuts IS NULL THEN array(bigint(NULL))
+        WHEN low <= highs[axis] AND high >= lows[axis]
+        THEN sequence({_slab_of("low")}, {_slab_of("high")})
+    END"""
     routed = queries.withColumn("cell", F.col("group"))
     for cuts in levels:
         routed = (
             lookup_join(routed, cuts, ["cell"], "left")
-            .withColumn("spare", F.expr(f"radius - ({off_axis})"))
-            .withColumn("reach", F.expr("CASE WHEN spare >= 0 THEN sqrt(spare) END"))
-            .withColumn(
-                "slabs",
-                F.expr(
-                    f"""CASE
-                        WHEN cuts IS NULL THEN array(int(NULL))
-                        WHEN {first} <= highs[axis] AND {last} >= lows[axis]
-                        THEN sequence({_slab_of(first)}, {_slab_of(last)})
-                    END"""
-                ),
-            )
-            .selectExpr(*queries.columns, "cell", "explode(slabs) AS slab")
+            .selectExpr("*", f"{radius} - ({off_axis}) AS spare")
+            .selectExpr("*", "CASE WHEN spare >= 0 THEN sqrt(spare) END AS reach")
+            .selectExpr("*", f"{_ON_AXIS} - reach AS low", f"{_ON_AXIS} + reach AS high")
+            .selectExpr(*queries.columns, "cell", f"explode({slabs}) AS slab")
             .selectExpr(*queries.columns, "concat_ws('/', cell, slab) AS cell")
         )
     return routed
 
 
 def _slab_of(value: str) -> str:
-    return f"array_size(filter(cuts, cut -> cut < {value}))"
+    """SQL for the number of cuts below ``value``, without a lambda, which Spark cannot compile."""
+    return f"array_position(sort_array(array_append(cuts, {value})), {value}) - 1"
 
 
 def _crowded_cells(placed: DataFrame, n_axes: int, max_points: int) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.risk import DEFAULT_RULE, RiskRule
 from riskframe.operators.joins import lookup_join, measure
 from riskframe.operators.labels import score_accounts
+from riskframe.schema import HISTORY_RECORD, ddl
 from riskframe.sources.outputs import StoredTable
 
 ACCOUNT_MONTH = ("id", "months_balance")
+CORRECTED_SCHEMA = f"{ddl(HISTORY_RECORD)}, update_id bigint, reported_at timestamp"
 
 _HAS_KEY = "id IS NOT NULL AND months_balance IS NOT NULL"
 
@@ -41,22 +43,25 @@ def store_history(table: StoredTable, history: DataFrame) -> None:
     )
 
 
-def merge_updates(table: StoredTable, updates: DataFrame) -> None:
-    """Upsert one lot of updates into a stored history.
+def merge_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
+    """Upsert one lot of updates into a stored history, and return the rows of their months.
 
     A corrected row remembers the update it came from and competes with the new ones, so lots may
     be merged in any order and any number of times.
     """
     corrected = table.read().where("update_id IS NOT NULL")
     rivals = corrected.join(updates.select(*ACCOUNT_MONTH).distinct(), [*ACCOUNT_MONTH], "semi")
-    table.add(winning_updates(updates.unionByName(rivals)).drop("n_updates"))
+    return table.add(winning_updates(updates.unionByName(rivals)).drop("n_updates"))
 
 
-def rescore_touched_accounts(
-    history: DataFrame, updates: DataFrame, rule: RiskRule = DEFAULT_RULE
+def rescore_accounts(
+    ids: DataFrame, history: DataFrame, corrected: DataFrame, rule: RiskRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The scores, after the updates, of only those accounts that the updates touch."""
-    winners = measure(winning_updates(updates).select(*ACCOUNT_MONTH, "status"))
-    touched = lookup_join(history, winners.rows.select("id").distinct(), ["id"], "left_semi")
-    kept = lookup_join(touched, winners, ACCOUNT_MONTH, "left_anti")
-    return score_accounts(kept.select(*winners.rows.columns).union(winners.rows), rule)
+    """The scores of only these ``ids``, with the ``corrected`` months in place of the reported."""
+    wanted = measure(ids)
+    reported, corrected = (
+        lookup_join(rows.select(*HISTORY_RECORD), wanted, ["id"], "left_semi")
+        for rows in (history, corrected)
+    )
+    kept = lookup_join(reported, corrected.select(*ACCOUNT_MONTH), ACCOUNT_MONTH, "left_anti")
+    return score_accounts(kept.unionByName(corrected), rule)

@@ -76,6 +76,16 @@ class Dictionary:
                 rows = rows.withColumn(prefix + name, code).drop("_value", "_code")
         return rows.withColumns(codes)
 
+    def encode_strictly(self, rows: DataFrame) -> DataFrame:
+        """As ``encode``, but a new value stops the job and is named in the error."""
+
+        def checked(name: str) -> Column:
+            problem = f"raise_error(concat('{name} has the unseen value ', `{name}`))"
+            return F.expr(f"if(`_code_{name}` = {UNSEEN}, {problem}, `_code_{name}`)")
+
+        coded = self.encode(rows, prefix="_code_")
+        return coded.withColumns({name: checked(name) for name in self.types}).select(rows.columns)
+
     def decode(self, rows: DataFrame, column: str, code: Column, into: str) -> DataFrame:
         """Write the value of ``column`` that has ``code`` to ``into``; null if there is none."""
         if column in self._vocabularies:

@@ -1,0 +1,73 @@
+"""The fitted steps as stages of a ``pyspark.ml.Pipeline``, to be mixed freely with MLlib's own."""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.sql import DataFrame
+
+from riskframe.functions.features import MAX_CHILDREN, MAX_FAMILY_MEMBERS, derived_features
+from riskframe.operators.encoding import Dictionary
+from riskframe.operators.imputation import TreeImputer
+from riskframe.operators.outliers import Fences
+from riskframe.sources.outputs import Saveable
+
+
+class FittedStage(Model):
+    """A fitted stage. What it learned is in ``fitted``, which can be saved and loaded."""
+
+    def __init__(self, fitted: Saveable, apply: Callable[[DataFrame], DataFrame]):
+        super().__init__()
+        self.fitted, self._apply = fitted, apply
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._apply(dataset)
+
+
+class DeriveFeatures(Transformer):
+    """Adds age and experience_level, and caps the household counts."""
+
+    def __init__(
+        self, max_children: int = MAX_CHILDREN, max_family_members: int = MAX_FAMILY_MEMBERS
+    ):
+        super().__init__()
+        self.max_children, self.max_family_members = max_children, max_family_members
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumns(derived_features(self.max_children, self.max_family_members))
+
+
+class EncodeRanks(Estimator):
+    """Replaces values by their rank. An unseen value becomes -1 or, if ``strict``, an error."""
+
+    def __init__(self, columns: Sequence[str], strict: bool = False):
+        super().__init__()
+        self.columns, self.strict = columns, strict
+
+    def _fit(self, dataset: DataFrame) -> FittedStage:
+        fitted = Dictionary.fit(dataset, self.columns)
+        return FittedStage(fitted, fitted.encode_strictly if self.strict else fitted.encode)
+
+
+class ImputeWithTree(Estimator):
+    """Fills the nulls of ``target`` from ``predictors``. ``key`` identifies a row."""
+
+    def __init__(self, target: str, predictors: Sequence[str], key: str):
+        super().__init__()
+        self.target, self.predictors, self.key = target, predictors, key
+
+    def _fit(self, dataset: DataFrame) -> FittedStage:
+        fitted = TreeImputer.fit(dataset, [self.target], self.predictors)
+        return FittedStage(fitted, partial(fitted.fill, key=self.key))
+
+
+class ClipToFences(Estimator):
+    """Moves the outliers of ``columns`` to their box-plot fences."""
+
+    def __init__(self, columns: Sequence[str]):
+        super().__init__()
+        self.columns = columns
+
+    def _fit(self, dataset: DataFrame) -> FittedStage:
+        fitted = Fences.fit(dataset, self.columns)
+        return FittedStage(fitted, fitted.clip)

@@ -56,15 +56,12 @@ def merge_history_updates(
     """Merge late and corrected statuses into the stored history, and return it.
 
     The first run in an ``output`` folder stores the history; later ones write only their changes.
-    Updates that name no account month are stored apart.
     """
     out = Output(spark, "merged_history", output)
-    history = out.table("history", corrections.ACCOUNT_MONTH)
+    history = out.table("history", corrections.ACCOUNT_MONTH, corrections.CORRECTED_SCHEMA)
     if not history.exists():
         corrections.store_history(history, read_table(spark, data_dir, "credit_history"))
-    updates = read_table(spark, data_dir, "history_updates")
-    out.table("unusable_updates", ["update_id"]).add(corrections.unusable_updates(updates).distinct())
-    corrections.merge_updates(history, updates)
+    corrections.merge_updates(history, _read_updates(data_dir, out))
     return history.read().drop("reported_at")
 
 
@@ -72,16 +69,26 @@ def refresh_risk_levels(spark: SparkSession, data_dir: str, output: str | None =
     """Bring the stored risk table up to date, rescoring only the accounts that updates touch.
 
     old_level is an account's level before any update. The first run in an ``output`` folder scores
-    the whole history; running again with the same updates changes nothing.
+    the whole history. Corrections are remembered there, so each run may bring just its new updates,
+    and bringing the same ones again changes nothing.
     """
-    history = read_table(spark, data_dir, "credit_history")
-    table = Output(spark, "risk_levels", output).table("risk_levels", ["id"])
-    scores = ("risk_score", "risk_level")
+    out, history = Output(spark, "risk_levels", output), read_table(spark, data_dir, "credit_history")
+    table, scores = out.table("risk_levels", ["id"]), ("risk_score", "risk_level")
     if not table.exists():
         before = labels.score_accounts(history)
         table.replace(before.selectExpr("id", "risk_level AS old_level", *scores, "false AS touched"))
-    updates = read_table(spark, data_dir, "history_updates")
-    rescored = corrections.rescore_touched_accounts(history, updates)
+
+    corrected = out.table("corrections", corrections.ACCOUNT_MONTH, corrections.CORRECTED_SCHEMA)
+    touched = corrections.merge_updates(corrected, _read_updates(data_dir, out))
+    rescored = corrections.rescore_accounts(touched.select("id").distinct(), history, corrected.read())
     changes = rescored.join(table.read().select("id", "old_level"), "id", "left")
     table.add(changes.selectExpr("id", "old_level", *scores, "true AS touched"))
     return table.read()
+
+
+def _read_updates(data_dir: str, out: Output) -> DataFrame:
+    """The updates, after storing apart those that name no account month."""
+    updates = read_table(out.spark, data_dir, "history_updates")
+    unusable = corrections.unusable_updates(updates).distinct()
+    out.table("unusable_updates", ["update_id"]).add(unusable)
+    return updates

@@ -18,6 +18,8 @@ def spark():
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that a job that depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
