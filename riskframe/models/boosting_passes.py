@@ -71,11 +71,12 @@ def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndar
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         histograms = np.zeros((len(nodes), trees.bins.n_cells), complex)
-        for block in map(_unpack, batches):
+        for batch in batches:
+            block = _unpack(batch, trees.bins)
             gradients = block.gradients(trees.settings, trees.round_no)
-            node = trees.nodes_of(block, depth).ravel() - nodes[0]
-            places = np.flatnonzero((node >= 0) & (node < len(nodes)) & (gradients.imag > 0))
-            block.add_to(histograms, places, node[places], gradients)
+            row, node = trees.descend(block, depth)
+            counted = np.flatnonzero((node >= nodes[0]) & (node <= nodes[-1]) & (gradients.imag > 0))
+            block.add_to(histograms, row[counted], node[counted] - nodes[0], gradients[counted])
         is_reached = histograms.any(1)
         yield pa.record_batch({"node": nodes[is_reached], "sums": _to_binary(histograms[is_reached])})
 
@@ -99,8 +100,10 @@ def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndar
 
 def _with_new_margins(state: DataFrame, trees: RoundTrees, depth: int) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(_unpack, batches):
-            margins = block.margins + trees.values()[trees.nodes_of(block, depth)]
+        for batch in batches:
+            block = _unpack(batch, trees.bins)
+            _, leaf = trees.descend(block, depth)
+            margins = block.margins + trees.values()[leaf].reshape(block.margins.shape)
             yield _pack(block._replace(margins=margins))
 
     return state.mapInArrow(update, _STATE_SCHEMA)
@@ -111,10 +114,10 @@ def _pack(block: Block) -> pa.RecordBatch:
     return pa.record_batch(columns._asdict())
 
 
-def _unpack(batch: pa.RecordBatch) -> Block:
+def _unpack(batch: pa.RecordBatch, bins: Bins) -> Block:
     scalars = (np.asarray(batch[name]) for name in ("target", "copies", "row_key"))
     margins = np.ascontiguousarray(to_matrix(batch["margins"]).T)
-    return Block(_from_binary(batch["cells"], np.int32), *scalars, margins)
+    return Block(_from_binary(batch["cells"], bins.cell_type), *scalars, margins)
 
 
 def _to_binary(matrix: np.ndarray) -> pa.Array:

@@ -6,6 +6,7 @@ are exact: every gap between two values of a node is tried.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow as pa
 from riskframe.functions.draws import SEED, scramble
 from riskframe.functions.vectors import to_matrix
 from riskframe.models.branches import LEAF, Branch
-from riskframe.models.criteria import Criterion, Cuts
+from riskframe.models.criteria import Criterion, Cuts, Scorer
 from riskframe.models.training_sets import between
 
 # Node numbers double with each level and must fit a bigint.
@@ -40,6 +41,23 @@ class TreeRule:
     slot: int = 0
 
 
+class _Nodes(NamedTuple):
+    tree: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+
+
+class _BestSplits(NamedTuple):
+    """Each node's split, and the ``rows`` with its left side first. No split has ``n_left`` 0."""
+
+    rows: np.ndarray
+    n_left: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+
+
 class BranchGrower:
     """Grows branches below ``node`` from pooled rows: features, target and copies."""
 
@@ -71,10 +89,13 @@ class BranchGrower:
             if np.any(draws):
                 yield from self._grow_together(part, seeds, np.array(draws))
 
-    def _grow_together(self, trees: Sequence[int], seeds: np.ndarray, draws: np.ndarray):
+    def _grow_together(
+        self, trees: Sequence[int], seeds: np.ndarray, draws: np.ndarray
+    ) -> Iterator[Branch]:
+        """Grow a tree for each row of ``draws``, which says how often each row is drawn for it."""
         tree_of_row, source = np.nonzero(draws)
         ranks, target, copies = self.ranks[source], self.target[source], draws[draws > 0]
-        prepared = self.rule.criterion.prepare(target, copies)
+        scorer = self.rule.criterion.scorer(target, copies)
         fewest_to_split = max(self.rule.min_split_rows, 2 * self.rule.min_leaf_rows)
 
         # The nodes of the current level, and their rows laid out node after node.
@@ -84,8 +105,8 @@ class BranchGrower:
         while len(sizes):
             node_of_row[rows] = np.repeat(np.arange(n_nodes, n_nodes + len(sizes)), sizes)
             n_nodes += len(sizes)
-            feature, (threshold, gain) = np.full(len(sizes), LEAF), np.zeros((2, len(sizes)))
-            levels.append((tree, feature, threshold, gain))
+            level = _Nodes(tree, np.full(len(sizes), LEAF), *np.zeros((2, len(sizes))))
+            levels.append(level)
 
             starts = np.cumsum(sizes) - sizes
             varies = _varying_columns(ranks.take(rows, axis=0), starts)
@@ -96,82 +117,82 @@ class BranchGrower:
             nodes = np.flatnonzero(is_open)
             rows, sizes = rows[np.repeat(is_open, sizes)], sizes[nodes]
             tried = self._features_to_try(varies[nodes, : self.n_features], seeds[nodes])
-            rows, n_left, *best = self._best_splits(ranks, prepared, copies, rows, sizes, tried)
+            best = self._best_splits(ranks, scorer, rows, sizes, tried)
 
-            splits = n_left > 0
+            splits = best.n_left > 0
             nodes = nodes[splits]
-            feature[nodes], threshold[nodes], gain[nodes] = (found[splits] for found in best)
-            rows = rows[np.repeat(splits, sizes)]
-            sizes = np.column_stack([n_left, sizes - n_left])[splits].ravel()
+            level.feature[nodes], level.gain[nodes] = best.feature[splits], best.gain[splits]
+            level.threshold[nodes] = best.threshold[splits]
+            rows = best.rows[np.repeat(splits, sizes)]
+            sizes = np.column_stack([best.n_left, sizes - best.n_left])[splits].ravel()
             seeds = scramble(seeds[nodes, None] - np.array([1, 2], np.uint64)).ravel()
             tree, depth = np.repeat(tree[nodes], 2), depth + 1
 
-        tree, feature, threshold, gain = map(np.concatenate, zip(*levels))
-        is_leaf = feature == LEAF
-        leaf_of_row = (np.cumsum(is_leaf) - 1)[node_of_row]
+        nodes = _Nodes(*map(np.concatenate, zip(*levels)))
+        leaf_of_row = (np.cumsum(nodes.feature == LEAF) - 1)[node_of_row]
         leaf_values = self.rule.criterion.leaf_values(leaf_of_row, target, copies)
-        for index in levels[0][0]:
-            own = tree == index
-            splits = own & ~is_leaf
-            yield Branch(
-                self.bundle,
-                trees[index],
-                self.node,
-                self.rule.slot,
-                feature[own],
-                threshold[splits],
-                leaf_values[own[is_leaf]].ravel(),
-                np.bincount(feature[splits], gain[splits], self.n_features),
-            )
+        for index in levels[0].tree:
+            yield self._branch(trees[index], nodes, nodes.tree == index, leaf_values)
+
+    def _branch(
+        self, tree_no: int, nodes: _Nodes, is_own: np.ndarray, leaf_values: np.ndarray
+    ) -> Branch:
+        is_leaf = nodes.feature == LEAF
+        splits = is_own & ~is_leaf
+        return Branch(
+            self.bundle,
+            tree_no,
+            self.node,
+            self.rule.slot,
+            nodes.feature[is_own],
+            nodes.threshold[splits],
+            leaf_values[is_own[is_leaf]].ravel(),
+            np.bincount(nodes.feature[splits], nodes.gain[splits], self.n_features),
+        )
 
     def _features_to_try(self, varies: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """A row per attempt and a column per node: random features, the varying ones first."""
-        features = np.arange(self.n_features)
+        """A row per attempt and a column per node: features in turn, the varying ones first."""
         if self.rule.features_per_split is None:
-            return np.repeat(features[:, None], len(seeds), axis=1)
-        priority = scramble(seeds[:, None] + features.astype(np.uint64)) * varies
-        return np.argsort(~priority)[:, : self.rule.features_per_split].T
-
-    def _best_splits(self, ranks, prepared, copies, rows, sizes, tried):
-        """The rows in split order, and each node's left size, feature, threshold and gain.
-
-        A node that has no valid split has a left size of 0.
-        """
-        purity_of, nodes = self.rule.criterion.purity, np.arange(len(sizes))
-        ends, node = np.cumsum(sizes), np.repeat(nodes, sizes)
-        starts = ends - sizes
+            return np.argsort(~varies, kind="stable")[:, : max(1, varies.sum(1).max())].T
+        lots = scramble(seeds[:, None] + np.arange(self.n_features, dtype=np.uint64))
+        return np.argsort(~(lots * varies))[:, : self.rule.features_per_split].T
+
+    def _best_splits(
+        self, ranks: np.ndarray, scorer: Scorer, rows: np.ndarray, sizes: np.ndarray, tried: np.ndarray
+    ) -> _BestSplits:
+        """Sort every node's rows by each ``tried`` feature in turn, and keep the purest cut."""
+        nodes, ends = np.arange(len(sizes)), np.cumsum(sizes)
+        node, starts = np.repeat(nodes, sizes), ends - sizes
         row_start, node_and_row = rows * ranks.shape[1], node << 2 * _BITS | rows
 
         best = np.full(len(sizes), -np.inf)
-        best_attempt, best_middle = np.zeros_like(sizes), starts.copy()
+        best_attempt, first_right = np.zeros_like(sizes), starts.copy()
         keys = np.empty((len(tried), len(rows)), np.int64)
         for attempt, key in enumerate(keys):
-            key[:] = ranks.ravel()[row_start + np.repeat(tried[attempt], sizes)]
+            key[:] = ranks.ravel()[row_start + tried[attempt][node]]
             key <<= _BITS
             key |= node_and_row
             key.sort()
             is_gap = (key[1:] ^ key[:-1]) > MAX_BRANCH_ROWS
             is_gap[starts[1:] - 1] = False
-            middle = np.flatnonzero(is_gap) + 1
-            owner = node[middle]
-            cuts = Cuts(key & MAX_BRANCH_ROWS, node, starts[owner], middle, ends[owner])
-            purity = purity_of(prepared, cuts)
-            if self.rule.min_leaf_rows > 1:
-                purity[cuts.sides(copies[cuts.rows]).min(0) < self.rule.min_leaf_rows] = -np.inf
-            improves = purity > best[owner]
+            last_left = np.flatnonzero(is_gap)
+            owner = node[last_left]
+            in_order = key & MAX_BRANCH_ROWS
+            purity = scorer(Cuts(in_order, starts, owner, last_left, self.rule.min_leaf_rows))
+            so_far = best.copy()
             np.maximum.at(best, owner, purity)
             # Reversed, so that the lowest of equally good thresholds is written last.
-            won = np.flatnonzero(improves & (purity == best[owner]))[::-1]
-            best_attempt[owner[won]], best_middle[owner[won]] = attempt, middle[won]
+            won = np.flatnonzero(purity == np.where(best > so_far, best, np.nan)[owner])[::-1]
+            best_attempt[owner[won]], first_right[owner[won]] = attempt, last_left[won] + 1
 
-        key = keys.ravel()[np.repeat(best_attempt * len(rows), sizes) + np.arange(len(rows))]
+        key = keys.ravel()[(best_attempt * len(rows))[node] + np.arange(len(rows))]
         feature = tried[best_attempt, nodes]
         below, above = (
             self.values[self.first_value[feature] + (key[place] >> _BITS & MAX_BRANCH_ROWS)]
-            for place in (np.maximum(best_middle - 1, starts), best_middle)
+            for place in (np.maximum(first_right - 1, starts), first_right)
         )
-        gain = np.maximum(best - purity_of(prepared, Cuts(rows, node, starts, ends, ends)), 0)
-        return key & MAX_BRANCH_ROWS, best_middle - starts, feature, between(below, above), gain
+        gain = np.maximum(best - scorer(Cuts(rows, starts, nodes, ends - 1)), 0)
+        return _BestSplits(key & MAX_BRANCH_ROWS, first_right - starts, feature, between(below, above), gain)
 
 
 def _varying_columns(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ of a single channel it is least squares. Each criterion states this twice: as co
 that Spark splits, and on arrays, for nodes that a task splits.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,34 +19,41 @@ from riskframe.functions.literals import array_of
 from riskframe.models.branches import on_grid
 
 _TINY = np.finfo(float).tiny
+_TIE_BREAK = 1e-12
 
 
 class Cuts(NamedTuple):
-    """Possible splits of rows that are laid out node after node.
+    """Possible splits of rows that are laid out node after node, each node from its ``starts``.
 
-    ``rows`` lists the rows in that layout and ``node`` their nodes. Cut i sends the positions from
-    ``start[i]`` up to ``middle[i]`` left, and those from there up to ``end[i]`` right.
+    ``rows`` lists the rows in that layout. Cut i divides node ``owner[i]`` after position
+    ``last_left[i]``, and counts only if both sides have ``min_copies``.
     """
 
     rows: np.ndarray
-    node: np.ndarray
-    start: np.ndarray
-    middle: np.ndarray
-    end: np.ndarray
+    starts: np.ndarray
+    owner: np.ndarray
+    last_left: np.ndarray
+    min_copies: int = 0
 
     def sides(self, values: np.ndarray) -> np.ndarray:
         """The sums of ``values``, given by position, to the left and to the right of each cut."""
-        running = np.empty(len(values) + 1, values.dtype)
-        running[0] = 0
-        np.cumsum(values, out=running[1:])
-        at_cut, sums = running[self.middle], np.empty((2, len(self.middle)))
-        sums[0], sums[1] = at_cut - running[self.start], running[self.end] - at_cut
+        running = np.cumsum(values)
+        before = np.concatenate([[0], running[self.starts[1:] - 1], running[-1:]])
+        at_cut, sums = running[self.last_left], np.empty((2, len(self.owner)), running.dtype)
+        np.subtract(at_cut, before[self.owner], out=sums[0])
+        np.subtract(before[1:][self.owner], at_cut, out=sums[1])
         return sums
 
+    def purity(self, squares: np.ndarray, weight: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """The purity of each cut from the sums of its sides; minus infinity if it does not count."""
+        left, right = squares / (weight + _TINY)
+        purity = left + right
+        if self.min_copies > 1:
+            purity[np.minimum(*copies) < self.min_copies] = -np.inf
+        return purity
 
-def _purity(squares: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    left, right = squares / (weight + _TINY)
-    return left + right
+
+Scorer = Callable[[Cuts], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,15 +70,25 @@ class ClassShares:
         weight = F.col("copies") * F.get(array_of(self.weights, "double"), "target")
         return {"channel": F.col("target"), "amount": weight, "weight": weight}
 
-    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        return [copies * (target == code) for code in range(self.width)]
-
-    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
-        squares = total = 0
-        for copies, weight in zip(prepared, self.weights):
-            amount = weight * cuts.sides(copies[cuts.rows])
-            squares, total = squares + amount * amount, total + amount
-        return _purity(squares, total)
+    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
+        # As many class counts as fit share one integer, and so one running sum.
+        bits = int(copies.sum()).bit_length()
+        mask = (1 << bits) - 1
+        word, place = np.divmod(np.arange(self.width), 63 // bits)
+        packed = [(copies << bits * place[target]) * (word[target] == w) for w in np.unique(word)]
+
+        def purity(cuts: Cuts) -> np.ndarray:
+            sums = [cuts.sides(counts[cuts.rows]) for counts in packed]
+            squares, weight, n_copies = np.zeros((3, *sums[0].shape))
+            for code, class_weight in enumerate(self.weights):
+                amount = ((sums[word[code]] >> (bits * place[code])) & mask).astype(float)
+                n_copies += amount
+                amount *= class_weight
+                weight += amount
+                squares += np.square(amount, out=amount)
+            return cuts.purity(squares, weight, n_copies)
+
+        return purity
 
     def leaf_values(self, leaf: np.ndarray, target: np.ndarray, copies: np.ndarray) -> np.ndarray:
         counts = np.bincount(leaf * self.width + target, copies, (leaf.max() + 1) * self.width)
@@ -99,12 +117,14 @@ class Quantity(_CommonestValue):
         weight = F.col("copies").cast("double")
         return {"channel": F.lit(0), "amount": weight * F.col("target"), "weight": weight}
 
-    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        return [(target - np.median(target)) * copies, copies]
+    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
+        amounts = (target - np.median(target)) * copies
+
+        def purity(cuts: Cuts) -> np.ndarray:
+            weight = cuts.sides(copies[cuts.rows])
+            return cuts.purity(cuts.sides(amounts[cuts.rows]) ** 2, weight, weight)
 
-    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
-        amount, weight = (cuts.sides(values[cuts.rows]) for values in prepared)
-        return _purity(amount * amount, weight)
+        return purity
 
 
 class Category(_CommonestValue):
@@ -114,25 +134,31 @@ class Category(_CommonestValue):
         weight = F.col("copies").cast("double")
         return {"channel": F.col("target"), "amount": weight, "weight": weight}
 
-    def prepare(self, target: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        return [np.unique(target, return_inverse=True)[1], copies]
-
-    def purity(self, prepared: list[np.ndarray], cuts: Cuts) -> np.ndarray:
-        # A row that joins a side changes only its own class's square there, by an amount that
-        # depends on how many rows of that class and node come before it, or after it.
-        code, copies = (values[cuts.rows] for values in prepared)
-        bits = len(prepared[0]).bit_length()
-        keys = np.sort((cuts.node << bits | code) << bits | np.arange(len(code)))
-        position = keys & ((1 << bits) - 1)
-        own = copies[position]
-        running = np.cumsum(own)
-        bounds = np.flatnonzero(np.diff(keys >> bits, prepend=-1, append=-1))
-        up_to = running - np.repeat((running - own)[bounds[:-1]], np.diff(bounds))
-        after = np.repeat(running[bounds[1:] - 1], np.diff(bounds)) - running
-        to_left, to_right = np.empty_like(own), np.empty_like(own)
-        to_left[position], to_right[position] = own * (2 * up_to - own), own * (2 * after + own)
-        squares = np.array([cuts.sides(to_left)[0], cuts.sides(to_right)[1]])
-        return _purity(squares, cuts.sides(copies))
+    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
+        classes, code = np.unique(target, return_inverse=True)
+        code = code.astype(np.min_scalar_type(len(classes)))
+
+        def purity(cuts: Cuts) -> np.ndarray:
+            # A row that joins a side changes only its own class's square there, by an amount that
+            # depends on how many rows of that class and node come before it, or after it.
+            own_code, own_copies = code[cuts.rows], copies[cuts.rows]
+            by_class = np.argsort(own_code, kind="stable")
+            node = np.repeat(cuts.starts, np.diff(cuts.starts, append=len(by_class)))[by_class]
+            own_code, own = own_code[by_class], own_copies[by_class]
+            is_new = (node[1:] != node[:-1]) | (own_code[1:] != own_code[:-1])
+            bounds = np.concatenate([[0], np.flatnonzero(is_new) + 1, [len(own)]])
+            running = np.cumsum(own)
+            at_bounds = np.concatenate([[0], 2 * running[bounds[1:] - 1]])
+            middle, sizes = 2 * running - own, np.diff(bounds)
+            to_left, to_right = np.empty_like(own), np.empty_like(own)
+            to_left[by_class] = own * (middle - np.repeat(at_bounds[:-1], sizes))
+            to_right[by_class] = own * (np.repeat(at_bounds[1:], sizes) - middle)
+            squares = np.array([cuts.sides(to_left)[0], cuts.sides(to_right)[1]])
+            weight = cuts.sides(own_copies)
+            # Among countless classes many cuts tie. The most even one keeps the tree shallow.
+            return cuts.purity(squares, weight, weight) + _TIE_BREAK * np.minimum(*weight)
+
+        return purity
 
 
 Criterion = ClassShares | Quantity | Category

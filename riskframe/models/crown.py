@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.cluster import materialize
 from riskframe.functions.draws import random_bits
 from riskframe.models.branch_growth import TreeRule
-from riskframe.models.ensemble import NODE, descend
+from riskframe.models.ensemble import MAX_CHAINED_LEVELS, NODE, descend
 from riskframe.operators.joins import Measured, lookup_join, measure
 
 _BINS_PER_NODE = 1024
@@ -27,9 +28,12 @@ def grow_crown(
     ``placed`` has bundle, node, features, target and copies, with a bundle for each tree. Returns
     the splits of each level, and the rows at the nodes where their branches begin.
     """
-    levels, dead_ends = [], []
+    levels, dead_ends, settled = [], [], []
     for depth in range(rule.max_depth + 1):
         frontier = placed.where(f"node >= {1 << depth}")
+        if depth and depth % MAX_CHAINED_LEVELS == 0:
+            settled.append(placed.where(f"node < {1 << depth}"))
+            placed = frontier = materialize(frontier)
         crowded = measure(_crowded_nodes(frontier, rule, n_features, max_rows, depth))
         if crowded.n_rows == 0:
             break
@@ -38,6 +42,7 @@ def grow_crown(
             dead_ends.append(crowded.rows.select(*NODE).join(splits.rows, list(NODE), "left_anti"))
         levels.append(splits.rows.withColumn("depth", F.lit(depth)))
         placed = descend(placed, splits)
+    placed = reduce(DataFrame.union, settled, placed)
     if dead_ends:
         placed = _condense(placed, measure(reduce(DataFrame.union, dead_ends)), rule, n_features)
     return levels, placed
@@ -113,13 +118,14 @@ def _best_splits(histograms: DataFrame, rule: TreeRule) -> DataFrame:
         + try_divide(all_to_right - left_to_right, all_weight - left_weight))"""
     middle = "highest / 2 + above / 2"
     # Single precision hides the dependence of a gain on the order of the rows.
-    best = "max_by(struct(feature, threshold, gain), struct(float(gain), -feature, -threshold))"
+    merit = "struct(float(gain), smaller_side, -feature, -threshold)"
     return (
         bins.withColumns(sides)
-        .where(f"least(left_copies, all_copies - left_copies) >= {rule.min_leaf_rows}")
+        .selectExpr("*", "least(left_copies, all_copies - left_copies) AS smaller_side")
+        .where(f"smaller_side >= {rule.min_leaf_rows}")
         .selectExpr("*", f"if({middle} < above, {middle}, highest) AS threshold", f"{gain} AS gain")
         .groupBy(*NODE)
-        .agg(F.expr(f"{best} AS best"))
+        .agg(F.expr(f"max_by(struct(feature, threshold, gain), {merit}) AS best"))
         .select(*NODE, "best.*")
     )
 

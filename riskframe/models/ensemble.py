@@ -19,6 +19,8 @@ from riskframe.operators.joins import SHARD, Measured, lookup_join, measure, sha
 from riskframe.sources.folders import read_json, write_json
 
 NODE = ("bundle", "node")
+# Descending is cheap to repeat, so rows are only stored when the chain of joins gets this long.
+MAX_CHAINED_LEVELS = 16
 
 
 def descend(rows: DataFrame, splits: Measured) -> DataFrame:
@@ -115,8 +117,10 @@ class TreeEnsemble:
             F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("bundle"),
             F.lit(ROOT).cast("bigint").alias("node"),
         )
-        for splits in self._crown_levels:
+        for depth, splits in enumerate(self._crown_levels, 1):
             placed = descend(placed, splits)
+            if depth % MAX_CHAINED_LEVELS == 0:
+                placed = materialize(placed)
         visitors, branches = (
             side.repartition(parallelism(spark), *NODE, SHARD).groupBy(*NODE, SHARD)
             for side in shard_hot_keys(placed, self.branches, NODE, F.struct(*keys), TASK_ROWS.of(spark))

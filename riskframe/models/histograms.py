@@ -15,7 +15,9 @@ from riskframe.schema import LEVELS
 
 _SMALLEST_GAIN = 1e-6
 _SMALLEST_WEIGHT = 1e-6
-_ROWS_PER_STEP = 2048
+# Arrays are worked through in steps that stay within a processor's cache.
+_ROWS_PER_STEP = 1024
+_CELLS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -39,13 +41,14 @@ class Bins:
         sizes = [len(thresholds) + 1 for thresholds in edges]
         self.edges = edges
         self.n_cells = sum(sizes)
+        self.cell_type = np.min_scalar_type(self.n_cells)
         self.first_cell = np.cumsum(sizes) - sizes
         self.feature = np.repeat(np.arange(len(edges)), sizes)
         self.upper_edge = np.concatenate([[*thresholds, np.inf] for thresholds in edges])
 
     def cells_of(self, features: np.ndarray) -> np.ndarray:
         places = [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
-        return (np.column_stack(places) + self.first_cell).astype(np.int32)
+        return (np.column_stack(places) + self.first_cell).astype(self.cell_type)
 
 
 class Block(NamedTuple):
@@ -72,16 +75,15 @@ class Block(NamedTuple):
         return gradients.ravel()
 
     def add_to(
-        self, histograms: np.ndarray, places: np.ndarray, nodes: np.ndarray, gradients: np.ndarray
+        self, histograms: np.ndarray, rows: np.ndarray, nodes: np.ndarray, gradients: np.ndarray
     ) -> None:
-        """Add the ``gradients`` at ``places`` to the histograms of their ``nodes``."""
-        n_rows, n_features = self.cells.shape
-        rows, offsets = places % n_rows, nodes * histograms.shape[1]
-        for start in range(0, len(places), _ROWS_PER_STEP):
+        """Add the ``gradients`` of ``rows`` to the histograms of their ``nodes``."""
+        n_features, offsets = self.cells.shape[1], nodes * histograms.shape[1]
+        for start in range(0, len(rows), _ROWS_PER_STEP):
             part = slice(start, start + _ROWS_PER_STEP)
-            cells = np.repeat(offsets[part], n_features)
+            cells = offsets[part].repeat(n_features)
             cells += self.cells.take(rows[part], axis=0).ravel()
-            np.add.at(histograms.ravel(), cells, np.repeat(gradients[places[part]], n_features))
+            np.add.at(histograms.ravel(), cells, gradients[part].repeat(n_features))
 
 
 class Splits(NamedTuple):
@@ -121,20 +123,29 @@ class RoundTrees:
 
     def best_splits(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
         """The best split of each node that has one worth making."""
-        settings, penalty = self.settings, self.settings.l2_penalty + _SMALLEST_WEIGHT**2
-        total = self.totals(histograms)
-        left = histograms.copy()
+        step = max(1, _CELLS_PER_STEP // self.bins.n_cells)
+        parts = (slice(start, start + step) for start in range(0, len(nodes), step))
+        found = [self._best_of_each(nodes[part], histograms[part]) for part in parts]
+        best = Splits(*map(np.concatenate, zip(*found)))
+        is_worth = best.gain > max(self.settings.min_split_gain, _SMALLEST_GAIN)
+        return Splits(*(column[is_worth] for column in best))
+
+    def _best_of_each(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
+        total, left = self.totals(histograms), histograms.copy()
+        # Every feature's bins add up to the total, so this restarts the running sum at each.
         left[:, self.bins.first_cell[1:]] -= total[:, None]
-        np.cumsum(left, axis=1, out=left)
+        left.cumsum(axis=1, out=left)
         right = total[:, None] - left
-        score = left.real**2 / (left.imag + penalty) + right.real**2 / (right.imag + penalty)
-        lightest = max(settings.min_child_weight, _SMALLEST_WEIGHT)
-        score *= (np.minimum(left.imag, right.imag) >= lightest) & self.may_use[self.tree[nodes]]
+        lightest = max(self.settings.min_child_weight, _SMALLEST_WEIGHT)
+        is_valid = (np.minimum(left.imag, right.imag) >= lightest) & self.may_use[self.tree[nodes]]
+        score = self._score(left) + self._score(right)
+        score *= is_valid
         # Single precision makes ties of splits that differ only by the order of summation.
         best = np.arange(len(nodes)), score.astype(np.float32).argmax(1)
-        gain = score[best] - total.real**2 / (total.imag + penalty)
-        is_worth = gain > max(settings.min_split_gain, _SMALLEST_GAIN)
-        return Splits(*(part[is_worth] for part in (nodes, best[1], gain, left[best], right[best])))
+        return Splits(nodes, best[1], score[best] - self._score(total), left[best], right[best])
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real**2 / (sums.imag + max(self.settings.l2_penalty, _SMALLEST_WEIGHT))
 
     def extend(self, splits: Splits) -> None:
         """Apply ``splits``, in rising order of node. Their children become the open level."""
@@ -149,21 +160,17 @@ class RoundTrees:
         self.gain = np.concatenate([self.gain, np.zeros(len(children))])
         self.sums = np.concatenate([self.sums, sums])
 
-    def roots_of(self, block: Block) -> np.ndarray:
-        """Every row at the root of each tree, in the shape of the block's margins."""
-        return np.arange(self.settings.n_classes)[:, None].repeat(len(block.cells), axis=1)
-
-    def step(self, block: Block, node: np.ndarray) -> np.ndarray:
-        """Move every row one level down each tree."""
-        place = self.bins.feature[self.cell][node]
-        place += np.arange(0, block.cells.size, block.cells.shape[1])
-        return self.left[node] + (block.cells.ravel()[place] > self.cell[node])
+    def step(self, block: Block, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """The node that each ``row`` of the block moves to from its ``node``."""
+        cell = block.cells.ravel()[row * block.cells.shape[1] + self.bins.feature[self.cell][node]]
+        return self.left[node] + (cell > self.cell.astype(cell.dtype)[node])
 
-    def nodes_of(self, block: Block, depth: int) -> np.ndarray:
-        node = self.roots_of(block)
+    def descend(self, block: Block, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every row once per class, in the order of the gradients, and its node at ``depth``."""
+        node, row = np.indices(block.margins.shape).reshape(2, -1)
         for _ in range(depth):
-            node = self.step(block, node)
-        return node
+            node = self.step(block, row, node)
+        return row, node
 
     def values(self) -> np.ndarray:
         """What each node would add to its class's margin as a leaf: a damped Newton step."""
@@ -189,10 +196,18 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
     Only the lighter child of a split is counted; the other is what remains of the parent.
     """
     gradients = block.gradients(trees.settings, trees.round_no)
+    row, node = trees.descend(block, depth=0)
+    place, last_node = np.arange(len(node)), node.copy()
+
+    def count(is_counted: np.ndarray) -> np.ndarray:
+        histograms = np.zeros((len(trees.open_nodes), trees.bins.n_cells), complex)
+        counted = np.flatnonzero(is_counted & is_drawn)
+        nodes = node[counted] - trees.first_open
+        block.add_to(histograms, row[counted], nodes, gradients[place[counted]])
+        return histograms
+
     is_drawn = gradients.imag > 0
-    node, places = trees.roots_of(block), np.flatnonzero(is_drawn)
-    histograms = np.zeros((len(node), trees.bins.n_cells), complex)
-    block.add_to(histograms, places, node.ravel()[places], gradients)
+    histograms = count(is_drawn)
     trees.sums = trees.totals(histograms)
     for depth in range(1, trees.settings.max_depth + 1):
         splits = trees.best_splits(trees.open_nodes, histograms)
@@ -200,13 +215,17 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
             break
         parents = histograms[splits.node - trees.first_open]
         trees.extend(splits)
-        node = trees.step(block, node)
-        if depth < trees.settings.max_depth:
-            lighter = 2 * np.arange(len(parents)) + (splits.right_sum.imag < splits.left_sum.imag)
-            is_counted = np.zeros(len(trees.tree), bool)
-            is_counted[trees.first_open + lighter] = True
-            places = np.flatnonzero(is_counted[node.ravel()] & is_drawn)
-            histograms = np.zeros((2 * len(parents), trees.bins.n_cells), complex)
-            block.add_to(histograms, places, node.ravel()[places] - trees.first_open, gradients)
-            histograms[lighter ^ 1] = parents - histograms[lighter]
-    block.margins[:] += trees.values()[node]
+        node = trees.step(block, row, node)
+        if depth == trees.settings.max_depth:
+            break
+        if np.count_nonzero(is_moving := node >= trees.first_open) < 0.6 * len(node):
+            last_node[place], moving = node, np.flatnonzero(is_moving)
+            row, node, place, is_drawn = row[moving], node[moving], place[moving], is_drawn[moving]
+        lighter = 2 * np.arange(len(parents)) + (splits.right_sum.imag < splits.left_sum.imag)
+        is_lighter = np.zeros(len(trees.tree), bool)
+        is_lighter[trees.first_open + lighter] = True
+        histograms = count(is_lighter[node])
+        parents -= histograms[lighter]
+        histograms[lighter ^ 1] = parents
+    last_node[place] = node
+    block.margins[:] += trees.values()[last_node].reshape(block.margins.shape)

@@ -8,11 +8,14 @@ by its path, such as ``<group>/3/12``.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.cluster import Limit
 from riskframe.functions.draws import SEED, uniform
+from riskframe.functions.vectors import to_matrix
 from riskframe.operators.joins import Measured, lookup_join, measure
 
 # Most points in one cell of a neighbour search.
@@ -20,106 +23,95 @@ CELL_POINTS = Limit("spark.riskframe.cellPoints", 4096)
 
 _MAX_SLABS = 32
 _POINTS_FOR_QUANTILES = 2048
-_ON_AXIS = "get(features, axis)"
 
 
-def divide(points: Measured, max_points: int) -> tuple[DataFrame, list[Measured]]:
-    """Place ``points`` (group, features) in cells, and return them with the cuts of each level.
+def divide(
+    points: Measured, min_points: int, max_points: int
+) -> tuple[DataFrame, list[Measured]]:
+    """Give each of ``points`` (group, member, features) its ``cell``; also return the cuts by level.
 
-    Each point gains its ``cell``, and ``span``: the squared diagonal of the last crowded cell it
-    lay in, and so a distance within which it has at least ``max_points`` others. Fewer than
-    ``max_points`` points may be equal.
+    A cell has at least ``min_points`` points, unless its whole group is smaller. It has at most
+    ``max_points``, unless every possible cut would leave fewer than ``min_points`` on one side.
     """
-    placed = points.rows.selectExpr("*", "group AS cell", "double('Infinity') AS span")
-    levels = []
-    if points.n_rows <= max_points:
-        return placed, levels
-    n_axes = len(placed.first().features)
-    while (crowded := measure(_crowded_cells(placed, n_axes, max_points))).n_rows:
-        levels.append(measure(_cuts(placed, crowded, max_points)))
-        placed = lookup_join(placed, levels[-1], ["cell"], "left").selectExpr(
+    placed, levels = points.rows.withColumn("cell", F.col("group")), []
+    while points.n_rows > max_points:
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("n_points"))
+        crowded = measure(sizes.where(f"n_points > {max_points}"))
+        cuts = measure(_cuts(placed, crowded, min_points, max_points)) if crowded.n_rows else crowded
+        if cuts.n_rows == 0:
+            break
+        levels.append(cuts)
+        placed = lookup_join(placed, cuts, ["cell"], "left").selectExpr(
             *points.rows.columns,
-            f"concat_ws('/', cell, {_slab_of(_ON_AXIS)}) AS cell",
-            "coalesce(diagonal, span) AS span",
+            f"concat_ws('/', cell, {_slab_of('get(features, axis)')}) AS cell",
         )
     return placed, levels
 
 
 def cells_in_reach(queries: DataFrame, levels: Sequence[Measured], radius: str) -> DataFrame:
-    """Repeat each query for every ``cell`` of its group within ``radius``, a squared distance."""
-    gap = "greatest(lows[{0}] - features[{0}], features[{0}] - highs[{0}], 0D)"
-    axes = range(len(levels[0].rows.first().lows))
-    off_axis = " + ".join(f"if(axis = {i}, 0D, pow({gap.format(i)}, 2))" for i in axes)
-    slabs = f"""CASE
-        WHEN cuts IS NULL THEN array(bigint(NULL))
-        WHEN low <= highs[axis] AND high >= lows[axis]
-        THEN sequence({_slab_of("low")}, {_slab_of("high")})
-    END"""
+    """Repeat each query for every ``cell`` of its group within ``radius``, a squared distance.
+
+    On the way down a query notes how far it is from its slab along each level's axis. What those
+    gaps use up of the radius is not available on the other axes.
+    """
+    slabs = f"sequence({_slab_of('value - reach')}, {_slab_of('value + reach')})"
     routed = queries.withColumn("cell", F.col("group"))
-    for cuts in levels:
+    for level, cuts in enumerate(levels):
+        on_axis = [f"if(axis{i} = axis, gap{i}, 0D)" for i in range(level)]
+        off_axis = [f"if(axis{i} = axis, 0D, gap{i})" for i in range(level)]
+        spare = " - ".join([radius, *(f"pow({gap}, 2)" for gap in off_axis)])
+        gaps = ["0D", "get(cuts, slab - 1) - value", "value - get(cuts, slab)", *on_axis]
         routed = (
             lookup_join(routed, cuts, ["cell"], "left")
-            .selectExpr("*", f"{radius} - ({off_axis}) AS spare")
-            .selectExpr("*", "CASE WHEN spare >= 0 THEN sqrt(spare) END AS reach")
-            .selectExpr("*", f"{_ON_AXIS} - reach AS low", f"{_ON_AXIS} + reach AS high")
-            .selectExpr(*queries.columns, "cell", f"explode({slabs}) AS slab")
-            .selectExpr(*queries.columns, "concat_ws('/', cell, slab) AS cell")
+            .selectExpr("*", "get(features, axis) AS value", f"sqrt(greatest({spare}, 0D)) AS reach")
+            .selectExpr("*", f"explode_outer({slabs}) AS slab")
+            .selectExpr(
+                *queries.columns,
+                "concat_ws('/', cell, slab) AS cell",
+                *(f"axis{i}" for i in range(level)),
+                *(f"{gap} AS gap{i}" for i, gap in enumerate(off_axis)),
+                f"axis AS axis{level}",
+                f"greatest({', '.join(gaps)}) AS gap{level}",
+            )
         )
-    return routed
+    return routed.select(*queries.columns, "cell")
 
 
 def _slab_of(value: str) -> str:
     """SQL for the number of cuts below ``value``, without a lambda, which Spark cannot compile."""
-    return f"array_position(sort_array(array_append(cuts, {value})), {value}) - 1"
-
-
-def _crowded_cells(placed: DataFrame, n_axes: int, max_points: int) -> DataFrame:
-    """Size, bounding box and widest axis of each cell that holds too many points."""
-
-    def per_axis(aggregate: str) -> str:
-        return f"array({', '.join(aggregate.format(f'features[{i}]') for i in range(n_axes))})"
+    return f"int(array_position(sort_array(array_append(cuts, {value})), {value})) - 1"
 
-    # Single precision hides the dependence of a variance on the order of the rows.
-    spread = "if(min({0}) < max({0}), float(var_pop({0})), -1F)"
-    sides = "zip_with(lows, highs, (low, high) -> high - low)"
-    return (
-        placed.groupBy("cell")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.expr(f"{per_axis('min({0})')} AS lows"),
-            F.expr(f"{per_axis('max({0})')} AS highs"),
-            F.expr(f"{per_axis(spread)} AS spreads"),
-        )
-        .where(f"n_points > {max_points}")
-        .selectExpr(
-            "* EXCEPT (spreads)",
-            "int(array_position(spreads, array_max(spreads))) - 1 AS axis",
-            f"aggregate({sides}, 0D, (sum, side) -> sum + side * side) AS diagonal",
-        )
-    )
 
-
-def _cuts(placed: DataFrame, crowded: Measured, max_points: int) -> DataFrame:
-    """Where to cut each crowded cell so that its slabs come out about half full.
+def _cuts(placed: DataFrame, crowded: Measured, min_points: int, max_points: int) -> DataFrame:
+    """The axis and the cuts that leave the slabs of each crowded cell about half full.
 
     Cuts affect only the balance of the work, so a bounded random subset of points places them.
-    Should all quantiles fall on the cell's edge, it is cut in the middle.
     """
-    is_drawn = uniform(SEED, "cuts", "cell", "member") * F.col("n_points") < _POINTS_FOR_QUANTILES
-    n_slabs = f"least(int(ceil(2 * n_points / {max_points})), {_MAX_SLABS})"
-    quantiles = "transform(sequence(1, n_slabs - 1), i -> drawn[int(size(drawn) * i / n_slabs)])"
-    middle = "lows[axis] / 2 + highs[axis] / 2"
-    fallback = f"array(if({middle} < highs[axis], {middle}, lows[axis]))"
-    drawn = (
+
+    def cut(drawn: pa.Table) -> pa.Table:
+        # Without the outermost values, every cut has enough points on both sides.
+        inner = np.sort(to_matrix(drawn["features"]), axis=0)[min_points - 1 : 1 - min_points or None]
+        axis = np.argmax(np.where(inner[0] < inner[-1], inner.std(0), -1))
+        n_slabs = min(-(-2 * drawn["n_points"][0].as_py() // max_points), _MAX_SLABS)
+        cuts = _quantile_cuts(inner[:, axis], max(-(-len(inner) // n_slabs), min_points))
+        return pa.table({"cell": drawn["cell"][:1], "axis": [np.int32(axis)], "cuts": [cuts]})
+
+    n_drawn = max(_POINTS_FOR_QUANTILES, 4 * min_points)
+    return (
         lookup_join(placed, crowded, ["cell"])
-        .where(is_drawn)
+        .where(uniform(SEED, "cuts", "cell", "member") * F.col("n_points") < n_drawn)
+        .select("cell", "n_points", "features")
         .groupBy("cell")
-        .agg(F.expr("sort_array(collect_list(features[axis])) AS drawn"))
-    )
-    return (
-        drawn.join(crowded.for_join(), "cell")
-        .withColumn("n_slabs", F.expr(n_slabs))
-        .withColumn("cuts", F.expr(f"array_remove(array_distinct({quantiles}), highs[axis])"))
-        .withColumn("cuts", F.expr(f"if(size(cuts) > 0, cuts, {fallback})"))
-        .select("cell", "axis", "cuts", "lows", "highs", "diagonal")
+        .applyInArrow(cut, "cell string, axis int, cuts array<double>")
+        .where("size(cuts) > 0")
     )
+
+
+def _quantile_cuts(values: np.ndarray, step: int) -> np.ndarray:
+    """Cuts through sorted ``values``, at least ``step`` of them apart; one or more if they vary."""
+    gaps = np.flatnonzero(np.diff(values))
+    chosen = [-1]
+    for gap in gaps:
+        if gap - chosen[-1] >= step:
+            chosen.append(gap)
+    return values[chosen[1:] or gaps[-1:]]

@@ -69,11 +69,11 @@ def test_approximate_search_keeps_its_distance_bound_and_most_neighbours(spark,
     assert (reported <= fifth).mean() >= 0.9
 
 
-def test_no_cell_is_left_crowded(spark):
+def test_no_cell_is_left_crowded_or_nearly_empty(spark):
     points = as_rows(spark, shapes()["far outliers"]).selectExpr("'' AS group", "key AS member", "features")
-    placed, levels = divide(measure(points), 8)
+    placed, levels = divide(measure(points), 3, 8)
     assert len(levels) > 1
-    assert placed.groupBy("cell").count().toPandas()["count"].max() <= 8
+    assert placed.groupBy("cell").count().toPandas()["count"].between(3, 8).all()
 
 
 def test_approx_neighbours_have_true_distances_and_high_recall(spark, medium_dir):

@@ -114,7 +114,8 @@ def test_spark_splits_nodes_as_a_task_would(spark, tmp_path, kind):
     np.testing.assert_allclose(*(table.collect() for table in gains), atol=1e-7)
 
 
-def test_no_task_gets_more_rows_than_allowed_even_where_none_can_be_told_apart(spark):
+def test_no_task_gets_too_many_rows_even_where_none_can_be_told_apart(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.models.crown.MAX_CHAINED_LEVELS", 2)
     rows = spark.range(900).selectExpr(
         "0 AS bundle",
         f"{ROOT}L AS node",
