@@ -1,5 +1,6 @@
 """What the library asks of the cluster: a session, a shared folder and a few size limits."""
 
+import operator
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -73,8 +74,10 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 6) -> list[T]:
-    """Submit independent Spark jobs side by side and return their results in order."""
+    """Submit independent Spark jobs side by side and return their results in order.
+
+    If one fails, those that have not started yet are dropped.
+    """
     inherit_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inherit_job_group(job)) for job in jobs]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, map(inherit_job_group, jobs)))

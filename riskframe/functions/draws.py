@@ -26,18 +26,22 @@ def choice(size: Column, seed: int, purpose: str, *keys: Column | str) -> Column
     return F.pmod(random_bits(seed, purpose, *keys), size)
 
 
-def poisson(mean: Column, seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A Poisson draw for a mean of 1 or more, at the same cost for any mean.
+def normal(seed: int, purpose: str, *keys: Column | str) -> Column:
+    """A draw from the standard normal distribution, by the Box-Muller transform."""
+    radius = F.sqrt(-2 * F.log(1 - uniform(seed, f"{purpose} radius", *keys)))
+    return radius * F.cos(2 * F.pi() * uniform(seed, f"{purpose} angle", *keys))
+
 
-    A normal draw goes through the asymptotic expansion of the Poisson quantile function (Giles,
-    2016). Even at mean 1 every probability is right to within half a percentage point.
+def poisson(mean: Column, z: Column) -> Column:
+    """Turn the normal draw ``z`` into a Poisson draw, at the same cost for any mean of 1 or more.
+
+    This is the asymptotic expansion of the Poisson quantile function (Giles, 2016). Even at mean 1
+    every probability is right to within half a percentage point.
     """
-    radius = F.sqrt(-2 * F.log(1 - uniform(seed, f"{purpose} radius", *keys)))
-    z = radius * F.cos(2 * F.pi() * uniform(seed, f"{purpose} angle", *keys))
-    root = F.sqrt(mean)
-    corrections = (z**2 + 2) * (12 - z / root) / 72 + (3 * z**4 + 7 * z**2 - 16) / (810 * mean)
-    quantile = mean + root * z + corrections
-    return F.when(z < -2.5 * root, 0).otherwise(F.greatest(F.floor(quantile), F.lit(0)))
+    root, square = F.sqrt(mean), z * z
+    skew = (square + 2) * (12 - z / root) / 72 + ((3 * square + 7) * square - 16) / (810 * mean)
+    quantile = F.greatest(F.floor(mean + root * z + skew), F.lit(0))
+    return F.when(z < -2.5 * root, 0).otherwise(quantile)
 
 
 def scramble(bits: np.ndarray) -> np.ndarray:

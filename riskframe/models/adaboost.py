@@ -96,35 +96,41 @@ class AdaBoost:
 
     def fit(self, training: TrainingSets) -> AdaBoostModel:
         """Learn the class codes of training set 0."""
-        rows, spark = training.rows.where("set_no = 0"), training.rows.sparkSession
-        n_present = len(training.class_sizes.get(0, {}))
+        rows, sizes = training.rows.where("set_no = 0"), training.class_sizes.get(0, {})
         n_values = rows.selectExpr("posexplode(features)").distinct().count()
-        best_split = _best_of_few if n_values <= ENSEMBLE_ROWS.of(spark) else _best_of_many
+        are_few = n_values <= ENSEMBLE_ROWS.of(rows.sparkSession)
+        best_split = _best_of_few if are_few else _best_of_many
 
-        stumps = []
-        log_total = math.log(sum(training.class_sizes[0].values())) if n_present else 0.0
-        while n_present and len(stumps) < self.n_rounds:
+        stumps, log_total = [], math.log(max(1, sum(sizes.values())))
+        while len(stumps) < self.n_rounds:
             split = best_split(self._class_weights(rows, stumps, log_total))
-            if split is None:
+            stump = split and self._stump(split, len(sizes))
+            if stump:
+                stumps.append(stump)
+            if not stump or stump.error == 0:
                 break
-            left_class, right_class = _heaviest(split.left), _heaviest(split.right)
-            wrong = np.delete(split.left, left_class).sum() + np.delete(split.right, right_class).sum()
-            right = split.left[left_class] + split.right[right_class]
-            error = float(wrong / (wrong + right))
-            if error > 0 and error >= 1 - 1 / n_present - _TIE:
-                break
-            vote = self.learning_rate * math.log(right / wrong * (n_present - 1)) if error else 1.0
-            stumps.append(Stump(split.feature, split.threshold, left_class, right_class, error, vote))
-            if error == 0:
-                break
-            log_total += math.log(right + wrong * math.exp(vote))
+            log_total += math.log1p(stump.error * math.expm1(stump.vote_weight))
         return AdaBoostModel(stumps, self.n_classes)
 
+    def _stump(self, split: _Split, n_present: int) -> Stump | None:
+        """The stump that votes for each side's heaviest class, if it is better than chance."""
+        sides = split.left, split.right
+        classes = [_heaviest(side) for side in sides]
+        wrong = sum(np.delete(side, code).sum() for side, code in zip(sides, classes))
+        error = float(wrong / np.sum(sides))
+        if error == 0:
+            return Stump(split.feature, split.threshold, *classes, error, vote_weight=1.0)
+        if error >= 1 - 1 / n_present - _TIE:
+            return None
+        vote_weight = self.learning_rate * math.log((1 - error) / error * (n_present - 1))
+        return Stump(split.feature, split.threshold, *classes, error, vote_weight)
+
     def _class_weights(self, rows: DataFrame, stumps: list[Stump], log_total: float) -> DataFrame:
         """Per feature and value, the current weight of each class: w0, w1, ..."""
         answer = "if(features[s.feature] <= s.threshold, s.left_class, s.right_class)"
-        misses = f"aggregate(stumps, 0D, (sum, s) -> sum + if({answer} = target, 0D, s.vote_weight))"
-        weights = (f"sum(if(target = {code}, weight, 0D)) AS w{code}" for code in range(self.n_classes))
+        miss = f"if({answer} = target, 0D, s.vote_weight)"
+        misses = f"aggregate(stumps, 0D, (sum, s) -> sum + {miss})"
+        weights = (f"sum(if(target = {c}, weight, 0D)) AS w{c}" for c in range(self.n_classes))
         return (
             rows.withColumn("stumps", array_of([*map(asdict, stumps)], f"struct<{STUMP_SCHEMA}>"))
             .selectExpr("features", "target", f"copies * exp({misses} - {log_total}D) AS weight")

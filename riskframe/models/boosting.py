@@ -18,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import ENSEMBLE_ROWS, concurrently, materialize, parallelism
-from riskframe.functions.vectors import to_matrix
+from riskframe.cluster import concurrently, materialize, parallelism
+from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.models.boosting_passes import boost_across_tasks
 from riskframe.models.branches import BRANCH_SCHEMA, Walker, to_table
 from riskframe.models.classifier import TreeClassifier, softmax_odds
-from riskframe.models.ensemble import TreeEnsemble
+from riskframe.models.ensemble import TreeEnsemble, share
 from riskframe.models.histograms import Bins, Block, BoostingSettings, RoundTrees, boost_block
-from riskframe.models.training_sets import TrainingSets
+from riskframe.models.training_sets import ROW_KEY, TrainingSets
 from riskframe.sources.outputs import StoredTable
 
 _ROUNDS_PER_BUNDLE = 250
-_ROW_KEY = "xxhash64(features, target) AS row_key"
 
 
 class BoostingModel(TreeClassifier):
@@ -40,32 +39,30 @@ class BoostingModel(TreeClassifier):
 
     def loss_by_round(self, rows: DataFrame, true_class: str, is_test: str) -> DataFrame:
         """train_loss and test_loss after each round_no from 0, in one pass over ``rows``."""
-        spark, width, n_rounds = rows.sparkSession, self.trees.width, self.settings["n_rounds"]
-        shared = spark.sparkContext.broadcast(tuple(Walker.of(self.trees.branches.toArrow())))
+        width, n_rounds = self.trees.width, self.settings["n_rounds"]
+        shared = share(self.trees.branches)
 
         def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            walker = Walker(*shared.value)
+            walker, rounds = Walker(*shared.value), np.arange(n_rounds + 1, dtype=np.int32)
             for batch in batches:
                 features, side = to_matrix(batch["features"]), np.asarray(batch["side"])
                 truth = np.arange(len(batch)), np.asarray(batch[true_class])
-                margins, losses = np.zeros((len(batch), width)), []
-                for round_no in range(n_rounds + 1):
-                    shifted = margins - margins.max(1, keepdims=True)
-                    loss = np.log(np.exp(shifted).sum(1)) - shifted[truth]
-                    losses.append(np.bincount(side, loss, 2))
-                    margins += walker.totals(features, width, np.flatnonzero(walker.tree_no == round_no))
-                sizes = np.tile(np.bincount(side, minlength=2), (n_rounds + 1, 1))
-                columns = [np.arange(n_rounds + 1, dtype=np.int32), *np.array(losses).T, *sizes.T]
-                yield pa.record_batch(columns, ["round_no", "train", "test", "n_train", "n_test"])
+                margins, sums = np.zeros((len(batch), width)), []
+                for round_no in rounds:
+                    loss = np.logaddexp.reduce(margins, axis=1) - margins[truth]
+                    sums.append([*np.bincount(side, loss, 2), *np.bincount(side, minlength=2)])
+                    trees = np.flatnonzero(walker.tree_no == round_no)
+                    margins += walker.totals(features, width, trees)
+                yield pa.record_batch({"round_no": rounds, "sums": from_matrix(np.array(sums))})
 
         return (
             rows.selectExpr("features", true_class, f"int({is_test}) AS side")
-            .repartition(parallelism(spark))
-            .mapInArrow(sum_losses, "round_no int, train double, test double, n_train long, n_test long")
+            .repartition(parallelism(rows.sparkSession))
+            .mapInArrow(sum_losses, "round_no int, sums array<double>")
             .groupBy("round_no")
             .agg(
-                F.expr("try_divide(sum(train), sum(n_train)) AS train_loss"),
-                F.expr("try_divide(sum(test), sum(n_test)) AS test_loss"),
+                F.expr("try_divide(sum(sums[0]), sum(sums[2])) AS train_loss"),
+                F.expr("try_divide(sum(sums[1]), sum(sums[3])) AS test_loss"),
             )
         )
 
@@ -102,7 +99,7 @@ class GradientBoosting(BoostingSettings):
         path = f"{folder}/{training.fingerprint}-{settings:08x}"
         saved = StoredTable(training.rows.sparkSession, path, schema=BRANCH_SCHEMA)
         n_done = saved.read().selectExpr("coalesce(max(tree_no) + 1, 0)").first()[0]
-        if _fits_a_task(training):
+        if training.fit_a_task:
             for first in range(n_done, self.n_rounds, save_every):
                 rounds = range(first, min(first + save_every, self.n_rounds))
                 saved.add(_boost_within_tasks(training, [_Run(0, self, rounds)], saved.read()))
@@ -122,11 +119,11 @@ class GradientBoosting(BoostingSettings):
             _Run(set_no, settings, range(settings.n_rounds), first)
             for (set_no, settings), first in zip(fits, first_bundles)
         ]
-        if _fits_a_task(training):
+        if training.fit_a_task:
             branches = _boost_within_tasks(training, runs)
         else:
-            jobs = (partial(list, _boost_in_passes(training, run, _ROUNDS_PER_BUNDLE)) for run in runs)
-            parts = concurrently(training.rows.sparkSession, jobs)
+            passes = (_boost_in_passes(training, run, _ROUNDS_PER_BUNDLE) for run in runs)
+            parts = concurrently(training.rows.sparkSession, (partial(list, p) for p in passes))
             branches = reduce(DataFrame.union, [trees for part in parts for trees in part])
         return BoostingModel(TreeEnsemble(branches, first_bundles, fits[0][1].n_classes), {})
 
@@ -148,15 +145,9 @@ class _Run:
         )
 
 
-def _fits_a_task(training: TrainingSets) -> bool:
-    return training.largest <= ENSEMBLE_ROWS.of(training.rows.sparkSession)
-
-
 def _block_maker(earlier: DataFrame | None) -> Callable[..., Block]:
     """A function that bins rows and gives them the margins of the ``earlier`` trees."""
-    shared = None
-    if earlier is not None:
-        shared = earlier.sparkSession.sparkContext.broadcast(tuple(Walker.of(earlier.toArrow())))
+    shared = None if earlier is None else share(earlier)
 
     def to_block(bins: Bins, n_classes: int, rows: pa.Table | pa.RecordBatch) -> Block:
         features = to_matrix(rows["features"])
@@ -184,7 +175,7 @@ def _boost_within_tasks(
             boost_block(block, trees)
         return run.table(rounds)
 
-    copies = training.copies_for([run.set_no for run in runs]).selectExpr("*", _ROW_KEY)
+    copies = training.copies_for([run.set_no for run in runs]).selectExpr("*", ROW_KEY)
     return copies.groupBy("task_no").applyInArrow(boost, BRANCH_SCHEMA)
 
 
@@ -195,7 +186,7 @@ def _boost_in_passes(
     if run.set_no not in training.sizes:
         return
     bins = Bins(training.bin_edges[run.set_no])
-    rows = training.rows.where(f"set_no = {run.set_no}").selectExpr("*", _ROW_KEY)
+    rows = training.rows.where(f"set_no = {run.set_no}").selectExpr("*", ROW_KEY)
     to_block = partial(_block_maker(earlier), bins, run.settings.n_classes)
     n_rows = training.sizes[run.set_no]
     grown = boost_across_tasks(rows, n_rows, to_block, run.settings, bins, run.rounds)

@@ -24,6 +24,8 @@ _SPLIT_SCHEMA = "node bigint, total binary, cell bigint, gain double, sides bina
 # Bounds the histograms that a task holds; a wider level takes several passes.
 _CELLS_PER_PASS = 1 << 23
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def boost_across_tasks(
     rows: DataFrame,
@@ -63,24 +65,26 @@ def _split_level(state: DataFrame, trees: RoundTrees, depth: int) -> None:
     chosen = [row for row in found if row.cell is not None]
     node, cell = (np.array([row[name] for row in chosen], int) for name in ("node", "cell"))
     sides = np.frombuffer(b"".join(row.sides for row in chosen), complex)
-    trees.extend(Splits(node, cell, np.array([row.gain for row in chosen]), sides[::2], sides[1::2]))
+    gain = np.array([row.gain for row in chosen])
+    trees.extend(Splits(node, cell, gain, left_sum=sides[::2], right_sum=sides[1::2]))
 
 
 def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndarray) -> DataFrame:
     """For each of these consecutive ``nodes``: its gradient total, and its split if it has one."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         histograms = np.zeros((len(nodes), trees.bins.n_cells), complex)
         for batch in batches:
             block = _unpack(batch, trees.bins)
             gradients = block.gradients(trees.settings, trees.round_no)
             row, node = trees.descend(block, depth)
-            counted = np.flatnonzero((node >= nodes[0]) & (node <= nodes[-1]) & (gradients.imag > 0))
+            is_wanted = (node >= nodes[0]) & (node <= nodes[-1])
+            counted = np.flatnonzero(is_wanted & (gradients.imag > 0))
             block.add_to(histograms, row[counted], node[counted] - nodes[0], gradients[counted])
-        is_reached = histograms.any(1)
-        yield pa.record_batch({"node": nodes[is_reached], "sums": _to_binary(histograms[is_reached])})
+        reached = histograms.any(1)
+        yield pa.record_batch({"node": nodes[reached], "sums": _to_binary(histograms[reached])})
 
-    def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         node = key[0].as_py()
         histogram = sum(_from_binary(b["sums"], complex).sum(0, keepdims=True) for b in batches)
         split = trees.best_splits(np.array([node]), histogram)
@@ -99,7 +103,7 @@ def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndar
 
 
 def _with_new_margins(state: DataFrame, trees: RoundTrees, depth: int) -> DataFrame:
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def update(batches: Batches) -> Batches:
         for batch in batches:
             block = _unpack(batch, trees.bins)
             _, leaf = trees.descend(block, depth)
@@ -123,7 +127,8 @@ def _unpack(batch: pa.RecordBatch, bins: Bins) -> Block:
 def _to_binary(matrix: np.ndarray) -> pa.Array:
     """Each row as one binary value, which Spark moves far faster than an array."""
     kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+    fixed = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+    return fixed.cast(pa.binary())
 
 
 def _from_binary(values: pa.Array, kind: type) -> np.ndarray:

@@ -85,7 +85,9 @@ class BranchGrower:
             part = trees[start : start + step]
             randoms = [np.random.default_rng([self.rule.seed, tree, self.node]) for tree in part]
             seeds = np.array([random.bit_generator.random_raw() for random in randoms], np.uint64)
-            draws = [r.poisson(self.copies) if self.rule.bootstrap else self.copies for r in randoms]
+            draws = [self.copies] * len(part)
+            if self.rule.bootstrap:
+                draws = [random.poisson(self.copies) for random in randoms]
             if np.any(draws):
                 yield from self._grow_together(part, seeds, np.array(draws))
 
@@ -158,7 +160,12 @@ class BranchGrower:
         return np.argsort(~(lots * varies))[:, : self.rule.features_per_split].T
 
     def _best_splits(
-        self, ranks: np.ndarray, scorer: Scorer, rows: np.ndarray, sizes: np.ndarray, tried: np.ndarray
+        self,
+        ranks: np.ndarray,
+        scorer: Scorer,
+        rows: np.ndarray,
+        sizes: np.ndarray,
+        tried: np.ndarray,
     ) -> _BestSplits:
         """Sort every node's rows by each ``tried`` feature in turn, and keep the purest cut."""
         nodes, ends = np.arange(len(sizes)), np.cumsum(sizes)
@@ -192,7 +199,8 @@ class BranchGrower:
             for place in (np.maximum(first_right - 1, starts), first_right)
         )
         gain = np.maximum(best - scorer(Cuts(rows, starts, nodes, ends - 1)), 0)
-        return _BestSplits(key & MAX_BRANCH_ROWS, first_right - starts, feature, between(below, above), gain)
+        n_left = first_right - starts
+        return _BestSplits(key & MAX_BRANCH_ROWS, n_left, feature, between(below, above), gain)
 
 
 def _varying_columns(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:

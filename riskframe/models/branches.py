@@ -17,8 +17,8 @@ from riskframe.functions.vectors import to_lists
 ROOT = 1
 LEAF = -1
 
-BRANCH_SCHEMA = """bundle int, tree_no int, node bigint, slot int,
-    feature array<smallint>, threshold array<double>, leaf_values array<double>, gain array<double>"""
+BRANCH_SCHEMA = """bundle int, tree_no int, node bigint, slot int, feature array<smallint>,
+    threshold array<double>, leaf_values array<double>, gain array<double>"""
 
 _VALUE_GRID = float(1 << 30)
 _WALKS_PER_STEP = 1 << 15
@@ -98,7 +98,7 @@ class Walker(NamedTuple):
     def totals(
         self, features: np.ndarray, width: int, branches: Sequence[int] | None = None
     ) -> np.ndarray:
-        """For each row, the sum of the leaf values that it reaches in ``branches`` (default: all)."""
+        """Per row, the sum of the leaf values that it reaches in ``branches``, or in all."""
         branches = np.arange(len(self.roots)) if branches is None else branches
         totals = np.zeros((len(features), width))
         step = max(1, _WALKS_PER_STEP // len(features))

@@ -57,7 +57,7 @@ class TreeClassifier(ABC):
     def predict(
         self, rows: DataFrame, keys: Sequence[str], model: Column | None = None
     ) -> DataFrame:
-        """Add predicted_class and p0, p1, ... to rows that have ``features`` and unique ``keys``."""
+        """Add predicted_class and p0, p1, ... to rows with ``features`` and unique ``keys``."""
         # Walking many trees costs far more per row than the size of a row tells Spark.
         spread = rows.repartition(parallelism(rows.sparkSession), *keys)
         return with_prediction(self.trees.with_totals(spread, keys, model), self.odds())

@@ -45,7 +45,7 @@ class Cuts(NamedTuple):
         return sums
 
     def purity(self, squares: np.ndarray, weight: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """The purity of each cut from the sums of its sides; minus infinity if it does not count."""
+        """Each cut's purity, from the sums of its sides; minus infinity if it does not count."""
         left, right = squares / (weight + _TINY)
         purity = left + right
         if self.min_copies > 1:

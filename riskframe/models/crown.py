@@ -8,7 +8,7 @@ range, and so grow finer on the way down.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.cluster import materialize
@@ -59,11 +59,12 @@ def _crowded_nodes(
     )
     may_split = f"min(target) < max(target) AND sum(copies) >= {rule.min_split_rows}"
     varying = F.filter("ranges", lambda span: span.varies & F.col("may_split"))
-    lots = F.transform(
-        varying,
-        lambda span: F.struct(random_bits(rule.seed, "features", *NODE, span.feature), span.alias("span")),
-    )
-    tried = F.slice(F.sort_array(lots)["span"], 1, rule.features_per_split or n_features)
+
+    def with_lot(span: Column) -> Column:
+        return F.struct(random_bits(rule.seed, "features", *NODE, span.feature), span.alias("span"))
+
+    shuffled = F.sort_array(F.transform(varying, with_lot))["span"]
+    tried = F.slice(shuffled, 1, rule.features_per_split or n_features)
     return (
         placed.groupBy(*NODE)
         .agg(
@@ -144,9 +145,9 @@ def _condense(placed: DataFrame, leaves: Measured, rule: TreeRule, n_features: i
     return lookup_join(placed, leaves, NODE, "left_anti").unionByName(counts)
 
 
-def _sums(*names: str):
-    return (F.sum(name).alias(name) for name in names)
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _bounds(low: str, high: str):
+def _bounds(low: str, high: str) -> tuple[Column, Column]:
     return F.min(low).alias("lowest"), F.max(high).alias("highest")

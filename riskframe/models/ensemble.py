@@ -11,16 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.cluster import TASK_ROWS, materialize, parallelism
+from riskframe.cluster import materialize
 from riskframe.functions.literals import array_of
 from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.models.branches import BRANCH_SCHEMA, ROOT, Walker
-from riskframe.operators.joins import SHARD, Measured, lookup_join, measure, shard_hot_keys, size_up
+from riskframe.operators.joins import Measured, cogroup_in_shards, lookup_join, measure, size_up
 from riskframe.sources.folders import read_json, write_json
 
 NODE = ("bundle", "node")
 # Descending is cheap to repeat, so rows are only stored when the chain of joins gets this long.
-MAX_CHAINED_LEVELS = 16
+MAX_CHAINED_LEVELS = 12
 
 
 def descend(rows: DataFrame, splits: Measured) -> DataFrame:
@@ -29,6 +29,11 @@ def descend(rows: DataFrame, splits: Measured) -> DataFrame:
     return lookup_join(rows, splits, NODE, "left").withColumn("node", child).select(*rows.columns)
 
 
+def share(branches: DataFrame) -> Broadcast:
+    """Broadcast branches of a known, bounded size as the fields of a ``Walker``."""
+    return branches.sparkSession.sparkContext.broadcast(tuple(Walker.of(branches.toArrow())))
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """The trees of one or more models. Applying a model sums ``width`` numbers for each row.
@@ -87,8 +92,7 @@ class TreeEnsemble:
     def _shared_walker(self) -> Broadcast | None:
         if self.crown is not None or not size_up(self.branches).is_small:
             return None
-        walker = Walker.of(self.branches.toArrow())
-        return self.branches.sparkSession.sparkContext.broadcast(tuple(walker))
+        return share(self.branches)
 
     @cached_property
     def _crown_levels(self) -> list[Measured]:
@@ -108,7 +112,7 @@ class TreeEnsemble:
         return walk("features")
 
     def _walk_at_branches(self, rows: DataFrame, keys: Sequence[str], model: Column) -> DataFrame:
-        spark, width, keys = rows.sparkSession, self.width, list(keys)
+        width, keys = self.width, list(keys)
         firsts = array_of(self.first_bundles, "int")
         first, end = F.get(firsts, model), F.get(firsts, model + 1)
         placed = rows.select(
@@ -121,10 +125,6 @@ class TreeEnsemble:
             placed = descend(placed, splits)
             if depth % MAX_CHAINED_LEVELS == 0:
                 placed = materialize(placed)
-        visitors, branches = (
-            side.repartition(parallelism(spark), *NODE, SHARD).groupBy(*NODE, SHARD)
-            for side in shard_hot_keys(placed, self.branches, NODE, F.struct(*keys), TASK_ROWS.of(spark))
-        )
 
         def walk(visitors: pa.Table, branches: pa.Table) -> pa.Table:
             totals = np.empty((0, width))
@@ -135,7 +135,7 @@ class TreeEnsemble:
         schema = rows.selectExpr(*keys, "array(0D) AS part").schema.toNullable()
         sums = ", ".join(f"sum(part[{slot}])" for slot in range(width))
         totals = (
-            visitors.cogroup(branches)
+            cogroup_in_shards(placed, self.branches, NODE, salt=F.struct(*keys))
             .applyInArrow(walk, schema)
             .groupBy(*keys)
             .agg(F.expr(f"array({sums}) AS totals"))

@@ -49,7 +49,10 @@ class ForestModel(TreeClassifier):
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Gini trees that try a random root-of-all features per split, with classes weighted equally."""
+    """Gini trees, with classes weighted inversely to their size.
+
+    Each split tries as many random features as the square root of their number.
+    """
 
     model_type: ClassVar = ForestModel
 

@@ -25,7 +25,11 @@ from riskframe.sources.tables import with_true_class
 Learner = RandomForest | AdaBoost | GradientBoosting
 Classifier = TreeClassifier | AdaBoostModel
 
-DEFAULT_LEARNERS = {"forest": RandomForest(), "adaboost": AdaBoost(), "boosting": GradientBoosting()}
+DEFAULT_LEARNERS = {
+    "forest": RandomForest(),
+    "adaboost": AdaBoost(),
+    "boosting": GradientBoosting(),
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,8 @@ class Holdout:
         def predict(name: str) -> DataFrame:
             return self.predict_test_rows(models[name]).withColumn("model_name", F.lit(name))
 
-        every_model = table_of(spark, [{"model_name": name} for name in models], "model_name string")
+        # A row without classes counts for nothing, but lists a model even if no row is held out.
+        every_model = table_of(spark, [{"model_name": m} for m in models], "model_name string")
         predictions = concurrently(spark, (partial(predict, name) for name in models))
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
         return Evaluation.of(materialize(reduce(stack, predictions, every_model)))

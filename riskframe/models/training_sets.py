@@ -8,11 +8,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import materialize
+from riskframe.cluster import ENSEMBLE_ROWS, materialize
 from riskframe.operators.ranking import with_running_totals
 
 MAX_BINS = 256
 
+# What the random draws for a pooled row are keyed by.
+ROW_KEY = "xxhash64(features, target) AS row_key"
+
 
 @dataclass(frozen=True)
 class TrainingSets:
@@ -37,11 +40,12 @@ class TrainingSets:
             .groupBy("set_no", "features", "target")
             .agg(F.count("*").alias("copies"))
         )
-        sets = rows.groupBy("set_no").agg(
+        summaries = rows.groupBy("set_no").agg(
             F.count("*").alias("n_rows"),
             F.max(F.size("features")).alias("n_features"),
             F.bit_xor(F.xxhash64(*rows.columns)).alias("content"),
-        ).collect()
+        )
+        sets = summaries.collect()
         return cls(
             rows,
             sizes={each.set_no: each.n_rows for each in sets},
@@ -53,6 +57,11 @@ class TrainingSets:
     def largest(self) -> int:
         return max(self.sizes.values(), default=0)
 
+    @property
+    def fit_a_task(self) -> bool:
+        """Whether each of the sets is small enough for one task to train an ensemble on."""
+        return self.largest <= ENSEMBLE_ROWS.of(self.rows.sparkSession)
+
     @cached_property
     def class_sizes(self) -> dict[int, dict[int, int]]:
         """For targets that are class codes: the rows of each set and class, copies included."""
@@ -73,10 +82,11 @@ class TrainingSets:
             .groupBy(*column, "value")
             .agg(F.sum("copies").alias("n"))
         )
-        ranked = with_running_totals(counts, column, ["value"], {"n": F.col("n"), "values": F.lit(1)})
+        amounts = {"n": F.col("n"), "values": F.lit(1)}
         quantile = f"(running_n - n) * {MAX_BINS} DIV total_n"
         bins = (
-            ranked.groupBy(*column, F.expr(f"if(total_values <= {MAX_BINS}, running_values, {quantile})"))
+            with_running_totals(counts, column, ["value"], amounts)
+            .groupBy(*column, F.expr(f"if(total_values <= {MAX_BINS}, running_values, {quantile})"))
             .agg(F.struct(F.min("value"), F.max("value")).alias("bounds"))
             .groupBy(*column)
             .agg(F.sort_array(F.collect_list("bounds")))

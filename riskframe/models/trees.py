@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import concurrently, parallelism
-from riskframe.functions.draws import poisson
+from riskframe.cluster import concurrently, materialize, parallelism
+from riskframe.functions.draws import normal, poisson
 from riskframe.models.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
 from riskframe.models.branches import BRANCH_SCHEMA, ROOT, to_table
 from riskframe.models.crown import grow_crown
 from riskframe.models.ensemble import NODE, TreeEnsemble
-from riskframe.models.training_sets import TrainingSets
+from riskframe.models.training_sets import ROW_KEY, TrainingSets
 
 # Bounds the trees that one task returns, and that one task later applies: rows times trees.
 _MAX_BUNDLE_SIZE = 4_000_000
@@ -40,7 +40,10 @@ def grow_trees(training: TrainingSets, fits: Sequence[Fit], max_rows: int) -> Tr
         return _grow_from_roots(training, fits, width)
 
     first_bundles = list(accumulate((rule.n_trees for _, rule in fits), initial=0))
-    jobs = (partial(_grow_large, training, *fit, first, max_rows) for fit, first in zip(fits, first_bundles))
+    jobs = (
+        partial(_grow_large, training, set_no, rule, first_bundle, max_rows)
+        for (set_no, rule), first_bundle in zip(fits, first_bundles)
+    )
     crowns, branches = zip(*concurrently(training.rows.sparkSession, jobs))
     levels = [splits for crown in crowns for splits in crown]
     crown = reduce(DataFrame.union, levels) if levels else None
@@ -71,16 +74,12 @@ def _grow_large(
     training: TrainingSets, set_no: int, rule: TreeRule, first_bundle: int, max_rows: int
 ) -> tuple[list[DataFrame], DataFrame]:
     """The crown, level by level, and the branches of one model."""
-    placed = training.rows.where(f"set_no = {set_no}").selectExpr(
-        "*", "xxhash64(features, target) AS row_key"
-    )
-    placed = placed.selectExpr("*", f"explode(sequence(0, {rule.n_trees - 1})) AS tree_no")
-    if rule.bootstrap:
-        draws = poisson(F.col("copies"), rule.seed, "bootstrap", "row_key", "tree_no")
-        placed = placed.withColumn("copies", draws).where("copies > 0")
-    placed = placed.selectExpr(
-        f"tree_no + {first_bundle} AS bundle", f"{ROOT}L AS node", "features", "target", "copies"
-    )
+    spark = training.rows.sparkSession
+    n_pairs = training.sizes.get(set_no, 0) * rule.n_trees
+    n_tasks = max(parallelism(spark), n_pairs // _MAX_BUNDLE_SIZE)
+    rows = training.rows.where(f"set_no = {set_no}").selectExpr("*", ROW_KEY)
+    # Every pass repeats a row for each tree, so tasks are sized by those pairs, not by bytes.
+    placed = _at_roots(materialize(rows.repartition(n_tasks, "row_key")), rule, first_bundle)
     levels, placed = grow_crown(placed, rule, training.n_features, max_rows)
     already_drawn = replace(rule, bootstrap=False)
 
@@ -89,6 +88,18 @@ def _grow_large(
         grower = BranchGrower(rows, already_drawn, bundle, node)
         return to_table(grower.grow([bundle - first_bundle]))
 
-    needed = training.sizes.get(set_no, 0) * rule.n_trees // _MAX_BUNDLE_SIZE
-    grouped = placed.repartition(max(parallelism(placed.sparkSession), needed), *NODE).groupBy(*NODE)
-    return levels, grouped.applyInArrow(grow, BRANCH_SCHEMA)
+    by_branch = placed.repartition(n_tasks, *NODE).groupBy(*NODE)
+    return levels, by_branch.applyInArrow(grow, BRANCH_SCHEMA)
+
+
+def _at_roots(rows: DataFrame, rule: TreeRule, first_bundle: int) -> DataFrame:
+    """Each row at the root of every tree that draws it, with as many copies as were drawn."""
+    pairs = rows.selectExpr("*", f"explode(sequence(0, {rule.n_trees - 1})) AS tree_no")
+    if rule.bootstrap:
+        pairs = pairs.withColumn("z", normal(rule.seed, "bootstrap", "row_key", "tree_no"))
+        # Going through explode keeps Spark from working out the draw once more for the filter.
+        drawn = F.explode(F.array(poisson(F.col("copies"), F.col("z"))))
+        pairs = pairs.withColumn("copies", drawn).where("copies > 0")
+    return pairs.selectExpr(
+        f"tree_no + {first_bundle} AS bundle", f"{ROOT}L AS node", "features", "target", "copies"
+    )

@@ -25,10 +25,8 @@ _MAX_SLABS = 32
 _POINTS_FOR_QUANTILES = 2048
 
 
-def divide(
-    points: Measured, min_points: int, max_points: int
-) -> tuple[DataFrame, list[Measured]]:
-    """Give each of ``points`` (group, member, features) its ``cell``; also return the cuts by level.
+def divide(points: Measured, min_points: int, max_points: int) -> tuple[DataFrame, list[Measured]]:
+    """Return ``points`` (group, member, features) with their ``cell``, and each level's cuts.
 
     A cell has at least ``min_points`` points, unless its whole group is smaller. It has at most
     ``max_points``, unless every possible cut would leave fewer than ``min_points`` on one side.
@@ -37,7 +35,9 @@ def divide(
     while points.n_rows > max_points:
         sizes = placed.groupBy("cell").agg(F.count("*").alias("n_points"))
         crowded = measure(sizes.where(f"n_points > {max_points}"))
-        cuts = measure(_cuts(placed, crowded, min_points, max_points)) if crowded.n_rows else crowded
+        if crowded.n_rows == 0:
+            break
+        cuts = measure(_cuts(placed, crowded, min_points, max_points))
         if cuts.n_rows == 0:
             break
         levels.append(cuts)
@@ -63,7 +63,8 @@ def cells_in_reach(queries: DataFrame, levels: Sequence[Measured], radius: str)
         gaps = ["0D", "get(cuts, slab - 1) - value", "value - get(cuts, slab)", *on_axis]
         routed = (
             lookup_join(routed, cuts, ["cell"], "left")
-            .selectExpr("*", "get(features, axis) AS value", f"sqrt(greatest({spare}, 0D)) AS reach")
+            .selectExpr("*", "get(features, axis) AS value")
+            .selectExpr("*", f"sqrt(greatest({spare}, 0D)) AS reach")
             .selectExpr("*", f"explode_outer({slabs}) AS slab")
             .selectExpr(
                 *queries.columns,
@@ -90,7 +91,8 @@ def _cuts(placed: DataFrame, crowded: Measured, min_points: int, max_points: int
 
     def cut(drawn: pa.Table) -> pa.Table:
         # Without the outermost values, every cut has enough points on both sides.
-        inner = np.sort(to_matrix(drawn["features"]), axis=0)[min_points - 1 : 1 - min_points or None]
+        values = np.sort(to_matrix(drawn["features"]), axis=0)
+        inner = values[min_points - 1 : len(values) - min_points + 1]
         axis = np.argmax(np.where(inner[0] < inner[-1], inner.std(0), -1))
         n_slabs = min(-(-2 * drawn["n_points"][0].as_py() // max_points), _MAX_SLABS)
         cuts = _quantile_cuts(inner[:, axis], max(-(-len(inner) // n_slabs), min_points))

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS, materialize
+from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS, materialize, parallelism
 
-SHARD = "_shard"
+_SHARD = "_shard"
 
 
 @dataclass(frozen=True)
@@ -54,25 +54,25 @@ def _width(value: str, kind: T.DataType) -> str:
     return "8"
 
 
-def shard_hot_keys(
-    rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column, max_rows: int
+def _shard_hot_keys(
+    rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``SHARD`` column, so that a key and shard has about ``max_rows`` rows.
+    """Give both sides a shard column, so that the ``rows`` of a key and shard fit one task.
 
     The rows of a hot key are dealt to shards by ``salt``, and its partner rows are copied to each
     of those shards. All other keys keep a single shard.
     """
-    shards = F.ceil(F.count("*") / max_rows).alias("_n_shards")
+    shards = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("_n_shards")
     hot = measure(rows.groupBy(*keys).agg(shards).where("_n_shards > 1"))
     if hot.n_rows == 0:
-        return rows.withColumn(SHARD, F.lit(0)), partner.withColumn(SHARD, F.lit(0))
+        return rows.withColumn(_SHARD, F.lit(0)), partner.withColumn(_SHARD, F.lit(0))
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
         # A struct key also matches nulls, which are often the hottest key of all.
         key = F.struct(*keys).alias("_key")
         sizes = hot.for_join().select(key, "_n_shards")
         joined = side.select("*", key).join(sizes, "_key", "left")
-        return joined.select(*side.columns, shard.alias(SHARD))
+        return joined.select(*side.columns, shard.alias(_SHARD))
 
     n_shards = F.coalesce("_n_shards", F.lit(1))
     return (
@@ -94,6 +94,20 @@ def lookup_join(
         return rows.join(lookup.for_join(), list(keys), how)
     # Unlike a hash of the row, the input partition also spreads exact copies, and unlike a
     # random number it stays the same when a task is run again.
-    salt = F.spark_partition_id()
-    left, right = shard_hot_keys(rows, lookup.rows, keys, salt, TASK_ROWS.of(rows.sparkSession))
-    return left.join(right, [*keys, SHARD], how).drop(SHARD)
+    left, right = _shard_hot_keys(rows, lookup.rows, keys, salt=F.spark_partition_id())
+    return left.join(right, [*keys, _SHARD], how).drop(_SHARD)
+
+
+def cogroup_in_shards(
+    rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column, min_tasks: int = 1
+) -> PandasCogroupedOps:
+    """Cogroup so that each call gets a key's whole ``partner`` and a bounded share of ``rows``.
+
+    ``salt`` must differ between the rows of a key.
+    """
+    n_tasks = max(min_tasks, parallelism(rows.sparkSession))
+    left, right = (
+        side.repartition(n_tasks, *keys, _SHARD).groupBy(*keys, _SHARD)
+        for side in _shard_hot_keys(rows, partner, keys, salt)
+    )
+    return left.cogroup(right)

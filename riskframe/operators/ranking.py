@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import TASK_ROWS, materialize
+from riskframe.cluster import TASK_ROWS, materialize, parallelism
 from riskframe.operators.joins import lookup_join
 
 
@@ -24,9 +24,8 @@ def with_running_totals(
     the ranges before it.
     """
     rows = materialize(rows)
-    n_ranges = -(-rows.count() // TASK_ROWS.of(rows.sparkSession))
     group = Window.partitionBy(*groups)
-    if n_ranges <= 1:
+    if rows.count() <= TASK_ROWS.of(rows.sparkSession):
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.select(
             "*",
@@ -35,9 +34,9 @@ def with_running_totals(
         )
 
     # Range bounds come from a sample, so the ranges are fixed before they are read twice.
-    ranges = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
+    n_ranges = parallelism(rows.sparkSession)
+    in_ranges = rows.repartitionByRange(n_ranges, *groups, *order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(*groups, "_range")
@@ -51,7 +50,8 @@ def with_running_totals(
     )
     in_range = Window.partitionBy(*groups, "_range").orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, 0)
-    return lookup_join(ranges, offsets, [*groups, "_range"]).select(
+    shifted = lookup_join(ranges, offsets, [*groups, "_range"])
+    return shifted.repartitionById(n_ranges, "_range").select(
         *rows.columns,
         *(
             (F.zeroifnull(f"_before_{name}") + F.sum(x).over(so_far)).alias(f"running_{name}")

@@ -63,7 +63,7 @@ def synthesize(
     classes = [*within, label]
     row = [*classes, "synthetic_no"]
     shortfalls = _shortfalls(samples, label, within)
-    minority = lookup_join(samples.select(*classes, key, "features"), shortfalls, classes, "left_semi")
+    minority = lookup_join(samples, shortfalls, classes, "left_semi")
     partnered = with_neighbours(minority, [key], SMOTE_NEIGHBOURS, classes, reach).selectExpr(
         *classes,
         f"{key} AS base_id",

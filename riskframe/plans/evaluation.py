@@ -50,7 +50,7 @@ def multiclass_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each model's accuracy and AUC; store its confusion matrix, class report and curves."""
-    scores = Evaluation.of(_log(spark, data_dir)).write(Output(spark, "evaluation", output))
+    scores = Evaluation.of(_log(spark, data_dir)).write(Output(spark, output, "evaluation"))
     return scores.drop("weighted_f1")
 
 

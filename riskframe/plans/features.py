@@ -46,7 +46,7 @@ def encode_new_applicants(
 ) -> DataFrame:
     """Code the requests with saved dictionaries of the applications; unseen values become -1."""
     fitted = Dictionary.fit(engineer_features(spark, data_dir), FEATURES)
-    saved = Output(spark, "dictionary", output).save("dictionary", fitted)
+    saved = Output(spark, output, "dictionary").save("dictionary", fitted)
     return saved.encode(derive_features(read_requests(spark, data_dir), ["request_id"]))
 
 
@@ -58,7 +58,7 @@ def target_codes(spark: SparkSession, data_dir: str, output: str | None = None)
     labels = read_table(spark, data_dir, "training_samples").select("sample_id", "risk_level")
     classes = Dictionary.fit(labels, ["risk_level"])
     coded = classes.encode(labels).withColumnRenamed("risk_level", "class_code")
-    Output(spark, "target_codes", output).write("coded_labels", coded)
+    Output(spark, output, "target_codes").write("coded_labels", coded)
 
     log = read_table(spark, data_dir, "prediction_log")
     log = log.select("case_id", "model_name", "true_class", "predicted_class")
@@ -68,7 +68,7 @@ def target_codes(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the preprocessing, and store the labelled applicants as a coded table."""
-    out = Output(spark, "prepared_features", output)
+    out = Output(spark, output, "prepared_features")
     labelled = labeled_applicants(spark, data_dir)
     preprocessor = out.save("preprocessor", Preprocessor.fit(labelled, "row_id"))
     return out.write("prepared_features", preprocessor.encode(labelled, "row_id", ["risk_level"]))

@@ -16,7 +16,7 @@ from riskframe.sources.tables import read_requests, read_table
 def missing_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the rows that lack each imputed column, and why; store the rows that have it."""
     lacking, having = gaps_by_target(read_table(spark, data_dir, "applications"), "row_id")
-    Output(spark, "missing_rows", output).write("rows_with_value", having)
+    Output(spark, output, "missing_rows").write("rows_with_value", having)
     return lacking
 
 
@@ -59,8 +59,9 @@ def impute_new_applicants(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Fill the requests' experience and occupation with saved trees of the applications."""
-    fitted = TreeImputer.fit(engineer_features(spark, data_dir), IMPUTED_FEATURES, FEATURE_PREDICTORS)
-    saved = Output(spark, "imputer", output).save("imputer", fitted)
+    features = engineer_features(spark, data_dir)
+    fitted = TreeImputer.fit(features, IMPUTED_FEATURES, FEATURE_PREDICTORS)
+    saved = Output(spark, output, "imputer").save("imputer", fitted)
     marked = derive_features(read_requests(spark, data_dir), ["request_id"]).selectExpr(
         "*",
         "experience_level IS NULL AS experience_filled",

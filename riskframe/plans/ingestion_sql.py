@@ -52,10 +52,11 @@ SELECT 'history_lines', file_id, line_no, raw_line, reason
 FROM ({parsed_lines("history_lines", HISTORY_RECORD)}) WHERE reason IS NOT NULL
 """
 
+_RECORDS = {"applications": APPLICATION_RECORD, "credit_history": HISTORY_RECORD}
 _CHECKS = [
     *(
         (table, name, "missing", f"{name} IS NULL" + f" OR isnan({name})" * (kind == "double"))
-        for table, record in (("applications", APPLICATION_RECORD), ("credit_history", HISTORY_RECORD))
+        for table, record in _RECORDS.items()
         for name, kind in record.items()
     ),
     ("applications", "days_birth", "positive", "days_birth > 0"),

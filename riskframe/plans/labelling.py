@@ -30,7 +30,7 @@ def labeled_features(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the readable modelling table: each applicant's features beside the risk level."""
     features = derive_features(labeled_applicants(spark, data_dir), ["row_id", "risk_level"])
     table = features.selectExpr("row_id", *FEATURES, "risk_level")
-    return Output(spark, "labeled_features", output).write("labeled_features", table)
+    return Output(spark, output, "labeled_features").write("labeled_features", table)
 
 
 def risk_levels_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def merge_history_updates(
 
     The first run in an ``output`` folder stores the history; later ones write only their changes.
     """
-    out = Output(spark, "merged_history", output)
+    out = Output(spark, output, "merged_history")
     history = out.table("history", corrections.ACCOUNT_MONTH, corrections.CORRECTED_SCHEMA)
     if not history.exists():
         corrections.store_history(history, read_table(spark, data_dir, "credit_history"))
@@ -72,15 +72,16 @@ def refresh_risk_levels(spark: SparkSession, data_dir: str, output: str | None =
     the whole history. Corrections are remembered there, so each run may bring just its new updates,
     and bringing the same ones again changes nothing.
     """
-    out, history = Output(spark, "risk_levels", output), read_table(spark, data_dir, "credit_history")
+    out = Output(spark, output, "risk_levels")
+    history = read_table(spark, data_dir, "credit_history")
     table, scores = out.table("risk_levels", ["id"]), ("risk_score", "risk_level")
     if not table.exists():
-        before = labels.score_accounts(history)
-        table.replace(before.selectExpr("id", "risk_level AS old_level", *scores, "false AS touched"))
+        before = labels.score_accounts(history).selectExpr("id", "risk_level AS old_level", *scores)
+        table.replace(before.selectExpr("*", "false AS touched"))
 
     corrected = out.table("corrections", corrections.ACCOUNT_MONTH, corrections.CORRECTED_SCHEMA)
-    touched = corrections.merge_updates(corrected, _read_updates(data_dir, out))
-    rescored = corrections.rescore_accounts(touched.select("id").distinct(), history, corrected.read())
+    touched = corrections.merge_updates(corrected, _read_updates(data_dir, out)).select("id")
+    rescored = corrections.rescore_accounts(touched.distinct(), history, corrected.read())
     changes = rescored.join(table.read().select("id", "old_level"), "id", "left")
     table.add(changes.selectExpr("id", "old_level", *scores, "true AS touched"))
     return table.read()

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import concurrently, materialize
+from riskframe.cluster import concurrently
 from riskframe.functions.literals import array_of, class_name, table_of
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
@@ -71,7 +71,7 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str, output: str | None =
     Trees are saved as they finish; with the same ``output`` folder a stopped run goes on.
     """
     holdout = _holdout(spark, data_dir)
-    folder = Output(spark, "boosting", output).path("trees")
+    folder = Output(spark, output, "boosting").path("trees")
     model = GradientBoosting().fit_restartably(holdout.training, folder)
     best_first = Window.orderBy("test_loss", "round_no")
     losses = model.loss_by_round(holdout.rows, "true_class", "is_test")
@@ -100,7 +100,7 @@ def train_and_compare_models(
 
     The models are saved beside their scores, class reports and ROC points.
     """
-    out, holdout = Output(spark, "models", output), _holdout(spark, data_dir)
+    out, holdout = Output(spark, output, "models"), _holdout(spark, data_dir)
 
     def train(name: str):
         return name, out.part("models").save(name, DEFAULT_LEARNERS[name].fit(holdout.training))

@@ -23,7 +23,7 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.exists(location)
 
@@ -65,7 +65,7 @@ def _version_names(spark: SparkSession, folder: str) -> list[str]:
 def versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """Paths of the complete versions in ``folder``, newest first."""
     for name in reversed(_version_names(spark, folder)):
-        if _exists(spark, f"{folder}/{name}/{_MARKER}"):
+        if exists(spark, f"{folder}/{name}/{_MARKER}"):
             yield f"{folder}/{name}"
 
 
@@ -75,7 +75,7 @@ def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str],
     number = int(_VERSION.fullmatch(names[-1])[1]) + 1 if names else 1
     path = f"{folder}/v{number:08d}-{label}"
     write(path)
-    if not _exists(spark, f"{path}/{_MARKER}"):
+    if not exists(spark, f"{path}/{_MARKER}"):
         _write_text(spark, f"{path}/{_MARKER}", "")
     return path
 

@@ -57,10 +57,10 @@ class StoredTable:
         not written again.
         """
         label = "changes" if batch_id is None else f"batch{batch_id}"
-        _, change_sets = self._current()
-        if batch_id is not None and change_sets and change_sets[0].endswith(f"-{label}"):
-            return self._scan(change_sets[:1])
-        if self.keys and len(change_sets) >= _MAX_CHANGE_SETS:
+        latest = next(versions(self.spark, self.folder), "")
+        if batch_id is not None and latest.endswith(f"-{label}"):
+            return self._scan([latest])
+        if self.keys and len(self._current()[1]) >= _MAX_CHANGE_SETS:
             self.replace(self.read())
         return self._write(rows, label)
 
@@ -106,11 +106,11 @@ Model = TypeVar("Model", bound=Saveable)
 class Output:
     """The folder of one job, with a subfolder per table or model.
 
-    Without a ``folder``, a new one is made in the cluster's shared folder. Pass the same folder
-    again to replace its results or, in a restartable job, to go on from them.
+    Without a ``folder``, a new one named after the ``job`` is made in the shared folder. Pass the
+    same folder again to replace its results or, in a restartable job, to go on from them.
     """
 
-    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None, job: str = "job"):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else new_folder(spark, job)
 
@@ -118,7 +118,7 @@ class Output:
         return f"{self.folder}/{name}"
 
     def part(self, name: str) -> "Output":
-        return Output(self.spark, name, self.path(name))
+        return Output(self.spark, self.path(name))
 
     def table(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> StoredTable:
         return StoredTable(self.spark, self.path(name), keys, schema)

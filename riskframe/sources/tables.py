@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.functions.literals import class_code
 from riskframe.functions.vectors import assemble
 from riskframe.schema import FEATURES, TABLES, ddl
+from riskframe.sources.folders import exists
 
 
 class SchemaError(ValueError):
@@ -31,6 +32,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), table, TABLES[table])
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return exists(spark, f"{data_dir}/{table}.parquet")
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests, each once. Rows that share a ``request_id`` are resent copies."""
     return read_table(spark, data_dir, "scoring_requests").distinct()

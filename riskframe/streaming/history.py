@@ -31,7 +31,7 @@ def watch_history_files(
 
     Accepted rows are appended to one table and rejected lines to another.
     """
-    out = Output(spark, "history_files", output)
+    out = Output(spark, output, "history_files")
     history = out.table("history", schema=ddl(HISTORY_RECORD))
     receipts = out.table("receipts", schema=_RECEIPT_SCHEMA)
     months = {"first_month": "min(months_balance)", "last_month": "max(months_balance)"}
@@ -54,7 +54,7 @@ def stream_risk_levels(
 ) -> DataFrame:
     """Keep each account's score and level current as history rows stream in."""
     scores = score_accounts(stream_table(spark, data_dir, "credit_history"))
-    out = Output(spark, "risk_levels", output)
+    out = Output(spark, output, "risk_levels")
     return keep_current(scores, out, "risk_levels", ["id"], interval).read()
 
 
@@ -65,7 +65,7 @@ def stream_history_updates(
 
     Updates that name no account month are stored apart.
     """
-    out = Output(spark, "history_updates", output)
+    out = Output(spark, output, "history_updates")
     updates = stream_table(spark, data_dir, "history_updates")
     winners = winning_updates(updates.dropDuplicates(["update_id"]))
     unusable = out.table("unusable_updates", ["update_id"])
@@ -89,7 +89,7 @@ def stream_label_applicants(
     each batch extends the stored applications and account sums, and the accounts that it touched
     are labelled afresh.
     """
-    out = Output(spark, "labels", output)
+    out = Output(spark, output, "labels")
     applications = out.table("applications", schema="row_id bigint, id bigint")
     accounts = out.table("account_sums", ["id"], "id bigint, coarse double, fine double")
     labels = out.table("labels", ["row_id"], _LABEL_SCHEMA)
@@ -99,14 +99,15 @@ def stream_label_applicants(
         applied = batch.where("row_id IS NOT NULL").select("row_id", "id")
         months = batch.where("row_id IS NULL").groupBy("id")
         sums = months.agg(coarse.alias("coarse"), fine.alias("fine"))
-        new, changed = concurrently(
-            spark,
-            (lambda: applications.add(applied, batch_id), lambda: accounts.accumulate(sums, batch_id)),
+        writes = (
+            lambda: applications.add(applied, batch_id),
+            lambda: accounts.accumulate(sums, batch_id),
         )
+        new, changed = concurrently(spark, writes)
         touched = accounts.read().join(new.select("id").union(changed.select("id")), "id", "semi")
         scores = touched.select("id", final_score(F.expr("coarse + fine")).alias("risk_score"))
-        labelled = lookup_join(applications.read(), scores, ["id"])
-        labels.add(labelled.withColumn("risk_level", DEFAULT_RULE.level(F.col("risk_score"))), batch_id)
+        levels = scores.withColumn("risk_level", DEFAULT_RULE.level(F.col("risk_score")))
+        labels.add(lookup_join(applications.read(), levels, ["id"]), batch_id)
 
     history = stream_table(spark, data_dir, "credit_history")
     both = history.select("id", DEFAULT_RULE.month_score().alias("month_score")).unionByName(

@@ -42,7 +42,7 @@ def stream_score_applicants(
 
     The scorer saved in ``output`` is used; if there is none, one is fitted and saved first.
     """
-    out = Output(spark, "decisions", output)
+    out = Output(spark, output, "decisions")
     scorer = out.model_once(
         "scorer",
         RiskScorer,
@@ -65,13 +65,16 @@ def stream_request_checks(
 
     Vocabularies and fences are fitted on the applications once, and saved for later runs.
     """
-    out, income = Output(spark, "request_checks", output), "amt_income_total"
+    out, income = Output(spark, output, "request_checks"), "amt_income_total"
     known = read_table(spark, data_dir, "applications")
-    fits = (
-        lambda: out.model_once("categories", Dictionary, lambda: Dictionary.fit(known, CATEGORICALS)),
-        lambda: out.model_once("fences", Fences, lambda: Fences.fit(known, [income])),
-    )
-    categories, fences = concurrently(spark, fits)
+
+    def fit_categories() -> Dictionary:
+        return out.model_once("categories", Dictionary, lambda: Dictionary.fit(known, CATEGORICALS))
+
+    def fit_fences() -> Fences:
+        return out.model_once("fences", Fences, lambda: Fences.fit(known, [income]))
+
+    categories, fences = concurrently(spark, (fit_categories, fit_fences))
     daily = out.table("daily_checks", ["request_day"], _CHECK_SCHEMA)
 
     def count(requests: DataFrame, batch_id: int) -> None:
@@ -100,6 +103,6 @@ def stream_model_metrics(
         .where(F.col("predicted_class").between(0, last_class))
         .withColumn("log_day", _utc_day("logged_at"))
     )
-    out = Output(spark, "model_metrics", output)
+    out = Output(spark, output, "model_metrics")
     daily = metrics.summary(metrics.tally(log, keys))
     return keep_current(daily, out, "daily_metrics", keys, interval).read()

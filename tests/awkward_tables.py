@@ -116,7 +116,8 @@ def _predictions(draw):
     classes = [0, 1, 2, 2, 2, None, 3, -1]
     for case in range(150):
         outcome = draw.choice([0, 1, 9, None]), draw.choice(classes), draw.choice(classes)
-        yield case, draw.choice(["m", "m", "M", "", "🚚"]), *outcome, *draw.choices(scores, k=3), _moment(draw)
+        model = draw.choice(["m", "m", "M", "", "🚚"])
+        yield case, model, *outcome, *draw.choices(scores, k=3), _moment(draw)
     yield 1, "no scores", 0, 1, 2, None, None, None, _moment(draw)
     yield 1, "one class", 0, 1, 1, 0.1, 0.8, 0.1, _moment(draw)
     yield 1, "no outcome", 0, None, 1, 0.1, 0.8, 0.1, _moment(draw)
@@ -132,7 +133,8 @@ def awkward_tables():
     ]
     return {
         "applications": [
-            {"row_id": n - 5, "id": _account(draw, 35), **_attributes(draw, TEXTS)} for n in range(120)
+            {"row_id": n - 5, "id": _account(draw, 35), **_attributes(draw, TEXTS)}
+            for n in range(120)
         ],
         "credit_history": [*(_month(draw, 30) for _ in range(300)), *on_the_edges, (103, 0, "4")],
         "application_lines": _lines([_application_file(), ["ID,CODE_GENDER", "1,F"]], draw),

@@ -98,12 +98,8 @@ def assert_matches_sql(result, sql, data_dir):
 
 
 def f1_by_class(truth, guess):
-    return np.array(
-        [
-            2 * ((truth == c) & (guess == c)).sum() / max(1, (truth == c).sum() + (guess == c).sum())
-            for c in LEVELS
-        ]
-    )
+    is_true, is_guessed = (np.array([side == level for level in LEVELS]) for side in (truth, guess))
+    return 2 * (is_true & is_guessed).sum(1) / np.maximum(1, is_true.sum(1) + is_guessed.sum(1))
 
 
 def weighted_auc(truth, probabilities):

@@ -38,14 +38,15 @@ def test_auc_is_within_two_thousandths(spark, data_dir):
 def test_thinned_curves_follow_the_exact_ones(spark, data_dir):
     curve = ["model_name", "class_code"]
     exact = run_sql(evaluation_sql.ROC_CURVE, data_dir).to_pandas().groupby(curve)
-    thinned = evaluation.approx_roc_curve(spark, data_dir).orderBy("step_no").toPandas().groupby(curve)
+    result = evaluation.approx_roc_curve(spark, data_dir).orderBy("step_no")
+    thinned = result.toPandas().groupby(curve)
     assert thinned.groups.keys() == exact.groups.keys()
     for name, steps in thinned:
         points = exact.get_group(name)
         assert list(steps.fpr) == [step / 100 for step in range(101)]
         assert steps.tpr.is_monotonic_increasing and steps.tpr.iloc[-1] == 1
         for fpr, tpr in zip(steps.fpr, steps.tpr):
-            low, high = (points.tpr[points.fpr <= fpr + d].to_numpy().max(initial=0) for d in (-0.005, 0.005))
+            low, high = ((points.tpr * (points.fpr <= fpr + d)).max() for d in (-0.005, 0.005))
             assert low - 0.005 <= tpr <= high + 0.005
 
 
@@ -65,7 +66,8 @@ def test_quartiles_are_close_in_rank_and_the_counts_exact(spark, data_dir):
             ranks = np.clip([math.floor(share * n - slack), math.ceil(share * n + slack)], 1, n)
             assert values[ranks[0] - 1] <= quartile <= values[ranks[1] - 1]
         assert row.high_fence == row.q3 + 1.5 * (row.q3 - row.q1)
-        assert (row.n_low, row.n_high) == (sum(values < row.low_fence), sum(values > row.high_fence))
+        assert row.n_low == sum(values < row.low_fence)
+        assert row.n_high == sum(values > row.high_fence)
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):

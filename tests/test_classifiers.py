@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
 from riskframe.cluster import ENSEMBLE_ROWS
 from riskframe.models.adaboost import AdaBoost
@@ -45,7 +46,9 @@ def probabilities(model, samples):
     return predicted.select("p0", "p1", "p2").toPandas().to_numpy()
 
 
-@pytest.mark.parametrize("job", [training.random_forest, training.adaboost, training.gradient_boosting])
+@pytest.mark.parametrize(
+    "job", [training.random_forest, training.adaboost, training.gradient_boosting]
+)
 def test_held_out_predictions_beat_guessing(spark, medium_dir, job):
     rows = job(spark, medium_dir).toPandas()
     assert_sound_predictions(rows)
@@ -74,7 +77,7 @@ def test_the_forest_is_as_good_as_mllibs_on_both_paths(spark, medium_dir):
         labelCol="true_class", weightCol="weight", numTrees=40, maxDepth=10, maxBins=256, seed=1
     ).fit(with_class_weights(vectors.where("NOT is_test"), "true_class"))
     scored = theirs.transform(vectors.where("is_test")).orderBy("sample_id")
-    par = weighted_auc(truth, [row[0] for row in scored.select(vector_to_array("probability")).collect()])
+    par = weighted_auc(truth, np.vstack(scored.select(vector_to_array("probability")).collect()))
 
     for limit in (10_000, 400):
         with settings(spark, {ENSEMBLE_ROWS.setting: limit}):
@@ -109,7 +112,8 @@ def naive_adaboost(features, codes):
         for feature, column in enumerate(features.T):
             values = np.unique(column)
             for threshold in (values[1:] + values[:-1]) / 2:
-                sides = [np.bincount(codes[s], weights[s], 3) for s in (column <= threshold, column > threshold)]
+                goes_left = column <= threshold
+                sides = [np.bincount(codes[s], weights[s], 3) for s in (goes_left, ~goes_left)]
                 gini = sum(side.sum() - (side**2).sum() / side.sum() for side in sides)
                 votes = [np.argmax(side >= side.max() - 1e-12) for side in sides]
                 stumps.append((gini, feature, threshold, *votes))
@@ -197,14 +201,16 @@ def test_boosting_draws_the_same_rows_and_features_on_both_paths(spark, small_di
 
 
 def test_a_feature_with_many_values_is_cut_into_equally_full_bins(spark):
-    rows = spark.range(10 * MAX_BINS).selectExpr("array(double(id * id), id % 3) AS features", "0 AS c")
-    many, few = TrainingSets.of(rows, "c").bin_edges[0]
+    rows = spark.range(10 * MAX_BINS).selectExpr("array(double(id * id), id % 3) AS features")
+    many, few = TrainingSets.of(rows, F.lit(0)).bin_edges[0]
     assert list(few) == [0.5, 1.5]
     assert set(np.bincount(np.searchsorted(many, np.arange(10 * MAX_BINS) ** 2))) == {10}
 
 
 @pytest.mark.parametrize("limits", [{}, IN_PASSES], ids=["in a task", "in passes"])
-def test_stopped_boosting_goes_on_to_the_same_model(spark, small_dir, tmp_path, monkeypatch, limits):
+def test_stopped_boosting_goes_on_to_the_same_model(
+    spark, small_dir, tmp_path, monkeypatch, limits
+):
     fit, samples = GradientBoosting(n_rounds=4, max_depth=2), read_samples(spark, small_dir)
     rows, add = TrainingSets.of(samples, "true_class"), StoredTable.add
 
@@ -240,9 +246,9 @@ def test_three_models_are_compared_on_one_split_and_saved(spark, medium_dir, tmp
     cells = training.train_and_compare_models(spark, medium_dir, str(tmp_path)).toPandas()
     assert len(cells) == 27 and cells.roc_auc.min() > 0.75
     test = Holdout.of(read_samples(spark, medium_dir), ["sample_id"]).rows.where("is_test")
-    truth, out = test.orderBy("sample_id").toPandas().risk_level, Output(spark, "", str(tmp_path))
+    truth, out = test.orderBy("sample_id").toPandas().risk_level, Output(spark, str(tmp_path))
     for name, own in cells.groupby("model_name"):
-        matrix = own.pivot(index="true_level", columns="predicted_level", values="n_rows").to_numpy()
+        matrix = own.pivot_table("n_rows", "true_level", "predicted_level").to_numpy()
         assert list(matrix.sum(1)) == [(truth == level).sum() for level in LEVELS]
         f1 = 2 * matrix.diagonal() / (matrix.sum(0) + matrix.sum(1))
         np.testing.assert_allclose(own.weighted_f1, np.average(f1, weights=matrix.sum(1)))

@@ -72,12 +72,15 @@ def test_new_applicants_follow_a_planted_rule(spark, medium_dir, tmp_path):
     def occupation(row):
         return "Pilot" if (row["amt_income_total"] or 0) > 70_250 else "Cook"
 
+    def days_employed(row):
+        return -400 if row["flag_email"] else -9000
+
     def clear_of_the_threshold(table):
         rows = read_rows(medium_dir, table)
         return [row for row in rows if not 70_000 < (row["amt_income_total"] or 0) < 70_500]
 
     applications = [
-        row | {"occupation_type": occupation(row), "days_employed": -400 if row["flag_email"] else -9000}
+        row | {"occupation_type": occupation(row), "days_employed": days_employed(row)}
         for row in clear_of_the_threshold("applications")
     ]
     requests = {row["request_id"]: row for row in clear_of_the_threshold("scoring_requests")}
@@ -112,7 +115,9 @@ def test_a_column_that_no_row_has_stays_null(spark):
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
-def test_prepared_codes_are_the_ranks_and_the_saved_steps_repeat_them(spark, request, tables, tmp_path):
+def test_prepared_codes_are_the_ranks_and_the_saved_steps_repeat_them(
+    spark, request, tables, tmp_path
+):
     data_dir, table = request.getfixturevalue(tables), labelling_sql.LABELED_FEATURES
     ranks = by_row(run_sql(features_sql.ranks(table, "row_id", table, FEATURES), data_dir))
     result = features.prepare_features(spark, data_dir, str(tmp_path))
@@ -122,7 +127,7 @@ def test_prepared_codes_are_the_ranks_and_the_saved_steps_repeat_them(spark, req
         ranks[name] = ranks[name].fillna(prepared[name])
     pd.testing.assert_frame_equal(prepared[list(FEATURES)], ranks, check_dtype=False)
 
-    saved = Output(spark, "", str(tmp_path)).load("preprocessor", Preprocessor)
+    saved = Output(spark, str(tmp_path)).load("preprocessor", Preprocessor)
     labelled = labelling.labeled_applicants(spark, data_dir).repartition(3)
     assert_same_rows(saved.encode(labelled, "row_id", ["risk_level"]), result)
 

@@ -62,7 +62,8 @@ def test_exact_search_equals_brute_force(spark, shape):
 def test_approximate_search_keeps_its_distance_bound_and_most_neighbours(spark, shape):
     points = shapes()[shape]
     with settings(spark, MANY_CELLS):
-        found = sorted(with_neighbours(as_rows(spark, points), ["key"], 5, reach=APPROXIMATE).collect())
+        searched = with_neighbours(as_rows(spark, points), ["key"], 5, reach=APPROXIMATE)
+    found = sorted(searched.collect())
     reported = np.array([[other.squared_distance for other in row.neighbours] for row in found])
     fifth = np.sort(squared_distances(points))[:, [4]] * (1 + 1e-12)
     assert (reported <= fifth / APPROXIMATE**2).all()
@@ -70,7 +71,8 @@ def test_approximate_search_keeps_its_distance_bound_and_most_neighbours(spark,
 
 
 def test_no_cell_is_left_crowded_or_nearly_empty(spark):
-    points = as_rows(spark, shapes()["far outliers"]).selectExpr("'' AS group", "key AS member", "features")
+    rows = as_rows(spark, shapes()["far outliers"])
+    points = rows.selectExpr("'' AS group", "key AS member", "features")
     placed, levels = divide(measure(points), 3, 8)
     assert len(levels) > 1
     assert placed.groupBy("cell").count().toPandas()["count"].between(3, 8).all()

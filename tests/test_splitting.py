@@ -17,7 +17,8 @@ def test_each_class_gives_its_share_of_the_test_rows(sizes):
     quotas = splitting.held_out_sizes(dict(enumerate(sizes)), 0.2)
     n_test = -(-sum(sizes) // 5)
     assert sum(quotas.values()) == n_test
-    assert all(abs(quotas[c] * sum(sizes) - size * n_test) < sum(sizes) for c, size in enumerate(sizes))
+    for code, size in enumerate(sizes):
+        assert abs(quotas[code] * sum(sizes) - size * n_test) < sum(sizes)
 
 
 def test_classes_of_50_30_and_20_give_10_6_and_4(spark):
@@ -39,9 +40,10 @@ def test_a_split_ignores_the_size_of_the_key_and_follows_the_seed(spark, medium_
 @pytest.mark.parametrize("job", [sampling.stratified_split, sampling.stratified_folds])
 def test_row_order_and_partitioning_do_not_matter(spark, awkward_dir, tmp_path, job):
     samples = read_rows(awkward_dir, "training_samples")
+    reversed_dir = write_tables(tmp_path, training_samples=samples[::-1])
     expected = job(spark, awkward_dir).toArrow()
     with settings(spark, AS_IF_LARGE):
-        assert_same_rows(job(spark, write_tables(tmp_path, training_samples=samples[::-1])), expected)
+        assert_same_rows(job(spark, reversed_dir), expected)
 
 
 def test_a_stable_split_moves_no_row_when_the_table_grows(spark):
@@ -57,7 +59,9 @@ def test_folds_are_even_overall_and_in_each_class(spark, request, tables):
     assert (counts.max() - counts.min()).max() <= 1
 
 
-@pytest.mark.parametrize(("label", "problem"), [("id", "cannot be a class"), ("nullif(id % 2, 0)", "null")])
+@pytest.mark.parametrize(
+    ("label", "problem"), [("id", "cannot be a class"), ("nullif(id % 2, 0)", "null")]
+)
 def test_an_unfit_label_is_refused(spark, label, problem):
     with pytest.raises(ValueError, match=problem):
         splitting.class_sizes(spark.range(2000).selectExpr(f"{label} AS label"), "label")

@@ -21,7 +21,9 @@ def content(table):
     return sorted(table.read().collect())
 
 
-def test_upserts_replace_all_rows_of_their_key_before_and_after_compaction(spark, tmp_path, monkeypatch):
+def test_upserts_replace_all_rows_of_their_key_before_and_after_compaction(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(outputs, "_MAX_CHANGE_SETS", 2)
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, (1, 0), (1, 0), (2, 0), (2, 0)))
@@ -34,7 +36,8 @@ def test_upserts_replace_all_rows_of_their_key_before_and_after_compaction(spark
 
 
 def test_a_repeated_batch_counts_once(spark, tmp_path):
-    appended, summed = StoredTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/s", ["key"])
+    appended = StoredTable(spark, f"{tmp_path}/appended")
+    summed = StoredTable(spark, f"{tmp_path}/summed", ["key"])
     for batch_id in (0, 0, 1, 1):
         batch = spark.sql("SELECT 1 AS key, 5L AS value")
         appended.add(batch, batch_id)
@@ -46,7 +49,8 @@ def test_a_repeated_batch_counts_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.replace(pairs(spark, (1, 0)))
-    failing = spark.range(8).selectExpr("int(id) AS key", "if(id < 7, 9, raise_error('lost')) AS value")
+    fails_in_one_task = "if(id < 7, 9, raise_error('lost')) AS value"
+    failing = spark.range(8).selectExpr("int(id) AS key", fails_in_one_task)
     for write in (table.add, table.replace):
         with pytest.raises((PySparkException, Py4JJavaError)):
             write(failing)

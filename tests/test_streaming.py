@@ -37,10 +37,11 @@ def crash_before_the_commit(run, monkeypatch):
 
         consume(stream, handle_then_fail, *arguments, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         for module in (runner, history, scoring):
             patch.setattr(module, "consume", consume_then_fail)
-        run()
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            run()
 
 
 def run_in_two_lots(run, source_dir, streamed, data_dir, monkeypatch):
@@ -56,14 +57,19 @@ def run_in_two_lots(run, source_dir, streamed, data_dir, monkeypatch):
 STREAMS = {
     history.stream_risk_levels: (["credit_history"], results_sql.ACCOUNT_LEVELS),
     history.stream_history_updates: (["history_updates"], results_sql.LATEST_UPDATES),
-    history.stream_label_applicants: (["applications", "credit_history"], results_sql.APPLICANT_LABELS),
+    history.stream_label_applicants: (
+        ["applications", "credit_history"],
+        results_sql.APPLICANT_LABELS,
+    ),
     scoring.stream_request_checks: (["scoring_requests"], results_sql.DAILY_REQUEST_CHECKS),
     scoring.stream_model_metrics: (["prediction_log"], results_sql.DAILY_MODEL_METRICS),
 }
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_late_rows_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_late_rows_and_a_crash_do_not_change_the_result(
+    spark, awkward_dir, tmp_path, monkeypatch, job
+):
     streamed, sql = STREAMS[job]
     if "applications" not in streamed:
         write_tables(tmp_path, applications=read_rows(awkward_dir, "applications"))
@@ -75,8 +81,11 @@ def test_late_rows_and_a_crash_do_not_change_the_result(spark, awkward_dir, tmp_
     assert_matches_sql(result, sql, awkward_dir)
 
 
-def test_streamed_decisions_are_those_of_batch_scoring_each_once(spark, awkward_dir, tmp_path, monkeypatch):
-    write_tables(tmp_path, **{t: read_rows(awkward_dir, t) for t in ("applications", "credit_history")})
+def test_streamed_decisions_are_those_of_batch_scoring_each_once(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    for table in ("applications", "credit_history"):
+        deliver(tmp_path, table, 0, read_rows(awkward_dir, table))
 
     def run():
         return scoring.stream_score_applicants(spark, str(tmp_path), f"{tmp_path}/out")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.functions.draws import poisson
+from riskframe.functions.draws import normal, poisson
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.branch_growth import BranchGrower, TreeRule
 from riskframe.models.branches import LEAF, ROOT, Walker, to_table
@@ -58,7 +58,7 @@ def test_every_split_is_the_best_and_every_leaf_is_final(kind, limits):
 
     nodes, thresholds, gains = [(np.arange(250), 0)], iter(tree.threshold), np.zeros(4)
     for feature, (rows, depth) in zip(tree.feature, nodes, strict=True):
-        best = max(gain(rows, column <= value) for column in features[rows].T for value in set(column))
+        best = max(gain(rows, column <= x) for column in features[rows].T for x in set(column))
         may_split = depth < rule.max_depth and copies[rows].sum() >= rule.min_split_rows
         assert (feature != LEAF) == (may_split and best > -1 and len(set(target[rows])) > 1)
         if feature != LEAF:
@@ -131,7 +131,8 @@ def test_no_task_gets_too_many_rows_even_where_none_can_be_told_apart(spark, mon
 
 @pytest.mark.parametrize("mean", [1, 3, 1000])
 def test_bootstrap_draws_follow_the_poisson_distribution(spark, mean):
-    draws = spark.range(200_000).select(poisson(F.lit(mean), 1, "test", "id")).toPandas().iloc[:, 0]
+    draw = poisson(F.lit(mean), normal(1, "test", "id"))
+    draws = spark.range(200_000).select(draw).toPandas().iloc[:, 0]
     expected = np.random.default_rng(0).poisson(mean, 2_000_000)
     shares = (np.bincount(values, minlength=2000) / len(values) for values in (draws, expected))
     np.testing.assert_allclose(*shares, atol=0.005)

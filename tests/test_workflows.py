@@ -48,7 +48,8 @@ def test_random_candidates_cover_their_ranges_and_follow_the_seed():
     ):
         assert low <= drawn.min() < low + 0.01 and high - 0.01 < drawn.max() <= high
     assert set(forests.max_depth.fillna(0)) == {0, 10, 15, 20, 25, 30, 40}
-    assert search.forest_candidates() == search.forest_candidates() != search.forest_candidates(seed=1)
+    for draw in (search.forest_candidates, search.boosting_candidates):
+        assert draw() == draw() != draw(seed=1)
     assert (len(search.forest_candidates()), len(search.boosting_candidates())) == (10, 20)
 
 
@@ -65,12 +66,14 @@ def check_search(rows, n_candidates):
     [(tuning.tune_forest, FORESTS, ForestModel), (tuning.tune_boosting, BOOSTERS, BoostingModel)],
     ids=["forest", "boosting"],
 )
-def test_a_search_scores_each_fold_and_saves_the_best(spark, medium_dir, tmp_path, job, candidates, kind):
+def test_a_search_scores_each_fold_and_saves_the_best(
+    spark, medium_dir, tmp_path, job, candidates, kind
+):
     rows = job(spark, medium_dir, str(tmp_path), candidates).toPandas()
     check_search(rows, 2)
     assert rows.test_auc.max() > 0.75
     best = candidates[rows.candidate_no[rows.is_best].iloc[0] - 1]
-    assert type(best)(**Output(spark, "", str(tmp_path)).load("model", kind).settings) == best
+    assert type(best)(**Output(spark, str(tmp_path)).load("model", kind).settings) == best
 
     folded = Holdout.of(read_samples(spark, medium_dir), ["sample_id"]).folds().validation
     alone = candidates[1].fit(TrainingSets.of(folded.where("fold_no != 3"), "true_class"))
@@ -80,7 +83,9 @@ def test_a_search_scores_each_fold_and_saves_the_best(spark, medium_dir, tmp_pat
     assert recorded == pytest.approx(np.average(f1, weights=np.bincount(fold.true_class)))
 
 
-def test_a_search_fits_only_what_is_not_recorded_for_its_data(spark, small_dir, tmp_path, monkeypatch):
+def test_a_search_fits_only_what_is_not_recorded_for_its_data(
+    spark, small_dir, tmp_path, monkeypatch
+):
     samples, fitted, predict = read_samples(spark, small_dir), [], search.Folds.predict
 
     def note_and_predict(folds, fits):
@@ -99,7 +104,7 @@ def test_a_search_fits_only_what_is_not_recorded_for_its_data(spark, small_dir,
 def test_a_leak_free_search_never_learns_from_the_rows_it_is_judged_on(spark, small_dir, tmp_path):
     rows = tuning.tune_without_leakage(spark, small_dir, str(tmp_path), [FORESTS[1], BOOSTERS[1]])
     check_search(rows.toPandas(), 2)
-    out = Output(spark, "", str(tmp_path))
+    out = Output(spark, str(tmp_path))
     folds = out.table("folds").read().toPandas()
     assert not folds.is_test.any()
     training = folds[folds.fold_no != 2]
@@ -117,7 +122,8 @@ def test_requests_are_refused_or_scored_in_line_with_the_labels(spark, medium_di
     labelled = run_sql(labelling_sql.LABELED_APPLICANTS, medium_dir).to_pandas()
     requests = read_rows(medium_dir, "scoring_requests")
     decisions = workflows.score_applicants(spark, medium_dir, str(tmp_path)).toPandas()
-    rows = pd.DataFrame(requests).drop_duplicates("request_id").merge(decisions, "left", validate="1:1")
+    each_once = pd.DataFrame(requests).drop_duplicates("request_id")
+    rows = each_once.merge(decisions, "left", validate="1:1")
     is_known = [rows[name].isna() | rows[name].isin(labelled[name]) for name in CATEGORICALS]
     assert list(rows.accepted) == list(np.all(is_known, axis=0))
     assert rows.loc[~rows.accepted, ["predicted_level", *PROBABILITIES]].isna().all(axis=None)
@@ -126,14 +132,16 @@ def test_requests_are_refused_or_scored_in_line_with_the_labels(spark, medium_di
     low, high = labelled.amt_income_total.quantile([0.25, 0.75])
 
     def rich_minus_poor(table, values):
-        return values[table.amt_income_total > high].mean() - values[table.amt_income_total < low].mean()
+        income = table.amt_income_total
+        return values[income > high].mean() - values[income < low].mean()
 
-    assert rich_minus_poor(rows, rows.p_none) * rich_minus_poor(labelled, labelled.risk_level == LEVELS[2]) > 0
+    in_labels = rich_minus_poor(labelled, labelled.risk_level == "No Risk")
+    assert rich_minus_poor(rows, rows.p_none) * in_labels > 0
 
-    out = Output(spark, "", str(tmp_path))
+    out = Output(spark, str(tmp_path))
     assert out.table("refused_requests").read().count() == (~rows.accepted).sum() > 0
-    person = {name.upper(): requests[0][name] for name in reversed(ATTRIBUTES)} | {"risk_level": "?"}
-    assessed = out.load("scorer", RiskScorer).assess(spark, person).asDict()
+    person = {name.upper(): requests[0][name] for name in reversed(ATTRIBUTES)}
+    assessed = out.load("scorer", RiskScorer).assess(spark, person | {"risk_level": "?"}).asDict()
     assert assessed == rows.loc[0, list(assessed)].to_dict()
 
 
@@ -146,7 +154,7 @@ def test_splitting_first_is_accurate_and_restartable(spark, medium_dir, tmp_path
         workflows.end_to_end_split_first(spark, medium_dir, str(tmp_path))
     monkeypatch.setattr(Preprocessor, "fit", stop)
     rows = workflows.end_to_end_split_first(spark, medium_dir, str(tmp_path)).toPandas()
-    assert [len(list(stage.glob("v*"))) for stage in tmp_path.iterdir()] == [1] * 5
+    assert [len(list(stage.glob("v*"))) for stage in tmp_path.iterdir()] == [1] * 6
     assert rows.is_test.sum() == math.ceil(len(rows) / 5)
     assert_sound_predictions(rows)
     assert_better_than_guessing(rows[rows.is_test])
@@ -178,10 +186,16 @@ def test_the_whole_workflow_leaves_all_its_results(spark, small_dir, tmp_path):
     assert rows.test_rows.equals(-(-(rows.train_rows + rows.test_rows) // 5))
     assert rows.roc_auc.min() > 0.75
 
-    out = Output(spark, "", str(tmp_path))
+    out = Output(spark, str(tmp_path))
     n_requests = len({row["request_id"] for row in read_rows(small_dir, "scoring_requests")})
-    sizes = {"box_figures": 15, "feature_importances": 15, "confusion_matrix": 45, "class_report": 30}
-    for table, size in (sizes | {"decisions": n_requests}).items():
+    sizes = {
+        "box_figures": 15,
+        "feature_importances": 15,
+        "confusion_matrix": 5 * 9,
+        "class_report": 5 * 6,
+        "decisions": n_requests,
+    }
+    for table, size in sizes.items():
         assert out.table(table).read().count() == size
     assert out.table("roc_points").read().select("model_name").distinct().count() == 5
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(names)
