@@ -1 +1 @@
-"""Tree ensembles, their training, and the search for their settings."""
+"""Imputers, preprocessing, classifiers and scorers, and the search for their settings."""

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from riskframe.cluster import ENSEMBLE_ROWS, materialize
 from riskframe.functions.literals import array_of, table_of
 from riskframe.models.classifier import softmax_odds, with_prediction
-from riskframe.models.training_sets import TrainingSets, between
 from riskframe.operators.ranking import with_running_totals
 from riskframe.schema import LEVELS
 from riskframe.sources.folders import read_json, write_json
+from riskframe.trees.training_sets import TrainingSets, between
 
 STUMP_SCHEMA = """feature int, threshold double, left_class int, right_class int,
     error double, vote_weight double"""

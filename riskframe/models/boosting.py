@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import concurrently, materialize, parallelism
 from riskframe.functions.vectors import from_matrix, to_matrix
-from riskframe.models.boosting_passes import boost_across_tasks
-from riskframe.models.branches import BRANCH_SCHEMA, Walker, to_table
 from riskframe.models.classifier import TreeClassifier, softmax_odds
-from riskframe.models.ensemble import TreeEnsemble, share
-from riskframe.models.histograms import Bins, Block, BoostingSettings, RoundTrees, boost_block
-from riskframe.models.training_sets import ROW_KEY, TrainingSets
 from riskframe.sources.outputs import StoredTable
+from riskframe.trees.boosting_passes import boost_across_tasks
+from riskframe.trees.branches import BRANCH_SCHEMA, Walker, to_table
+from riskframe.trees.ensemble import TreeEnsemble, share
+from riskframe.trees.histograms import Bins, Block, BoostingSettings, RoundTrees, boost_block
+from riskframe.trees.training_sets import ROW_KEY, TrainingSets
 
 _ROUNDS_PER_BUNDLE = 250
 
@@ -154,8 +154,8 @@ def _block_maker(earlier: DataFrame | None) -> Callable[..., Block]:
         margins = np.zeros((n_classes, len(rows)))
         if shared is not None:
             margins += Walker(*shared.value).totals(features, n_classes).T
-        scalars = (np.asarray(rows[name]) for name in ("target", "copies", "row_key"))
-        return Block(bins.cells_of(features), *scalars, margins)
+        target, copies, key = (np.asarray(rows[name]) for name in ("target", "copies", "row_key"))
+        return Block(bins.cells_of(features), target.astype(np.int32), copies, key, margins)
 
     return to_block
 

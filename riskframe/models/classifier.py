@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.cluster import parallelism
 from riskframe.functions.literals import class_name
-from riskframe.models.ensemble import TreeEnsemble
 from riskframe.schema import PROBABILITIES
 from riskframe.sources.folders import read_json, write_json
+from riskframe.trees.ensemble import TreeEnsemble
 
 
 def with_prediction(rows: DataFrame, odds: Sequence[str]) -> DataFrame:

@@ -12,12 +12,12 @@ from riskframe.cluster import ENSEMBLE_ROWS
 from riskframe.functions.draws import SEED
 from riskframe.functions.literals import array_of
 from riskframe.functions.numbers import ratio
-from riskframe.models.branch_growth import DEEPEST, TreeRule
 from riskframe.models.classifier import TreeClassifier
-from riskframe.models.criteria import ClassShares
-from riskframe.models.training_sets import TrainingSets
-from riskframe.models.trees import grow_trees
 from riskframe.schema import LEVELS
+from riskframe.trees.branch_growth import DEEPEST, TreeRule
+from riskframe.trees.criteria import ClassShares
+from riskframe.trees.growth import grow_trees
+from riskframe.trees.training_sets import TrainingSets
 
 
 class ForestModel(TreeClassifier):

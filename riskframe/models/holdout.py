@@ -15,12 +15,12 @@ from riskframe.models.boosting import GradientBoosting
 from riskframe.models.classifier import TreeClassifier
 from riskframe.models.forest import RandomForest
 from riskframe.models.search import Candidate, Folds, search
-from riskframe.models.training_sets import TrainingSets
 from riskframe.operators.evaluation import Evaluation
+from riskframe.operators.labels import with_true_class
 from riskframe.operators.resampling import MEMBER
 from riskframe.operators.splitting import stratified_split
 from riskframe.sources.outputs import Output
-from riskframe.sources.tables import with_true_class
+from riskframe.trees.training_sets import TrainingSets
 
 Learner = RandomForest | AdaBoost | GradientBoosting
 Classifier = TreeClassifier | AdaBoostModel

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from riskframe.cluster import TASK_ROWS
 from riskframe.functions.features import valid_days_employed
 from riskframe.functions.vectors import assemble
-from riskframe.models.branch_growth import TreeRule
-from riskframe.models.criteria import Category, Quantity
-from riskframe.models.ensemble import TreeEnsemble
-from riskframe.models.training_sets import TrainingSets
-from riskframe.models.trees import grow_trees
 from riskframe.operators.encoding import Dictionary
 from riskframe.schema import ATTRIBUTES, TEXT_ATTRIBUTES
 from riskframe.sources.folders import read_json, write_json
+from riskframe.trees.branch_growth import TreeRule
+from riskframe.trees.criteria import Category, Quantity
+from riskframe.trees.ensemble import TreeEnsemble
+from riskframe.trees.growth import grow_trees
+from riskframe.trees.training_sets import TrainingSets
 
 
 @dataclass(frozen=True)

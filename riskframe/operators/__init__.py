@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames, and the fitted steps of preprocessing."""
+"""Operators from DataFrames to DataFrames."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.cluster import materialize
-from riskframe.functions.literals import array_of
+from riskframe.functions.literals import array_of, class_code
 from riskframe.functions.numbers import is_finite, stable_sum
 from riskframe.functions.risk import DEFAULT_RULE, RiskRule, final_score, month_weight
 from riskframe.operators.joins import lookup_join
@@ -49,6 +49,11 @@ def label_applications(
     )
 
 
+def with_true_class(rows: DataFrame) -> DataFrame:
+    """Add the class code of each row's risk_level."""
+    return rows.withColumn("true_class", class_code(rows["risk_level"]))
+
+
 def with_history(applications: DataFrame, history: DataFrame) -> DataFrame:
     """The applications that have a history, without the cost of scoring it."""
     return lookup_join(applications, history.select("id").distinct(), ["id"], "left_semi")

@@ -7,8 +7,8 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 
 from riskframe.functions.features import MAX_CHILDREN, MAX_FAMILY_MEMBERS, derived_features
+from riskframe.models.imputation import TreeImputer
 from riskframe.operators.encoding import Dictionary
-from riskframe.operators.imputation import TreeImputer
 from riskframe.operators.outliers import Fences
 from riskframe.sources.outputs import Saveable
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.models.preprocessing import Preprocessor
 from riskframe.operators.encoding import Dictionary
-from riskframe.operators.preprocessing import Preprocessor, derive_features
+from riskframe.operators.features import derive_features
 from riskframe.plans.labelling import labeled_applicants
 from riskframe.schema import CATEGORICALS, FEATURES, TEXT_ATTRIBUTES
 from riskframe.sources.outputs import Output

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.cluster import materialize
-from riskframe.operators.imputation import AttributeImputer, TreeImputer, attribute_predictors
+from riskframe.models.imputation import AttributeImputer, TreeImputer, attribute_predictors
+from riskframe.models.preprocessing import FEATURE_PREDICTORS, IMPUTED_FEATURES
+from riskframe.operators.features import derive_features
 from riskframe.operators.labels import with_history
-from riskframe.operators.preprocessing import FEATURE_PREDICTORS, IMPUTED_FEATURES, derive_features
 from riskframe.operators.profiling import GAP_REASONS, gaps_by_target
 from riskframe.operators.splitting import random_split
 from riskframe.plans.features import engineer_features

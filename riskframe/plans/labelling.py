@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import corrections, labels
-from riskframe.operators.preprocessing import derive_features
+from riskframe.operators.features import derive_features
 from riskframe.schema import FEATURES, TEXT_ATTRIBUTES
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table

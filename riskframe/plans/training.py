@@ -14,11 +14,12 @@ from riskframe.models.classifier import with_level_names
 from riskframe.models.forest import RandomForest
 from riskframe.models.holdout import DEFAULT_LEARNERS, Holdout, Learner
 from riskframe.models.search import Folds
-from riskframe.models.training_sets import TrainingSets
 from riskframe.operators import metrics, resampling
+from riskframe.operators.labels import with_true_class
 from riskframe.schema import FEATURES, PROBABILITIES
 from riskframe.sources.outputs import Output
-from riskframe.sources.tables import read_samples, with_true_class
+from riskframe.sources.tables import read_samples
+from riskframe.trees.training_sets import TrainingSets
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> Holdout:

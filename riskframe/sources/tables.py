@@ -4,8 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.literals import class_code
 from riskframe.functions.vectors import assemble
+from riskframe.operators.labels import with_true_class
 from riskframe.schema import FEATURES, TABLES, ddl
 from riskframe.sources.folders import exists
 
@@ -47,11 +47,6 @@ def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_true_class(samples.select("sample_id", "risk_level", assemble(FEATURES)))
 
 
-def with_true_class(rows: DataFrame) -> DataFrame:
-    """Add the class code of each row's risk_level."""
-    return rows.withColumn("true_class", class_code(rows["risk_level"]))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from riskframe.cluster import concurrently, materialize
 from riskframe.functions.features import experience_level
 from riskframe.models.forest import RandomForest
+from riskframe.models.scoring import RiskScorer
 from riskframe.operators import metrics
 from riskframe.operators.encoding import Dictionary
 from riskframe.operators.outliers import Fences
-from riskframe.operators.scoring import RiskScorer
 from riskframe.plans.labelling import labeled_applicants
 from riskframe.schema import CATEGORICALS
 from riskframe.sources.outputs import Output

@@ -1,9 +1,10 @@
 """Gradient boosting over rows that are spread across the cluster.
 
-The rows are binned once. For each level of a round's trees, every task sums the gradients of its
-own rows into histograms, a shuffle adds up each node's histograms, and the task that receives them
-chooses the node's split. Only the splits are collected. After each round the updated margins are
-written to the shared folder, so the lineage stays one step long and a lost executor costs one task.
+The rows are binned once and packed into blocks, so that Spark moves a few large values instead of
+many small ones. For each level of a round's trees, every task sums the gradients of its own blocks
+into histograms, a shuffle adds up each node's histograms, and the task that receives them chooses
+the node's split. Only the splits are collected. After each round the updated margins are written
+to the shared folder, so the lineage stays one step long and a lost executor costs only its tasks.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,18 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.cluster import ENSEMBLE_ROWS, parallelism
-from riskframe.functions.vectors import from_matrix, to_matrix
-from riskframe.models.histograms import Bins, Block, BoostingSettings, RoundTrees, Splits
 from riskframe.sources.folders import RollingCheckpoint
+from riskframe.trees.histograms import Bins, Block, BoostingSettings, RoundTrees, Splits
 
-_STATE_SCHEMA = "cells binary, target int, copies bigint, row_key bigint, margins array<double>"
+Batches = Iterator[pa.RecordBatch]
+
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
 _SPLIT_SCHEMA = "node bigint, total binary, cell bigint, gain double, sides binary"
 
 # Bounds the histograms that a task holds; a wider level takes several passes.
 _CELLS_PER_PASS = 1 << 23
 
-Batches = Iterator[pa.RecordBatch]
-
 
 def boost_across_tasks(
     rows: DataFrame,
@@ -39,26 +39,24 @@ def boost_across_tasks(
     spark = rows.sparkSession
     n_tasks = max(parallelism(spark), n_rows // ENSEMBLE_ROWS.of(spark))
     pending = rows.repartition(n_tasks, "row_key").mapInArrow(
-        lambda batches: (_pack(to_block(batch)) for batch in batches), _STATE_SCHEMA
+        lambda batches: (_pack(to_block(batch)) for batch in batches), _BLOCK_SCHEMA
     )
     with closing(RollingCheckpoint(spark)) as checkpoint:
         for round_no in rounds:
-            state = checkpoint.store(pending)
+            blocks = checkpoint.store(pending)
             trees = RoundTrees(settings, bins, round_no)
-            depth = 0
-            while depth < settings.max_depth and len(trees.open_nodes):
-                _split_level(state, trees, depth)
-                depth += 1
-            pending = _with_new_margins(state, trees, depth)
+            while trees.depth < settings.max_depth and len(trees.open_nodes):
+                _split_level(blocks, trees)
+            pending = _with_new_margins(blocks, trees)
             yield trees
 
 
-def _split_level(state: DataFrame, trees: RoundTrees, depth: int) -> None:
+def _split_level(blocks: DataFrame, trees: RoundTrees) -> None:
     n_passes = -(-len(trees.open_nodes) * trees.bins.n_cells // _CELLS_PER_PASS)
     found = sorted(
         row
         for nodes in np.array_split(trees.open_nodes, n_passes)
-        for row in _best_splits(state, trees, depth, nodes).collect()
+        for row in _best_splits(_partial_histograms(blocks, trees, nodes), trees).collect()
     )
     for row in found:
         trees.sums[row.node] = np.frombuffer(row.total, complex)[0]
@@ -69,24 +67,31 @@ def _split_level(state: DataFrame, trees: RoundTrees, depth: int) -> None:
     trees.extend(Splits(node, cell, gain, left_sum=sides[::2], right_sum=sides[1::2]))
 
 
-def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndarray) -> DataFrame:
-    """For each of these consecutive ``nodes``: its gradient total, and its split if it has one."""
+def _partial_histograms(blocks: DataFrame, trees: RoundTrees, nodes: np.ndarray) -> DataFrame:
+    """Each task's histogram for each of these consecutive ``nodes`` that its rows reach."""
 
     def count(batches: Batches) -> Batches:
         histograms = np.zeros((len(nodes), trees.bins.n_cells), complex)
-        for batch in batches:
-            block = _unpack(batch, trees.bins)
+        for block in _unpack(batches, trees.bins):
             gradients = block.gradients(trees.settings, trees.round_no)
-            row, node = trees.descend(block, depth)
+            row, node = trees.descend(block)
             is_wanted = (node >= nodes[0]) & (node <= nodes[-1])
             counted = np.flatnonzero(is_wanted & (gradients.imag > 0))
             block.add_to(histograms, row[counted], node[counted] - nodes[0], gradients[counted])
         reached = histograms.any(1)
-        yield pa.record_batch({"node": nodes[reached], "sums": _to_binary(histograms[reached])})
+        sums = pa.array([histogram.tobytes() for histogram in histograms[reached]], pa.binary())
+        yield pa.record_batch({"node": nodes[reached], "sums": sums})
+
+    return blocks.mapInArrow(count, "node bigint, sums binary")
+
+
+def _best_splits(partial_histograms: DataFrame, trees: RoundTrees) -> DataFrame:
+    """For each node: its gradient total, and its split if it has one."""
 
     def choose(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         node = key[0].as_py()
-        histogram = sum(_from_binary(b["sums"], complex).sum(0, keepdims=True) for b in batches)
+        parts = (part.as_buffer() for batch in batches for part in batch["sums"])
+        histogram = sum(np.frombuffer(part, complex) for part in parts)[None]
         split = trees.best_splits(np.array([node]), histogram)
         yield pa.record_batch(
             {
@@ -98,41 +103,28 @@ def _best_splits(state: DataFrame, trees: RoundTrees, depth: int, nodes: np.ndar
             }
         )
 
-    partial_sums = state.mapInArrow(count, "node bigint, sums binary")
-    return partial_sums.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA)
+    return partial_histograms.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA)
 
 
-def _with_new_margins(state: DataFrame, trees: RoundTrees, depth: int) -> DataFrame:
+def _with_new_margins(blocks: DataFrame, trees: RoundTrees) -> DataFrame:
     def update(batches: Batches) -> Batches:
-        for batch in batches:
-            block = _unpack(batch, trees.bins)
-            _, leaf = trees.descend(block, depth)
+        for block in _unpack(batches, trees.bins):
+            _, leaf = trees.descend(block)
             margins = block.margins + trees.values()[leaf].reshape(block.margins.shape)
             yield _pack(block._replace(margins=margins))
 
-    return state.mapInArrow(update, _STATE_SCHEMA)
+    return blocks.mapInArrow(update, _BLOCK_SCHEMA)
 
 
 def _pack(block: Block) -> pa.RecordBatch:
-    columns = block._replace(cells=_to_binary(block.cells), margins=from_matrix(block.margins.T))
-    return pa.record_batch(columns._asdict())
-
-
-def _unpack(batch: pa.RecordBatch, bins: Bins) -> Block:
-    scalars = (np.asarray(batch[name]) for name in ("target", "copies", "row_key"))
-    margins = np.ascontiguousarray(to_matrix(batch["margins"]).T)
-    return Block(_from_binary(batch["cells"], bins.cell_type), *scalars, margins)
-
-
-def _to_binary(matrix: np.ndarray) -> pa.Array:
-    """Each row as one binary value, which Spark moves far faster than an array."""
-    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
-    fixed = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix.tobytes())])
-    return fixed.cast(pa.binary())
+    return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
 
 
-def _from_binary(values: pa.Array, kind: type) -> np.ndarray:
-    fixed = values.cast(pa.binary(len(values[0].as_py())))
-    width = fixed.type.byte_width
-    content = fixed.buffers()[1].slice(fixed.offset * width, len(fixed) * width)
-    return np.frombuffer(content, kind).reshape(len(fixed), -1)
+def _unpack(batches: Batches, bins: Bins) -> Iterator[Block]:
+    kinds = Block(bins.cell_type, np.int32, np.int64, np.int64, float)
+    for batch in batches:
+        for packed in zip(*batch.columns):
+            flat = Block(*(np.frombuffer(v.as_buffer(), kind) for v, kind in zip(packed, kinds)))
+            n_rows = len(flat.target)
+            cells, margins = flat.cells.reshape(n_rows, -1), flat.margins.reshape(-1, n_rows)
+            yield flat._replace(cells=cells, margins=margins)

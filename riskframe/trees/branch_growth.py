@@ -13,9 +13,9 @@ import pyarrow as pa
 
 from riskframe.functions.draws import SEED, scramble
 from riskframe.functions.vectors import to_matrix
-from riskframe.models.branches import LEAF, Branch
-from riskframe.models.criteria import Criterion, Cuts, Scorer
-from riskframe.models.training_sets import between
+from riskframe.trees.branches import LEAF, Branch
+from riskframe.trees.criteria import Criterion, Cuts, Scorer
+from riskframe.trees.training_sets import between
 
 # Node numbers double with each level and must fit a bigint.
 DEEPEST = 62

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.functions.literals import array_of
-from riskframe.models.branches import on_grid
+from riskframe.trees.branches import on_grid
 
 _TINY = np.finfo(float).tiny
 _TIE_BREAK = 1e-12

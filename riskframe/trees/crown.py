@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import materialize
 from riskframe.functions.draws import random_bits
-from riskframe.models.branch_growth import TreeRule
-from riskframe.models.ensemble import MAX_CHAINED_LEVELS, NODE, descend
 from riskframe.operators.joins import Measured, lookup_join, measure
+from riskframe.trees.branch_growth import TreeRule
+from riskframe.trees.ensemble import MAX_CHAINED_LEVELS, NODE, descend
 
 _BINS_PER_NODE = 1024
 

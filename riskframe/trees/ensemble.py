@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from riskframe.cluster import materialize
 from riskframe.functions.literals import array_of
 from riskframe.functions.vectors import from_matrix, to_matrix
-from riskframe.models.branches import BRANCH_SCHEMA, ROOT, Walker
 from riskframe.operators.joins import Measured, cogroup_in_shards, lookup_join, measure, size_up
 from riskframe.sources.folders import read_json, write_json
+from riskframe.trees.branches import BRANCH_SCHEMA, ROOT, Walker
 
 NODE = ("bundle", "node")
 # Descending is cheap to repeat, so rows are only stored when the chain of joins gets this long.

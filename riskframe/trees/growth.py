@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import concurrently, materialize, parallelism
 from riskframe.functions.draws import normal, poisson
-from riskframe.models.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
-from riskframe.models.branches import BRANCH_SCHEMA, ROOT, to_table
-from riskframe.models.crown import grow_crown
-from riskframe.models.ensemble import NODE, TreeEnsemble
-from riskframe.models.training_sets import ROW_KEY, TrainingSets
+from riskframe.trees.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
+from riskframe.trees.branches import BRANCH_SCHEMA, ROOT, to_table
+from riskframe.trees.crown import grow_crown
+from riskframe.trees.ensemble import NODE, TreeEnsemble
+from riskframe.trees.training_sets import ROW_KEY, TrainingSets
 
 # Bounds the trees that one task returns, and that one task later applies: rows times trees.
 _MAX_BUNDLE_SIZE = 4_000_000

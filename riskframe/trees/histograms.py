@@ -10,8 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 from riskframe.functions.draws import SEED, scramble
-from riskframe.models.branches import LEAF, ROOT, Branch, on_grid
 from riskframe.schema import LEVELS
+from riskframe.trees.branches import LEAF, ROOT, Branch, on_grid
 
 _SMALLEST_GAIN = 1e-6
 _SMALLEST_WEIGHT = 1e-6
@@ -99,7 +99,7 @@ class Splits(NamedTuple):
 class RoundTrees:
     """The trees of one round, one per class, grown level by level in a shared list of nodes.
 
-    The nodes from ``first_open`` on form the level that is split next.
+    The nodes from ``first_open`` on form the level, at ``depth``, that is split next.
     """
 
     def __init__(self, settings: BoostingSettings, bins: Bins, round_no: int):
@@ -108,7 +108,7 @@ class RoundTrees:
         lots = np.random.default_rng([settings.seed, round_no, 1]).random((n_classes, n_features))
         is_drawn = np.argsort(lots) < max(1, int(settings.feature_share * n_features))
         self.may_use = is_drawn[:, bins.feature]
-        self.first_open = 0
+        self.first_open, self.depth = 0, 0
         self.tree, self.left = np.arange(n_classes), np.arange(n_classes)
         # A leaf has the very last cell, which no row is beyond, and leads back to itself.
         self.cell = np.full(n_classes, bins.n_cells - 1)
@@ -149,7 +149,7 @@ class RoundTrees:
 
     def extend(self, splits: Splits) -> None:
         """Apply ``splits``, in rising order of node. Their children become the open level."""
-        self.first_open = len(self.tree)
+        self.first_open, self.depth = len(self.tree), self.depth + 1
         children = self.first_open + np.arange(2 * len(splits.node))
         self.cell[splits.node], self.gain[splits.node] = splits.cell, splits.gain
         self.left[splits.node] = children[::2]
@@ -165,10 +165,10 @@ class RoundTrees:
         cell = block.cells.ravel()[row * block.cells.shape[1] + self.bins.feature[self.cell][node]]
         return self.left[node] + (cell > self.cell.astype(cell.dtype)[node])
 
-    def descend(self, block: Block, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every row once per class, in the order of the gradients, and its node at ``depth``."""
+    def descend(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Every row once per class, in the order of the gradients, and the node it reaches."""
         node, row = np.indices(block.margins.shape).reshape(2, -1)
-        for _ in range(depth):
+        for _ in range(self.depth):
             node = self.step(block, row, node)
         return row, node
 
@@ -196,7 +196,7 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
     Only the lighter child of a split is counted; the other is what remains of the parent.
     """
     gradients = block.gradients(trees.settings, trees.round_no)
-    row, node = trees.descend(block, depth=0)
+    row, node = trees.descend(block)
     place, last_node = np.arange(len(node)), node.copy()
 
     def count(is_counted: np.ndarray) -> np.ndarray:
@@ -209,14 +209,14 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
     is_drawn = gradients.imag > 0
     histograms = count(is_drawn)
     trees.sums = trees.totals(histograms)
-    for depth in range(1, trees.settings.max_depth + 1):
+    while trees.depth < trees.settings.max_depth:
         splits = trees.best_splits(trees.open_nodes, histograms)
         if len(splits.node) == 0:
             break
         parents = histograms[splits.node - trees.first_open]
         trees.extend(splits)
         node = trees.step(block, row, node)
-        if depth == trees.settings.max_depth:
+        if trees.depth == trees.settings.max_depth:
             break
         if np.count_nonzero(is_moving := node >= trees.first_open) < 0.6 * len(node):
             last_node[place], moving = node, np.flatnonzero(is_moving)

@@ -14,12 +14,12 @@ from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.forest import RandomForest
 from riskframe.models.holdout import DEFAULT_LEARNERS, Holdout
-from riskframe.models.training_sets import MAX_BINS, TrainingSets
 from riskframe.operators.splitting import with_class_weights
 from riskframe.plans import training
 from riskframe.schema import FEATURES, LEVELS, PROBABILITIES
 from riskframe.sources.outputs import Output, StoredTable
 from riskframe.sources.tables import read_samples
+from riskframe.trees.training_sets import MAX_BINS, TrainingSets
 from tests.support import (
     assert_better_than_guessing,
     assert_same_rows,

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.draws import normal, poisson
 from riskframe.functions.vectors import from_matrix
-from riskframe.models.branch_growth import BranchGrower, TreeRule
-from riskframe.models.branches import LEAF, ROOT, Walker, to_table
-from riskframe.models.criteria import Category, ClassShares, Quantity
-from riskframe.models.crown import grow_crown
-from riskframe.models.ensemble import TreeEnsemble
-from riskframe.models.training_sets import TrainingSets
-from riskframe.models.trees import grow_trees
+from riskframe.trees.branch_growth import BranchGrower, TreeRule
+from riskframe.trees.branches import LEAF, ROOT, Walker, to_table
+from riskframe.trees.criteria import Category, ClassShares, Quantity
+from riskframe.trees.crown import grow_crown
+from riskframe.trees.ensemble import TreeEnsemble
+from riskframe.trees.growth import grow_trees
+from riskframe.trees.training_sets import TrainingSets
 from tests.support import AS_IF_LARGE, settings
 
 WEIGHTS = (3.1, 1.7, 0.6)
@@ -115,7 +115,7 @@ def test_spark_splits_nodes_as_a_task_would(spark, tmp_path, kind):
 
 
 def test_no_task_gets_too_many_rows_even_where_none_can_be_told_apart(spark, monkeypatch):
-    monkeypatch.setattr("riskframe.models.crown.MAX_CHAINED_LEVELS", 2)
+    monkeypatch.setattr("riskframe.trees.crown.MAX_CHAINED_LEVELS", 2)
     rows = spark.range(900).selectExpr(
         "0 AS bundle",
         f"{ROOT}L AS node",

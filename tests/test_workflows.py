@@ -10,13 +10,13 @@ from riskframe.models import search
 from riskframe.models.boosting import BoostingModel, GradientBoosting
 from riskframe.models.forest import ForestModel, RandomForest
 from riskframe.models.holdout import Holdout
-from riskframe.models.training_sets import TrainingSets
-from riskframe.operators.preprocessing import Preprocessor
-from riskframe.operators.scoring import RiskScorer
+from riskframe.models.preprocessing import Preprocessor
+from riskframe.models.scoring import RiskScorer
 from riskframe.plans import labelling_sql, tuning, workflows
 from riskframe.schema import ATTRIBUTES, CATEGORICALS, LEVELS, PROBABILITIES
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_samples
+from riskframe.trees.training_sets import TrainingSets
 from tests.support import (
     assert_better_than_guessing,
     assert_same_rows,
