@@ -67,10 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a stage should have when its cost lies in computing, not in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 6) -> list[T]:

@@ -6,6 +6,7 @@ a pass would cost less than the job that carries it; a search then runs its fits
 ways give the same trees. A model's size is bounded by its settings, whatever the size of the data.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -80,7 +81,7 @@ class GradientBoosting(BoostingSettings):
 
     @property
     def _n_bundles(self) -> int:
-        return -(-self.n_rounds // _ROUNDS_PER_BUNDLE)
+        return math.ceil(self.n_rounds / _ROUNDS_PER_BUNDLE)
 
     def fit(self, training: TrainingSets) -> BoostingModel:
         """Learn the class codes of training set 0."""

@@ -6,6 +6,7 @@ tables in turn, so neither the number of points nor the number of cells is limit
 by its path, such as ``<group>/3/12``.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -94,8 +95,8 @@ def _cuts(placed: DataFrame, crowded: Measured, min_points: int, max_points: int
         values = np.sort(to_matrix(drawn["features"]), axis=0)
         inner = values[min_points - 1 : len(values) - min_points + 1]
         axis = np.argmax(np.where(inner[0] < inner[-1], inner.std(0), -1))
-        n_slabs = min(-(-2 * drawn["n_points"][0].as_py() // max_points), _MAX_SLABS)
-        cuts = _quantile_cuts(inner[:, axis], max(-(-len(inner) // n_slabs), min_points))
+        n_slabs = min(math.ceil(2 * drawn["n_points"][0].as_py() / max_points), _MAX_SLABS)
+        cuts = _quantile_cuts(inner[:, axis], max(math.ceil(len(inner) / n_slabs), min_points))
         return pa.table({"cell": drawn["cell"][:1], "axis": [np.int32(axis)], "cuts": [cuts]})
 
     n_drawn = max(_POINTS_FOR_QUANTILES, 4 * min_points)

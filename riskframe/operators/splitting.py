@@ -47,7 +47,9 @@ def held_out_sizes(sizes: Mapping, share: float) -> dict:
     return quotas
 
 
-def _shuffled(rows: DataFrame, label: str, keys: Sequence[str], seed: int, purpose: str):
+def _shuffled(
+    rows: DataFrame, label: str, keys: Sequence[str], seed: int, purpose: str
+) -> tuple[DataFrame, dict]:
     """Rows with their random ``_place`` in their class, and the sizes of the classes."""
     order = [random_bits(seed, purpose, *keys), *keys]
     ranked = with_rank(rows, [label], order, "_place", "_size").drop("_size")

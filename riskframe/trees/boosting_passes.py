@@ -2,26 +2,28 @@
 
 The rows are binned once and packed into blocks, so that Spark moves a few large values instead of
 many small ones. For each level of a round's trees, every task sums the gradients of its own blocks
-into histograms, a shuffle adds up each node's histograms, and the task that receives them chooses
-the node's split. Only the splits are collected. After each round the updated margins are written
-to the shared folder, so the lineage stays one step long and a lost executor costs only its tasks.
+into histograms, and each node is split by the sum of its histograms. After each round the updated
+margins are written to the shared folder, so the lineage stays one step long and a lost executor
+costs only its tasks.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskframe.cluster import ENSEMBLE_ROWS, parallelism
+from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, parallelism
 from riskframe.sources.folders import RollingCheckpoint
 from riskframe.trees.histograms import Bins, Block, BoostingSettings, RoundTrees, Splits
 
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
-_SPLIT_SCHEMA = "node bigint, total binary, cell bigint, gain double, sides binary"
+_SPLIT_SCHEMA = ", ".join(f"{name} binary" for name in Splits._fields)
 
 # Bounds the histograms that a task holds; a wider level takes several passes.
 _CELLS_PER_PASS = 1 << 23
@@ -46,25 +48,19 @@ def boost_across_tasks(
             blocks = checkpoint.store(pending)
             trees = RoundTrees(settings, bins, round_no)
             while trees.depth < settings.max_depth and len(trees.open_nodes):
-                _split_level(blocks, trees)
+                _split_level(blocks, trees, n_tasks)
             pending = _with_new_margins(blocks, trees)
             yield trees
 
 
-def _split_level(blocks: DataFrame, trees: RoundTrees) -> None:
-    n_passes = -(-len(trees.open_nodes) * trees.bins.n_cells // _CELLS_PER_PASS)
-    found = sorted(
-        row
-        for nodes in np.array_split(trees.open_nodes, n_passes)
-        for row in _best_splits(_partial_histograms(blocks, trees, nodes), trees).collect()
-    )
-    for row in found:
-        trees.sums[row.node] = np.frombuffer(row.total, complex)[0]
-    chosen = [row for row in found if row.cell is not None]
-    node, cell = (np.array([row[name] for row in chosen], int) for name in ("node", "cell"))
-    sides = np.frombuffer(b"".join(row.sides for row in chosen), complex)
-    gain = np.array([row.gain for row in chosen])
-    trees.extend(Splits(node, cell, gain, left_sum=sides[::2], right_sum=sides[1::2]))
+def _split_level(blocks: DataFrame, trees: RoundTrees, n_tasks: int) -> None:
+    n_cells = len(trees.open_nodes) * trees.bins.n_cells
+    n_bytes = n_tasks * n_cells * np.dtype(complex).itemsize
+    are_small = n_bytes <= BROADCAST_BYTES.of(blocks.sparkSession)
+    choose = _choose_here if are_small else _choose_in_tasks
+    passes = np.array_split(trees.open_nodes, math.ceil(n_cells / _CELLS_PER_PASS))
+    found = [choose(_partial_histograms(blocks, trees, nodes), trees) for nodes in passes]
+    trees.split(Splits(*map(np.concatenate, zip(*found))))
 
 
 def _partial_histograms(blocks: DataFrame, trees: RoundTrees, nodes: np.ndarray) -> DataFrame:
@@ -85,25 +81,33 @@ def _partial_histograms(blocks: DataFrame, trees: RoundTrees, nodes: np.ndarray)
     return blocks.mapInArrow(count, "node bigint, sums binary")
 
 
-def _best_splits(partial_histograms: DataFrame, trees: RoundTrees) -> DataFrame:
-    """For each node: its gradient total, and its split if it has one."""
-
-    def choose(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        node = key[0].as_py()
-        parts = (part.as_buffer() for batch in batches for part in batch["sums"])
-        histogram = sum(np.frombuffer(part, complex) for part in parts)[None]
-        split = trees.best_splits(np.array([node]), histogram)
-        yield pa.record_batch(
-            {
-                "node": [node],
-                "total": [trees.totals(histogram).tobytes()],
-                "cell": pa.array(split.cell.tolist() or [None], pa.int64()),
-                "gain": [split.gain.sum()],
-                "sides": [split.left_sum.tobytes() + split.right_sum.tobytes()],
-            }
-        )
-
-    return partial_histograms.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA)
+def _choose_here(partial_histograms: DataFrame, trees: RoundTrees) -> Splits:
+    """Each node's best split, where all partial histograms are known to be small together."""
+    return trees.best_splits(*_add_up(partial_histograms.toArrow().to_batches(), trees))
+
+
+def _choose_in_tasks(partial_histograms: DataFrame, trees: RoundTrees) -> Splits:
+    """The same splits, each chosen by the task that its node's histograms are shuffled to."""
+
+    def choose(batches: Batches) -> Batches:
+        split = trees.best_splits(*_add_up(batches, trees))
+        yield pa.record_batch({name: [value.tobytes()] for name, value in split._asdict().items()})
+
+    found = partial_histograms.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA).toArrow()
+    kinds = Splits(int, int, float, complex, complex)
+    columns = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(found, kinds)]
+    by_node = np.argsort(columns[0])
+    return Splits(*(column[by_node] for column in columns))
+
+
+def _add_up(batches: Iterable[pa.RecordBatch], trees: RoundTrees) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes in rising order, and the sum of each one's partial histograms."""
+    sums = defaultdict(complex)
+    for batch in batches:
+        for node, part in zip(batch["node"].to_pylist(), batch["sums"]):
+            sums[node] += np.frombuffer(part.as_buffer(), complex)
+    nodes = np.array(sorted(sums), int)
+    return nodes, np.array([sums[node] for node in nodes], complex).reshape(-1, trees.bins.n_cells)
 
 
 def _with_new_margins(blocks: DataFrame, trees: RoundTrees) -> DataFrame:

@@ -4,6 +4,7 @@ All nodes of a level, over several trees, are split by the same few array operat
 are exact: every gap between two values of a node is tried.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -72,7 +73,7 @@ class BranchGrower:
 
         # Columns are padded to a multiple of eight, so that flags can be combined a word at a time.
         kind = np.min_scalar_type(max(map(len, distinct)))
-        self.ranks = np.zeros((len(rows), -(-len(columns) // 8) * 8), kind)
+        self.ranks = np.zeros((len(rows), 8 * math.ceil(len(columns) / 8)), kind)
         self.ranks[:, : len(columns)] = np.column_stack(ranks)
         # A shuffle delivers rows in any order; bootstrap draws need the same one every time.
         order = np.lexsort(self.ranks.T)

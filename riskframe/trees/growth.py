@@ -6,6 +6,7 @@ takes a job for every level of every group of nodes and holds the whole model in
 which limits it to shallow trees.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import concurrently, materialize, parallelism
+from riskframe.cluster import concurrently, materialize, parallelism, task_slots
 from riskframe.functions.draws import normal, poisson
 from riskframe.trees.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
 from riskframe.trees.branches import BRANCH_SCHEMA, ROOT, to_table
@@ -52,10 +53,10 @@ def grow_trees(training: TrainingSets, fits: Sequence[Fit], max_rows: int) -> Tr
 
 def _grow_from_roots(training: TrainingSets, fits: Sequence[Fit], width: int) -> TreeEnsemble:
     """Where even the roots fit a task, the trees are dealt out in bundles that share their rows."""
-    tasks_per_fit = -(-parallelism(training.rows.sparkSession) // len(fits))
+    tasks_per_fit = math.ceil(task_slots(training.rows.sparkSession) / len(fits))
     bundles, first_bundles = [], [0]
     for set_no, rule in fits:
-        needed = -(-training.sizes.get(set_no, 0) * rule.n_trees // _MAX_BUNDLE_SIZE)
+        needed = math.ceil(training.sizes.get(set_no, 0) * rule.n_trees / _MAX_BUNDLE_SIZE)
         count = min(rule.n_trees, max(tasks_per_fit, needed))
         bundles += [(set_no, rule, range(first, rule.n_trees, count)) for first in range(count)]
         first_bundles.append(len(bundles))

@@ -18,10 +18,18 @@ _SMALLEST_WEIGHT = 1e-6
 # Arrays are worked through in steps that stay within a processor's cache.
 _ROWS_PER_STEP = 1024
 _CELLS_PER_STEP = 8192
+_MOVING_SHARE = 0.6
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
+    """How trees are boosted.
+
+    ``row_share`` of the rows is drawn for each round, and ``feature_share`` of the features for
+    each tree. A split needs a second-derivative sum of ``min_child_weight`` on both sides and a
+    gain above ``min_split_gain``. ``l2_penalty`` shrinks the leaf values.
+    """
+
     n_rounds: int = 100
     learning_rate: float = 0.3
     max_depth: int = 6
@@ -87,7 +95,7 @@ class Block(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Chosen splits: a row goes right if its cell for that feature is beyond ``cell``."""
+    """Splits of nodes: a row goes right if its cell for that feature is beyond ``cell``."""
 
     node: np.ndarray
     cell: np.ndarray
@@ -118,20 +126,15 @@ class RoundTrees:
     def open_nodes(self) -> np.ndarray:
         return np.arange(self.first_open, len(self.tree))
 
-    def totals(self, histograms: np.ndarray) -> np.ndarray:
-        return histograms[:, : len(self.bins.edges[0]) + 1].sum(1)
-
     def best_splits(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
-        """The best split of each node that has one worth making."""
+        """The best split of each node. Where none is allowed, its gain is not positive."""
         step = max(1, _CELLS_PER_STEP // self.bins.n_cells)
-        parts = (slice(start, start + step) for start in range(0, len(nodes), step))
+        parts = (slice(start, start + step) for start in range(0, max(1, len(nodes)), step))
         found = [self._best_of_each(nodes[part], histograms[part]) for part in parts]
-        best = Splits(*map(np.concatenate, zip(*found)))
-        is_worth = best.gain > max(self.settings.min_split_gain, _SMALLEST_GAIN)
-        return Splits(*(column[is_worth] for column in best))
+        return Splits(*map(np.concatenate, zip(*found)))
 
     def _best_of_each(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
-        total, left = self.totals(histograms), histograms.copy()
+        total, left = histograms[:, : len(self.bins.edges[0]) + 1].sum(1), histograms.copy()
         # Every feature's bins add up to the total, so this restarts the running sum at each.
         left[:, self.bins.first_cell[1:]] -= total[:, None]
         left.cumsum(axis=1, out=left)
@@ -147,8 +150,14 @@ class RoundTrees:
     def _score(self, sums: np.ndarray) -> np.ndarray:
         return sums.real**2 / (sums.imag + max(self.settings.l2_penalty, _SMALLEST_WEIGHT))
 
-    def extend(self, splits: Splits) -> None:
-        """Apply ``splits``, in rising order of node. Their children become the open level."""
+    def split(self, best: Splits) -> Splits:
+        """Make and return those of the open nodes' ``best`` splits that gain enough.
+
+        Nodes come in rising order. The new children become the open level.
+        """
+        self.sums[best.node] = best.left_sum + best.right_sum
+        is_worth = best.gain > max(self.settings.min_split_gain, _SMALLEST_GAIN)
+        splits = Splits(*(column[is_worth] for column in best))
         self.first_open, self.depth = len(self.tree), self.depth + 1
         children = self.first_open + np.arange(2 * len(splits.node))
         self.cell[splits.node], self.gain[splits.node] = splits.cell, splits.gain
@@ -159,6 +168,7 @@ class RoundTrees:
         self.cell = np.concatenate([self.cell, np.full(len(children), self.bins.n_cells - 1)])
         self.gain = np.concatenate([self.gain, np.zeros(len(children))])
         self.sums = np.concatenate([self.sums, sums])
+        return splits
 
     def step(self, block: Block, row: np.ndarray, node: np.ndarray) -> np.ndarray:
         """The node that each ``row`` of the block moves to from its ``node``."""
@@ -208,19 +218,22 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
 
     is_drawn = gradients.imag > 0
     histograms = count(is_drawn)
-    trees.sums = trees.totals(histograms)
     while trees.depth < trees.settings.max_depth:
-        splits = trees.best_splits(trees.open_nodes, histograms)
+        level = trees.open_nodes
+        splits = trees.split(trees.best_splits(level, histograms))
         if len(splits.node) == 0:
             break
-        parents = histograms[splits.node - trees.first_open]
-        trees.extend(splits)
         node = trees.step(block, row, node)
         if trees.depth == trees.settings.max_depth:
             break
-        if np.count_nonzero(is_moving := node >= trees.first_open) < 0.6 * len(node):
+
+        # Rows that have reached a leaf are set aside once they are worth the copying.
+        is_moving = node >= trees.first_open
+        if np.count_nonzero(is_moving) < _MOVING_SHARE * len(node):
             last_node[place], moving = node, np.flatnonzero(is_moving)
             row, node, place, is_drawn = row[moving], node[moving], place[moving], is_drawn[moving]
+
+        parents = histograms[splits.node - level[0]]
         lighter = 2 * np.arange(len(parents)) + (splits.right_sum.imag < splits.left_sum.imag)
         is_lighter = np.zeros(len(trees.tree), bool)
         is_lighter[trees.first_open + lighter] = True

@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from riskframe.cluster import ENSEMBLE_ROWS
+from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS
 from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.forest import RandomForest
@@ -59,6 +59,16 @@ def test_held_out_predictions_beat_guessing(spark, medium_dir, job):
     assert (rows.groupby(list(FEATURES))[list(PROBABILITIES)].nunique() == 1).all(axis=None)
 
 
+@pytest.mark.parametrize(
+    "job", [training.random_forest, training.gradient_boosting, training.cross_validate_forest]
+)
+def test_copies_and_a_lone_class_still_give_each_sample_a_prediction(spark, awkward_dir, job):
+    rows = job(spark, awkward_dir).toPandas()
+    samples = read_rows(awkward_dir, "training_samples")
+    assert sorted(rows.sample_id) == sorted(sample["sample_id"] for sample in samples)
+    assert_sound_predictions(rows)
+
+
 def test_out_of_fold_predictions_beat_guessing_without_being_memorized(spark, medium_dir):
     rows = training.cross_validate_forest(spark, medium_dir).toPandas()
     assert_sound_predictions(rows)
@@ -179,7 +189,11 @@ def naive_boosting(features, codes, fit):
     return p.T
 
 
-@pytest.mark.parametrize("limits", [{}, IN_PASSES], ids=["in a task", "in passes"])
+@pytest.mark.parametrize(
+    "limits",
+    [{}, IN_PASSES, IN_PASSES | {BROADCAST_BYTES.setting: 0}],
+    ids=["in a task", "in passes", "in passes that shuffle"],
+)
 def test_boosting_equals_the_naive_algorithm(spark, small_dir, limits):
     fit = GradientBoosting(n_rounds=4, max_depth=3, min_child_weight=1.5, min_split_gain=0.4)
     samples = read_samples(spark, small_dir)

@@ -9,9 +9,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 
 from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS
+from riskframe.ml_stages import ClipToFences, DeriveFeatures, EncodeRanks, ImputeWithTree
 from riskframe.models.imputation import TreeImputer, attribute_predictors
 from riskframe.models.preprocessing import IMPUTED_FEATURES, Preprocessor
-from riskframe.pipeline import ClipToFences, DeriveFeatures, EncodeRanks, ImputeWithTree
 from riskframe.plans import features, features_sql, imputation, labelling, labelling_sql
 from riskframe.schema import FEATURES
 from riskframe.sources.outputs import Output

@@ -161,9 +161,11 @@ def check_cleaning(rows):
     assert np.where(rows.outcome == "removed", ~always, sometimes).all()
 
 
-def test_resample_and_split(spark, small_dir, tmp_path):
-    samples = samples_of(small_dir)
-    rows = sampling.resample_and_split(spark, small_dir, str(tmp_path)).toPandas()
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_resample_and_split(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
+    samples = samples_of(data_dir)
+    rows = sampling.resample_and_split(spark, data_dir, str(tmp_path)).toPandas()
     check_synthetic_rows(rows[rows.is_synthetic], samples, "member_no")
     check_cleaning(rows)
     originals = rows[~rows.is_synthetic].set_index("member_no").loc[samples.index]
