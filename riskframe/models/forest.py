@@ -90,7 +90,7 @@ class RandomForest:
         return TreeRule(
             ClassShares(weights),
             n_trees=self.n_trees,
-            max_depth=DEEPEST if self.max_depth is None else min(self.max_depth, DEEPEST),
+            max_depth=DEEPEST if self.max_depth is None else self.max_depth,
             min_split_rows=self.min_split_rows,
             min_leaf_rows=self.min_leaf_rows,
             features_per_split=max(1, math.isqrt(training.n_features)),

@@ -99,15 +99,17 @@ def lookup_join(
 
 
 def cogroup_in_shards(
-    rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column, min_tasks: int = 1
+    rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column, n_salts: int
 ) -> PandasCogroupedOps:
     """Cogroup so that each call gets a key's whole ``partner`` and a bounded share of ``rows``.
 
-    ``salt`` must differ between the rows of a key.
+    ``salt`` differs between the rows of a key and has at most ``n_salts`` values, which therefore
+    bounds the size of every key.
     """
-    n_tasks = max(min_tasks, parallelism(rows.sparkSession))
-    left, right = (
-        side.repartition(n_tasks, *keys, _SHARD).groupBy(*keys, _SHARD)
-        for side in _shard_hot_keys(rows, partner, keys, salt)
-    )
+    task_rows = TASK_ROWS.of(rows.sparkSession)
+    if n_salts > task_rows:
+        rows, partner = _shard_hot_keys(rows, partner, keys, salt)
+        keys = [*keys, _SHARD]
+    n_tasks = max(parallelism(rows.sparkSession), n_salts // task_rows)
+    left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (rows, partner))
     return left.cogroup(right)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import lookup_join
-from riskframe.sources.folders import new_folder, publish, versions
+from riskframe.sources.folders import exists, new_folder, publish, read_json, versions, write_json
 
 _SNAPSHOT = "snapshot"
+_KEYS_FILE = "keys.json"
 _MAX_CHANGE_SETS = 20
 
 
@@ -21,7 +22,8 @@ class StoredTable:
 
     Its content is the latest snapshot plus the change sets written since, so a small change
     costs a small write. With ``keys``, a changed row replaces all earlier rows of its key;
-    without, changes are appended. ``schema`` lets a table be read before its first write.
+    without, changes are appended. The keys are stored, so only writers need to give them.
+    ``schema`` lets a table be read before its first write.
     """
 
     spark: SparkSession
@@ -34,16 +36,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         snapshot, change_sets = self._current()
-        if not (self.keys and change_sets):
+        keys = self.keys or self._stored_keys()
+        if not (keys and change_sets):
             return self._scan(snapshot + change_sets)
         changes = self._scan(change_sets)
         if len(change_sets) > 1:
             # File paths sort by version number.
             newest = F.max_by(F.struct("*"), "_metadata.file_path").alias("newest")
-            changes = changes.groupBy(*self.keys).agg(newest).select("newest.*")
+            changes = changes.groupBy(*keys).agg(newest).select("newest.*")
         if not snapshot:
             return changes
-        kept = lookup_join(self._scan(snapshot), changes.select(*self.keys), self.keys, "left_anti")
+        kept = lookup_join(self._scan(snapshot), changes.select(*keys), keys, "left_anti")
         return changes.unionByName(kept)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -81,7 +84,13 @@ class StoredTable:
             change_sets.append(path)
         return [], change_sets
 
+    def _stored_keys(self) -> list[str]:
+        path = f"{self.folder}/{_KEYS_FILE}"
+        return read_json(self.spark, path)["keys"] if exists(self.spark, path) else []
+
     def _write(self, rows: DataFrame, label: str) -> DataFrame:
+        if self.keys and not exists(self.spark, f"{self.folder}/{_KEYS_FILE}"):
+            write_json(self.spark, f"{self.folder}/{_KEYS_FILE}", {"keys": list(self.keys)})
         path = publish(self.spark, self.folder, label, rows.write.parquet)
         return self.spark.read.schema(self.schema or rows.schema).parquet(path)
 

@@ -18,8 +18,8 @@ from riskframe.trees.branches import LEAF, Branch
 from riskframe.trees.criteria import Criterion, Cuts, Scorer
 from riskframe.trees.training_sets import between
 
-# Node numbers double with each level and must fit a bigint.
-DEEPEST = 62
+# Stands for no limit on depth. It only ever stops a tree that peels off one row at a time.
+DEEPEST = 1000
 # A row's node, value and position are packed into one 63-bit sort key.
 _BITS = 21
 MAX_BRANCH_ROWS = (1 << _BITS) - 1

@@ -6,6 +6,7 @@ so a node that holds most of the rows is no hot key. Bins are laid anew over eac
 range, and so grow finer on the way down.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from riskframe.trees.branch_growth import TreeRule
 from riskframe.trees.ensemble import MAX_CHAINED_LEVELS, NODE, descend
 
 _BINS_PER_NODE = 1024
+# Node numbers double with each level and must fit a bigint.
+_MAX_LEVELS = 62
 
 
 def grow_crown(
@@ -29,6 +32,7 @@ def grow_crown(
     the splits of each level, and the rows at the nodes where their branches begin.
     """
     levels, dead_ends, settled = [], [], []
+    rule = replace(rule, max_depth=min(rule.max_depth, _MAX_LEVELS))
     for depth in range(rule.max_depth + 1):
         frontier = placed.where(f"node >= {1 << depth}")
         if depth and depth % MAX_CHAINED_LEVELS == 0:

@@ -135,7 +135,7 @@ class TreeEnsemble:
         schema = rows.selectExpr(*keys, "array(0D) AS part").schema.toNullable()
         sums = ", ".join(f"sum(part[{slot}])" for slot in range(width))
         totals = (
-            cogroup_in_shards(placed, self.branches, NODE, salt=F.struct(*keys))
+            cogroup_in_shards(placed, self.branches, NODE, F.struct(*keys), rows.count())
             .applyInArrow(walk, schema)
             .groupBy(*keys)
             .agg(F.expr(f"array({sums}) AS totals"))

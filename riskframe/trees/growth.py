@@ -3,7 +3,7 @@
 Spark splits the top of each tree until every node's rows fit one task, then groups the rows by
 node, and each task finishes one branch. The result stays a table. MLlib's learner, by contrast,
 takes a job for every level of every group of nodes and holds the whole model in one process,
-which limits it to shallow trees.
+which makes it impractical for unpruned trees.
 """
 
 import math

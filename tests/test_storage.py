@@ -1,5 +1,6 @@
 """Stored tables, the shared folder, and jobs that are run again or stopped halfway."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -18,7 +19,8 @@ def pairs(spark, *rows):
 
 
 def content(table):
-    return sorted(table.read().collect())
+    """What a reader sees who knows nothing of the table's keys."""
+    return sorted(replace(table, keys=()).read().collect())
 
 
 def test_upserts_replace_all_rows_of_their_key_before_and_after_compaction(
@@ -100,6 +102,6 @@ def test_updates_may_come_in_lots_newest_first_and_twice(spark, awkward_dir, tmp
         data_dir = write_tables(tmp_path / str(number), credit_history=history, history_updates=lot)
         result = job(spark, data_dir, f"{tmp_path}/out")
     assert_matches_sql(result, sql, awkward_dir)
-    set_aside = StoredTable(spark, f"{tmp_path}/out/unusable_updates", ["update_id"]).read()
+    set_aside = StoredTable(spark, f"{tmp_path}/out/unusable_updates").read()
     unusable = {u["update_id"] for u in updates if None in (u["id"], u["months_balance"])}
     assert sorted(row.update_id for row in set_aside.collect()) == sorted(unusable)
