@@ -9,10 +9,11 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.cluster import shared_folder
+from riskframe.cluster import materialize, shared_folder
 
 _MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v(\d{8})-.+")
@@ -28,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system that Spark would take it to mean."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, False)
@@ -80,6 +87,31 @@ def publish(spark: SparkSession, folder: str, label: str, write: Callable[[str],
     return path
 
 
+class Scratch:
+    """Intermediate tables of one step, in a new folder that is removed when the step ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once. They outlive any executor, and can be read until the step ends."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint the step's result. Going through a table tells the planner its true size."""
+        return materialize(self.store(rows))
+
+
 class RollingCheckpoint:
     """Cuts the lineage of a loop's state, keeping only the latest copy in the shared folder."""
 
