@@ -7,7 +7,7 @@ the block. The templates that save enough are ranked and then confirmed word by
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from difflib import Match, SequenceMatcher
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,12 +24,19 @@ from riskframe.llm.license_templates import STANDARD_TEMPLATES, Template
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W0-9_]+")
 _SPELLINGS = {"licence": "license", "v": "version", "https": "http"}
-_NEGATIONS = frozenset({"no", "not", "never", "neither", "nor"})
+# What stands before the statement in "this is not released under ...".
+_DENIAL = re.compile(r"\b(not|never|no longer) (\w+ )?\Z", re.IGNORECASE)
 # Words that change which licence is meant, or what it grants, when they are added or left out.
-_DECISIVE = _NEGATIONS | frozenset(
-    "without only later lesser affero apache mozilla gnu mit isc bsd nc nd sa attribution"
-    " commercial noncommercial noderivatives sharealike advertising".split()
+_DECISIVE = frozenset(
+    "no not never neither nor without only later lesser affero apache mozilla gnu mit isc bsd nc nd"
+    " sa attribution commercial noncommercial noderivatives sharealike advertising".split()
 )
+# Templates up to this length get blocks of their own size, in which their small savings stand out.
+_SHORT_WORDING = 120
+# The faster levels step over positions, and can miss a short statement.
+_LEVEL = 12
+# zstandard seeks no match in an input's last bytes, and stores an input raw if little is gained.
+_MARGIN = bytes(32)
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
@@ -65,7 +72,6 @@ class LicenseScan:
     )
     min_gain: float = 0.15
     max_difference: float = 0.15
-    level: int = 12
 
     def __post_init__(self):
         for template in self.templates:
@@ -111,7 +117,7 @@ def _differences(wanted: list[str], block: list[str], runs: list[Match]) -> tupl
 
 
 class _Scanner:
-    """The compressors of one scan, built inside the task that uses them."""
+    """The compressors of templates of a similar length, built inside the task that uses them."""
 
     def __init__(self, scan: LicenseScan):
         self.scan = scan
@@ -121,7 +127,7 @@ class _Scanner:
         # Half as much again as a template runs without a cue, for indentation and comment marks.
         self.reach = 3 * max(map(self._longest_reach, scan.templates)) // 2
         settings = zstandard.ZstdCompressionParameters.from_level(
-            scan.level, source_size=32 * self.longest, write_content_size=False
+            _LEVEL, source_size=32 * self.longest, min_match=5, write_content_size=False
         )
         self.alone = zstandard.ZstdCompressor(compression_params=settings)
         self.primed, self.own_savings = [], []
@@ -135,7 +141,7 @@ class _Scanner:
 
     @staticmethod
     def _content(words: list[str]) -> bytes:
-        return f" {' '.join(words)} ".encode()
+        return _MARGIN + f" {' '.join(words)} ".encode() + _MARGIN
 
     def _longest_reach(self, template: Template) -> int:
         """How far any character of a template lies from its nearest cue."""
@@ -174,28 +180,39 @@ class _Scanner:
                 return
             first, end = runs[0].b, runs[-1].b + runs[-1].size
             altered = _DECISIVE.intersection(missing + added) or any(w[0].isdigit() for w in missing)
-            denied = wanted[0] == "under" and _NEGATIONS & set(words[max(first - 2, 0) : first])
-            if not altered and not denied:
+            if not altered:
                 yield first, end - 1, missing, added
             unused[first:end] = [""] * (end - first)
 
-    def notices(self, text: str) -> list[Notice]:
-        """The confirmed notices; of overlapping ones, that with the most agreeing words."""
-        confirmed = []
+    def confirmed(self, text: str) -> Iterator[tuple[int, Notice]]:
+        """Each confirmed notice, after the number by which its agreeing words outweigh the rest."""
         for block in self._blocks(text):
             words = [_plain(word[0]) for word in block]
             for rank, (index, gain) in enumerate(self._winners(words), 1):
                 (spdx, form, _), wanted = self.scan.templates[index], self.wordings[index]
                 for first, last, missing, added in self._confirm(wanted, words):
-                    span = block[first].start(), block[last].end()
-                    notice = Notice(spdx, form, *span, gain, rank, missing, added)
-                    confirmed.append((2 * len(missing) + len(added) - len(wanted), rank, notice))
-        taken, chosen = np.zeros(len(text), bool), []
-        for *_, notice in sorted(confirmed):
-            if not taken[notice.start : notice.end].any():
-                taken[notice.start : notice.end] = True
-                chosen.append(notice)
-        return sorted(chosen, key=lambda notice: notice.start)
+                    start, end = block[first].start(), block[last].end()
+                    if form == "statement" and _DENIAL.search(text, max(start - 40, 0), start):
+                        continue
+                    notice = Notice(spdx, form, start, end, gain, rank, missing, added)
+                    yield len(wanted) - 2 * len(missing) - len(added), notice
+
+
+def _scanners(scan: LicenseScan) -> list[_Scanner]:
+    short = [template for template in scan.templates if len(template.wording) <= _SHORT_WORDING]
+    long = [template for template in scan.templates if template not in short]
+    return [_Scanner(replace(scan, templates=alike)) for alike in (short, long) if alike]
+
+
+def _notices(text: str, scanners: list[_Scanner]) -> list[Notice]:
+    """The confirmed notices of a text; of overlapping ones, the best supported."""
+    confirmed = [found for scanner in scanners for found in scanner.confirmed(text)]
+    taken, chosen = np.zeros(len(text), bool), []
+    for _, notice in sorted(confirmed, key=lambda found: (-found[0], found[1].rank)):
+        if not taken[notice.start : notice.end].any():
+            taken[notice.start : notice.end] = True
+            chosen.append(notice)
+    return sorted(chosen, key=lambda notice: notice.start)
 
 
 def find_licenses(
@@ -214,10 +231,9 @@ def find_licenses(
     def find(texts: pa.Array) -> pa.Array:
         notices = [[] for _ in range(len(texts))]
         suspects = np.flatnonzero(pc.match_substring_regex(texts, scan.cues, ignore_case=True))
-        if len(suspects):
-            scanner = _Scanner(scan)
-            for row in suspects:
-                notices[row] = scanner.notices(texts[row].as_py())
+        scanners = _scanners(scan)
+        for row in suspects:
+            notices[row] = _notices(texts[row].as_py(), scanners)
         return pa.array(notices, pa.list_(_NOTICE))
 
     # Large slices, as the compressors are primed anew for each.
