@@ -2,12 +2,14 @@
 
 Only whole documents are labelled. A logistic model scores each sentence, and a document is toxic
 unless none of its sentences is (noisy-or; Maron and Lozano-Pérez, 1998). Fitting that probability
-to the labels teaches the sentence model where the blame lies.
+to the labels teaches the sentence model where the blame lies. One *leak* per document accounts for
+the labels that no sentence explains, so that length alone never makes a text toxic.
 
-The features of a sentence are its words in lower case, and their beginnings and endings, so that
-an unseen form of an abusive stem is recognised.
+The features of a sentence are its words in lower case, and their shorter beginnings and endings, so
+that an unseen form of an abusive stem is recognised.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
@@ -19,27 +21,28 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.draws import SEED, uniform
 from riskframe.llm.batches import (
-    bounds_of,
     from_lists,
     map_slices,
     map_texts,
     owners_of,
-    places_of,
     row_sums,
     to_lists,
 )
-from riskframe.llm.corpus import column, text_of, with_derived
+from riskframe.llm.corpus import column, row_key, text_of, with_derived
 from riskframe.llm.words import ALPHANUMERIC_LOWER, BYTE_MASKS, Words, mix
 from riskframe.sources.folders import Scratch, read_json, write_json
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (3, 4, 5, 6, 7, 8), (4, 6)
 # A feature's hash leaves this many bits free, in which the screening packs a document's number.
 _SPARE_BITS = 22
+# The logit of a sentence before any evidence.
+_BIAS = -4.0
 _SLICE_BYTES = 1 << 20
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _VERDICT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
-_BAG = "draw long, label boolean, n_sentences long, sentences array<int>, features array<int>"
+_BAG = "draw double, content long, label boolean, sentences array<int>, features array<int>"
 
 
 class _Sentences:
@@ -60,10 +63,10 @@ class _Sentences:
         samples[numbers] = np.arange(len(numbers))
         starts, ends = self.words.starts[samples], self.words.ends[samples]
         heads = self.words.lanes(starts, ends)
-        parts = [(hashes, 1), *((heads & BYTE_MASKS[n], n) for n in _PREFIX_BYTES)]
+        parts = [(hashes, 0), *((heads & BYTE_MASKS[n], n) for n in _PREFIX_BYTES)]
         parts += [(~self.words.lanes(np.maximum(ends - n, starts), ends), n) for n in _SUFFIX_BYTES]
         features = [
-            np.where(ends - starts >= n, (mix(part) >> np.uint64(_SPARE_BITS + 1)).view(int), -1)
+            np.where(ends - starts > n, (mix(part) >> np.uint64(_SPARE_BITS + 1)).view(int), -1)
             for part, n in parts
         ]
         return numbers, np.column_stack(features)
@@ -101,54 +104,53 @@ def _count_documents(batch: pa.RecordBatch) -> dict:
 
 
 def _bags(batch: pa.RecordBatch, chosen: pd.Index) -> dict:
-    """Each document as its number of sentences and the places of the chosen features in them."""
+    """Each document as the occurrences of the chosen features, and the sentence of each."""
     sentences = _Sentences(batch["text"])
     numbers, features = sentences.features()
     known = chosen.get_indexer(features.ravel()).reshape(features.shape)
     words = np.flatnonzero((known >= 0).any(axis=1)[numbers])
     at, kinds = np.nonzero(known[numbers[words]] >= 0)
     words = words[at]
-    places = places_of(sentences.bounds)[np.searchsorted(sentences.word_bounds, words, "right") - 1]
+    places = np.searchsorted(sentences.word_bounds, words, "right")
     bounds = np.searchsorted(words, sentences.words.bounds)
     return {
-        "draw": batch["draw"],
-        "label": batch["label"],
-        "n_sentences": np.diff(sentences.bounds),
+        **{name: batch[name] for name in ("draw", "content", "label")},
         "sentences": to_lists(places.astype(np.int32), bounds),
         "features": to_lists(known[numbers[words], kinds].astype(np.int32), bounds),
     }
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """-log(1 - p) of sentences: logistic in their evidence, and 0 where there is none."""
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
+
+
 class NoisyOrLoss:
-    """The negative log likelihood of labelled bags. Sentences without a feature are only counted.
+    """The negative log likelihood of labelled bags.
 
-    A sentence with logit z has the hazard log(1 + exp(z)). A document's hazards add up to H, and
-    it is toxic with probability 1 - exp(-H).
+    The leak and the hazards of a document's sentences add up to H, and it is toxic with
+    probability 1 - exp(-H).
     """
 
     def __init__(self, bags: pa.Table):
-        self.labels, n_sentences = bags["label"].to_numpy(), bags["n_sentences"].to_numpy()
+        self.labels = bags["label"].to_numpy()
         places, bounds = from_lists(bags["sentences"].combine_chunks())
-        firsts = bounds_of(n_sentences)
-        marked, self.sentences = np.unique(
-            firsts[owners_of(bounds)] + places.to_numpy(), return_inverse=True
-        )
-        self.owners = np.searchsorted(firsts, marked, "right") - 1
+        keys = owners_of(bounds) << 32 | places.to_numpy()
+        marked, self.sentences = np.unique(keys, return_inverse=True)
+        self.owners = marked >> 32
         self.features = from_lists(bags["features"].combine_chunks())[0].to_numpy().astype(np.intp)
-        self.n_plain = n_sentences - np.bincount(self.owners, minlength=len(bags))
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        """The loss and its gradient, for the weights followed by the bias."""
-        weights, bias = parameters[:-1], parameters[-1]
-        hazards = np.logaddexp(0, bias + np.bincount(self.sentences, weights[self.features]))
-        plain = np.logaddexp(0, bias)
-        totals = self.n_plain * plain + np.bincount(self.owners, hazards, len(self.labels))
+        """The loss and its gradient, for the weights followed by the leak's logarithm."""
+        weights, leak = parameters[:-1], np.exp(parameters[-1])
+        evidence = np.bincount(self.sentences, weights[self.features])
+        totals = leak + np.bincount(self.owners, _hazards(evidence), len(self.labels))
         toxic = -np.expm1(-totals)
         slopes = np.where(self.labels, 1 - 1 / toxic, 1)
-        blame = slopes[self.owners] * -np.expm1(-hazards)
+        blame = slopes[self.owners] / (1 + np.exp(-_BIAS - evidence))
         by_weight = np.bincount(self.features, blame[self.sentences], len(weights))
-        by_bias = blame.sum() - (slopes * self.n_plain).sum() * np.expm1(-plain)
-        return np.where(self.labels, -np.log(toxic), totals).sum(), np.append(by_weight, by_bias)
+        gradient = np.append(by_weight, slopes.sum() * leak)
+        return np.where(self.labels, -np.log(toxic), totals).sum(), gradient
 
 
 @dataclass(frozen=True)
@@ -166,28 +168,35 @@ class ToxicityTrainer:
     min_evidence: float = 12.0
     max_documents: int = 100_000
     max_entries: int = 2_000_000
-    penalty: float = 0.3
+    penalty: float = 0.05
     n_steps: int = 300
 
     def fit(
-        self, labelled: DataFrame, label_column: str = "toxic", text_column: str = "text"
+        self,
+        labelled: DataFrame,
+        label_column: str = "toxic",
+        id_column: str = "doc_id",
+        text_column: str = "text",
     ) -> "ToxicityModel":
-        """Learn from rows labelled 1 or 0. Rows without a label or a word teach nothing.
+        """Learn from rows labelled 1 or 0. Rows without a label are left out.
 
-        A repeated row counts again. Without any toxic row, every text scores about 0.
+        A repeated row counts again. Ids serve only to draw the sample. Without any toxic row,
+        every text scores about 0.
         """
         text, label = text_of(text_column), column(label_column).cast("boolean")
         rows = labelled.select(
-            F.xxhash64(text, label).alias("draw"), label.alias("label"), text.alias("text")
-        )
+            uniform(SEED, "toxicity sample", row_key(id_column, text)).alias("draw"),
+            F.xxhash64(text, label).alias("content"),
+            label.alias("label"),
+            text.alias("text"),
+        ).where("label IS NOT NULL")
         with Scratch(labelled.sparkSession) as scratch:
-            rows = rows.where("label IS NOT NULL")
             features = self._screen(rows)
             bags = map_slices(rows, partial(_bags, chosen=pd.Index(features)), _BAG)
-            sample = self._sample(scratch.store(bags.where("n_sentences > 0")))
-        *weights, bias = self._descend(NoisyOrLoss(sample), len(features)).tolist()
+            sample = self._sample(scratch.store(bags))
+        *weights, log_leak = self._descend(NoisyOrLoss(sample), len(features)).tolist()
         used = {feature: weight for feature, weight in zip(features.tolist(), weights) if weight}
-        return ToxicityModel(used, bias)
+        return ToxicityModel(used, math.exp(log_leak))
 
     def _screen(self, rows: DataFrame) -> np.ndarray:
         (share,) = rows.select(F.avg(F.col("label").cast("int"))).first()
@@ -214,21 +223,15 @@ class ToxicityTrainer:
     def _sample(self, bags: DataFrame) -> pa.Table:
         n_bags, n_entries = bags.select(F.count("*"), F.sum(F.size("features"))).first()
         share = min(self.max_documents / max(n_bags, 1), self.max_entries / (n_entries or 1))
-        if share < 1:
-            # Copies of a text share their draw, so they are first numbered apart.
-            copies = bags.groupBy(*bags.columns).count()
-            copies = copies.select("*", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
-            bags = copies.withColumn("draw", F.pmod(F.xxhash64("draw", "copy"), F.lit(1 << 62)))
-            bags = bags.where(F.col("draw") < share * (1 << 62))
-            bags = bags.orderBy("draw").limit(self.max_documents)
-        return bags.toArrow().sort_by("draw")
+        drawn = bags.where(F.col("draw") < share).orderBy("draw").limit(self.max_documents)
+        return drawn.toArrow().sort_by("content")
 
     def _descend(self, loss: NoisyOrLoss, n_features: int) -> np.ndarray:
         """Minimise the penalised loss by resilient steps (Riedmiller and Braun, 1993)."""
         penalties = np.append(np.full(n_features, self.penalty), 0)
-        lowest = np.append(np.zeros(n_features), ToxicityModel.MIN_BIAS)
-        parameters = np.append(np.zeros(n_features), -5.0)
-        steps, previous = np.full(n_features + 1, 0.1), np.zeros(n_features + 1)
+        lowest = np.append(np.zeros(n_features), -12)
+        parameters = np.append(np.zeros(n_features), -3)
+        steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
         for _ in range(self.n_steps):
             signs = np.sign(loss(parameters)[1] + penalties + 1e-12)
             turned = signs * previous
@@ -240,12 +243,10 @@ class ToxicityTrainer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's logit is ``bias`` plus the ``weights`` of its features' hashes."""
+    """A sentence's evidence is the sum of the ``weights`` of its features, given by their hashes."""
 
     weights: dict[int, float]
-    bias: float
-
-    MIN_BIAS = -16.0
+    leak: float
 
     @cached_property
     def _table(self) -> tuple[pd.Index, np.ndarray]:
@@ -257,8 +258,8 @@ class ToxicityModel:
         index, weights = self._table
         by_word = weights[index.get_indexer(features.ravel())].reshape(features.shape).sum(axis=1)
         evidence = row_sums(by_word[numbers], sentences.word_bounds)
-        hazards = np.logaddexp(0, self.bias + evidence)
-        scores = -np.expm1(-row_sums(hazards, sentences.bounds))
+        hazards = _hazards(evidence)
+        scores = -np.expm1(-self.leak - row_sums(hazards, sentences.bounds))
 
         owners, own_scores = owners_of(sentences.bounds), -np.expm1(-hazards)
         offends = own_scores >= sentence_threshold
@@ -280,7 +281,7 @@ class ToxicityModel:
 
         Those are the sentences that reach ``sentence_threshold``, with start and end in code
         points and their own score. In a toxic text without one, they are all that share the blame.
-        A text that is null or has no word scores 0. Rows are independent; nothing is shuffled.
+        A null or empty text scores the leak alone. Rows are independent; nothing is shuffled.
         """
         judge = partial(self._judge, threshold=threshold, sentence_threshold=sentence_threshold)
 
@@ -296,9 +297,9 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new JSON file."""
-        write_json(spark, path, {"weights": list(self.weights.items()), "bias": self.bias})
+        write_json(spark, path, {"weights": list(self.weights.items()), "leak": self.leak})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         saved = read_json(spark, path)
-        return cls(dict(saved["weights"]), saved["bias"])
+        return cls(dict(saved["weights"]), saved["leak"])
