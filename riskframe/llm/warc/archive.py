@@ -21,11 +21,23 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = FULL_SCHEMA, **options) -> DataFrame:
-    """The records below ``path``; see ``riskframe.llm.warc.source`` for columns and options."""
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    schema: str = FULL_SCHEMA,
+    where: Column | str = "true",
+    **options,
+) -> DataFrame:
+    """The records below ``path`` that meet ``where``, whose header predicates are pushed down.
+
+    See ``riskframe.llm.warc.source`` for the columns and options.
+    """
     register_warc(spark)
     reader = spark.read.format("warc").option("minPartitions", task_slots(spark))
-    return reader.load(qualified(spark, path), schema=schema, **options)
+    records = reader.load(qualified(spark, path), schema=schema, **options).where(where)
+    # Spark 4.1 keeps one set of pushed predicates per loaded Python source, and applies it to every
+    # use of that DataFrame. No later filter passes a non-deterministic one, so the set stays fixed.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
@@ -109,9 +121,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     revisit takes those of its response, or nulls if the folder lacks that record.
     """
     common = "warc_type string, page_id long"
-    stored = read_warc(spark, folder, f"{common}, warc_record_id string, payload binary")
+    with_payload = f"{common}, warc_record_id string, payload binary"
     responses = materialize(
-        stored.where("warc_type = 'response'").select(
+        read_warc(spark, folder, with_payload, "warc_type = 'response'").select(
             "page_id",
             F.length("payload").cast("long").alias("payload_bytes"),
             payload_digest(F.col("payload")).alias("payload_digest"),
@@ -123,8 +135,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         {"warc_record_id": "warc_refers_to", "page_id": "refers_to"}
     )
     revisits = (
-        read_warc(spark, folder, f"{common}, warc_refers_to string")
-        .where("warc_type = 'revisit'")
+        read_warc(spark, folder, f"{common}, warc_refers_to string", "warc_type = 'revisit'")
         .join(targets.distinct(), "warc_refers_to", "left")
         .select("page_id", "payload_bytes", "payload_digest", "warc_type", "refers_to")
     )

@@ -7,6 +7,9 @@ are its block. Payloads are given as stored, without undoing any HTTP transfer e
 
 Predicates on headers are tested before a record's block is touched, and no block is inflated
 unless the schema asks for it. Paths are opened with ``pyarrow.fs``.
+
+Prefer ``read_warc`` to ``spark.read.format("warc")``. Spark 4.1 reuses the predicates of an earlier
+query when a DataFrame of a Python source is filtered in several ways, and that function prevents it.
 """
 
 import io
