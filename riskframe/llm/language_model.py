@@ -195,7 +195,7 @@ class LanguageModelTrainer:
         lexicon = _Lexicon.of(counts, self.listed_words, self.modelled_words)
         weights = np.zeros((1 << self.hash_bits, FAN_OUT), np.float32)
         model = MaxEnt(WordClasses.of(lexicon.masses), self.features, weights)
-        n_shards = math.ceil(lexicon.n_tokens / self.n_rounds / self.shard_tokens)
+        n_shards = math.ceil(lexicon.n_tokens / max(self.n_rounds, 1) / self.shard_tokens)
         n_shards = max(n_shards, self.min_shards)
         with Scratch(docs.sparkSession) as scratch:
             encode = partial(_encode, lexicon=lexicon)
