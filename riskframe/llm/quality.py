@@ -92,7 +92,9 @@ def _verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     too_little = (left < rules.min_words) | (left < rules.min_kept_share * n_words)
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return (
-        profiles.join(line_positions(profiles, frequent), "key", "left")
+        profiles.select("key", "line_words", *MEASURES)
+        .distinct()
+        .join(line_positions(profiles, frequent), "key", "left")
         .select("key", *MEASURES, removed.alias("removed_lines"), lost.alias("n_removed_words"))
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
         .withColumn("depleted", (left < n_words) & too_little)

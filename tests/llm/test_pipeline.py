@@ -28,19 +28,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert (stages[1][12].text, stages[1][12].n_chars) == (bodies[12], len(bodies[12]))
 
 
-@pytest.mark.parametrize(
-    ("stage", "ids"),
-    zip(
-        (stage for _, stage in STAGES),
-        ([3, 3, None], [1, 2, 3, 3, None], [1, 2, 3, None], [1, 2, 3, 3, None], [1, 2, 3, 3, None]),
-    ),
-)
-def test_a_stage_copes_with_nulls_repeats_and_foreign_columns(spark, odd_corpus, stage, ids):
+@pytest.mark.parametrize(("name", "stage"), STAGES)
+def test_a_stage_copes_with_nulls_repeats_and_foreign_columns(spark, odd_corpus, name, stage):
+    kept = {"quality_rules": [3, 3, None], "near_dedup": [1, 2, 3, None]}
     rows = [(1, None), (2, ""), *[(3, prose(30, "twice"))] * 2, (None, prose(60_000, "long"))]
     foreign = ("kept", "key", "row", "removed_lines", "contaminated", "token_ids", "decoded")
     docs = frame(spark, "documents", rows).withColumns(dict.fromkeys(foreign, F.lit("foreign")))
     result = stage(spark, docs, odd_corpus)
-    assert in_order(result, "doc_id") == ids
+    assert in_order(result, "doc_id") == kept.get(name, [1, 2, 3, 3, None])
     assert stage is STAGES[-1][1] or tuple(result.columns) == DOCUMENT_COLUMNS
 
 
