@@ -2,9 +2,12 @@
 
 import operator
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +17,8 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_stage_checkpoints: ContextVar[list[DataFrame]] = ContextVar("stage_checkpoints")
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -61,10 +66,48 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Inside a ``stage`` they are removed when it ends, unless they are ``lasting``.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint(eager=True)
+    checkpoint = rows.checkpoint(eager=True)
+    if not lasting:
+        _stage_checkpoints.get([]).append(checkpoint)
+    return checkpoint
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, unless they only select from rows that are materialized already."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    is_stored = plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+    return rows if is_stored else materialize(rows)
+
+
+@contextmanager
+def stage(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that a block of work made once it ends. It must store its results."""
+    made = []
+    token = _stage_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _stage_checkpoints.reset(token)
+        for checkpoint in made:
+            folder = checkpoint._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def result_of_stage(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the checkpoints that it made on the way."""
+    with stage(spark):
+        result = materialize(build(), lasting=True)
+    _stage_checkpoints.get([]).append(result)
+    return result
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -83,5 +126,6 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: in
     If one fails, those that have not started yet are dropped.
     """
     inherit_job_group = inheritable_thread_target(spark)
+    in_this_stage = [partial(copy_context().run, job) for job in jobs]
     with ThreadPoolExecutor(width) as pool:
-        return list(pool.map(operator.call, map(inherit_job_group, jobs)))
+        return list(pool.map(operator.call, map(inherit_job_group, in_this_stage)))

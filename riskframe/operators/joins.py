@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS, materialize, parallelism
+from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS, parallelism, stored
 
 _SHARD = "_shard"
+_FEW_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,16 @@ class Measured:
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize ``rows`` and find their size."""
-    return size_up(materialize(rows))
+    return size_up(stored(rows))
+
+
+def measure_few(rows: DataFrame) -> Measured:
+    """As ``measure``, for narrow rows that are usually so few that they can be kept in the plan."""
+    head = rows.limit(_FEW_ROWS + 1).toArrow()
+    if len(head) > _FEW_ROWS:
+        return measure(rows)
+    inline = rows.sparkSession.createDataFrame(head, rows.schema)
+    return Measured(inline, len(head), head.nbytes + 16 * len(head))
 
 
 def size_up(rows: DataFrame) -> Measured:

@@ -1,5 +1,6 @@
 """Where jobs leave their tables and models."""
 
+import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -8,6 +9,7 @@ from typing import Protocol, Self, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.cluster import stage
 from riskframe.operators.joins import lookup_join
 from riskframe.sources.folders import exists, new_folder, publish, read_json, versions, write_json
 
@@ -16,6 +18,25 @@ _KEYS_FILE = "keys.json"
 _MAX_CHANGE_SETS = 20
 
 
+class StaleOutputError(ValueError):
+    """An output folder holds a stage that was made from other inputs or settings."""
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A text that changes with the rows of ``tables``, but not with their order or their files."""
+
+    def summary(rows: DataFrame) -> tuple:
+        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        return tuple(rows.select(F.count("*"), F.sum(digest.cast("decimal(20, 0)"))).first())
+
+    return repr([summary(rows) for rows in tables])
+
+
+def _stamp(source: str) -> str:
+    """What a version's name says about the ``source`` that it was made from."""
+    return source and hashlib.sha256(source.encode()).hexdigest()[:16] + "-"
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table that can be replaced, appended to or upserted, always all or nothing.
@@ -49,9 +70,9 @@ class StoredTable:
         kept = lookup_join(self._scan(snapshot), changes.select(*keys), keys, "left_anti")
         return changes.unionByName(kept)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        return self._write(rows, _SNAPSHOT)
+    def replace(self, rows: DataFrame, source: str = "") -> DataFrame:
+        """Make ``rows`` the whole content, note their ``source``, and return them as stored."""
+        return self._write(rows, _stamp(source) + _SNAPSHOT)
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Append or upsert ``rows`` (one per key), and return them as stored.
@@ -136,9 +157,10 @@ class Output:
         """Replace a table and return its stored rows."""
         return self.table(name).replace(rows)
 
-    def save(self, name: str, model: Model) -> Model:
+    def save(self, name: str, model: Model, source: str = "") -> Model:
         """Replace a model and return the copy that is read back from storage."""
-        path = publish(self.spark, self.path(name), "model", partial(model.save, self.spark))
+        label, write = _stamp(source) + "model", partial(model.save, self.spark)
+        path = publish(self.spark, self.path(name), label, write)
         return model.load(self.spark, path)
 
     def load(self, name: str, kind: type[Model]) -> Model:
@@ -147,13 +169,30 @@ class Output:
             raise FileNotFoundError(f"no model has been saved to {self.path(name)}")
         return kind.load(self.spark, path)
 
-    def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A restartable stage: build and write the table unless an earlier run finished it."""
-        table = self.table(name)
-        return table.read() if table.exists() else table.replace(build())
+    def table_once(self, name: str, build: Callable[[], DataFrame], source: str = "") -> DataFrame:
+        """A restartable stage: build and write the table unless an earlier run finished it.
 
-    def model_once(self, name: str, kind: type[Model], fit: Callable[[], Model]) -> Model:
-        """A restartable stage: fit and save the model unless an earlier run finished it."""
-        if any(versions(self.spark, self.path(name))):
+        ``source`` describes whatever the stage depends on besides earlier stages in this folder.
+        If the finished stage had another one, ``StaleOutputError`` is raised.
+        """
+        if self._is_finished(name, source):
+            return self.table(name).read()
+        with stage(self.spark):
+            return self.table(name).replace(build(), source)
+
+    def model_once(
+        self, name: str, kind: type[Model], fit: Callable[[], Model], source: str = ""
+    ) -> Model:
+        """As ``table_once``, for a stage that fits and saves a model."""
+        if self._is_finished(name, source):
             return self.load(name, kind)
-        return self.save(name, fit())
+        with stage(self.spark):
+            return self.save(name, fit(), source)
+
+    def _is_finished(self, name: str, source: str) -> bool:
+        latest = next(versions(self.spark, self.path(name)), None)
+        if latest and _stamp(source) not in latest.rpartition("/")[2]:
+            raise StaleOutputError(
+                f"{self.path(name)} was made from other inputs or settings; name a new folder"
+            )
+        return latest is not None

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from riskframe.cluster import stage
 from riskframe.sources.outputs import Output, StoredTable
 
 
@@ -20,11 +21,16 @@ def consume(
     "1 minute", it runs until stopped. Progress is kept in ``out``, so the next call goes on from
     there. The last batch before a stop may be handled twice, so ``handle`` must be idempotent.
     """
+
+    def handle_as_a_stage(batch: DataFrame, batch_id: int) -> None:
+        with stage(out.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", out.path("checkpoint"))
-        .foreachBatch(handle)
+        .foreachBatch(handle_as_a_stage)
         .trigger(**trigger)
         .start()
     )
