@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.cluster import Limit
 from riskframe.functions.draws import SEED, uniform
 from riskframe.functions.vectors import to_matrix
-from riskframe.operators.joins import Measured, lookup_join, measure
+from riskframe.operators.joins import Measured, lookup_join, measure_few
 
 # Most points in one cell of a neighbour search.
 CELL_POINTS = Limit("spark.riskframe.cellPoints", 4096)
@@ -35,10 +35,10 @@ def divide(points: Measured, min_points: int, max_points: int) -> tuple[DataFram
     placed, levels = points.rows.withColumn("cell", F.col("group")), []
     while points.n_rows > max_points:
         sizes = placed.groupBy("cell").agg(F.count("*").alias("n_points"))
-        crowded = measure(sizes.where(f"n_points > {max_points}"))
+        crowded = measure_few(sizes.where(f"n_points > {max_points}"))
         if crowded.n_rows == 0:
             break
-        cuts = measure(_cuts(placed, crowded, min_points, max_points))
+        cuts = measure_few(_cuts(placed, crowded, min_points, max_points))
         if cuts.n_rows == 0:
             break
         levels.append(cuts)

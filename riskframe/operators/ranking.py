@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import TASK_ROWS, materialize, parallelism
+from riskframe.cluster import TASK_ROWS, materialize, parallelism, stored
 from riskframe.operators.joins import lookup_join
 
+# A range is streamed and may spill, so it can be this many times longer than a group in memory.
+_RANGE_FACTOR = 20
+
 
 def with_running_totals(
     rows: DataFrame,
@@ -23,9 +26,10 @@ def with_running_totals(
     tables are cut into ranges; each range is summed by itself and then shifted by the total of
     the ranges before it.
     """
-    rows = materialize(rows)
+    rows = stored(rows)
+    n_rows, task_rows = rows.count(), TASK_ROWS.of(rows.sparkSession)
     group = Window.partitionBy(*groups)
-    if rows.count() <= TASK_ROWS.of(rows.sparkSession):
+    if n_rows <= task_rows:
         so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.select(
             "*",
@@ -34,7 +38,7 @@ def with_running_totals(
         )
 
     # Range bounds come from a sample, so the ranges are fixed before they are read twice.
-    n_ranges = parallelism(rows.sparkSession)
+    n_ranges = max(parallelism(rows.sparkSession), n_rows // (_RANGE_FACTOR * task_rows))
     in_ranges = rows.repartitionByRange(n_ranges, *groups, *order)
     ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,3 +73,15 @@ def with_rank(
     return counted.select(
         *rows.columns, (F.col("running_rows") - 1).alias(rank), F.col("total_rows").alias(size)
     )
+
+
+def with_content_key(rows: DataFrame, key: str) -> DataFrame:
+    """Number the rows from 0 in an order that depends on nothing but their values."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"), F.lit(0).alias("_all"))
+    totals = with_running_totals(counted, ["_all"], rows.columns, {"rows": F.col("_copies")})
+    # A large group of copies is numbered a bounded stretch at a time.
+    step = TASK_ROWS.of(rows.sparkSession)
+    firsts = f"explode(sequence(running_rows - _copies, running_rows - 1, {step})) AS _first"
+    numbers = F.expr(f"explode(sequence(_first, least(_first + {step}, running_rows) - 1))")
+    stretches = totals.selectExpr("*", firsts).repartition("_first")
+    return stretches.select(numbers.alias(key), *rows.columns)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import TASK_ROWS, materialize, parallelism
+from riskframe.cluster import TASK_ROWS, materialize, parallelism, result_of_stage
 from riskframe.functions.draws import SEED, choice, uniform
-from riskframe.operators.joins import Measured, lookup_join, measure
+from riskframe.operators.joins import Measured, lookup_join, measure_few, size_up
 from riskframe.operators.neighbours import EXACT, with_neighbours
 from riskframe.operators.ranking import with_rank
 from riskframe.operators.splitting import stratified_split
@@ -28,7 +28,7 @@ def _shortfalls(samples: DataFrame, label: str, within: Sequence[str]) -> Measur
     """The smaller classes, with their size and the number of rows they lack."""
     largest = F.max("class_size").over(Window.partitionBy(*within))
     sizes = samples.groupBy(*within, label).agg(F.count("*").alias("class_size"))
-    return measure(sizes.withColumn("lacking", largest - F.col("class_size")).where("lacking > 0"))
+    return measure_few(sizes.withColumn("lacking", largest - F.col("class_size")).where("lacking > 0"))
 
 
 def minority_samples(samples: DataFrame, label: str) -> DataFrame:
@@ -70,8 +70,9 @@ def synthesize(
         "features AS base",
         f"if(size(neighbours) > 0, neighbours.member.{key}, array({key})) AS partners",
     )
-    bases = with_rank(partnered, classes, ["base_id"], "base_no", "n_bases")
-    ends = minority.selectExpr(*within, f"{key} AS neighbour_id", "features AS neighbour")
+    partnered = materialize(partnered)
+    bases = size_up(with_rank(partnered, classes, ["base_id"], "base_no", "n_bases"))
+    ends = partnered.selectExpr(*within, "base_id AS neighbour_id", "base AS neighbour")
 
     drawn = _number_lacking_rows(shortfalls.rows).withColumns(
         {
@@ -135,8 +136,8 @@ def rebalance(
 
 def rebalance_and_split(samples: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
     """The balanced set with each row's outcome: removed by cleaning, or else train or test."""
-    judged = materialize(rebalance(samples, key, label, seed=seed))
+    judged = result_of_stage(samples.sparkSession, lambda: rebalance(samples, key, label, seed=seed))
     split = stratified_split(judged.where("kept"), label, [label, *MEMBER], seed=seed)
     kept = split.selectExpr("* EXCEPT (kept, is_test)", "if(is_test, 'test', 'train') AS outcome")
     removed = judged.where("NOT kept").selectExpr("* EXCEPT (kept)", "'removed' AS outcome")
-    return materialize(kept.union(removed))
+    return kept.union(removed)

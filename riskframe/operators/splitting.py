@@ -60,9 +60,17 @@ def stratified_split(
     rows: DataFrame, label: str, keys: Sequence[str], share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add is_test, true for exactly ceil(share * n) rows with the class shares kept."""
-    ranked, sizes = _shuffled(rows, label, keys, seed, "split")
+    ranked, sizes = _shuffled(rows.select(*{label, *keys}), label, keys, seed, "split")
     quota = per_class(held_out_sizes(sizes, share), label)
-    return ranked.withColumn("is_test", F.col("_place") < quota).drop("_place")
+    # Only labels and keys are ranked. Each class's last test row then cuts off the rest.
+    lot = F.struct(random_bits(seed, "split", *keys).alias("_draw"), *keys)
+    last_rows = ranked.where(F.col("_place") == quota - 1).select(label, lot.alias("_lot"))
+    kind = last_rows.schema["_lot"].dataType.toNullable()
+    cases = (
+        F.when(F.col(label) == name, lot <= F.struct(*map(F.lit, last)).cast(kind))
+        for name, last in last_rows.collect()
+    )
+    return rows.withColumn("is_test", F.coalesce(*cases, F.lit(False)))
 
 
 def random_split(

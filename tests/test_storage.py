@@ -1,6 +1,8 @@
 """Stored tables, the shared folder, and jobs that are run again or stopped halfway."""
 
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +10,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from riskframe.cluster import shared_folder
+from riskframe.operators.resampling import rebalance_and_split
 from riskframe.plans import ingestion, ingestion_sql, labelling, labelling_sql
 from riskframe.sources import outputs
 from riskframe.sources.outputs import StoredTable
+from riskframe.sources.tables import read_samples
 from tests.support import assert_matches_sql, read_rows, write_tables
 
 
@@ -67,6 +71,24 @@ def test_an_unwritten_table_is_empty_with_a_schema_and_an_error_without(spark, t
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_resampling_takes_eight_checkpoints_and_a_finished_stage_keeps_none(
+    spark, medium_dir, tmp_path, monkeypatch
+):
+    samples, taken = read_samples(spark, medium_dir), []
+    checkpoint = type(samples).checkpoint
+
+    def note_checkpoint(rows, **options):
+        taken.append(checkpoint(rows, **options))
+        return taken[-1]
+
+    monkeypatch.setattr(type(samples), "checkpoint", note_checkpoint)
+    before = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+    build = partial(rebalance_and_split, samples, "sample_id", "risk_level")
+    assert outputs.Output(spark, str(tmp_path)).table_once("balanced", build).count() > 4000
+    assert 0 < len(taken) <= 8
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
