@@ -28,7 +28,10 @@ def parsed_lines(table: str, columns: Mapping[str, str]) -> str:
     typed = (f"{_typed(f'text_{name}', kind)} AS {name}" for name, kind in columns.items())
     unreadable = (f"(text_{name} IS NOT NULL AND {name} IS NULL)" for name in columns)
     return f"""
-    WITH split AS (SELECT *, {_FIELDS} AS fields FROM {table} WHERE raw_line <> ''),
+    WITH unmarked AS (
+        SELECT * REPLACE (if(line_no = 1 AND raw_line[1] = chr(65279), raw_line[2:], raw_line)
+            AS raw_line) FROM {table}),
+    split AS (SELECT *, {_FIELDS} AS fields FROM unmarked WHERE raw_line <> ''),
     headed AS (
         SELECT *, first_value(fields) OVER file AS names, row_number() OVER file = 1 AS is_header,
             [if(f IN {MISSING_TOKENS}, NULL, f) FOR f IN fields] AS given
