@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import materialize
 from riskframe.functions.literals import array_of
-from riskframe.operators.joins import Measured, lookup_join, measure
+from riskframe.operators.joins import Measured, lookup_join, size_up
 from riskframe.operators.ranking import with_rank
 from riskframe.sources.folders import read_json, write_json
 
@@ -19,14 +19,18 @@ UNSEEN = -1
 # Vocabularies up to this size become constants in the query; larger ones are joined.
 MAX_INLINE_VALUES = 128
 
+# The field of an entry that holds values of each type. A double cannot hold every bigint.
+_VALUE_FIELDS = {"string": "text", "double": "number", "bigint": "whole"}
+
 
 @dataclass(frozen=True)
 class Dictionary:
     """Codes from 0 for the values of several columns: numbers by size, text by code point.
 
-    ``entries`` has a row per column and value: column_name, text or number, n_rows, code and
-    n_codes. It stays a table, because a column such as income keeps gaining values. Null and NaN
-    take no code.
+    ``entries`` has a row per column and value: column_name, the value, code and n_codes, and after
+    ``fit`` n_rows. The value is in ``text``, in ``whole`` for a bigint column, or else in ``number``.
+    It stays a table, because a column such as income keeps gaining values. Null and NaN take no
+    code.
     """
 
     entries: DataFrame
@@ -39,18 +43,21 @@ class Dictionary:
         all_types = dict(rows.dtypes)
         types = {name: all_types[name] for name in columns}
         cells = ", ".join(
-            f"'{name}', `{name}`, double(NULL)"
-            if kind == "string"
-            else f"'{name}', string(NULL), {_as_number(name)}"
+            f"'{name}', "
+            + ", ".join(
+                _stored_value(name, kind) if held == _stored_type(kind) else f"{held}(NULL)"
+                for held in _VALUE_FIELDS
+            )
             for name, kind in types.items()
         )
+        values = list(_VALUE_FIELDS.values())
         counts = (
-            rows.selectExpr(f"stack({len(types)}, {cells}) AS (column_name, text, number)")
-            .where("text IS NOT NULL OR number IS NOT NULL")
-            .groupBy("column_name", "text", "number")
+            rows.selectExpr(f"stack({len(types)}, {cells}) AS (column_name, {', '.join(values)})")
+            .dropna(how="all", subset=values)
+            .groupBy("column_name", *values)
             .agg(F.count("*").alias("n_rows"))
         )
-        entries = with_rank(counts, ["column_name"], ["text", "number"], "code", "n_codes")
+        entries = with_rank(counts, ["column_name"], values, "code", "n_codes")
         return cls(materialize(entries), types)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -67,9 +74,10 @@ class Dictionary:
         """Write each column's code to ``prefix + column``: null for null, ``UNSEEN`` if new."""
         codes = {}
         for name in self.types if columns is None else columns:
-            value = F.expr(f"`{name}`" if self.types[name] == "string" else _as_number(name))
+            value = F.expr(_stored_value(name, self.types[name]))
             if name in self._vocabularies:
-                codes[prefix + name] = F.array_position(self._vocabularies[name], value) - 1
+                known, their_codes = self._vocabularies[name]
+                codes[prefix + name] = F.get(their_codes, F.array_position(known, value).cast("int"))
             else:
                 code = F.expr(f"CASE WHEN _value IS NOT NULL THEN coalesce(_code, {UNSEEN}) END")
                 rows = self._join(rows.withColumn("_value", value), name, "_value")
@@ -89,7 +97,9 @@ class Dictionary:
     def decode(self, rows: DataFrame, column: str, code: Column, into: str) -> DataFrame:
         """Write the value of ``column`` that has ``code`` to ``into``; null if there is none."""
         if column in self._vocabularies:
-            value = F.get(self._vocabularies[column], code.try_cast("int"))
+            known, their_codes = self._vocabularies[column]
+            place = F.array_position(their_codes, code.try_cast("bigint")).cast("int")
+            value = F.get(known, place - 2)
             return rows.withColumn(into, value.cast(self.types[column]))
         rows = self._join(rows.withColumn("_code", code.cast("bigint")), column, "_code")
         value = F.col("_value").cast(self.types[column])
@@ -97,7 +107,7 @@ class Dictionary:
 
     def flag_unseen(self, rows: DataFrame, columns: Sequence[str], into: str) -> DataFrame:
         """Add a flag that says whether any of ``columns`` holds a value the dictionary lacks."""
-        unseen = " OR ".join(f"`_code_{name}` <=> {UNSEEN}" for name in columns)
+        unseen = " OR ".join(f"`_code_{name}` <=> {UNSEEN}" for name in columns) or "false"
         flagged = self.encode(rows, columns, "_code_").withColumn(into, F.expr(unseen))
         return flagged.drop(*(f"_code_{name}" for name in columns))
 
@@ -112,31 +122,38 @@ class Dictionary:
         )
 
     @cached_property
-    def _vocabularies(self) -> dict[str, Column]:
-        """The values of each small column as a constant array, in code order."""
-        values = {name: [] for name in self.types}
-        heads = self.entries.where(f"n_codes <= {MAX_INLINE_VALUES} OR code = 0").collect()
-        for entry in sorted(heads, key=lambda entry: entry.code):
-            if entry.n_codes > MAX_INLINE_VALUES:
-                del values[entry.column_name]
+    def _vocabularies(self) -> dict[str, tuple[Column, Column]]:
+        """Of each small column, as constant arrays: its values, and ``UNSEEN`` and their codes."""
+        entry = F.when(F.col("n_codes") <= MAX_INLINE_VALUES, F.struct("*"))
+        small = {name: {} for name in self.types}
+        for name, found in self.entries.select("column_name", entry).distinct().collect():
+            if found is None:
+                del small[name]
             else:
-                values[entry.column_name].append(entry[self._value_field(entry.column_name)])
+                small[name][found.code] = found[self._value_field(name)]
         return {
-            name: array_of(known, "string" if self.types[name] == "string" else "double")
-            for name, known in values.items()
+            name: (
+                array_of(known.values(), _stored_type(self.types[name])),
+                array_of([UNSEEN, *known], "bigint"),
+            )
+            for name, known in small.items()
         }
 
     def _value_field(self, column: str) -> str:
-        return "text" if self.types[column] == "string" else "number"
+        return _VALUE_FIELDS[_stored_type(self.types[column])]
 
     def _join(self, rows: DataFrame, column: str, on: str) -> DataFrame:
         if column not in self._lookups:
             entries = self.entries.where(F.col("column_name") == column)
-            self._lookups[column] = measure(
+            self._lookups[column] = size_up(
                 entries.selectExpr(f"{self._value_field(column)} AS _value", "code AS _code")
             )
         return lookup_join(rows, self._lookups[column], [on], "left")
 
 
-def _as_number(column: str) -> str:
-    return f"nanvl(double(`{column}`), NULL)"
+def _stored_type(kind: str) -> str:
+    return kind if kind in _VALUE_FIELDS else "double"
+
+
+def _stored_value(column: str, kind: str) -> str:
+    return f"nanvl(double(`{column}`), NULL)" if _stored_type(kind) == "double" else f"`{column}`"

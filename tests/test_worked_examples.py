@@ -54,6 +54,15 @@ def test_numbers_rank_by_size_and_one_between_known_ones_is_unseen(spark):
     assert [row.x for row in coded.collect()] == [0, 1, 2, UNSEEN, None]
 
 
+def test_bigints_that_one_double_stands_for_keep_their_own_codes(spark):
+    for n_values in (2, 200):
+        values = spark.range(2**53, 2**53 + n_values).toDF("x")
+        dictionary = Dictionary.fit(values, ["x"])
+        coded = dictionary.encode(values, prefix="code_")
+        decoded = sorted(dictionary.decode(coded, "x", F.col("code_x"), "back").collect())
+        assert decoded == [(2**53 + n, n, 2**53 + n) for n in range(n_values)]
+
+
 def test_box_figures_and_clipping(spark):
     values = column_of(spark, 1, 2, 3, 4, 5, 100)
     figures = box_figures(values, ["x"]).collect()
