@@ -4,12 +4,19 @@
 These draws are the same on every run and every cluster.
 """
 
+from statistics import NormalDist
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
 
+_QUANTILE_BITS = 12
+_NORMAL_QUANTILES = np.array(
+    [NormalDist().inv_cdf((n + 0.5) / 2**_QUANTILE_BITS) for n in range(2**_QUANTILE_BITS)]
+)
+
 
 def random_bits(seed: int, purpose: str, *keys: Column | str) -> Column:
     """64 random bits per key. Different purposes give independent draws."""
@@ -26,26 +33,26 @@ def choice(size: Column, seed: int, purpose: str, *keys: Column | str) -> Column
     return F.pmod(random_bits(seed, purpose, *keys), size)
 
 
-def normal(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A draw from the standard normal distribution, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log(1 - uniform(seed, f"{purpose} radius", *keys)))
-    return radius * F.cos(2 * F.pi() * uniform(seed, f"{purpose} angle", *keys))
+def scramble(bits: np.ndarray) -> np.ndarray:
+    """Inside a task: fresh random bits from unsigned 64-bit keys (the SplitMix64 finalizer)."""
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits ^ (bits >> 31)
 
 
-def poisson(mean: Column, z: Column) -> Column:
-    """Turn the normal draw ``z`` into a Poisson draw, at the same cost for any mean of 1 or more.
+def poisson(means: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Inside a task: Poisson draws from random ``bits``, which have a column per mean of 1 or more.
 
-    This is the asymptotic expansion of the Poisson quantile function (Giles, 2016). Even at mean 1
-    every probability is right to within half a percentage point.
+    This is the asymptotic expansion of the Poisson quantile function (Giles, 2016), which costs the
+    same for any mean. Even at mean 1 every probability is right to within half a percentage point.
     """
-    root, square = F.sqrt(mean), z * z
-    skew = (square + 2) * (12 - z / root) / 72 + ((3 * square + 7) * square - 16) / (810 * mean)
-    quantile = F.greatest(F.floor(mean + root * z + skew), F.lit(0))
-    return F.when(z < -2.5 * root, 0).otherwise(quantile)
 
+    def quantile(mean: np.ndarray | int, z: np.ndarray) -> np.ndarray:
+        root, square = np.sqrt(mean), z * z
+        skew = (square + 2) * (12 - z / root) / 72 + ((3 * square + 7) * square - 16) / (810 * mean)
+        return np.floor(mean + root * z + skew).clip(0).astype(np.int64) * (z >= -2.5 * root)
 
-def scramble(bits: np.ndarray) -> np.ndarray:
-    """Inside a task: fresh random bits from unsigned 64-bit keys (the SplitMix64 finalizer)."""
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits ^ (bits >> 31)
+    places, larger = (bits >> 64 - _QUANTILE_BITS).view(np.int64), means > 1
+    draws = quantile(1, _NORMAL_QUANTILES)[places]
+    draws[:, larger] = quantile(means[larger], _NORMAL_QUANTILES[places[:, larger]])
+    return draws

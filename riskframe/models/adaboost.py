@@ -1,11 +1,13 @@
 """Multiclass AdaBoost on decision stumps (SAMME; Zhu et al., 2009).
 
-A row's weight is a function of the stumps so far, so the training rows never change and the
-lineage never grows: each stump takes one aggregation of class weights per feature value.
+Each stump takes one aggregation of class weights per feature value. Rows carry their weight,
+which every round multiplies by one expression, and are written out every few rounds, so all rounds
+take the same time.
 """
 
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import asdict, dataclass
 from typing import ClassVar, NamedTuple, Self
 
@@ -13,19 +15,21 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.cluster import ENSEMBLE_ROWS, materialize
+from riskframe.cluster import ENSEMBLE_ROWS, materialize, stage
 from riskframe.functions.literals import array_of, table_of
 from riskframe.models.classifier import softmax_odds, with_prediction
 from riskframe.operators.ranking import with_running_totals
 from riskframe.schema import LEVELS
-from riskframe.sources.folders import read_json, write_json
-from riskframe.trees.training_sets import TrainingSets, between
+from riskframe.sources.folders import RollingCheckpoint, read_json, write_json
+from riskframe.trees.bins import between
+from riskframe.trees.training_sets import TrainingSets
 
 STUMP_SCHEMA = """feature int, threshold double, left_class int, right_class int,
     error double, vote_weight double"""
 
 # Weights sum to 1, and differences below this are ties.
 _TIE = 1e-12
+_ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -101,15 +105,20 @@ class AdaBoost:
         are_few = n_values <= ENSEMBLE_ROWS.of(rows.sparkSession)
         best_split = _best_of_few if are_few else _best_of_many
 
-        stumps, log_total = [], math.log(max(1, sum(sizes.values())))
-        while len(stumps) < self.n_rounds:
-            split = best_split(self._class_weights(rows, stumps, log_total))
-            stump = split and self._stump(split, len(sizes))
-            if stump:
-                stumps.append(stump)
-            if not stump or stump.error == 0:
-                break
-            log_total += math.log1p(stump.error * math.expm1(stump.vote_weight))
+        weight = F.col("copies") / max(1, sum(sizes.values()))
+        stumps, rows = [], rows.select("features", "target", weight.alias("weight"))
+        with closing(RollingCheckpoint(rows.sparkSession)) as checkpoint:
+            while len(stumps) < self.n_rounds:
+                if stumps and len(stumps) % _ROUNDS_PER_CHECKPOINT == 0:
+                    rows = checkpoint.store(rows)
+                with stage(rows.sparkSession):
+                    split = best_split(self._class_weights(rows))
+                stump = split and self._stump(split, len(sizes))
+                if stump:
+                    stumps.append(stump)
+                if not stump or stump.error == 0:
+                    break
+                rows = _reweighted(rows, stump)
         return AdaBoostModel(stumps, self.n_classes)
 
     def _stump(self, split: _Split, n_present: int) -> Stump | None:
@@ -125,21 +134,25 @@ class AdaBoost:
         vote_weight = self.learning_rate * math.log((1 - error) / error * (n_present - 1))
         return Stump(split.feature, split.threshold, *classes, error, vote_weight)
 
-    def _class_weights(self, rows: DataFrame, stumps: list[Stump], log_total: float) -> DataFrame:
+    def _class_weights(self, rows: DataFrame) -> DataFrame:
         """Per feature and value, the current weight of each class: w0, w1, ..."""
-        answer = "if(features[s.feature] <= s.threshold, s.left_class, s.right_class)"
-        miss = f"if({answer} = target, 0D, s.vote_weight)"
-        misses = f"aggregate(stumps, 0D, (sum, s) -> sum + {miss})"
         weights = (f"sum(if(target = {c}, weight, 0D)) AS w{c}" for c in range(self.n_classes))
         return (
-            rows.withColumn("stumps", array_of([*map(asdict, stumps)], f"struct<{STUMP_SCHEMA}>"))
-            .selectExpr("features", "target", f"copies * exp({misses} - {log_total}D) AS weight")
-            .selectExpr("target", "weight", "posexplode(features) AS (feature, value)")
+            rows.selectExpr("target", "weight", "posexplode(features) AS (feature, value)")
             .groupBy("feature", "value")
             .agg(*map(F.expr, weights))
         )
 
 
+def _reweighted(rows: DataFrame, stump: Stump) -> DataFrame:
+    """Raise the weights of the rows that ``stump`` gets wrong, and bring their sum back to 1."""
+    goes_left = f"features[{stump.feature}] <= double('{stump.threshold}')"
+    is_right = f"target = if({goes_left}, {stump.left_class}, {stump.right_class})"
+    scale = 1 / (1 + stump.error * math.expm1(stump.vote_weight))
+    factor = f"if({is_right}, {scale}D, {scale * math.exp(stump.vote_weight)}D)"
+    return rows.selectExpr("features", "target", f"weight * {factor} AS weight")
+
+
 def _heaviest(weights: np.ndarray) -> int:
     return int(np.argmax(weights >= weights.max() - _TIE))
 

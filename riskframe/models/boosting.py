@@ -1,17 +1,16 @@
 """Second-order gradient boosting of the softmax loss (Chen and Guestrin, 2016).
 
-MLlib's boosted trees know only two classes. Here a large training set is boosted by passes over
-the whole cluster. A set that has been measured to fit one task is boosted there instead, because
-a pass would cost less than the job that carries it; a search then runs its fits side by side. Both
-ways give the same trees. A model's size is bounded by its settings, whatever the size of the data.
+MLlib's boosted trees know only two classes. Here a model is boosted by passes over blocks of rows,
+and the models of a search share their passes. Only when a search's training sets have been
+measured to fit a task are its many fits spread instead, one to a task, because thousands of passes
+would cost far more than the work in them. Both ways give the same trees.
 """
 
-import math
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
-from itertools import accumulate, batched
+from functools import reduce
+from itertools import batched
 from typing import ClassVar, Self
 
 import numpy as np
@@ -19,17 +18,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import concurrently, materialize, parallelism
+from riskframe.cluster import materialize, parallelism, result_of_stage
 from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.models.classifier import TreeClassifier, softmax_odds
 from riskframe.sources.outputs import StoredTable
-from riskframe.trees.boosting_passes import boost_across_tasks
-from riskframe.trees.branches import BRANCH_SCHEMA, Walker, to_table
-from riskframe.trees.ensemble import TreeEnsemble, share
-from riskframe.trees.histograms import Bins, Block, BoostingSettings, RoundTrees, boost_block
-from riskframe.trees.training_sets import ROW_KEY, TrainingSets
+from riskframe.trees.boosting_passes import Run, boost_across_tasks, first_state, resumed_state
+from riskframe.trees.branches import BRANCH_SCHEMA, Branch, Path, to_table
+from riskframe.trees.ensemble import TreeEnsemble
+from riskframe.trees.histograms import Block, BoostingSettings, RoundTrees, boost_block
+from riskframe.trees.parcels import Batches
+from riskframe.trees.training_sets import BinnedSets, TrainingSets
 
 _ROUNDS_PER_BUNDLE = 250
+_BUNDLES_PER_MODEL = 1 << 12
+# Rounds whose trees are held in memory before they are stored.
+_ROUNDS_PER_WRITE = 25
 
 
 class BoostingModel(TreeClassifier):
@@ -38,27 +41,30 @@ class BoostingModel(TreeClassifier):
     def odds(self) -> list[str]:
         return softmax_odds(self.trees.width)
 
-    def loss_by_round(self, rows: DataFrame, true_class: str, is_test: str) -> DataFrame:
+    def loss_by_round(
+        self, rows: DataFrame, keys: Sequence[str], true_class: str, is_test: str
+    ) -> DataFrame:
         """train_loss and test_loss after each round_no from 0, in one pass over ``rows``."""
         width, n_rounds = self.trees.width, self.settings["n_rounds"]
-        shared = share(self.trees.branches)
+        # Every round gets slots of its own, so that a row's totals say what each round added.
+        apart = self.trees.branches.withColumn("slot", F.expr(f"slot + {width} * (tree_no + 1)"))
+        rows = rows.selectExpr(*keys, "features", true_class, f"int({is_test}) AS side")
+        rows = rows.repartition(parallelism(rows.sparkSession), *keys)
 
-        def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            walker, rounds = Walker(*shared.value), np.arange(n_rounds + 1, dtype=np.int32)
+        def sum_losses(batches: Batches) -> Batches:
+            rounds = np.arange(n_rounds + 1, dtype=np.int32)
             for batch in batches:
-                features, side = to_matrix(batch["features"]), np.asarray(batch["side"])
-                truth = np.arange(len(batch)), np.asarray(batch[true_class])
-                margins, sums = np.zeros((len(batch), width)), []
-                for round_no in rounds:
-                    loss = np.logaddexp.reduce(margins, axis=1) - margins[truth]
-                    sums.append([*np.bincount(side, loss, 2), *np.bincount(side, minlength=2)])
-                    trees = np.flatnonzero(walker.tree_no == round_no)
-                    margins += walker.totals(features, width, trees)
-                yield pa.record_batch({"round_no": rounds, "sums": from_matrix(np.array(sums))})
+                margins = to_matrix(batch["totals"]).reshape(len(batch), -1, width).cumsum(axis=1)
+                truth = margins[np.arange(len(batch)), :, np.asarray(batch[true_class])]
+                sides = np.eye(2)[np.asarray(batch["side"])]
+                losses = (np.logaddexp.reduce(margins, axis=2) - truth).T @ sides
+                sums = np.hstack([losses, np.tile(sides.sum(0), (len(rounds), 1))])
+                yield pa.record_batch({"round_no": rounds, "sums": from_matrix(sums)})
 
         return (
-            rows.selectExpr("features", true_class, f"int({is_test}) AS side")
-            .repartition(parallelism(rows.sparkSession))
+            TreeEnsemble(apart, width * (n_rounds + 1))
+            .with_totals(rows, keys)
+            .select("totals", true_class, "side")
             .mapInArrow(sum_losses, "round_no int, sums array<double>")
             .groupBy("round_no")
             .agg(
@@ -79,17 +85,16 @@ class GradientBoosting(BoostingSettings):
         """Training time relative to other settings on the same rows."""
         return self.n_rounds * (3 + self.max_depth / (1 + self.learning_rate * self.min_split_gain))
 
-    @property
-    def _n_bundles(self) -> int:
-        return math.ceil(self.n_rounds / _ROUNDS_PER_BUNDLE)
+    def _run(self, set_no: int, first_round: int = 0) -> Run:
+        return Run(set_no, BoostingSettings(**asdict(self)), range(first_round, self.n_rounds))
 
     def fit(self, training: TrainingSets) -> BoostingModel:
         """Learn the class codes of training set 0."""
-        trees = self.fit_many(training, [(0, self)]).trees
-        return BoostingModel(trees.materialized(), asdict(self))
+        branches = _boost_in_passes(training.binned(self.max_bins), [self._run(0)])
+        return BoostingModel(TreeEnsemble(branches, self.n_classes), asdict(self))
 
     def fit_restartably(
-        self, training: TrainingSets, folder: str, save_every: int = 25
+        self, training: TrainingSets, folder: str, save_every: int = _ROUNDS_PER_WRITE
     ) -> BoostingModel:
         """As ``fit``, saving finished rounds below ``folder``.
 
@@ -100,96 +105,59 @@ class GradientBoosting(BoostingSettings):
         path = f"{folder}/{training.fingerprint}-{settings:08x}"
         saved = StoredTable(training.rows.sparkSession, path, schema=BRANCH_SCHEMA)
         n_done = saved.read().selectExpr("coalesce(max(tree_no) + 1, 0)").first()[0]
-        if training.fit_a_task:
-            for first in range(n_done, self.n_rounds, save_every):
-                rounds = range(first, min(first + save_every, self.n_rounds))
-                saved.add(_boost_within_tasks(training, [_Run(0, self, rounds)], saved.read()))
-        else:
-            run = _Run(0, self, range(n_done, self.n_rounds))
-            for trees in _boost_in_passes(training, run, save_every, saved.read()):
-                saved.add(trees)
+        sets, runs = training.binned(self.max_bins), [self._run(0, n_done)]
+        earlier = TreeEnsemble(saved.read(), self.n_classes)
+        state = resumed_state(sets, earlier) if n_done else first_state(sets, runs)
+        for trees in _lots_of_rounds(state, sets, runs, save_every):
+            saved.add(trees)
         branches = saved.read().where(f"tree_no < {self.n_rounds}")
-        trees = TreeEnsemble(branches, [0, self._n_bundles], self.n_classes)
-        return BoostingModel(trees, asdict(self))
+        return BoostingModel(TreeEnsemble(branches, self.n_classes), asdict(self))
 
     @classmethod
     def fit_many(cls, training: TrainingSets, fits: Sequence[tuple[int, Self]]) -> BoostingModel:
-        """A model for each (set_no, settings)."""
-        first_bundles = list(accumulate((fit._n_bundles for _, fit in fits), initial=0))
-        runs = [
-            _Run(set_no, settings, range(settings.n_rounds), first)
-            for (set_no, settings), first in zip(fits, first_bundles)
-        ]
-        if training.fit_a_task:
-            branches = _boost_within_tasks(training, runs)
-        else:
-            passes = (_boost_in_passes(training, run, _ROUNDS_PER_BUNDLE) for run in runs)
-            parts = concurrently(training.rows.sparkSession, (partial(list, p) for p in passes))
-            branches = reduce(DataFrame.union, [trees for part in parts for trees in part])
-        return BoostingModel(TreeEnsemble(branches, first_bundles, fits[0][1].n_classes), {})
+        """A model for each (set_no, settings) of a search. All have the same ``max_bins``."""
+        sets = training.binned(fits[0][1].max_bins)
+        boost = _boost_side_by_side if training.fit_a_task else _boost_in_passes
+        branches = boost(sets, [settings._run(set_no) for set_no, settings in fits])
+        return BoostingModel(TreeEnsemble(branches, fits[0][1].n_classes), {})
 
 
-@dataclass(frozen=True)
-class _Run:
-    """Some rounds of one model."""
-
-    set_no: int
-    settings: BoostingSettings
-    rounds: range
-    first_bundle: int = 0
-
-    def table(self, rounds: Sequence[RoundTrees]) -> pa.Table:
-        return to_table(
-            branch
-            for trees in rounds
-            for branch in trees.branches(self.first_bundle + trees.round_no // _ROUNDS_PER_BUNDLE)
-        )
+def _branches(grown: Iterable[tuple[int, RoundTrees]]) -> pa.Table:
+    branches = []
+    for model, trees in grown:
+        bundle = model * _BUNDLES_PER_MODEL + trees.round_no // _ROUNDS_PER_BUNDLE
+        for code, shape in enumerate(trees.shapes()):
+            branches.append(Branch(model, bundle, trees.round_no, code, Path(), shape))
+    return to_table(branches)
 
 
-def _block_maker(earlier: DataFrame | None) -> Callable[..., Block]:
-    """A function that bins rows and gives them the margins of the ``earlier`` trees."""
-    shared = None if earlier is None else share(earlier)
+def _lots_of_rounds(
+    state: DataFrame, sets: BinnedSets, runs: Sequence[Run], n_together: int
+) -> Iterator[DataFrame]:
+    for rounds in batched(boost_across_tasks(state, sets, runs), n_together):
+        table = _branches(item for grown in rounds for item in grown.items())
+        yield state.sparkSession.createDataFrame(table, BRANCH_SCHEMA)
 
-    def to_block(bins: Bins, n_classes: int, rows: pa.Table | pa.RecordBatch) -> Block:
-        features = to_matrix(rows["features"])
-        margins = np.zeros((n_classes, len(rows)))
-        if shared is not None:
-            margins += Walker(*shared.value).totals(features, n_classes).T
-        target, copies, key = (np.asarray(rows[name]) for name in ("target", "copies", "row_key"))
-        return Block(bins.cells_of(features), target.astype(np.int32), copies, key, margins)
 
-    return to_block
+def _boost_in_passes(sets: BinnedSets, runs: Sequence[Run]) -> DataFrame:
+    spark = sets.blocks.sparkSession
+    lots = _lots_of_rounds(first_state(sets, runs), sets, runs, _ROUNDS_PER_WRITE)
+    no_trees = spark.createDataFrame(to_table([]), BRANCH_SCHEMA)
+    return result_of_stage(spark, lambda: reduce(DataFrame.union, map(materialize, lots), no_trees))
 
 
-def _boost_within_tasks(
-    training: TrainingSets, runs: Sequence[_Run], earlier: DataFrame | None = None
-) -> DataFrame:
-    """The trees of all runs, from one task per run."""
-    edges, to_block = training.bin_edges, _block_maker(earlier)
+def _boost_side_by_side(sets: BinnedSets, runs: Sequence[Run]) -> DataFrame:
+    bins, kind = sets.bins, sets.row_type
 
-    def boost(key: tuple, rows: pa.Table) -> pa.Table:
-        run = runs[key[0].as_py()]
-        bins = Bins(edges[run.set_no])
-        block = to_block(bins, run.settings.n_classes, rows.sort_by("row_key"))
-        rounds = [RoundTrees(run.settings, bins, round_no) for round_no in run.rounds]
-        for trees in rounds:
+    def boost(blocks: pa.Table) -> pa.Table:
+        model = blocks["model"][0].as_py()
+        set_no, settings, rounds = runs[model]
+        rows = np.frombuffer(b"".join(blocks.sort_by("sender")["records"].to_pylist()), kind)
+        block = Block.of(rows, np.zeros(settings.n_classes * len(rows)))
+        grown = [RoundTrees(settings, bins[set_no], round_no) for round_no in rounds]
+        for trees in grown:
             boost_block(block, trees)
-        return run.table(rounds)
+        return _branches((model, trees) for trees in grown)
 
-    copies = training.copies_for([run.set_no for run in runs]).selectExpr("*", ROW_KEY)
-    return copies.groupBy("task_no").applyInArrow(boost, BRANCH_SCHEMA)
-
-
-def _boost_in_passes(
-    training: TrainingSets, run: _Run, n_together: int, earlier: DataFrame | None = None
-) -> Iterator[DataFrame]:
-    """The trees of one run, ``n_together`` rounds at a time."""
-    if run.set_no not in training.sizes:
-        return
-    bins = Bins(training.bin_edges[run.set_no])
-    rows = training.rows.where(f"set_no = {run.set_no}").selectExpr("*", ROW_KEY)
-    to_block = partial(_block_maker(earlier), bins, run.settings.n_classes)
-    n_rows = training.sizes[run.set_no]
-    grown = boost_across_tasks(rows, n_rows, to_block, run.settings, bins, run.rounds)
-    for rounds in batched(grown, n_together):
-        yield materialize(rows.sparkSession.createDataFrame(run.table(rounds), BRANCH_SCHEMA))
+    by_model = first_state(sets, runs).repartitionById(len(runs), "model").groupBy("model")
+    return materialize(by_model.applyInArrow(boost, BRANCH_SCHEMA))

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,16 +14,17 @@ from riskframe.sources.folders import read_json, write_json
 from riskframe.trees.ensemble import TreeEnsemble
 
 
-def with_prediction(rows: DataFrame, odds: Sequence[str]) -> DataFrame:
+def with_prediction(rows: DataFrame, odds: Sequence[str], decimals: int | None = None) -> DataFrame:
     """Replace ``totals`` by probabilities p0, p1, ... and the likeliest predicted_class.
 
     ``odds`` is SQL over ``totals`` for numbers in proportion to the probabilities. If all are
-    zero the classes are equally likely, and ties go to the lower class.
+    zero the classes are equally likely, and ties, at ``decimals`` if given, go to the lower class.
     """
     classes = range(len(odds))
     total = " + ".join(f"_odds{code}" for code in classes)
     shares = (f"coalesce(try_divide(_odds{c}, {total}), 1D / {len(odds)}) AS p{c}" for c in classes)
-    probabilities = f"array({', '.join(f'p{code}' for code in classes)})"
+    compared = (f"p{c}" if decimals is None else f"round(p{c}, {decimals})" for c in classes)
+    probabilities = f"array({', '.join(compared)})"
     likeliest = f"int(array_position({probabilities}, array_max({probabilities}))) - 1"
     return (
         rows.selectExpr("*", *(f"{value} AS _odds{code}" for code, value in enumerate(odds)))
@@ -50,6 +51,8 @@ class TreeClassifier(ABC):
     trees: TreeEnsemble
     settings: dict
 
+    tie_decimals: ClassVar[int | None] = None
+
     @abstractmethod
     def odds(self) -> list[str]:
         """SQL that turns the trees' totals into the odds of each class."""
@@ -60,7 +63,8 @@ class TreeClassifier(ABC):
         """Add predicted_class and p0, p1, ... to rows with ``features`` and unique ``keys``."""
         # Walking many trees costs far more per row than the size of a row tells Spark.
         spread = rows.repartition(parallelism(rows.sparkSession), *keys)
-        return with_prediction(self.trees.with_totals(spread, keys, model), self.odds())
+        totals = self.trees.with_totals(spread, keys, model)
+        return with_prediction(totals, self.odds(), self.tie_decimals)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.trees.save(spark, path)

@@ -14,11 +14,13 @@ from riskframe.functions.literals import array_of
 from riskframe.functions.numbers import ratio
 from riskframe.models.classifier import TreeClassifier
 from riskframe.schema import LEVELS
-from riskframe.trees.branch_growth import DEEPEST, TreeRule
 from riskframe.trees.criteria import ClassShares
 from riskframe.trees.growth import grow_trees
+from riskframe.trees.rule import TreeRule
 from riskframe.trees.training_sets import TrainingSets
 
+_NEGLIGIBLE_GAIN = 1e-9
+
 
 class ForestModel(TreeClassifier):
     """Its probabilities are the mean of its trees' class shares."""
@@ -27,8 +29,12 @@ class ForestModel(TreeClassifier):
         return [f"totals[{code}]" for code in range(self.trees.width)]
 
     def importances(self, names: Sequence[str]) -> DataFrame:
-        """Each feature's mean share of a tree's decrease in impurity, and its rank."""
-        share = ratio(F.col("gain"), F.sum("gain").over(Window.partitionBy("tree_no")))
+        """Each feature's mean share of a tree's decrease in impurity, and its rank.
+
+        Trees that gain next to nothing do not count, and ranks compare nine decimals.
+        """
+        whole = F.sum("gain").over(Window.partitionBy("tree_no"))
+        share = F.when(whole > _NEGLIGIBLE_GAIN, F.col("gain") / whole)
         shares = (
             self.trees.gains()
             .groupBy("tree_no", "feature")
@@ -37,7 +43,7 @@ class ForestModel(TreeClassifier):
         )
         every_feature = shares.sparkSession.range(1).select(F.explode(array_of(names)), F.lit(0.0))
         importance = ratio(F.col("share"), F.sum("share").over(Window.partitionBy()))
-        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+        rank = F.row_number().over(Window.orderBy(F.round("importance", 9).desc(), "feature"))
         return (
             shares.union(every_feature)
             .groupBy("feature")
@@ -51,7 +57,8 @@ class ForestModel(TreeClassifier):
 class RandomForest:
     """Gini trees, with classes weighted inversely to their size.
 
-    Each split tries as many random features as the square root of their number.
+    Each split tries as many random features as the square root of their number. A feature with
+    more than ``max_bins`` values is only split at that many quantiles, whatever the number of rows.
     """
 
     model_type: ClassVar = ForestModel
@@ -61,25 +68,26 @@ class RandomForest:
     min_split_rows: int = 2
     min_leaf_rows: int = 1
     bootstrap: bool = True
+    max_bins: int = 1024
     n_classes: int = len(LEVELS)
     seed: int = SEED
 
     @property
     def effort(self) -> float:
         """Training time relative to other forests on the same rows."""
-        return self.n_trees * min(self.max_depth or DEEPEST, 18) * (0.7 if self.bootstrap else 1)
+        return self.n_trees * min(self.max_depth or 18, 18) * (0.7 if self.bootstrap else 1)
 
     def fit(self, training: TrainingSets) -> ForestModel:
         """Learn the class codes of training set 0."""
-        trees = self.fit_many(training, [(0, self)]).trees
-        return ForestModel(trees.materialized(), asdict(self))
+        return ForestModel(self.fit_many(training, [(0, self)]).trees, asdict(self))
 
     @classmethod
     def fit_many(cls, training: TrainingSets, fits: Sequence[tuple[int, Self]]) -> ForestModel:
-        """Plan a model for each (set_no, forest), to be trained in the job that applies them."""
+        """A model for each (set_no, forest), in the same passes. All have the same ``max_bins``."""
         rules = [(set_no, forest._rule(training, set_no)) for set_no, forest in fits]
         max_rows = ENSEMBLE_ROWS.of(training.rows.sparkSession)
-        return ForestModel(grow_trees(training, rules, max_rows), {})
+        trees = grow_trees(training, rules, fits[0][1].max_bins, max_rows)
+        return ForestModel(trees.materialized(), {})
 
     def _rule(self, training: TrainingSets, set_no: int) -> TreeRule:
         sizes = training.class_sizes.get(set_no, {})
@@ -90,7 +98,7 @@ class RandomForest:
         return TreeRule(
             ClassShares(weights),
             n_trees=self.n_trees,
-            max_depth=DEEPEST if self.max_depth is None else self.max_depth,
+            max_depth=math.inf if self.max_depth is None else self.max_depth,
             min_split_rows=self.min_split_rows,
             min_leaf_rows=self.min_leaf_rows,
             features_per_split=max(1, math.isqrt(training.n_features)),

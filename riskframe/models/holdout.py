@@ -14,7 +14,7 @@ from riskframe.models.adaboost import AdaBoost, AdaBoostModel
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.classifier import TreeClassifier
 from riskframe.models.forest import RandomForest
-from riskframe.models.search import Candidate, Folds, search
+from riskframe.models.search import Candidate, Folds, refit, search
 from riskframe.operators.evaluation import Evaluation
 from riskframe.operators.labels import with_true_class
 from riskframe.operators.resampling import MEMBER
@@ -66,7 +66,7 @@ class Holdout:
     ) -> tuple[DataFrame, TreeClassifier]:
         """Search the candidates restartably; return their scores and the best one, refitted."""
         scores, best = search(candidates, folds, output.path("fold_scores"))
-        return scores, best.fit(self.training)
+        return scores, refit(best, self.training)
 
     def predict_test_rows(self, model: Classifier) -> DataFrame:
         return model.predict(self.rows.where("is_test"), self.keys).drop("features")

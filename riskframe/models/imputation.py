@@ -1,7 +1,7 @@
 """Filling gaps with unpruned decision trees learned from the rows that have a value."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import TASK_ROWS
 from riskframe.functions.features import valid_days_employed
+from riskframe.functions.numbers import is_finite
 from riskframe.functions.vectors import assemble
 from riskframe.operators.encoding import Dictionary
 from riskframe.schema import ATTRIBUTES, TEXT_ATTRIBUTES
 from riskframe.sources.folders import read_json, write_json
-from riskframe.trees.branch_growth import TreeRule
 from riskframe.trees.criteria import Category, Quantity
 from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.growth import grow_trees
+from riskframe.trees.rule import TreeRule
 from riskframe.trees.training_sets import TrainingSets
 
+MAX_BINS = 32_768
+
 
 @dataclass(frozen=True)
 class TreeImputer:
@@ -42,26 +45,29 @@ class TreeImputer:
         targets: Sequence[str],
         predictors: Sequence[str],
         dictionary: Dictionary | None = None,
+        max_bins: int = MAX_BINS,
     ) -> Self:
-        """``dictionary`` may supply codes of the text columns that are already fitted."""
+        """``dictionary`` may supply codes of the text columns that are already fitted.
+
+        A predictor with more than ``max_bins`` values is only split at that many quantiles.
+        """
         text = _text_columns(rows, [*predictors, *targets])
         dictionary = dictionary or Dictionary.fit(rows, text)
         values = [f"`_code_{name}`" if name in text else f"`{name}`" for name in targets]
-        pairs = ", ".join(f"{slot}, double({value})" for slot, value in enumerate(values))
+        known = F.array(*values).cast("array<double>")
         examples = (
             _with_features(rows, dictionary, predictors, text)
-            .selectExpr("features", f"stack({len(targets)}, {pairs}) AS (slot, target)")
-            .dropna(subset="target")
+            .select("features", F.posexplode(known).alias("slot", "target"))
+            .where(is_finite(F.col("target")))
         )
         training = TrainingSets.of(examples, "target", set_no="slot")
-        fits = [
-            (slot, TreeRule(Category() if name in text else Quantity(), slot=slot))
-            for slot, name in enumerate(targets)
-        ]
-        trees = grow_trees(training, fits, TASK_ROWS.of(rows.sparkSession))
-        as_one_model = replace(trees, first_bundles=[0, trees.first_bundles[-1]])
+        fits = []
+        for slot, name in enumerate(targets):
+            numeric = Quantity.for_total(training.magnitudes.get(slot, 0))
+            fits.append((slot, TreeRule(Category() if name in text else numeric, slot=slot)))
+        trees = grow_trees(training, fits, max_bins, TASK_ROWS.of(rows.sparkSession))
         learned = {name: slot in training.sizes for slot, name in enumerate(targets)}
-        return cls(dictionary, as_one_model.materialized(), list(predictors), learned)
+        return cls(dictionary, trees.materialized(), list(predictors), learned)
 
     def answer(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``tree_<target>``, the tree's answer, to every row."""

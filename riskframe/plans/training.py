@@ -75,7 +75,7 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str, output: str | None =
     folder = Output(spark, output, "boosting").path("trees")
     model = GradientBoosting().fit_restartably(holdout.training, folder)
     best_first = Window.orderBy("test_loss", "round_no")
-    losses = model.loss_by_round(holdout.rows, "true_class", "is_test")
+    losses = model.loss_by_round(holdout.rows, holdout.keys, "true_class", "is_test")
     return losses.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 

@@ -1,134 +1,184 @@
-"""Gradient boosting over rows that are spread across the cluster.
+"""Gradient boosting over rows that are spread across the cluster, for many models at once.
 
-The rows are binned once and packed into blocks, so that Spark moves a few large values instead of
-many small ones. For each level of a round's trees, every task sums the gradients of its own blocks
-into histograms, and each node is split by the sum of its histograms. After each round the updated
-margins are written to the shared folder, so the lineage stays one step long and a lost executor
-costs only its tasks.
+For each level of a round's trees, every task sums the gradients of its own block into histograms,
+and each node is split by the sum of its histograms. All models advance in the same pass. Each
+round's margins are cached and follow from those before, and every few rounds they are written to
+the shared folder, so a lost executor costs at most that many rounds of its own blocks.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, parallelism
+from riskframe.cluster import BROADCAST_BYTES, parallelism
+from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.sources.folders import RollingCheckpoint
-from riskframe.trees.histograms import Bins, Block, BoostingSettings, RoundTrees, Splits
+from riskframe.trees import parcels
+from riskframe.trees.ensemble import TreeEnsemble
+from riskframe.trees.histograms import Block, BoostingSettings, RoundTrees, Splits
+from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, Grouped
+from riskframe.trees.training_sets import BinnedSets
 
-Batches = Iterator[pa.RecordBatch]
+ROUNDS_PER_CHECKPOINT = 10
 
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in Block._fields)
-_SPLIT_SCHEMA = ", ".join(f"{name} binary" for name in Splits._fields)
+_STATE_SCHEMA = "model int, sender bigint, records binary, margins binary"
+_CELL_SUM = np.dtype([("cell", "i8"), ("sum", "c16")])
+_SPLIT = np.dtype(list(zip(Splits._fields, ("i8", "i8", "f8", "c16", "c16"))))
+# Bounds the histograms that a task holds at once.
+_CELLS_PER_STEP = 1 << 20
 
-# Bounds the histograms that a task holds; a wider level takes several passes.
-_CELLS_PER_PASS = 1 << 23
 
+class Run(NamedTuple):
+    """The rounds that one model is still to grow, on one training set."""
 
-def boost_across_tasks(
-    rows: DataFrame,
-    n_rows: int,
-    to_block: Callable[[pa.RecordBatch], Block],
-    settings: BoostingSettings,
-    bins: Bins,
-    rounds: range,
-) -> Iterator[RoundTrees]:
-    """Yield the trees of each round in turn."""
-    spark = rows.sparkSession
-    n_tasks = max(parallelism(spark), n_rows // ENSEMBLE_ROWS.of(spark))
-    pending = rows.repartition(n_tasks, "row_key").mapInArrow(
-        lambda batches: (_pack(to_block(batch)) for batch in batches), _BLOCK_SCHEMA
+    set_no: int
+    settings: BoostingSettings
+    rounds: range
+
+
+def first_state(sets: BinnedSets, runs: Sequence[Run]) -> DataFrame:
+    """Each block once for every model that learns from it. Null margins are all zero."""
+    models = {run.set_no: [] for run in runs}
+    for model, run in enumerate(runs):
+        models[run.set_no].append(str(model))
+    cases = " ".join(f"WHEN {n} THEN array({', '.join(own)})" for n, own in models.items())
+    return sets.blocks.selectExpr(
+        f"explode(CASE group {cases} END) AS model", "sender", "records", "binary(NULL) AS margins"
     )
-    with closing(RollingCheckpoint(spark)) as checkpoint:
-        for round_no in rounds:
-            blocks = checkpoint.store(pending)
-            trees = RoundTrees(settings, bins, round_no)
-            while trees.depth < settings.max_depth and len(trees.open_nodes):
-                _split_level(blocks, trees, n_tasks)
-            pending = _with_new_margins(blocks, trees)
-            yield trees
-
-
-def _split_level(blocks: DataFrame, trees: RoundTrees, n_tasks: int) -> None:
-    n_cells = len(trees.open_nodes) * trees.bins.n_cells
-    n_bytes = n_tasks * n_cells * np.dtype(complex).itemsize
-    are_small = n_bytes <= BROADCAST_BYTES.of(blocks.sparkSession)
-    choose = _choose_here if are_small else _choose_in_tasks
-    passes = np.array_split(trees.open_nodes, math.ceil(n_cells / _CELLS_PER_PASS))
-    found = [choose(_partial_histograms(blocks, trees, nodes), trees) for nodes in passes]
-    trees.split(Splits(*map(np.concatenate, zip(*found))))
-
-
-def _partial_histograms(blocks: DataFrame, trees: RoundTrees, nodes: np.ndarray) -> DataFrame:
-    """Each task's histogram for each of these consecutive ``nodes`` that its rows reach."""
-
-    def count(batches: Batches) -> Batches:
-        histograms = np.zeros((len(nodes), trees.bins.n_cells), complex)
-        for block in _unpack(batches, trees.bins):
-            gradients = block.gradients(trees.settings, trees.round_no)
-            row, node = trees.descend(block)
-            is_wanted = (node >= nodes[0]) & (node <= nodes[-1])
-            counted = np.flatnonzero(is_wanted & (gradients.imag > 0))
-            block.add_to(histograms, row[counted], node[counted] - nodes[0], gradients[counted])
-        reached = histograms.any(1)
-        sums = pa.array([histogram.tobytes() for histogram in histograms[reached]], pa.binary())
-        yield pa.record_batch({"node": nodes[reached], "sums": sums})
-
-    return blocks.mapInArrow(count, "node bigint, sums binary")
-
-
-def _choose_here(partial_histograms: DataFrame, trees: RoundTrees) -> Splits:
-    """Each node's best split, where all partial histograms are known to be small together."""
-    return trees.best_splits(*_add_up(partial_histograms.toArrow().to_batches(), trees))
-
-
-def _choose_in_tasks(partial_histograms: DataFrame, trees: RoundTrees) -> Splits:
-    """The same splits, each chosen by the task that its node's histograms are shuffled to."""
-
-    def choose(batches: Batches) -> Batches:
-        split = trees.best_splits(*_add_up(batches, trees))
-        yield pa.record_batch({name: [value.tobytes()] for name, value in split._asdict().items()})
-
-    found = partial_histograms.groupBy("node").applyInArrow(choose, _SPLIT_SCHEMA).toArrow()
-    kinds = Splits(int, int, float, complex, complex)
-    columns = [np.frombuffer(b"".join(c.to_pylist()), kind) for c, kind in zip(found, kinds)]
-    by_node = np.argsort(columns[0])
-    return Splits(*(column[by_node] for column in columns))
-
-
-def _add_up(batches: Iterable[pa.RecordBatch], trees: RoundTrees) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes in rising order, and the sum of each one's partial histograms."""
-    sums = defaultdict(complex)
-    for batch in batches:
-        for node, part in zip(batch["node"].to_pylist(), batch["sums"]):
-            sums[node] += np.frombuffer(part.as_buffer(), complex)
-    nodes = np.array(sorted(sums), int)
-    return nodes, np.array([sums[node] for node in nodes], complex).reshape(-1, trees.bins.n_cells)
 
 
-def _with_new_margins(blocks: DataFrame, trees: RoundTrees) -> DataFrame:
-    def update(batches: Batches) -> Batches:
-        for block in _unpack(batches, trees.bins):
-            _, leaf = trees.descend(block)
-            margins = block.margins + trees.values()[leaf].reshape(block.margins.shape)
-            yield _pack(block._replace(margins=margins))
+def resumed_state(sets: BinnedSets, earlier: TreeEnsemble) -> DataFrame:
+    """The blocks of set 0 with the margins that the ``earlier`` trees give their rows."""
+    kind, values = sets.row_type, sets.bins[0].highest
 
-    return blocks.mapInArrow(update, _BLOCK_SCHEMA)
+    def as_rows(blocks: Batches) -> Batches:
+        for _, sender, rows in parcels.each_parcel(blocks, kind):
+            columns = [np.full(len(rows), sender), np.arange(len(rows))]
+            columns.append(from_matrix(values[rows["cells"]]))
+            yield pa.record_batch(columns, ["sender", "place", "features"])
 
+    def as_margins(rows: pa.Table) -> pa.Table:
+        margins = to_matrix(rows.sort_by("place")["totals"]).T.tobytes()
+        return pa.table({"sender": rows["sender"][:1], "margins": [margins]})
 
-def _pack(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
+    blocks = sets.blocks.where("group = 0")
+    rows = blocks.mapInArrow(as_rows, "sender bigint, place bigint, features array<double>")
+    by_block = earlier.with_totals(rows, ["sender", "place"]).drop("features").groupBy("sender")
+    margins = by_block.applyInArrow(as_margins, "sender bigint, margins binary")
+    state = blocks.join(margins, "sender").selectExpr("0 AS model", "sender", "records", "margins")
+    return state.repartitionById(sets.n_blocks[0], F.col("sender").cast("int"))
 
 
-def _unpack(batches: Batches, bins: Bins) -> Iterator[Block]:
-    kinds = Block(bins.cell_type, np.int32, np.int64, np.int64, float)
+def boost_across_tasks(
+    state: DataFrame, sets: BinnedSets, runs: Sequence[Run]
+) -> Iterator[dict[int, RoundTrees]]:
+    """Yield, round after round, the new trees of every model that is still growing."""
+    with closing(RollingCheckpoint(state.sparkSession)) as checkpoint, ExitStack() as cached:
+        for step in count():
+            growing = {
+                model: RoundTrees(run.settings, sets.bins[run.set_no], run.rounds[step])
+                for model, run in enumerate(runs)
+                if step < len(run.rounds) and run.set_no in sets.bins
+            }
+            if not growing:
+                return
+            if step and step % ROUNDS_PER_CHECKPOINT == 0:
+                state = checkpoint.store(state)
+            # The last round's cache is dropped once this round's has been filled from it.
+            with cached.pop_all():
+                cached.callback(state.persist().unpersist)
+                while unfinished := {m: trees for m, trees in growing.items() if trees.is_open}:
+                    _split_level(state, sets, unfinished)
+            state = _with_new_margins(state, sets.row_type, growing)
+            yield growing
+
+
+def _each_block(
+    batches: Batches, kind: np.dtype, growing: dict[int, RoundTrees]
+) -> Iterator[tuple[dict, RoundTrees, Block]]:
     for batch in batches:
-        for packed in zip(*batch.columns):
-            flat = Block(*(np.frombuffer(v.as_buffer(), kind) for v, kind in zip(packed, kinds)))
-            n_rows = len(flat.target)
-            cells, margins = flat.cells.reshape(n_rows, -1), flat.margins.reshape(-1, n_rows)
-            yield flat._replace(cells=cells, margins=margins)
+        for place, model in enumerate(batch["model"].to_pylist()):
+            if model in growing:
+                (row,) = batch[place : place + 1].to_pylist()
+                rows = np.frombuffer(row["records"], kind)
+                margins = row["margins"] or bytes(8 * len(rows) * growing[model].settings.n_classes)
+                yield row, growing[model], Block.of(rows, np.frombuffer(margins))
+
+
+def _cell_sums(block: Block, trees: RoundTrees) -> Iterator[Grouped]:
+    """A block's sums of gradients, for each open node and each cell that its rows there have."""
+    gradients = block.gradients(trees.settings, trees.round_no)
+    row, node = trees.descend(block)
+    step = max(1, _CELLS_PER_STEP // trees.bins.n_cells)
+    for first in range(trees.first_open, len(trees.tree), step):
+        counted = np.flatnonzero((node >= first) & (node < first + step) & (gradients.imag > 0))
+        histograms = np.zeros((min(step, len(trees.tree) - first), trees.bins.n_cells), complex)
+        block.add_to(histograms, row[counted], node[counted] - first, gradients[counted])
+        nodes, cells = np.nonzero(histograms.imag)
+        yield first + nodes, np.rec.fromarrays([cells, histograms[nodes, cells]], _CELL_SUM)
+
+
+def _pool(groups: np.ndarray, sums: np.ndarray) -> Grouped:
+    """Add up the cell sums of one group."""
+    cells, place = np.unique(sums["cell"], return_inverse=True)
+    pooled = np.rec.fromarrays([cells, np.zeros(len(cells))], _CELL_SUM)
+    np.add.at(pooled["sum"], place, sums["sum"])
+    return groups[: len(cells)], pooled
+
+
+def _choose(delivered: Batches, growing: dict[int, RoundTrees]) -> Batches:
+    """The best split of every node from all its cell sums. A group is a model and a node."""
+    lot_size = _CELLS_PER_STEP // 64
+    for groups, sums in parcels.whole_groups(delivered, _CELL_SUM, lot_size):
+        borders = parcels.run_starts(groups >> 32)[1:]
+        for own, own_sums in zip(np.split(groups, borders), np.split(sums, borders)):
+            own, place = np.unique(own, return_inverse=True)
+            trees = growing[own[0] >> 32]
+            histograms = np.zeros((len(own), trees.bins.n_cells), complex)
+            cells = place * trees.bins.n_cells + own_sums["cell"]
+            np.add.at(histograms.ravel(), cells, own_sums["sum"])
+            splits = trees.best_splits(own & 0xFFFFFFFF, histograms)
+            yield parcels.pack(own, np.rec.fromarrays(splits, _SPLIT))
+
+
+def _split_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTrees]) -> None:
+    """One pass. Histograms that are known to be small together are added up without a shuffle."""
+    spark, kind, n_senders = state.sparkSession, sets.row_type, max(sets.n_blocks.values())
+
+    def sum_gradients(batches: Batches) -> Batches:
+        for row, trees, block in _each_block(batches, kind, growing):
+            for nodes, sums in _cell_sums(block, trees):
+                yield parcels.pack(row["model"] << 32 | nodes, sums, row["sender"])
+
+    summed = state.mapInArrow(sum_gradients, PARCEL_SCHEMA)
+    n_cells = sum(len(trees.open_nodes) * trees.bins.n_cells for trees in growing.values())
+    if n_senders * n_cells * _CELL_SUM.itemsize <= BROADCAST_BYTES.of(spark):
+        delivered = summed.toArrow().sort_by([("group", "ascending"), ("sender", "ascending")])
+        chosen = list(_choose(delivered.to_batches(), growing))
+    else:
+        n_tasks = parallelism(spark)
+        thinned = parcels.thin_out(summed, n_senders, _CELL_SUM, _pool)
+        delivered = parcels.deliver(thinned, n_tasks, F.pmod(F.hash("group"), F.lit(n_tasks)))
+        chosen = delivered.mapInArrow(lambda batches: _choose(batches, growing), PARCEL_SCHEMA)
+        chosen = chosen.toArrow().sort_by("group").to_batches()
+    nothing = parcels.pack(np.zeros(0), np.zeros(0, _SPLIT))
+    groups, splits = parcels.unpack(pa.Table.from_batches(chosen or [nothing]), _SPLIT)
+    for model, trees in growing.items():
+        trees.split(Splits(*(splits[name][groups >> 32 == model] for name in Splits._fields)))
+
+
+def _with_new_margins(state: DataFrame, kind: np.dtype, grown: dict[int, RoundTrees]) -> DataFrame:
+    def update(batches: Batches) -> Batches:
+        for row, trees, block in _each_block(batches, kind, grown):
+            _, leaf = trees.descend(block)
+            margins = (block.margins.ravel() + trees.values()[leaf]).tobytes()
+            changed = {"model": np.int32(row["model"]), "margins": margins}
+            yield pa.RecordBatch.from_pylist([row | changed])
+
+    return state.mapInArrow(update, _STATE_SCHEMA)

@@ -1,212 +1,71 @@
-"""Finishing trees inside a task, below a node whose rows Spark has brought together.
+"""Finishing branches inside a task, below nodes whose rows Spark has brought together."""
 
-All nodes of a level, over several trees, are split by the same few array operations. Thresholds
-are exact: every gap between two values of a node is tried.
-"""
-
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-
-from riskframe.functions.draws import SEED, scramble
-from riskframe.functions.vectors import to_matrix
-from riskframe.trees.branches import LEAF, Branch
-from riskframe.trees.criteria import Criterion, Cuts, Scorer
-from riskframe.trees.training_sets import between
-
-# Stands for no limit on depth. It only ever stops a tree that peels off one row at a time.
-DEEPEST = 1000
-# A row's node, value and position are packed into one 63-bit sort key.
-_BITS = 21
-MAX_BRANCH_ROWS = (1 << _BITS) - 1
-
-_ROWS_PER_STEP = 40_000
-
-
-@dataclass(frozen=True)
-class TreeRule:
-    """How a tree is grown. The defaults give a single unpruned tree that tries every feature."""
-
-    criterion: Criterion
-    n_trees: int = 1
-    max_depth: int = DEEPEST
-    min_split_rows: int = 2
-    min_leaf_rows: int = 1
-    features_per_split: int | None = None
-    bootstrap: bool = False
-    seed: int = SEED
-    slot: int = 0
-
-
-class _Nodes(NamedTuple):
-    tree: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-
-
-class _BestSplits(NamedTuple):
-    """Each node's split, and the ``rows`` with its left side first. No split has ``n_left`` 0."""
-
-    rows: np.ndarray
-    n_left: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-
-
-class BranchGrower:
-    """Grows branches below ``node`` from pooled rows: features, target and copies."""
-
-    def __init__(self, rows: pa.Table, rule: TreeRule, bundle: int, node: int):
-        self.rule, self.bundle, self.node = rule, bundle, node
-        target = np.asarray(rows["target"])
-        columns = [*to_matrix(rows["features"]).T, target]
-        distinct, ranks = zip(*(np.unique(column, return_inverse=True) for column in columns))
-        self.n_features = len(columns) - 1
-        self.values = np.concatenate(distinct)
-        self.first_value = np.cumsum([0, *map(len, distinct)])
 
-        # Columns are padded to a multiple of eight, so that flags can be combined a word at a time.
-        kind = np.min_scalar_type(max(map(len, distinct)))
-        self.ranks = np.zeros((len(rows), 8 * math.ceil(len(columns) / 8)), kind)
-        self.ranks[:, : len(columns)] = np.column_stack(ranks)
-        # A shuffle delivers rows in any order; bootstrap draws need the same one every time.
-        order = np.lexsort(self.ranks.T)
-        self.ranks, self.target = self.ranks[order], target[order]
-        self.copies = np.asarray(rows["copies"])[order]
-
-    def grow(self, trees: Sequence[int]) -> Iterator[Branch]:
-        step = max(1, _ROWS_PER_STEP // len(self.copies))
-        for start in range(0, len(trees), step):
-            part = trees[start : start + step]
-            randoms = [np.random.default_rng([self.rule.seed, tree, self.node]) for tree in part]
-            seeds = np.array([random.bit_generator.random_raw() for random in randoms], np.uint64)
-            draws = [self.copies] * len(part)
-            if self.rule.bootstrap:
-                draws = [random.poisson(self.copies) for random in randoms]
-            if np.any(draws):
-                yield from self._grow_together(part, seeds, np.array(draws))
-
-    def _grow_together(
-        self, trees: Sequence[int], seeds: np.ndarray, draws: np.ndarray
-    ) -> Iterator[Branch]:
-        """Grow a tree for each row of ``draws``, which says how often each row is drawn for it."""
-        tree_of_row, source = np.nonzero(draws)
-        ranks, target, copies = self.ranks[source], self.target[source], draws[draws > 0]
-        scorer = self.rule.criterion.scorer(target, copies)
-        fewest_to_split = max(self.rule.min_split_rows, 2 * self.rule.min_leaf_rows)
-
-        # The nodes of the current level, and their rows laid out node after node.
-        tree, sizes = np.unique(tree_of_row, return_counts=True)
-        seeds, rows, depth = seeds[tree], np.arange(len(source)), self.node.bit_length() - 1
-        node_of_row, n_nodes, levels = np.empty_like(rows), 0, []
-        while len(sizes):
-            node_of_row[rows] = np.repeat(np.arange(n_nodes, n_nodes + len(sizes)), sizes)
-            n_nodes += len(sizes)
-            level = _Nodes(tree, np.full(len(sizes), LEAF), *np.zeros((2, len(sizes))))
-            levels.append(level)
-
-            starts = np.cumsum(sizes) - sizes
-            varies = _varying_columns(ranks.take(rows, axis=0), starts)
-            is_large = np.add.reduceat(copies[rows], starts) >= fewest_to_split
-            is_open = varies[:, self.n_features] & is_large
-            if depth >= self.rule.max_depth or not is_open.any():
-                break
-            nodes = np.flatnonzero(is_open)
-            rows, sizes = rows[np.repeat(is_open, sizes)], sizes[nodes]
-            tried = self._features_to_try(varies[nodes, : self.n_features], seeds[nodes])
-            best = self._best_splits(ranks, scorer, rows, sizes, tried)
-
-            splits = best.n_left > 0
-            nodes = nodes[splits]
-            level.feature[nodes], level.gain[nodes] = best.feature[splits], best.gain[splits]
-            level.threshold[nodes] = best.threshold[splits]
-            rows = best.rows[np.repeat(splits, sizes)]
-            sizes = np.column_stack([best.n_left, sizes - best.n_left])[splits].ravel()
-            seeds = scramble(seeds[nodes, None] - np.array([1, 2], np.uint64)).ravel()
-            tree, depth = np.repeat(tree[nodes], 2), depth + 1
-
-        nodes = _Nodes(*map(np.concatenate, zip(*levels)))
-        leaf_of_row = (np.cumsum(nodes.feature == LEAF) - 1)[node_of_row]
-        leaf_values = self.rule.criterion.leaf_values(leaf_of_row, target, copies)
-        for index in levels[0].tree:
-            yield self._branch(trees[index], nodes, nodes.tree == index, leaf_values)
-
-    def _branch(
-        self, tree_no: int, nodes: _Nodes, is_own: np.ndarray, leaf_values: np.ndarray
-    ) -> Branch:
-        is_leaf = nodes.feature == LEAF
-        splits = is_own & ~is_leaf
-        return Branch(
-            self.bundle,
-            tree_no,
-            self.node,
-            self.rule.slot,
-            nodes.feature[is_own],
-            nodes.threshold[splits],
-            leaf_values[is_own[is_leaf]].ravel(),
-            np.bincount(nodes.feature[splits], nodes.gain[splits], self.n_features),
+from riskframe.trees.bins import Bins
+from riskframe.trees.branches import LEAF, Shape
+from riskframe.trees.rule import Attempt, BestSplits, TreeRule, varying_columns
+
+
+def grow_branches(
+    rule: TreeRule,
+    bins: Bins,
+    binned: np.ndarray,
+    sizes: np.ndarray,
+    seeds: np.ndarray,
+    depths: np.ndarray,
+) -> Iterator[Shape]:
+    """The branch below each of some nodes, whose ``binned`` rows lie node after node.
+
+    All nodes of a level, over all branches, are split by the same few array operations.
+    """
+    cells, target, copies = (binned[name].copy() for name in ("cells", "target", "copies"))
+    scorer = rule.criterion.scorer(*rule.criterion.amounts(target, copies), copies)
+    branch, rows = np.arange(len(sizes)), np.arange(len(binned))
+    node_of_row, n_nodes, levels = np.empty_like(rows), 0, []
+    while len(sizes):
+        node_of_row[rows] = np.repeat(np.arange(n_nodes, n_nodes + len(sizes)), sizes)
+        n_nodes += len(sizes)
+        level = BestSplits(*np.full((2, len(sizes)), -1), np.zeros(len(sizes)))
+        starts, own = np.cumsum(sizes) - sizes, target[rows]
+        is_mixed = np.logical_or.reduceat(own != np.repeat(own[starts], sizes), starts)
+        depth = depths[branch] + len(levels)
+        levels.append((branch, *level))
+        is_open = rule.may_split(is_mixed, np.add.reduceat(copies[rows], starts), depth)
+        if not is_open.any():
+            break
+
+        nodes = np.flatnonzero(is_open)
+        rows, sizes = rows[np.repeat(is_open, sizes)], sizes[nodes]
+        varies = varying_columns(cells, rows, np.cumsum(sizes) - sizes)
+        attempts = (
+            Attempt(rows, _cells_for(cells, rows, sizes, features), sizes)
+            for features in rule.features_to_try(varies, seeds[nodes])
         )
-
-    def _features_to_try(self, varies: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """A row per attempt and a column per node: features in turn, the varying ones first."""
-        if self.rule.features_per_split is None:
-            return np.argsort(~varies, kind="stable")[:, : max(1, varies.sum(1).max())].T
-        lots = scramble(seeds[:, None] + np.arange(self.n_features, dtype=np.uint64))
-        return np.argsort(~(lots * varies))[:, : self.rule.features_per_split].T
-
-    def _best_splits(
-        self,
-        ranks: np.ndarray,
-        scorer: Scorer,
-        rows: np.ndarray,
-        sizes: np.ndarray,
-        tried: np.ndarray,
-    ) -> _BestSplits:
-        """Sort every node's rows by each ``tried`` feature in turn, and keep the purest cut."""
-        nodes, ends = np.arange(len(sizes)), np.cumsum(sizes)
-        node, starts = np.repeat(nodes, sizes), ends - sizes
-        row_start, node_and_row = rows * ranks.shape[1], node << 2 * _BITS | rows
-
-        best = np.full(len(sizes), -np.inf)
-        best_attempt, first_right = np.zeros_like(sizes), starts.copy()
-        keys = np.empty((len(tried), len(rows)), np.int64)
-        for attempt, key in enumerate(keys):
-            key[:] = ranks.ravel()[row_start + tried[attempt][node]]
-            key <<= _BITS
-            key |= node_and_row
-            key.sort()
-            is_gap = (key[1:] ^ key[:-1]) > MAX_BRANCH_ROWS
-            is_gap[starts[1:] - 1] = False
-            last_left = np.flatnonzero(is_gap)
-            owner = node[last_left]
-            in_order = key & MAX_BRANCH_ROWS
-            purity = scorer(Cuts(in_order, starts, owner, last_left, self.rule.min_leaf_rows))
-            so_far = best.copy()
-            np.maximum.at(best, owner, purity)
-            # Reversed, so that the lowest of equally good thresholds is written last.
-            won = np.flatnonzero(purity == np.where(best > so_far, best, np.nan)[owner])[::-1]
-            best_attempt[owner[won]], first_right[owner[won]] = attempt, last_left[won] + 1
-
-        key = keys.ravel()[(best_attempt * len(rows))[node] + np.arange(len(rows))]
-        feature = tried[best_attempt, nodes]
-        below, above = (
-            self.values[self.first_value[feature] + (key[place] >> _BITS & MAX_BRANCH_ROWS)]
-            for place in (np.maximum(first_right - 1, starts), first_right)
-        )
-        gain = np.maximum(best - scorer(Cuts(rows, starts, nodes, ends - 1)), 0)
-        n_left = first_right - starts
-        return _BestSplits(key & MAX_BRANCH_ROWS, n_left, feature, between(below, above), gain)
-
-
-def _varying_columns(ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each node and column, whether the node's rows differ in it."""
-    changes = np.empty(ranks.shape, bool)
-    np.not_equal(ranks[1:], ranks[:-1], out=changes[1:])
-    changes[starts] = False
-    return np.bitwise_or.reduceat(changes.view(np.uint64), starts).view(bool)
+        best = rule.best_splits(scorer, attempts, len(nodes))
+        level.below[nodes], level.above[nodes], level.gain[nodes] = best
+
+        splits = best.below >= 0
+        rows, sizes, below = rows[np.repeat(splits, sizes)], sizes[splits], best.below[splits]
+        goes_right = _cells_for(cells, rows, sizes, bins.feature[below]) > np.repeat(below, sizes)
+        child = np.repeat(2 * np.arange(len(sizes)), sizes) + goes_right
+        rows, sizes = np.sort(child << 32 | rows) & 0xFFFFFFFF, np.bincount(child)
+        seeds, branch = rule.child_seeds(seeds[nodes[splits]]), np.repeat(branch[nodes[splits]], 2)
+
+    branch, below, above, gain = map(np.concatenate, zip(*levels))
+    leaf_no = np.cumsum(below < 0) - 1
+    values = rule.criterion.leaf_values(leaf_no[node_of_row], target, copies)
+    feature, threshold = np.where(below < 0, LEAF, bins.feature[below]), bins.threshold(below, above)
+    for nodes in np.split(np.argsort(branch, kind="stable"), np.cumsum(np.bincount(branch))[:-1]):
+        splits, leaves = nodes[below[nodes] >= 0], nodes[below[nodes] < 0]
+        gains = np.bincount(feature[splits], gain[splits], cells.shape[1])
+        yield Shape(feature[nodes], threshold[splits], values[leaf_no[leaves]].ravel(), gains)
+
+
+def _cells_for(
+    cells: np.ndarray, rows: np.ndarray, sizes: np.ndarray, features: np.ndarray
+) -> np.ndarray:
+    """Each row's cell for the feature of its node."""
+    return cells.ravel()[rows * cells.shape[1] + np.repeat(features, sizes)]

@@ -1,11 +1,11 @@
 """The stored form of trees, and its use inside a task.
 
 A *branch* is a tree, or the part of one below some node, small enough for one task. It is stored
-as one row, with its nodes in level order: the children of the n-th split are nodes 2n + 1 and
-2n + 2. A row goes left if its value is at most the threshold.
+as one row together with the path that leads to it, so any set of branches can be applied without
+the others. A row goes left if its value is at most the threshold.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,55 +14,97 @@ import pyarrow.compute as pc
 
 from riskframe.functions.vectors import to_lists
 
-ROOT = 1
 LEAF = -1
 
-BRANCH_SCHEMA = """bundle int, tree_no int, node bigint, slot int, feature array<smallint>,
-    threshold array<double>, leaf_values array<double>, gain array<double>"""
+BRANCH_SCHEMA = """model int, bundle int, tree_no int, slot int,
+    path_feature array<smallint>, path_threshold array<double>, path_side array<smallint>,
+    feature array<smallint>, threshold array<double>, leaf_values array<double>,
+    gain array<double>"""
 
 _VALUE_GRID = float(1 << 30)
 _WALKS_PER_STEP = 1 << 15
 
 
+class Path(NamedTuple):
+    """The splits from a tree's root to a branch, and the side taken at each: 1 is right."""
+
+    path_feature: np.ndarray = np.zeros(0)
+    path_threshold: np.ndarray = np.zeros(0)
+    path_side: np.ndarray = np.zeros(0)
+
+
+class Shape(NamedTuple):
+    """A branch's nodes in level order: the children of the n-th split are 2n + 1 and 2n + 2.
+
+    ``feature`` has an entry per node, ``threshold`` one per split and ``gain`` one per feature.
+    ``leaf_values`` has the same number of entries for each leaf.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf_values: np.ndarray
+    gain: np.ndarray
+
+
 class Branch(NamedTuple):
     """One row of ``BRANCH_SCHEMA``.
 
-    Trees of one ``bundle`` are applied by the same task. ``node`` numbers the branch's top node
-    in its tree, in which node n has the children 2n and 2n + 1. ``feature`` has an entry per node,
-    ``threshold`` one per split and ``gain`` one per feature. ``leaf_values`` has the same number
-    of entries for each leaf, which add to a row's totals from position ``slot`` on.
+    Branches of one ``bundle`` belong to one ``model`` and fit one task together. A leaf's values
+    add to a row's totals from position ``slot`` on.
     """
 
+    model: int
     bundle: int
     tree_no: int
-    node: int
     slot: int
-    feature: np.ndarray
-    threshold: np.ndarray
-    leaf_values: np.ndarray
-    gain: np.ndarray
+    path: Path
+    shape: Shape
 
 
 def to_table(branches: Iterable[Branch]) -> pa.Table:
-    kinds = (np.int32, np.int32, np.int64, np.int32, np.int16, float, float, float)
-    columns = list(zip(*branches)) or [()] * len(kinds)
-    scalars = [np.array(values, kind) for values, kind in zip(columns[:4], kinds)]
+    names = (*Branch._fields[:4], *Path._fields, *Shape._fields)
+    columns = list(zip(*((*b[:4], *b.path, *b.shape) for b in branches))) or [()] * len(names)
+    kinds = (np.int16, float, np.int16, np.int16, float, float, float)
     lists = [
         to_lists(np.concatenate([[], *values]).astype(kind), [len(value) for value in values])
-        for values, kind in zip(columns[4:], kinds[4:])
+        for values, kind in zip(columns[4:], kinds)
     ]
-    return pa.table(scalars + lists, names=Branch._fields)
+    return pa.table([np.array(values, np.int32) for values in columns[:4]] + lists, names=names)
 
 
 def on_grid(values: np.ndarray) -> np.ndarray:
-    """Leaf values as multiples of 2**-30. Their sums are exact, and so equal in any order."""
+    """Values as multiples of 2**-30. Their sums are exact, and so equal in any order."""
     return np.rint(values * _VALUE_GRID) / _VALUE_GRID
 
 
+def _join_paths(branches: pa.Table, tops: np.ndarray, nowhere: int) -> tuple[dict, list[tuple]]:
+    """Rebuild the nodes above the branches, numbered from ``nowhere``, which is a leaf of zeros.
+
+    Returns each tree's root by (model, tree_no, slot), and each node's feature, threshold and left
+    child. A node with an infinite threshold only passes rows on, to a branch or to nowhere.
+    """
+    dead_end = (0, np.inf, nowhere)
+    roots, nodes = {}, [dead_end]
+    columns = (branches[name].to_pylist() for name in ("model", "tree_no", "slot", *Path._fields))
+    for top, model, tree_no, slot, *path in zip(tops.tolist(), *columns):
+        if (model, tree_no, slot) not in roots:
+            roots[model, tree_no, slot] = nowhere + len(nodes)
+            nodes.append(dead_end)
+        place = roots[model, tree_no, slot] - nowhere
+        for feature, threshold, side in zip(*path):
+            if nodes[place] is dead_end:
+                nodes[place] = (feature, threshold, nowhere + len(nodes))
+                nodes += [dead_end, dead_end]
+            place = nodes[place][2] + side - nowhere
+        nodes[place] = (0, np.inf, top)
+    return roots, nodes
+
+
 class Walker(NamedTuple):
-    """Branches laid end to end, so that many rows can descend many of them at once."""
+    """Trees laid end to end, so that many rows can descend many of them at once."""
 
     roots: np.ndarray
+    model: np.ndarray
     tree_no: np.ndarray
     slot: np.ndarray
     feature: np.ndarray
@@ -73,6 +115,7 @@ class Walker(NamedTuple):
 
     @classmethod
     def of(cls, branches: pa.Table) -> Self:
+        """The trees of ``branches``. A row that is bound for an absent branch gets zeros."""
         feature, cuts, values = (
             np.asarray(pc.list_flatten(branches[name]))
             for name in ("feature", "threshold", "leaf_values")
@@ -81,32 +124,38 @@ class Walker(NamedTuple):
         splits = feature != LEAF
         threshold = np.full(len(feature), np.inf)
         threshold[splits] = cuts
-        # Every branch has two nodes per split, plus its root. A leaf leads back to itself.
+        # Every branch has two nodes per split, plus its top. A leaf leads back to itself.
         first_child = 2 * np.cumsum(splits) - 1 + np.repeat(np.arange(len(sizes)), sizes)
+        left = np.where(splits, first_child, np.arange(len(feature)))
         n_leaves = len(feature) - len(cuts)
+        values = values.reshape(n_leaves, len(values) // max(n_leaves, 1))
+
+        roots, upper = _join_paths(branches, np.cumsum(sizes) - sizes, len(feature))
+        lower = np.maximum(feature, 0), threshold, left
         return cls(
-            roots=np.cumsum(sizes) - sizes,
-            tree_no=np.asarray(branches["tree_no"]),
-            slot=np.asarray(branches["slot"]),
-            feature=np.maximum(feature, 0),
-            threshold=threshold,
-            left=np.where(splits, first_child, np.arange(len(feature))),
-            leaf_no=np.cumsum(~splits, dtype=np.int32) - 1,
-            leaf_values=values.reshape(n_leaves, len(values) // max(n_leaves, 1)),
+            np.array(list(roots.values()), int),
+            *np.array(list(roots), int).reshape(-1, 3).T,
+            *(np.append(own, np.array(more, own.dtype)) for own, more in zip(lower, zip(*upper))),
+            leaf_no=np.append(np.cumsum(~splits) - 1, [n_leaves] * len(upper)).astype(np.int32),
+            leaf_values=np.pad(values, [(0, 1), (0, 0)]),
         )
 
+    def reach(self, features: np.ndarray, trees: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each of ``trees``, its slot and the values of the leaf that each row reaches."""
+        step = max(1, _WALKS_PER_STEP // len(features))
+        for start in range(0, len(trees), step):
+            part = trees[start : start + step]
+            reached = self.leaf_values.take(self._leaves(features, self.roots[part]), axis=0)
+            yield from zip(self.slot[part], reached)
+
     def totals(
-        self, features: np.ndarray, width: int, branches: Sequence[int] | None = None
+        self, features: np.ndarray, width: int, trees: np.ndarray | None = None
     ) -> np.ndarray:
-        """Per row, the sum of the leaf values that it reaches in ``branches``, or in all."""
-        branches = np.arange(len(self.roots)) if branches is None else branches
+        """Per row, the sum of the leaf values that it reaches in ``trees``, or in all."""
+        trees = np.arange(len(self.roots)) if trees is None else trees
         totals = np.zeros((len(features), width))
-        step = max(1, _WALKS_PER_STEP // len(features))
-        for start in range(0, len(branches), step):
-            part = branches[start : start + step]
-            reached = self.leaf_values.take(self._leaves(features, self.roots[part]), axis=0)
-            for slot, values in zip(self.slot[part], reached):
-                totals[:, slot : slot + values.shape[1]] += values
+        for slot, values in self.reach(features, trees):
+            totals[:, slot : slot + values.shape[1]] += values
         return totals
 
     def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -115,7 +164,7 @@ class Walker(NamedTuple):
         row_start = np.tile(np.arange(0, features.size, features.shape[1]), len(roots))
         walk, end = np.arange(len(node)), np.empty_like(node)
         while len(node):
-            for _ in range(3):
+            for _ in range(4):
                 goes_right = values[row_start + self.feature[node]] > self.threshold[node]
                 node = self.left[node] + goes_right
             end[walk] = node

@@ -3,19 +3,17 @@
 Each row adds an *amount* to one *channel*, and has a *weight*. The purity of a set of rows is the
 sum of its squared channel totals over its weight, and a split is as good as the purity of its two
 sides together. With a channel per class that is the Gini criterion; with the target as the amount
-of a single channel it is least squares. Each criterion states this twice: as columns, for nodes
-that Spark splits, and on arrays, for nodes that a task splits.
+of a single channel it is least squares. Amounts are whole numbers, so a split
+scores exactly the same from single rows as from sums that were formed anywhere and in any order.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from riskframe.functions.literals import array_of
 from riskframe.trees.branches import on_grid
 
 _TINY = np.finfo(float).tiny
@@ -66,16 +64,17 @@ class ClassShares:
     def width(self) -> int:
         return len(self.weights)
 
-    def columns(self) -> dict[str, Column]:
-        weight = F.col("copies") * F.get(array_of(self.weights, "double"), "target")
-        return {"channel": F.col("target"), "amount": weight, "weight": weight}
+    def amounts(self, target: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's channel and amount."""
+        return target.astype(np.int64), copies
 
-    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
+    def scorer(self, channel: np.ndarray, amounts: np.ndarray, copies: np.ndarray) -> Scorer:
         # As many class counts as fit share one integer, and so one running sum.
         bits = int(copies.sum()).bit_length()
         mask = (1 << bits) - 1
         word, place = np.divmod(np.arange(self.width), 63 // bits)
-        packed = [(copies << bits * place[target]) * (word[target] == w) for w in np.unique(word)]
+        shifted = amounts << bits * place[channel]
+        packed = [shifted * (word[channel] == number) for number in np.unique(word)]
 
         def purity(cuts: Cuts) -> np.ndarray:
             sums = [cuts.sides(counts[cuts.rows]) for counts in packed]
@@ -91,7 +90,8 @@ class ClassShares:
         return purity
 
     def leaf_values(self, leaf: np.ndarray, target: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        counts = np.bincount(leaf * self.width + target, copies, (leaf.max() + 1) * self.width)
+        places = leaf * self.width + target.astype(np.int64)
+        counts = np.bincount(places, copies, (leaf.max() + 1) * self.width)
         amounts = counts.reshape(-1, self.width) * self.weights
         return on_grid(amounts / amounts.sum(1, keepdims=True))
 
@@ -110,19 +110,26 @@ class _CommonestValue:
         return values[pair_code[commonest_first[firsts]], None]
 
 
+@dataclass(frozen=True)
 class Quantity(_CommonestValue):
-    """Least-squares splits of a numeric target."""
+    """Least-squares splits of a numeric target, which is summed in whole multiples of ``unit``."""
+
+    unit: float = 1.0
 
-    def columns(self) -> dict[str, Column]:
-        weight = F.col("copies").cast("double")
-        return {"channel": F.lit(0), "amount": weight * F.col("target"), "weight": weight}
+    @classmethod
+    def for_total(cls, magnitude: float) -> Self:
+        """With the finest unit in which targets that add up to ``magnitude`` can be summed."""
+        return cls(math.ldexp(1, math.frexp(magnitude)[1] - 58))
 
-    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
-        amounts = (target - np.median(target)) * copies
+    def amounts(self, target: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.zeros_like(copies), np.rint(target / self.unit).astype(np.int64) * copies
 
+    def scorer(self, channel: np.ndarray, amounts: np.ndarray, copies: np.ndarray) -> Scorer:
         def purity(cuts: Cuts) -> np.ndarray:
-            weight = cuts.sides(copies[cuts.rows])
-            return cuts.purity(cuts.sides(amounts[cuts.rows]) ** 2, weight, weight)
+            # Measured from the node's mean, so that a large offset costs no precision.
+            weight, sums = cuts.sides(copies[cuts.rows]), cuts.sides(amounts[cuts.rows])
+            centred = (sums - weight * (sums.sum(0) / weight.sum(0))) * self.unit
+            return cuts.purity(centred**2, weight, weight)
 
         return purity
 
@@ -130,13 +137,15 @@ class Quantity(_CommonestValue):
 class Category(_CommonestValue):
     """Gini splits over any number of classes, at a cost that does not depend on that number."""
 
-    def columns(self) -> dict[str, Column]:
-        weight = F.col("copies").cast("double")
-        return {"channel": F.col("target"), "amount": weight, "weight": weight}
+    def amounts(self, target: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return target.astype(np.int64), copies
 
-    def scorer(self, target: np.ndarray, copies: np.ndarray) -> Scorer:
-        classes, code = np.unique(target, return_inverse=True)
+    def scorer(self, channel: np.ndarray, amounts: np.ndarray, copies: np.ndarray) -> Scorer:
+        classes, code = np.unique(channel, return_inverse=True)
         code = code.astype(np.min_scalar_type(len(classes)))
+        if copies.sum() >= 1 << 31:
+            # Their squares would overflow 64 bits.
+            copies = copies.astype(np.longdouble)
 
         def purity(cuts: Cuts) -> np.ndarray:
             # A row that joins a side changes only its own class's square there, by an amount that
@@ -156,7 +165,8 @@ class Category(_CommonestValue):
             squares = np.array([cuts.sides(to_left)[0], cuts.sides(to_right)[1]])
             weight = cuts.sides(own_copies)
             # Among countless classes many cuts tie. The most even one keeps the tree shallow.
-            return cuts.purity(squares, weight, weight) + _TIE_BREAK * np.minimum(*weight)
+            evenness = _TIE_BREAK * np.minimum(*weight)
+            return np.asarray(cuts.purity(squares, weight, weight) + evenness, float)
 
         return purity
 

@@ -1,157 +1,149 @@
-"""Splitting the nodes whose rows are too many for one task, with aggregations and joins.
+"""The upper nodes of trees, which Spark splits by aggregating over all blocks of rows.
 
-Each level takes two passes over the rows, for all trees at once: one finds the crowded nodes and
-the range of each feature in them, and one builds their histograms. Both combine on the map side,
-so a node that holds most of the rows is no hot key. Bins are laid anew over each node's own
-range, and so grow finer on the way down.
+A level takes one pass for all trees at once. Each task sends its rows down the crowns and tallies
+them by node; the tallies are shuffled by node and added up; and each node's split is chosen from
+their sum. A node that holds most of the rows is thus no hot key.
 """
 
-from dataclasses import replace
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
 from pyspark.sql import functions as F
 
-from riskframe.cluster import materialize
-from riskframe.functions.draws import random_bits
-from riskframe.operators.joins import Measured, lookup_join, measure
-from riskframe.trees.branch_growth import TreeRule
-from riskframe.trees.ensemble import MAX_CHAINED_LEVELS, NODE, descend
-
-_BINS_PER_NODE = 1024
-# Node numbers double with each level and must fit a bigint.
-_MAX_LEVELS = 62
-
-
-def grow_crown(
-    placed: DataFrame, rule: TreeRule, n_features: int, max_rows: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Split nodes until none has more than ``max_rows`` rows.
-
-    ``placed`` has bundle, node, features, target and copies, with a bundle for each tree. Returns
-    the splits of each level, and the rows at the nodes where their branches begin.
-    """
-    levels, dead_ends, settled = [], [], []
-    rule = replace(rule, max_depth=min(rule.max_depth, _MAX_LEVELS))
-    for depth in range(rule.max_depth + 1):
-        frontier = placed.where(f"node >= {1 << depth}")
-        if depth and depth % MAX_CHAINED_LEVELS == 0:
-            settled.append(placed.where(f"node < {1 << depth}"))
-            placed = frontier = materialize(frontier)
-        crowded = measure(_crowded_nodes(frontier, rule, n_features, max_rows, depth))
-        if crowded.n_rows == 0:
-            break
-        splits = measure(_best_splits(_histograms(frontier, crowded, rule), rule))
-        if splits.n_rows < crowded.n_rows:
-            dead_ends.append(crowded.rows.select(*NODE).join(splits.rows, list(NODE), "left_anti"))
-        levels.append(splits.rows.withColumn("depth", F.lit(depth)))
-        placed = descend(placed, splits)
-    placed = reduce(DataFrame.union, settled, placed)
-    if dead_ends:
-        placed = _condense(placed, measure(reduce(DataFrame.union, dead_ends)), rule, n_features)
-    return levels, placed
-
-
-def _crowded_nodes(
-    placed: DataFrame, rule: TreeRule, n_features: int, max_rows: int, depth: int
-) -> DataFrame:
-    """The nodes with too many rows, each with the features to try there and their finite ranges."""
-    ranges = ", ".join(
-        f"""struct({i} AS feature, min(features[{i}]) < max(features[{i}]) AS varies,
-            min(nullif(features[{i}], double('-Infinity'))) AS low, max(features[{i}]) AS high)"""
-        for i in range(n_features)
-    )
-    may_split = f"min(target) < max(target) AND sum(copies) >= {rule.min_split_rows}"
-    varying = F.filter("ranges", lambda span: span.varies & F.col("may_split"))
-
-    def with_lot(span: Column) -> Column:
-        return F.struct(random_bits(rule.seed, "features", *NODE, span.feature), span.alias("span"))
-
-    shuffled = F.sort_array(F.transform(varying, with_lot))["span"]
-    tried = F.slice(shuffled, 1, rule.features_per_split or n_features)
-    return (
-        placed.groupBy(*NODE)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"{depth < rule.max_depth} AND {may_split} AS may_split"),
-            F.expr(f"array({ranges}) AS ranges"),
-        )
-        .where(f"n_rows > {max_rows}")
-        .select(*NODE, tried.alias("tried"))
-    )
-
-
-def _histograms(placed: DataFrame, crowded: Measured, rule: TreeRule) -> DataFrame:
-    """Sums per node, feature, bin and channel. Missing values, at minus infinity, have bin -1."""
-    bin_no = f"if(value < low, -1, coalesce(width_bucket(value, low, high, {_BINS_PER_NODE}), 0))"
-    return (
-        lookup_join(placed, crowded, NODE)
-        .withColumns(rule.criterion.columns())
-        .selectExpr("*", "inline(tried)")
-        .withColumn("value", F.expr("features[feature]"))
-        .groupBy(*NODE, "feature", F.expr(f"{bin_no} AS bin_no"), "channel")
-        .agg(*_sums("amount", "weight", "copies"), *_bounds("value", "value"))
-    )
-
-
-def _best_splits(histograms: DataFrame, rule: TreeRule) -> DataFrame:
-    """Each node's best split: feature, threshold and gain.
-
-    Channels may be countless, so each works out what a bin adds to its own square on either side.
-    No window is longer than the number of bins.
-    """
-    column = [*NODE, "feature"]
-    channel = Window.partitionBy(*column, "channel").orderBy("bin_no")
-    amount = F.col("amount")
-    up_to = F.sum(amount).over(channel)
-    after = F.sum(amount).over(Window.partitionBy(*column, "channel")) - up_to
-    bins = (
-        histograms.withColumns(
-            {"to_left": amount * (2 * up_to - amount), "to_right": amount * (2 * after + amount)}
-        )
-        .groupBy(*column, "bin_no")
-        .agg(*_sums("to_left", "to_right", "weight", "copies"), *_bounds("lowest", "highest"))
-    )
-
-    whole = Window.partitionBy(*column)
-    in_order = whole.orderBy("bin_no")
-    sides = {"above": F.lead("lowest").over(in_order)}
-    for name in ("to_left", "to_right", "weight", "copies"):
-        sides[f"left_{name}"] = F.sum(name).over(in_order)
-        sides[f"all_{name}"] = F.sum(name).over(whole)
-    gain = """greatest(0D, left_to_left / left_weight - all_to_left / all_weight
-        + try_divide(all_to_right - left_to_right, all_weight - left_weight))"""
-    middle = "highest / 2 + above / 2"
-    # Single precision hides the dependence of a gain on the order of the rows.
-    merit = "struct(float(gain), smaller_side, -feature, -threshold)"
-    return (
-        bins.withColumns(sides)
-        .selectExpr("*", "least(left_copies, all_copies - left_copies) AS smaller_side")
-        .where(f"smaller_side >= {rule.min_leaf_rows}")
-        .selectExpr("*", f"if({middle} < above, {middle}, highest) AS threshold", f"{gain} AS gain")
-        .groupBy(*NODE)
-        .agg(F.expr(f"max_by(struct(feature, threshold, gain), {merit}) AS best"))
-        .select(*NODE, "best.*")
-    )
-
-
-def _condense(placed: DataFrame, leaves: Measured, rule: TreeRule, n_features: int) -> DataFrame:
-    """Reduce crowded nodes that cannot be split to the few target counts that decide their leaf."""
-    commonest_first = Window.partitionBy(*NODE).orderBy(F.desc("copies"), "target")
-    counts = (
-        lookup_join(placed, leaves, NODE, "left_semi")
-        .groupBy(*NODE, "target")
-        .agg(*_sums("copies"))
-        .withColumn("place", F.row_number().over(commonest_first))
-        .where(f"place <= {rule.criterion.width}")
-        .selectExpr("* EXCEPT (place)", f"array_repeat(0D, {n_features}) AS features")
-    )
-    return lookup_join(placed, leaves, NODE, "left_anti").unionByName(counts)
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
-def _bounds(low: str, high: str) -> tuple[Column, Column]:
-    return F.min(low).alias("lowest"), F.max(high).alias("highest")
+from riskframe.cluster import task_slots
+from riskframe.trees import parcels, tallies
+from riskframe.trees.branches import Path
+from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, Grouped
+from riskframe.trees.rule import TreeRule
+from riskframe.trees.training_sets import BinnedSets
+
+# These levels are split by Spark however few the rows are.
+MIN_LEVELS = 2
+NODE = np.dtype(
+    [
+        *((name, "i4") for name in ("model", "tree_no", "depth", "parent", "left", "feature")),
+        *(("below", "i4"), ("above", "i4"), ("n_rows", "i8"), ("gain", "f8"), ("seed", "u8")),
+    ]
+)
+
+_PAIRS_PER_STEP = 40_000
+_TALLIES_PER_STEP = 100_000
+_TALLIES_PER_TASK = 20_000_000
+_BEYOND_ALL_CELLS = np.iinfo(np.int32).max
+
+Fit = tuple[int, TreeRule]
+
+
+class Crown:
+    """The upper ``nodes`` of some trees, level after level. An unsplit node is its own ``left``."""
+
+    def __init__(self, sets: BinnedSets, fits: Sequence[Fit], trees: Sequence[tuple[int, int]]):
+        """Plant the roots of ``trees``, each given by the number of its fit and its own."""
+        self.fits, self.bins, self.row_type = fits, sets.bins, sets.row_type
+        self.nodes = roots = np.zeros(len(trees), NODE)
+        roots["model"], roots["tree_no"] = np.transpose(trees)
+        roots["parent"], roots["left"], roots["below"] = -1, np.arange(len(trees)), _BEYOND_ALL_CELLS
+        self._roots = {m: np.flatnonzero(roots["model"] == m) for m in np.unique(roots["model"])}
+        for model, own in self._roots.items():
+            roots["seed"][own] = fits[model][1].root_seeds(roots["tree_no"][own])
+
+    def route(self, blocks: Batches, is_wanted: np.ndarray) -> Iterator[tuple[int, int, Grouped]]:
+        """Each block's sender, a model, and the rows that its trees draw, by their wanted node."""
+        feature, below, left = (self.nodes[name].copy() for name in ("feature", "below", "left"))
+        for set_no, sender, rows in parcels.each_parcel(blocks, self.row_type):
+            cells = np.ascontiguousarray(rows["cells"])
+            for model, roots in self._lots_of_roots(set_no, len(rows)):
+                draws = self.fits[model][1].draw(rows, self.nodes["seed"][roots])
+                tree, row = np.nonzero(draws)
+                node = roots[tree]
+                for _ in range(self.nodes["depth"][-1]):
+                    own_cells = cells.ravel()[row * cells.shape[1] + feature[node]]
+                    node = left[node] + (own_cells > below[node])
+                wanted = np.flatnonzero(is_wanted[node])
+                if len(wanted):
+                    wanted = np.sort(node[wanted].astype(np.int64) << 32 | wanted) & 0xFFFFFFFF
+                    drawn = rows.take(row[wanted])
+                    drawn["copies"], drawn["row_key"] = draws[tree[wanted], row[wanted]], 0
+                    yield sender, model, (node[wanted].astype(np.int64), drawn)
+
+    def _lots_of_roots(self, set_no: int, n_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+        step = max(1, _PAIRS_PER_STEP // n_rows)
+        for model, roots in self._roots.items():
+            if self.fits[model][0] == set_no:
+                yield from ((model, roots[at : at + step]) for at in range(0, len(roots), step))
+
+    def by_model(self, nodes: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, Grouped]]:
+        borders = parcels.run_starts(self.nodes["model"][nodes])
+        for own in zip(np.split(nodes, borders)[1:], np.split(records, borders)[1:]):
+            yield self.nodes["model"][own[0][0]], own
+
+    def split(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Note the sizes of ``nodes``, make those of their ``splits`` that exist; return children."""
+        self.nodes["n_rows"][nodes] = splits["n_rows"]
+        nodes, splits = nodes[splits["below"] >= 0], splits[splits["below"] >= 0]
+        numbers = len(self.nodes) + np.arange(2 * len(nodes))
+        children = self.nodes[nodes].repeat(2)
+        children["depth"] += 1
+        children["parent"], children["left"] = nodes.repeat(2), numbers
+        children["seed"] = TreeRule.child_seeds(self.nodes["seed"][nodes])
+        children["n_rows"] = np.c_[splits["n_left"], splits["n_rows"] - splits["n_left"]].ravel()
+        self.nodes["left"][nodes] = numbers[::2]
+        for name in ("below", "above", "gain"):
+            self.nodes[name][nodes] = splits[name]
+        for model, (own, cells) in self.by_model(nodes, splits["below"]):
+            self.nodes["feature"][own] = self.bins[self.fits[model][0]].feature[cells]
+        self.nodes = np.concatenate([self.nodes, children])
+        return numbers
+
+    def ends(self) -> np.ndarray:
+        """The unsplit nodes that hold rows, tree after tree."""
+        nodes = self.nodes
+        ends = np.flatnonzero((nodes["left"] == np.arange(len(nodes))) & (nodes["n_rows"] > 0))
+        return ends[np.lexsort((nodes["tree_no"][ends], nodes["model"][ends]))]
+
+    def path_to(self, end: int) -> tuple[Path, np.ndarray]:
+        """The way to a node, and per feature the gain of the splits that it lies leftmost under."""
+        way = [end]
+        while self.nodes["parent"][way[0]] >= 0:
+            way.insert(0, self.nodes["parent"][way[0]])
+        above, bins = self.nodes[way[:-1]], self.bins[self.fits[self.nodes["model"][end]][0]]
+        sides = way[1:] - above["left"]
+        is_leftmost = np.cumsum(sides[::-1])[::-1] == 0
+        gain = np.bincount(above["feature"], above["gain"] * is_leftmost, len(bins.edges))
+        return Path(above["feature"], bins.threshold(above["below"], above["above"]), sides), gain
+
+
+def grow_crown(crown: Crown, sets: BinnedSets, max_rows: int) -> None:
+    """Split the first levels, and then every node with more than ``max_rows`` rows that can be."""
+    level, depth = np.arange(len(crown.nodes)), 0
+    while len(level):
+        children, depth = crown.split(*_best_splits(crown, sets, level, depth)), depth + 1
+        level = children[(crown.nodes["n_rows"][children] > max_rows) | (depth < MIN_LEVELS)]
+
+
+def _best_splits(crown: Crown, sets: BinnedSets, level: np.ndarray, depth: int) -> Grouped:
+    """One pass. Its parcels are grouped by a node's place in ``level``."""
+
+    def count(blocks: Batches) -> Batches:
+        is_open = np.isin(np.arange(len(crown.nodes)), level)
+        for sender, model, placed in crown.route(blocks, is_open):
+            nodes, counted = tallies.tally(crown.fits[model][1], *placed, crown.nodes["seed"])
+            yield parcels.pack(np.searchsorted(level, nodes), counted, sender)
+
+    def choose(delivered: Batches) -> Batches:
+        for places, counted in parcels.whole_groups(delivered, tallies.TALLY, _TALLIES_PER_STEP):
+            for model, parts in crown.by_model(level[places], counted):
+                set_no, rule = crown.fits[model]
+                bins, seeds = crown.bins[set_no], crown.nodes["seed"]
+                yield parcels.pack(*tallies.split(rule, bins, parts, seeds, depth))
+
+    n_senders = max(sets.n_blocks.values())
+    counted = sets.blocks.mapInArrow(count, PARCEL_SCHEMA)
+    counted = parcels.thin_out(counted, n_senders, tallies.TALLY, tallies.pool)
+    per_node = min(n_senders, parcels.FAN_IN) * max(bins.n_cells for bins in sets.bins.values())
+    n_needed = math.ceil(len(level) * per_node / _TALLIES_PER_TASK)
+    n_tasks = min(len(level), max(task_slots(counted.sparkSession), n_needed))
+    delivered = parcels.deliver(counted, n_tasks, F.col("group") * n_tasks / len(level))
+    chosen = delivered.mapInArrow(choose, PARCEL_SCHEMA).toArrow()
+    return parcels.unpack(chosen.sort_by("group"), tallies.SPLIT)

@@ -1,8 +1,9 @@
-"""Fitted trees, kept as tables because unpruned trees grow with their training data."""
+"""Fitted trees, kept as a table because unpruned trees grow with their training data."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 import numpy as np
@@ -11,99 +12,93 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.cluster import materialize
-from riskframe.functions.literals import array_of
-from riskframe.functions.vectors import from_matrix, to_matrix
-from riskframe.operators.joins import Measured, cogroup_in_shards, lookup_join, measure, size_up
+from riskframe.cluster import materialize, stored
+from riskframe.functions.vectors import from_matrix, to_lists, to_matrix
+from riskframe.operators.joins import cogroup_in_shards, size_up
 from riskframe.sources.folders import read_json, write_json
-from riskframe.trees.branches import BRANCH_SCHEMA, ROOT, Walker
+from riskframe.trees.branches import BRANCH_SCHEMA, LEAF, Path, Walker
 
-NODE = ("bundle", "node")
-# Descending is cheap to repeat, so rows are only stored when the chain of joins gets this long.
-MAX_CHAINED_LEVELS = 12
+# The paths that lead rows to bundles are broadcast in lots of about this size.
+_ROUTER_BYTES = 32 << 20
 
 
-def descend(rows: DataFrame, splits: Measured) -> DataFrame:
-    """Move each row whose node is among ``splits`` to the child that its features select."""
-    child = F.expr("coalesce(2 * node + int(get(features, feature) > threshold), node)")
-    return lookup_join(rows, splits, NODE, "left").withColumn("node", child).select(*rows.columns)
+def _broadcast(branches: DataFrame) -> Broadcast:
+    """Branches that have been measured, as the fields of a ``Walker``."""
+    table = branches.toArrow().sort_by([("model", "ascending"), ("tree_no", "ascending")])
+    return branches.sparkSession.sparkContext.broadcast(tuple(Walker.of(table)))
 
 
-def share(branches: DataFrame) -> Broadcast:
-    """Broadcast branches of a known, bounded size as the fields of a ``Walker``."""
-    return branches.sparkSession.sparkContext.broadcast(tuple(Walker.of(branches.toArrow())))
+def _bundles_reached(router: Broadcast, model: Column) -> Column:
+    """Per row, the bundles that the trees of its ``model``, or of all for -1, lead it to."""
+
+    @F.arrow_udf("array<int>")
+    def route(features: pa.Array, models: pa.Array) -> pa.Array:
+        walker, matrix, models = Walker(*router.value), to_matrix(features), models.to_numpy()
+        pairs = [np.zeros(0, np.int64)]
+        for number in np.unique(models):
+            rows = np.flatnonzero(models == number)
+            trees = np.flatnonzero((walker.model == number) | (number < 0))
+            latest = np.zeros(len(rows), np.int64)
+            for _, values in walker.reach(matrix[rows], trees):
+                # Bundles rise with the trees, so a row meets each one in a single stretch.
+                is_new = values[:, 0] > latest
+                latest[is_new] = values[is_new, 0]
+                pairs.append(rows[is_new] << 32 | latest[is_new] - 1)
+        pairs = np.sort(np.concatenate(pairs))
+        return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(models)))
+
+    return route("features", model)
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """The trees of one or more models. Applying a model sums ``width`` numbers for each row.
-
-    Model m owns the bundles from ``first_bundles[m]`` up to ``first_bundles[m + 1]``. Trees that
-    were too large for one task have a bundle each, and the splits above their branches are in
-    ``crown``: bundle, node, depth, feature, threshold and gain.
-    """
+    """The trees of one or more models. Applying a model sums ``width`` numbers for each row."""
 
     branches: DataFrame
-    first_bundles: Sequence[int]
     width: int
-    crown: DataFrame | None = None
 
     def materialized(self) -> Self:
         return replace(self, branches=materialize(self.branches))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.branches.write.parquet(f"{path}/branches")
-        if self.crown is not None:
-            self.crown.write.parquet(f"{path}/crown")
-        layout = {
-            "first_bundles": list(self.first_bundles),
-            "width": self.width,
-            "has_crown": self.crown is not None,
-        }
-        write_json(spark, f"{path}/layout.json", layout)
+        write_json(spark, f"{path}/layout.json", {"width": self.width})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        layout = read_json(spark, f"{path}/layout.json")
         branches = spark.read.schema(BRANCH_SCHEMA).parquet(f"{path}/branches")
-        crown = spark.read.parquet(f"{path}/crown") if layout["has_crown"] else None
-        return cls(branches, layout["first_bundles"], layout["width"], crown)
+        return cls(branches, **read_json(spark, f"{path}/layout.json"))
+
+    @cached_property
+    def shared_walker(self) -> Broadcast | None:
+        """The trees as a broadcast, if they are measured to be within its limit."""
+        return _broadcast(self.branches) if size_up(self.branches).is_small else None
 
     def with_totals(
         self, rows: DataFrame, keys: Sequence[str], model: Column | None = None
     ) -> DataFrame:
         """Add ``totals``: the sum of the leaf values that each row's ``features`` reach.
 
-        ``keys`` identify a row. Where there are several models, ``model`` says which one a row is
-        for. A single small model goes to the rows; otherwise the rows go to the branches.
+        ``keys`` identify a row. ``model`` says which model a row is for; without it, all apply.
+        Trees that are small and for all rows go to the rows. Otherwise they are applied bundle by
+        bundle, and a row goes once to each bundle that it needs, however many trees that holds.
         """
-        if model is None and self._shared_walker is not None:
+        if model is None and self.shared_walker is not None:
             return rows.withColumn("totals", self._walk_in_place())
-        return self._walk_at_branches(materialize(rows), keys, F.lit(0) if model is None else model)
+        return self._walk_by_bundle(stored(rows), keys, F.lit(-1) if model is None else model)
 
     def gains(self) -> DataFrame:
         """The decrease of impurity due to each feature, in parts: tree_no, feature and gain."""
-        gains = self.branches.selectExpr("tree_no", "posexplode(gain) AS (feature, gain)")
-        if self.crown is None:
-            return gains
-        return gains.union(self.crown.selectExpr("bundle AS tree_no", "feature", "gain"))
+        return self.branches.selectExpr("tree_no", "posexplode(gain) AS (feature, gain)")
 
-    @cached_property
-    def _shared_walker(self) -> Broadcast | None:
-        if self.crown is not None or not size_up(self.branches).is_small:
-            return None
-        return share(self.branches)
-
-    @cached_property
-    def _crown_levels(self) -> list[Measured]:
-        if self.crown is None:
-            return []
-        n_levels = self.crown.selectExpr("coalesce(max(depth) + 1, 0)").first()[0]
-        splits = self.crown.select(*NODE, "feature", "threshold")
-        return [measure(splits.where(f"depth = {depth}")) for depth in range(n_levels)]
+    def tested_features(self) -> DataFrame:
+        """A row for every split, with its feature. One above the branches counts at the leftmost."""
+        n_own = "array_position(reverse(array_prepend(path_side, 1S)), 1S) - 1"
+        own = f"concat(feature, slice(reverse(path_feature), 1, int({n_own})))"
+        return self.branches.selectExpr(f"explode({own}) AS feature").where(f"feature != {LEAF}")
 
     def _walk_in_place(self) -> Column:
-        shared, width = self._shared_walker, self.width
+        shared, width = self.shared_walker, self.width
 
         @F.arrow_udf("array<double>")
         def walk(features: pa.Array) -> pa.Array:
@@ -111,20 +106,31 @@ class TreeEnsemble:
 
         return walk("features")
 
-    def _walk_at_branches(self, rows: DataFrame, keys: Sequence[str], model: Column) -> DataFrame:
+    @cached_property
+    def _routers(self) -> list[Broadcast]:
+        """The trees with each branch cut down to one leaf, which holds its bundle plus one."""
+        stubs = self.branches.selectExpr(
+            "model",
+            "bundle",
+            "tree_no",
+            "0 AS slot",
+            *Path._fields,
+            f"array({LEAF}S) AS feature",
+            "array_repeat(0D, 0) AS threshold",
+            "array(bundle + 1D) AS leaf_values",
+        )
+        # Of the whole trees in a bundle, one is enough to lead every row there.
+        whole = stubs.where("size(path_side) = 0").dropDuplicates(["bundle"])
+        stubs = size_up(stubs.where("size(path_side) > 0").unionByName(whole))
+        n_lots = max(math.ceil(stubs.n_bytes / _ROUTER_BYTES), 1)
+        return [_broadcast(stubs.rows.where(f"bundle % {n_lots} = {n}")) for n in range(n_lots)]
+
+    def _walk_by_bundle(self, rows: DataFrame, keys: Sequence[str], model: Column) -> DataFrame:
         width, keys = self.width, list(keys)
-        firsts = array_of(self.first_bundles, "int")
-        first, end = F.get(firsts, model), F.get(firsts, model + 1)
-        placed = rows.select(
-            *keys,
-            "features",
-            F.explode(F.when(first < end, F.sequence(first, end - 1))).alias("bundle"),
-            F.lit(ROOT).cast("bigint").alias("node"),
+        visits = (
+            rows.select(*keys, "features", F.explode(_bundles_reached(lot, model)).alias("bundle"))
+            for lot in self._routers
         )
-        for depth, splits in enumerate(self._crown_levels, 1):
-            placed = descend(placed, splits)
-            if depth % MAX_CHAINED_LEVELS == 0:
-                placed = materialize(placed)
 
         def walk(visitors: pa.Table, branches: pa.Table) -> pa.Table:
             totals = np.empty((0, width))
@@ -134,8 +140,9 @@ class TreeEnsemble:
 
         schema = rows.selectExpr(*keys, "array(0D) AS part").schema.toNullable()
         sums = ", ".join(f"sum(part[{slot}])" for slot in range(width))
+        visitors = reduce(DataFrame.union, visits)
         totals = (
-            cogroup_in_shards(placed, self.branches, NODE, F.struct(*keys), rows.count())
+            cogroup_in_shards(visitors, self.branches, ["bundle"], F.struct(*keys), rows.count())
             .applyInArrow(walk, schema)
             .groupBy(*keys)
             .agg(F.expr(f"array({sums}) AS totals"))

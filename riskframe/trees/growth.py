@@ -1,106 +1,125 @@
 """Growing unpruned trees from any number of rows, after PLANET (Panda et al., 2009).
 
-Spark splits the top of each tree until every node's rows fit one task, then groups the rows by
-node, and each task finishes one branch. The result stays a table. MLlib's learner, by contrast,
-takes a job for every level of every group of nodes and holds the whole model in one process,
-which makes it impractical for unpruned trees.
+Spark splits the top of each tree by aggregating over blocks of rows, until every node's rows fit
+one task. It then groups the rows by node, and tasks finish the branches by the same rule. The
+result stays a table. MLlib's learner, by contrast, takes a job for every level of every group of
+nodes and holds the whole model in one process, which makes it impractical for unpruned trees.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
-from itertools import accumulate
+from functools import reduce
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import concurrently, materialize, parallelism, task_slots
-from riskframe.functions.draws import normal, poisson
-from riskframe.trees.branch_growth import MAX_BRANCH_ROWS, BranchGrower, TreeRule
-from riskframe.trees.branches import BRANCH_SCHEMA, ROOT, to_table
-from riskframe.trees.crown import grow_crown
-from riskframe.trees.ensemble import NODE, TreeEnsemble
-from riskframe.trees.training_sets import ROW_KEY, TrainingSets
+from riskframe.cluster import task_slots
+from riskframe.trees import parcels
+from riskframe.trees.branch_growth import grow_branches
+from riskframe.trees.branches import BRANCH_SCHEMA, Branch, to_table
+from riskframe.trees.crown import MIN_LEVELS, Crown, Fit, grow_crown
+from riskframe.trees.ensemble import TreeEnsemble
+from riskframe.trees.parcels import PARCEL_SCHEMA, Batches
+from riskframe.trees.training_sets import BinnedSets, TrainingSets
 
-# Bounds the trees that one task returns, and that one task later applies: rows times trees.
-_MAX_BUNDLE_SIZE = 4_000_000
+# Bounds the rows behind the branches that one task grows, and that one task later applies.
+_MAX_BUNDLE_ROWS = 2_000_000
+# Crowns travel with the tasks, so trees are grown in lots whose crowns have about so many nodes.
+_MAX_CROWN_NODES = 500_000
+_ROWS_PER_STEP = 30_000
 
-Fit = tuple[int, TreeRule]
 
+def grow_trees(
+    training: TrainingSets, fits: Sequence[Fit], max_bins: int, max_rows: int
+) -> TreeEnsemble:
+    """Grow a model for each (set_no, rule). No node of over ``max_rows`` rows goes to one task.
 
-def grow_trees(training: TrainingSets, fits: Sequence[Fit], max_rows: int) -> TreeEnsemble:
-    """Grow a model for each (set_no, rule). No task is given more than ``max_rows`` rows.
-
-    The branches of the result are not computed until they are used or stored.
+    The trees do not depend on ``max_rows``. They are not finished until they are used or stored.
     """
-    max_rows = min(max_rows, MAX_BRANCH_ROWS)
-    width = max(rule.slot + rule.criterion.width for _, rule in fits)
-    if training.largest <= max_rows:
-        return _grow_from_roots(training, fits, width)
-
-    first_bundles = list(accumulate((rule.n_trees for _, rule in fits), initial=0))
-    jobs = (
-        partial(_grow_large, training, set_no, rule, first_bundle, max_rows)
-        for (set_no, rule), first_bundle in zip(fits, first_bundles)
-    )
-    crowns, branches = zip(*concurrently(training.rows.sparkSession, jobs))
-    levels = [splits for crown in crowns for splits in crown]
-    crown = reduce(DataFrame.union, levels) if levels else None
-    return TreeEnsemble(reduce(DataFrame.union, branches), first_bundles, width, crown)
-
-
-def _grow_from_roots(training: TrainingSets, fits: Sequence[Fit], width: int) -> TreeEnsemble:
-    """Where even the roots fit a task, the trees are dealt out in bundles that share their rows."""
-    tasks_per_fit = math.ceil(task_slots(training.rows.sparkSession) / len(fits))
-    bundles, first_bundles = [], [0]
-    for set_no, rule in fits:
-        needed = math.ceil(training.sizes.get(set_no, 0) * rule.n_trees / _MAX_BUNDLE_SIZE)
-        count = min(rule.n_trees, max(tasks_per_fit, needed))
-        bundles += [(set_no, rule, range(first, rule.n_trees, count)) for first in range(count)]
-        first_bundles.append(len(bundles))
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        bundle = key[0].as_py()
-        _, rule, trees = bundles[bundle]
-        return to_table(BranchGrower(rows, rule, bundle, ROOT).grow(trees))
-
-    copies = training.copies_for([set_no for set_no, _, _ in bundles])
-    branches = copies.groupBy("task_no").applyInArrow(grow, BRANCH_SCHEMA)
-    return TreeEnsemble(branches, first_bundles, width)
-
-
-def _grow_large(
-    training: TrainingSets, set_no: int, rule: TreeRule, first_bundle: int, max_rows: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """The crown, level by level, and the branches of one model."""
-    spark = training.rows.sparkSession
-    n_pairs = training.sizes.get(set_no, 0) * rule.n_trees
-    n_tasks = max(parallelism(spark), n_pairs // _MAX_BUNDLE_SIZE)
-    rows = training.rows.where(f"set_no = {set_no}").selectExpr("*", ROW_KEY)
-    # Every pass repeats a row for each tree, so tasks are sized by those pairs, not by bytes.
-    placed = _at_roots(materialize(rows.repartition(n_tasks, "row_key")), rule, first_bundle)
-    levels, placed = grow_crown(placed, rule, training.n_features, max_rows)
-    already_drawn = replace(rule, bootstrap=False)
-
-    def grow(key: tuple, rows: pa.Table) -> pa.Table:
-        bundle, node = (part.as_py() for part in key)
-        grower = BranchGrower(rows, already_drawn, bundle, node)
-        return to_table(grower.grow([bundle - first_bundle]))
-
-    by_branch = placed.repartition(n_tasks, *NODE).groupBy(*NODE)
-    return levels, by_branch.applyInArrow(grow, BRANCH_SCHEMA)
-
-
-def _at_roots(rows: DataFrame, rule: TreeRule, first_bundle: int) -> DataFrame:
-    """Each row at the root of every tree that draws it, with as many copies as were drawn."""
-    pairs = rows.selectExpr("*", f"explode(sequence(0, {rule.n_trees - 1})) AS tree_no")
-    if rule.bootstrap:
-        pairs = pairs.withColumn("z", normal(rule.seed, "bootstrap", "row_key", "tree_no"))
-        # Going through explode keeps Spark from working out the draw once more for the filter.
-        drawn = F.explode(F.array(poisson(F.col("copies"), F.col("z"))))
-        pairs = pairs.withColumn("copies", drawn).where("copies > 0")
-    return pairs.selectExpr(
-        f"tree_no + {first_bundle} AS bundle", f"{ROOT}L AS node", "features", "target", "copies"
+    spark, sets = training.rows.sparkSession, training.binned(max_bins)
+    trees = [
+        (model, tree_no)
+        for model, (set_no, rule) in enumerate(fits)
+        if set_no in sets.sizes
+        for tree_no in range(rule.n_trees)
+    ]
+    crown_nodes = (2 << MIN_LEVELS) + 8 * max(sets.sizes.values(), default=0) // max(max_rows, 1)
+    parts, n_bundles = [], 0
+    for lot in batched(trees, math.ceil(_MAX_CROWN_NODES / crown_nodes)):
+        crown = Crown(sets, fits, lot)
+        grow_crown(crown, sets, max_rows)
+        bundles = _bundles(crown, task_slots(spark))
+        parts.append(_finish(crown, sets, bundles, n_bundles, max_rows))
+        n_bundles += int(bundles.max()) + 1
+    branches = reduce(DataFrame.union, parts or [spark.createDataFrame(to_table([]))])
+    width = max((rule.slot + rule.criterion.width for _, rule in fits), default=0)
+    return TreeEnsemble(branches, width)
+
+
+def _bundles(crown: Crown, n_slots: int) -> np.ndarray:
+    """Each node's bundle, or -1. A bundle is consecutive branches of one model."""
+    ends = crown.ends()
+    sizes, models = crown.nodes["n_rows"][ends], crown.nodes["model"][ends]
+    lots = (np.cumsum(sizes) - sizes // 2) // min(_MAX_BUNDLE_ROWS, math.ceil(sizes.sum() / n_slots))
+    bundles = np.full(len(crown.nodes), -1)
+    bundles[ends] = np.unique(lots + models, return_inverse=True)[1]
+    return bundles
+
+
+def _finish(
+    crown: Crown, sets: BinnedSets, bundles: np.ndarray, first_bundle: int, max_rows: int
+) -> DataFrame:
+    """Shuffle the rows to the ends of the crown, and grow the branch below each."""
+    groups = bundles << 32 | np.arange(len(bundles))
+    is_crowded = (bundles >= 0) & (crown.nodes["n_rows"] > max_rows)
+
+    def deal(blocks: Batches) -> Batches:
+        for sender, _, (nodes, rows) in crown.route(blocks, ~is_crowded):
+            yield parcels.pack(groups[nodes], rows, sender)
+
+    def grow(delivered: Batches) -> Batches:
+        for lot, rows in parcels.whole_groups(delivered, crown.row_type, _ROWS_PER_STEP):
+            ends, sizes = np.unique(lot & 0xFFFFFFFF, return_counts=True)
+            tops, branches = crown.nodes[ends], []
+            set_no, rule = crown.fits[tops["model"][0]]
+            shapes = grow_branches(rule, crown.bins[set_no], rows, sizes, tops["seed"], tops["depth"])
+            for end, top, shape in zip(ends, tops, shapes):
+                path, gain = crown.path_to(end)
+                place = top["model"], first_bundle + bundles[end], top["tree_no"], rule.slot
+                branches.append(Branch(*place, path, shape._replace(gain=shape.gain + gain)))
+            yield from to_table(branches).to_batches()
+
+    dealt = sets.blocks.mapInArrow(deal, PARCEL_SCHEMA)
+    if is_crowded.any():
+        dealt = dealt.union(_condensed(crown, sets, groups, is_crowded))
+    delivered = parcels.deliver(dealt, int(bundles.max()) + 1, F.shiftright("group", 32))
+    return delivered.mapInArrow(grow, BRANCH_SCHEMA)
+
+
+def _condensed(crown: Crown, sets: BinnedSets, groups: np.ndarray, leaves: np.ndarray) -> DataFrame:
+    """Reduce crowded nodes that cannot be split to the few target counts that decide their leaf."""
+    kind, width = crown.row_type, max(rule.criterion.width for _, rule in crown.fits)
+
+    def targets(blocks: Batches) -> Batches:
+        for _, _, (nodes, rows) in crown.route(blocks, leaves):
+            columns = [groups[nodes], rows["target"].copy(), rows["copies"].copy()]
+            yield pa.record_batch(columns, ["group", "target", "copies"])
+
+    def as_rows(counts: pa.Table) -> pa.Table:
+        rows = np.zeros(len(counts), kind)
+        rows["target"], rows["copies"] = counts["target"].to_numpy(), counts["copies"].to_numpy()
+        return pa.table(parcels.pack(counts["group"].to_numpy(), rows))
+
+    commonest_first = Window.partitionBy("group").orderBy(F.desc("copies"), "target")
+    return (
+        sets.blocks.mapInArrow(targets, "group bigint, target double, copies bigint")
+        .groupBy("group", "target")
+        .agg(F.sum("copies").alias("copies"))
+        .withColumn("place", F.row_number().over(commonest_first))
+        .where(f"place <= {width}")
+        .groupBy("group")
+        .applyInArrow(as_rows, PARCEL_SCHEMA)
     )

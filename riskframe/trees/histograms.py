@@ -1,20 +1,22 @@
 """The array steps of gradient boosting: gradients, their histograms, and the splits they give.
 
 A gradient and its second derivative are held as the real and imaginary part of one number, so
-that one operation sums both. A *cell* is one bin of one feature.
+that one operation sums both. Both lie on a grid, so their sums do not depend on the order.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
 from riskframe.functions.draws import SEED, scramble
 from riskframe.schema import LEVELS
-from riskframe.trees.branches import LEAF, ROOT, Branch, on_grid
+from riskframe.trees.bins import Bins
+from riskframe.trees.branches import LEAF, Shape, on_grid
 
 _SMALLEST_GAIN = 1e-6
 _SMALLEST_WEIGHT = 1e-6
+_SMALLEST_CURVATURE = 1e-9
 # Arrays are worked through in steps that stay within a processor's cache.
 _ROWS_PER_STEP = 1024
 _CELLS_PER_STEP = 8192
@@ -27,7 +29,8 @@ class BoostingSettings:
 
     ``row_share`` of the rows is drawn for each round, and ``feature_share`` of the features for
     each tree. A split needs a second-derivative sum of ``min_child_weight`` on both sides and a
-    gain above ``min_split_gain``. ``l2_penalty`` shrinks the leaf values.
+    gain above ``min_split_gain``. ``l2_penalty`` shrinks the leaf values. A feature with more than
+    ``max_bins`` values is only split at that many quantiles.
     """
 
     n_rounds: int = 100
@@ -38,27 +41,11 @@ class BoostingSettings:
     min_child_weight: float = 1
     min_split_gain: float = 0.0
     l2_penalty: float = 1.0
+    max_bins: int = 256
     n_classes: int = len(LEVELS)
     seed: int = SEED
 
 
-class Bins:
-    """The cells of all features, laid end to end."""
-
-    def __init__(self, edges: list[np.ndarray]):
-        sizes = [len(thresholds) + 1 for thresholds in edges]
-        self.edges = edges
-        self.n_cells = sum(sizes)
-        self.cell_type = np.min_scalar_type(self.n_cells)
-        self.first_cell = np.cumsum(sizes) - sizes
-        self.feature = np.repeat(np.arange(len(edges)), sizes)
-        self.upper_edge = np.concatenate([[*thresholds, np.inf] for thresholds in edges])
-
-    def cells_of(self, features: np.ndarray) -> np.ndarray:
-        places = [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
-        return (np.column_stack(places) + self.first_cell).astype(self.cell_type)
-
-
 class Block(NamedTuple):
     """Training rows inside a task. ``margins`` has a row per class and a column per row."""
 
@@ -68,18 +55,24 @@ class Block(NamedTuple):
     row_key: np.ndarray
     margins: np.ndarray
 
+    @classmethod
+    def of(cls, rows: np.ndarray, margins: np.ndarray) -> Self:
+        """From binned rows, and their margins laid out class after class."""
+        columns = (np.ascontiguousarray(rows[name]) for name in cls._fields[:-1])
+        return cls(*columns, margins.reshape(-1, len(rows)).copy())
+
     def gradients(self, settings: BoostingSettings, round_no: int) -> np.ndarray:
         """The softmax loss's derivatives, class after class; zero for rows that are not drawn."""
         drawn = self.copies
         if settings.row_share < 1:
             salt = np.random.default_rng([settings.seed, round_no, 0]).bit_generator.random_raw()
-            chance = (scramble(self.row_key.view(np.uint64) ^ np.uint64(salt)) >> 11) / 2.0**53
+            chance = (scramble(self.row_key ^ np.uint64(salt)) >> 11) / 2.0**53
             drawn = np.floor(self.copies * settings.row_share + chance)
         odds = np.exp(self.margins - self.margins.max(0))
         p = odds / odds.sum(0)
         gradients = np.empty(p.shape, complex)
-        gradients.real = (p - (self.target == np.arange(len(p))[:, None])) * drawn
-        gradients.imag = p * (1 - p) * drawn
+        gradients.real = on_grid(p - (self.target == np.arange(len(p))[:, None])) * drawn
+        gradients.imag = on_grid(np.maximum(p * (1 - p), _SMALLEST_CURVATURE)) * drawn
         return gradients.ravel()
 
     def add_to(
@@ -126,6 +119,11 @@ class RoundTrees:
     def open_nodes(self) -> np.ndarray:
         return np.arange(self.first_open, len(self.tree))
 
+    @property
+    def is_open(self) -> bool:
+        """Whether another level may be split."""
+        return self.depth < self.settings.max_depth and self.first_open < len(self.tree)
+
     def best_splits(self, nodes: np.ndarray, histograms: np.ndarray) -> Splits:
         """The best split of each node. Where none is allowed, its gain is not positive."""
         step = max(1, _CELLS_PER_STEP // self.bins.n_cells)
@@ -187,17 +185,18 @@ class RoundTrees:
         weight = np.maximum(self.sums.imag + self.settings.l2_penalty, _SMALLEST_WEIGHT)
         return on_grid(-self.settings.learning_rate * self.sums.real / weight)
 
-    def branches(self, bundle: int) -> list[Branch]:
+    def shapes(self) -> list[Shape]:
+        """The finished tree of each class."""
         is_leaf = self.left == np.arange(len(self.left))
         feature = np.where(is_leaf, LEAF, self.bins.feature[self.cell])
-        values, branches = self.values(), []
+        values, shapes = self.values(), []
         for code in range(self.settings.n_classes):
             own = self.tree == code
             splits = own & ~is_leaf
             gains = np.bincount(feature[splits], self.gain[splits], len(self.bins.edges))
             nodes = feature[own], self.bins.upper_edge[self.cell[splits]], values[own & is_leaf]
-            branches.append(Branch(bundle, self.round_no, ROOT, code, *nodes, gains))
-        return branches
+            shapes.append(Shape(*nodes, gains))
+        return shapes
 
 
 def boost_block(block: Block, trees: RoundTrees) -> None:

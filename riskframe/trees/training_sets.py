@@ -1,20 +1,45 @@
 """The rows that models learn from."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import accumulate
+from threading import Lock
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import ENSEMBLE_ROWS, materialize
-from riskframe.operators.ranking import with_running_totals
+from riskframe.cluster import ENSEMBLE_ROWS, materialize, task_slots
+from riskframe.functions.vectors import to_matrix
+from riskframe.operators.splitting import per_class
+from riskframe.trees.bins import Bins, fit_bins
+from riskframe.trees.parcels import PARCEL_SCHEMA, pack
 
-MAX_BINS = 256
+# Below this, a block is not worth a task of its own.
+_MIN_BLOCK_ROWS = 2_000
 
-# What the random draws for a pooled row are keyed by.
-ROW_KEY = "xxhash64(features, target) AS row_key"
+
+def row_type(n_features: int, n_cells: int) -> np.dtype:
+    """A binned row. ``row_key`` is what its random draws are keyed by."""
+    cells = ("cells", np.min_scalar_type(n_cells), (n_features,))
+    return np.dtype([cells, ("target", "f8"), ("copies", "i8"), ("row_key", "u8")], align=True)
+
+
+@dataclass(frozen=True)
+class BinnedSets:
+    """Training sets as ``blocks`` of binned rows, each in a partition of its own.
+
+    A block is a parcel whose group is its set and whose sender is its number in that set.
+    """
+
+    blocks: DataFrame
+    row_type: np.dtype
+    bins: dict[int, Bins]
+    sizes: dict[int, int]
+    n_blocks: dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -23,14 +48,18 @@ class TrainingSets:
 
     ``rows`` has set_no, features, target and copies. Equal rows are pooled into one, so a large
     group of copies weighs as much as it should and costs as little as a single row. ``sizes``
-    counts the pooled rows of each set that has any. ``fingerprint`` changes with the content, which
-    keeps restartable work from going on with results of other data.
+    counts the pooled rows of each set that has any, and ``magnitudes`` bounds its sum of targets.
+    ``fingerprint`` changes with the content, which keeps restartable work from going on with
+    results of other data.
     """
 
     rows: DataFrame
     sizes: dict[int, int]
+    magnitudes: dict[int, float]
     n_features: int
     fingerprint: str
+    _binned: dict[tuple, BinnedSets] = field(default_factory=dict, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def of(cls, samples: DataFrame, target: Column | str, set_no: str | None = None) -> Self:
@@ -42,6 +71,7 @@ class TrainingSets:
         )
         summaries = rows.groupBy("set_no").agg(
             F.count("*").alias("n_rows"),
+            F.expr("max(abs(double(target))) * sum(copies) AS magnitude"),
             F.max(F.size("features")).alias("n_features"),
             F.bit_xor(F.xxhash64(*rows.columns)).alias("content"),
         )
@@ -49,18 +79,15 @@ class TrainingSets:
         return cls(
             rows,
             sizes={each.set_no: each.n_rows for each in sets},
+            magnitudes={each.set_no: each.magnitude for each in sets},
             n_features=max((each.n_features for each in sets), default=0),
             fingerprint=f"{sum(each.content for each in sets) % 2**64:016x}",
         )
 
-    @property
-    def largest(self) -> int:
-        return max(self.sizes.values(), default=0)
-
     @property
     def fit_a_task(self) -> bool:
-        """Whether each of the sets is small enough for one task to train an ensemble on."""
-        return self.largest <= ENSEMBLE_ROWS.of(self.rows.sparkSession)
+        """Whether each of the sets is within the rows that a task may be given."""
+        return max(self.sizes.values(), default=0) <= ENSEMBLE_ROWS.of(self.rows.sparkSession)
 
     @cached_property
     def class_sizes(self) -> dict[int, dict[int, int]]:
@@ -70,44 +97,38 @@ class TrainingSets:
             sizes[number][code] = size
         return sizes
 
-    @cached_property
-    def bin_edges(self) -> dict[int, list[np.ndarray]]:
-        """For each set and feature, the thresholds between at most ``MAX_BINS`` bins.
-
-        A feature with few values has a bin for each; the others are cut at exact quantiles.
-        """
-        column = ["set_no", "feature"]
-        counts = (
-            self.rows.selectExpr("set_no", "posexplode(features) AS (feature, value)", "copies")
-            .groupBy(*column, "value")
-            .agg(F.sum("copies").alias("n"))
-        )
-        amounts = {"n": F.col("n"), "values": F.lit(1)}
-        quantile = f"(running_n - n) * {MAX_BINS} DIV total_n"
-        bins = (
-            with_running_totals(counts, column, ["value"], amounts)
-            .groupBy(*column, F.expr(f"if(total_values <= {MAX_BINS}, running_values, {quantile})"))
-            .agg(F.struct(F.min("value"), F.max("value")).alias("bounds"))
-            .groupBy(*column)
-            .agg(F.sort_array(F.collect_list("bounds")))
+    def binned(self, max_bins: int) -> BinnedSets:
+        """The rows binned and dealt into blocks, at least two per set. This is done only once."""
+        max_rows = max(ENSEMBLE_ROWS.of(self.rows.sparkSession), 1)
+        with self._lock:
+            if (max_bins, max_rows) not in self._binned:
+                self._binned[max_bins, max_rows] = self._bin(max_bins, max_rows)
+        return self._binned[max_bins, max_rows]
+
+    def _bin(self, max_bins: int, max_rows: int) -> BinnedSets:
+        bins = fit_bins(self.rows, list(self.sizes), self.n_features, max_bins)
+        kind = row_type(self.n_features, max((own.n_cells for own in bins.values()), default=0))
+        n_slots = math.ceil(task_slots(self.rows.sparkSession) / max(len(self.sizes), 1))
+        n_blocks = {
+            number: max(math.ceil(size / max_rows), min(n_slots, size // _MIN_BLOCK_ROWS), 2)
+            for number, size in self.sizes.items()
+        }
+        first_blocks = dict(zip(n_blocks, accumulate(n_blocks.values(), initial=0)))
+
+        def to_block(rows: pa.Table) -> pa.Table:
+            set_no, block = rows["set_no"][0].as_py(), rows["block"][0].as_py()
+            rows, records = rows.sort_by("row_key"), np.zeros(len(rows), kind)
+            records["cells"] = bins[set_no].cells_of(to_matrix(rows["features"]))
+            for name in ("target", "copies", "row_key"):
+                records[name] = rows[name].to_numpy()
+            return pa.table(pack(rows["set_no"].to_numpy(), records, block - first_blocks[set_no]))
+
+        within_set = F.pmod("row_key", per_class(n_blocks, "set_no"))
+        blocks = (
+            self.rows.withColumn("row_key", F.xxhash64("features", "target"))
+            .withColumn("block", (per_class(first_blocks, "set_no") + within_set).cast("int"))
+            .repartitionById(max(sum(n_blocks.values()), 1), "block")
+            .groupBy("block")
+            .applyInArrow(to_block, PARCEL_SCHEMA)
         )
-        edges = {number: [] for number in self.sizes}
-        for number, _, bounds in sorted(bins.collect()):
-            lows, highs = np.array(bounds).T
-            edges[number].append(between(highs[:-1], lows[1:]))
-        return edges
-
-    def copies_for(self, set_of_task: list[int]) -> DataFrame:
-        """A copy of a set's rows for each task, in a partition of its own, numbered by task_no."""
-        tasks_of_set = {number: [] for number in set_of_task}
-        for task_no, number in enumerate(set_of_task):
-            tasks_of_set[number].append(str(task_no))
-        cases = " ".join(f"WHEN {n} THEN array({', '.join(t)})" for n, t in tasks_of_set.items())
-        copied = self.rows.selectExpr("*", f"explode(CASE set_no {cases} END) AS task_no")
-        return copied.repartitionById(len(set_of_task), "task_no")
-
-
-def between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """Thresholds that separate adjacent values: the midpoint, wherever doubles can hold it."""
-    middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below)
+        return BinnedSets(materialize(blocks, lasting=True), kind, bins, self.sizes, n_blocks)

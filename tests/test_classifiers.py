@@ -1,6 +1,8 @@
 """The three classifiers: their arithmetic, their quality, and their paths for large data."""
 
 import math
+from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -14,12 +16,14 @@ from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.forest import RandomForest
 from riskframe.models.holdout import DEFAULT_LEARNERS, Holdout
+from riskframe.models.search import refit
 from riskframe.operators.splitting import with_class_weights
 from riskframe.plans import training
 from riskframe.schema import FEATURES, LEVELS, PROBABILITIES
 from riskframe.sources.outputs import Output, StoredTable
 from riskframe.sources.tables import read_samples
-from riskframe.trees.training_sets import MAX_BINS, TrainingSets
+from riskframe.trees import boosting_passes
+from riskframe.trees.training_sets import TrainingSets
 from tests.support import (
     assert_better_than_guessing,
     assert_same_rows,
@@ -30,6 +34,7 @@ from tests.support import (
 )
 
 IN_PASSES = {ENSEMBLE_ROWS.setting: 50}
+NO_BROADCAST = {BROADCAST_BYTES.setting: 0}
 
 
 def samples_of(data_dir):
@@ -41,6 +46,11 @@ def training_set(spark, rows):
     return TrainingSets.of(spark.createDataFrame(rows, "features array<double>, c int"), "c")
 
 
+@cache
+def result_of(job, spark, data_dir):
+    return job(spark, data_dir).toPandas()
+
+
 def probabilities(model, samples):
     predicted = model.predict(samples, ["sample_id"]).orderBy("sample_id")
     return predicted.select("p0", "p1", "p2").toPandas().to_numpy()
@@ -50,7 +60,7 @@ def probabilities(model, samples):
     "job", [training.random_forest, training.adaboost, training.gradient_boosting]
 )
 def test_held_out_predictions_beat_guessing(spark, medium_dir, job):
-    rows = job(spark, medium_dir).toPandas()
+    rows = result_of(job, spark, medium_dir)
     assert_sound_predictions(rows)
     assert_better_than_guessing(rows[rows.is_test])
     rows = rows.merge(pd.DataFrame(read_rows(medium_dir, "training_samples")), validate="1:1")
@@ -77,7 +87,7 @@ def test_out_of_fold_predictions_beat_guessing_without_being_memorized(spark, me
     assert (rows.true_level == rows.predicted_level).mean() < 0.92
 
 
-def test_the_forest_is_as_good_as_mllibs_on_both_paths(spark, medium_dir):
+def test_the_forest_is_as_good_as_mllibs_under_any_limit(spark, medium_dir):
     holdout = Holdout.of(read_samples(spark, medium_dir), ["sample_id"])
     test = holdout.rows.where("is_test")
     truth = test.orderBy("sample_id").toPandas().risk_level
@@ -92,7 +102,7 @@ def test_the_forest_is_as_good_as_mllibs_on_both_paths(spark, medium_dir):
     for limit in (10_000, 400):
         with settings(spark, {ENSEMBLE_ROWS.setting: limit}):
             ours = RandomForest(n_trees=40, max_depth=10).fit(holdout.training)
-        assert (ours.trees.crown is not None) == (limit == 400)
+        assert (ours.trees.branches.count() > 4 * 40) == (limit == 400)
         assert weighted_auc(truth, probabilities(ours, test)) > par - 0.015
         assert ours.importances(FEATURES).toPandas().importance.sum() == pytest.approx(1)
 
@@ -191,14 +201,16 @@ def naive_boosting(features, codes, fit):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, IN_PASSES, IN_PASSES | {BROADCAST_BYTES.setting: 0}],
+    [{}, IN_PASSES, IN_PASSES | NO_BROADCAST],
     ids=["in a task", "in passes", "in passes that shuffle"],
 )
-def test_boosting_equals_the_naive_algorithm(spark, small_dir, limits):
+def test_boosting_equals_the_naive_algorithm(spark, small_dir, limits, monkeypatch):
+    monkeypatch.setattr(boosting_passes, "ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr("riskframe.trees.parcels.FAN_IN", 3)
     fit = GradientBoosting(n_rounds=4, max_depth=3, min_child_weight=1.5, min_split_gain=0.4)
     samples = read_samples(spark, small_dir)
     with settings(spark, limits):
-        model = fit.fit(TrainingSets.of(samples, "true_class"))
+        model = refit(fit, TrainingSets.of(samples, "true_class"))
     expected = naive_boosting(*samples_of(small_dir), fit)
     np.testing.assert_allclose(probabilities(model, samples), expected, atol=1e-7)
 
@@ -209,19 +221,48 @@ def test_boosting_draws_the_same_rows_and_features_on_both_paths(spark, small_di
     rows = TrainingSets.of(samples, "true_class")
     with settings(spark, IN_PASSES):
         in_passes = probabilities(fit.fit(rows), samples)
-    np.testing.assert_allclose(in_passes, probabilities(fit.fit(rows), samples), atol=1e-8)
+    np.testing.assert_array_equal(in_passes, probabilities(refit(fit, rows), samples))
     undrawn = GradientBoosting(n_rounds=3, max_depth=3).fit(rows)
     assert np.abs(in_passes - probabilities(undrawn, samples)).max() > 0.01
 
 
+def test_a_search_takes_no_more_passes_than_its_longest_fit(spark, small_dir, monkeypatch):
+    passes, split_level = [], boosting_passes._split_level
+    monkeypatch.setattr(boosting_passes, "_split_level", lambda *a: passes.append(split_level(*a)))
+    samples, longest = read_samples(spark, small_dir), GradientBoosting(n_rounds=3, max_depth=2)
+    halves = samples.withColumn("half", F.expr("int(sample_id % 2)"))
+    rows = TrainingSets.of(halves, "true_class", set_no="half")
+    candidates = longest, replace(longest, max_depth=1), replace(longest, n_rounds=2, row_share=0.5)
+    fits = [(half, candidate) for half in (0, 1) for candidate in candidates]
+    cases = samples.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(5))))
+
+    def predictions():
+        models = GradientBoosting.fit_many(rows, fits)
+        return models.predict(cases, ["model", "sample_id"], F.col("model")).drop("features")
+
+    with settings(spark, IN_PASSES):
+        together = predictions()
+    assert len(passes) == 3 * 2
+    assert_same_rows(together, predictions(), tolerance=0)
+
+
+def test_losses_need_no_broadcast_of_the_model(spark, small_dir):
+    holdout = Holdout.of(read_samples(spark, small_dir), ["sample_id"])
+    model = GradientBoosting(n_rounds=2, max_depth=2).fit(holdout.training)
+    arguments = holdout.rows, holdout.keys, "true_class", "is_test"
+    with settings(spark, NO_BROADCAST):
+        by_bundle = model.loss_by_round(*arguments)
+    assert_same_rows(by_bundle, model.loss_by_round(*arguments))
+
+
 def test_a_feature_with_many_values_is_cut_into_equally_full_bins(spark):
-    rows = spark.range(10 * MAX_BINS).selectExpr("array(double(id * id), id % 3) AS features")
-    many, few = TrainingSets.of(rows, F.lit(0)).bin_edges[0]
+    rows = spark.range(1000).selectExpr("array(double(id * id), id % 3) AS features")
+    many, few = TrainingSets.of(rows, F.lit(0)).binned(max_bins=100).bins[0].edges
     assert list(few) == [0.5, 1.5]
-    assert set(np.bincount(np.searchsorted(many, np.arange(10 * MAX_BINS) ** 2))) == {10}
+    assert set(np.bincount(np.searchsorted(many, np.arange(1000) ** 2))) == {10}
 
 
-@pytest.mark.parametrize("limits", [{}, IN_PASSES], ids=["in a task", "in passes"])
+@pytest.mark.parametrize("limits", [{}, IN_PASSES | NO_BROADCAST], ids=["small", "large"])
 def test_stopped_boosting_goes_on_to_the_same_model(
     spark, small_dir, tmp_path, monkeypatch, limits
 ):
@@ -249,7 +290,7 @@ def test_the_loss_curve_falls_and_ends_at_the_models_loss(spark, medium_dir):
     assert curve.train_loss.diff().max() < 0.001
     assert list(curve.round_no[curve.is_best]) == [curve.test_loss.argmin()]
 
-    test = training.gradient_boosting(spark, medium_dir).where("is_test").toPandas()
+    test = result_of(training.gradient_boosting, spark, medium_dir).query("is_test").reset_index()
     truth = test[list(PROBABILITIES)].to_numpy()[test.index, test.true_level.map(LEVELS.index)]
     assert curve.test_loss[100] == pytest.approx(-np.log(truth).mean())
     shares = test.true_level.value_counts(normalize=True)

@@ -1,21 +1,22 @@
-"""The tree learner against a naive one, and its two ways of splitting against each other."""
+"""The tree learner against a naive one, and against itself under other size limits."""
 
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from riskframe.functions.draws import normal, poisson
+from riskframe.cluster import ENSEMBLE_ROWS
+from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
-from riskframe.trees.branch_growth import BranchGrower, TreeRule
-from riskframe.trees.branches import LEAF, ROOT, Walker, to_table
+from riskframe.trees.bins import Bins
+from riskframe.trees.branch_growth import grow_branches
+from riskframe.trees.branches import LEAF
 from riskframe.trees.criteria import Category, ClassShares, Quantity
-from riskframe.trees.crown import grow_crown
 from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.growth import grow_trees
-from riskframe.trees.training_sets import TrainingSets
+from riskframe.trees.rule import TreeRule
+from riskframe.trees.training_sets import TrainingSets, row_type
 from tests.support import AS_IF_LARGE, settings
 
 WEIGHTS = (3.1, 1.7, 0.6)
@@ -31,8 +32,13 @@ def noisy_rows(n_rows, n_targets=3, seed=0):
 
 
 def grow_here(features, target, copies, rule):
-    rows = pa.table({"features": from_matrix(features), "target": target, "copies": copies})
-    return list(BranchGrower(rows, rule, 0, ROOT).grow(range(rule.n_trees)))
+    values = [np.unique(column) for column in features.T]
+    feature = np.repeat(range(len(values)), list(map(len, values)))
+    bins = Bins(feature, np.concatenate(values), np.concatenate(values))
+    rows = np.zeros(len(target), row_type(len(values), bins.n_cells))
+    rows["cells"], rows["target"], rows["copies"] = bins.cells_of(features), target, copies
+    root = np.zeros(1, int)
+    return list(grow_branches(rule, bins, rows, root + len(rows), rule.root_seeds(root), root))
 
 
 def impurity(kind, target, copies):
@@ -77,16 +83,6 @@ def test_a_leaf_of_equal_rows_holds_the_commonest_value_or_the_weighted_shares()
     np.testing.assert_allclose(tree.leaf_values, shares / shares.sum())
 
 
-def test_random_trees_differ_from_each_other_but_not_with_row_order():
-    rows = noisy_rows(300)
-    rule = TreeRule(CRITERIA["shares"], n_trees=8, features_per_split=2, bootstrap=True)
-    forest = to_table(grow_here(*rows, rule))
-    assert forest == to_table(grow_here(*(column[::-1] for column in rows), rule))
-    assert forest != to_table(grow_here(*rows, replace(rule, seed=1)))
-    assert len({tuple(nodes) for nodes in forest["feature"].to_pylist()}) == 8
-    np.testing.assert_allclose(Walker.of(forest).totals(rows[0], 3).sum(1), 8)
-
-
 def as_samples(spark, features, target, copies):
     features, target = np.repeat(features, copies, axis=0), np.repeat(target, copies)
     columns = {"key": np.arange(len(target)), "features": from_matrix(features), "target": target}
@@ -98,41 +94,92 @@ def totals(trees, samples):
     return np.array([row.totals for row in sorted(rows)])
 
 
-@pytest.mark.parametrize("kind", CRITERIA)
-def test_spark_splits_nodes_as_a_task_would(spark, tmp_path, kind):
-    samples = as_samples(spark, *noisy_rows(600, 3 if kind == "shares" else 8))
-    training = TrainingSets.of(samples, "target")
-    fits = [(0, TreeRule(CRITERIA[kind], max_depth=4, min_leaf_rows=25))]
-    whole = grow_trees(training, fits, max_rows=1000)
-    grow_trees(training, fits, max_rows=30).save(spark, str(tmp_path))
-    crowned = TreeEnsemble.load(spark, str(tmp_path))
-    assert whole.crown is None and crowned.crown.count() > 7
+def test_random_trees_differ_from_each_other_but_not_with_row_order(spark):
+    def forest(rows, rule):
+        training = TrainingSets.of(as_samples(spark, *rows), "target")
+        return grow_trees(training, [(0, rule)], 256, 1000).materialized()
+
+    rows = noisy_rows(300)
+    samples, reverse = as_samples(spark, *rows), [column[::-1] for column in rows]
+    rule = TreeRule(CRITERIA["shares"], n_trees=8, features_per_split=2, bootstrap=True)
+    trees = forest(rows, rule)
+    expected = totals(trees, samples)
+    np.testing.assert_array_equal(totals(forest(reverse, rule), samples), expected)
+    assert (totals(forest(rows, replace(rule, seed=1)), samples) != expected).any()
+    assert trees.branches.dropDuplicates(["feature"]).select("tree_no").distinct().count() == 8
+    np.testing.assert_allclose(expected.sum(1), 8)
+
+
+def test_trees_are_the_same_whichever_nodes_spark_splits(spark, monkeypatch):
+    features, target, copies = noisy_rows(600)
+    features[:, 0] += np.linspace(0, 0.5, 600)
+    features[7, 0] = 1e12
+    samples = as_samples(spark, features, target, copies)
+    between_samples = as_samples(spark, *noisy_rows(600, seed=1)[:2], 1)
+    training, random = TrainingSets.of(samples, "target"), {"n_trees": 4, "bootstrap": True}
+    for rules in (
+        [TreeRule(CRITERIA["shares"], features_per_split=2, min_leaf_rows=2, **random)],
+        [TreeRule(Category(), **random), TreeRule(Quantity(2**-40), slot=1, max_depth=9)],
+    ):
+        results = []
+        for limit in (1000, 150, 60):
+            monkeypatch.setattr("riskframe.trees.parcels.FAN_IN", 3 if limit == 150 else 64)
+            with settings(spark, {ENSEMBLE_ROWS.setting: limit}):
+                trees = grow_trees(training, [(0, rule) for rule in rules], 64, limit).materialized()
+            gains = trees.gains().groupBy("feature").sum("gain").orderBy("feature").collect()
+            n_splits, n_branches = trees.tested_features().count(), trees.branches.count()
+            results.append((totals(trees, between_samples), gains, n_splits, n_branches))
+        for predicted, gains, n_splits, n_branches in results[1:]:
+            np.testing.assert_array_equal(predicted, results[0][0])
+            np.testing.assert_allclose(gains, results[0][1])
+            assert n_splits == results[0][2] and n_branches > results[0][3]
+
+
+def test_a_tree_deeper_than_62_levels_is_the_same_under_any_limit(spark):
+    # Each target outweighs all smaller ones together, so the tree peels off one row at a time.
+    rows = np.eye(70), 1.5 ** np.arange(70), np.ones(70, int)
+    samples = as_samples(spark, *rows)
+    training, rule = TrainingSets.of(samples, "target"), TreeRule(Quantity(2**-10))
+    for limit, n_levels in ((1000, 2), (6, 64)):
+        trees = grow_trees(training, [(0, rule)], 256, limit).materialized()
+        assert trees.branches.selectExpr("max(size(path_side))").first()[0] == n_levels
+        np.testing.assert_array_equal(totals(trees, samples)[:, 0], rows[1])
+
+
+def test_a_small_model_goes_to_the_rows_and_a_large_one_is_applied_by_bundle(
+    spark, tmp_path, monkeypatch
+):
+    def has_cogroup(trees):
+        return "CoGroups" in trees.with_totals(samples, ["key"])._jdf.queryExecution().toString()
+
+    monkeypatch.setattr("riskframe.trees.growth._MAX_CROWN_NODES", 300)
+    monkeypatch.setattr("riskframe.trees.ensemble._ROUTER_BYTES", 15_000)
+    samples = as_samples(spark, *noisy_rows(300))
+    rule = TreeRule(CRITERIA["shares"], n_trees=30, features_per_split=2)
+    grow_trees(TrainingSets.of(samples, "target"), [(0, rule)], 256, 200).save(spark, str(tmp_path))
+    small, large = (TreeEnsemble.load(spark, str(tmp_path)) for _ in range(2))
     with settings(spark, AS_IF_LARGE):
-        by_joins = totals(crowned, samples)
-    np.testing.assert_array_equal(by_joins, totals(whole, samples))
-    gains = (t.gains().groupBy("feature").sum("gain").orderBy("feature") for t in (whole, crowned))
-    np.testing.assert_allclose(*(table.collect() for table in gains), atol=1e-7)
+        by_bundle = totals(large, samples)
+    assert has_cogroup(large) and not has_cogroup(small)
+    np.testing.assert_array_equal(by_bundle, totals(small, samples))
 
 
 def test_no_task_gets_too_many_rows_even_where_none_can_be_told_apart(spark, monkeypatch):
-    monkeypatch.setattr("riskframe.trees.crown.MAX_CHAINED_LEVELS", 2)
-    rows = spark.range(900).selectExpr(
-        "0 AS bundle",
-        f"{ROOT}L AS node",
-        "array(if(id < 400, 0D, id)) AS features",
-        "double(id) AS target",
-        "if(id = 77, 2L, 1L) AS copies",
-    )
-    _, placed = grow_crown(rows, TreeRule(Quantity()), n_features=1, max_rows=200)
-    placed = placed.toPandas()
-    assert placed.node.value_counts().max() <= 200
-    assert sorted(placed.target) == [77, *range(400, 900)]
+    def refuse_large_nodes(rule, bins, rows, sizes, *rest):
+        if max(sizes) > 200:
+            raise MemoryError
+        return grow_branches(rule, bins, rows, sizes, *rest)
+
+    monkeypatch.setattr("riskframe.trees.growth.grow_branches", refuse_large_nodes)
+    ids = np.arange(900.0)
+    samples = as_samples(spark, np.where(ids < 400, 0, ids)[:, None], ids, 1 + (ids == 77))
+    trees = grow_trees(TrainingSets.of(samples, "target"), [(0, TreeRule(Quantity()))], 1024, 200)
+    assert list(totals(trees.materialized(), samples)[:, 0]) == [77] * 401 + [*range(400, 900)]
 
 
 @pytest.mark.parametrize("mean", [1, 3, 1000])
-def test_bootstrap_draws_follow_the_poisson_distribution(spark, mean):
-    draw = poisson(F.lit(mean), normal(1, "test", "id"))
-    draws = spark.range(200_000).select(draw).toPandas().iloc[:, 0]
+def test_bootstrap_draws_follow_the_poisson_distribution(mean):
+    draws = poisson(np.array([mean]), scramble(np.arange(200_000, dtype=np.uint64))[:, None])[:, 0]
     expected = np.random.default_rng(0).poisson(mean, 2_000_000)
     shares = (np.bincount(values, minlength=2000) / len(values) for values in (draws, expected))
     np.testing.assert_allclose(*shares, atol=0.005)
