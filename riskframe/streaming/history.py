@@ -11,9 +11,10 @@ from riskframe.cluster import concurrently
 from riskframe.functions.numbers import sum_parts
 from riskframe.functions.risk import DEFAULT_RULE, final_score
 from riskframe.operators.corrections import ACCOUNT_MONTH, unusable_updates, winning_updates
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import lookup_join, size_up
 from riskframe.operators.labels import score_accounts
 from riskframe.schema import HISTORY_RECORD, ddl
+from riskframe.sources.buckets import BucketedTable
 from riskframe.sources.csv_files import number_lines, parse_lines, scan_text
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import stream_table
@@ -81,33 +82,51 @@ def stream_history_updates(
 
 
 def stream_label_applicants(
-    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    interval: str | None = None,
+    n_buckets: int = 32,
 ) -> DataFrame:
     """Keep the labels current while applications and history stream in, in either order.
 
     Spark cannot join a stream to a changing aggregate. Instead both streams are merged into one,
-    each batch extends the stored applications and account sums, and the accounts that it touched
-    are labelled afresh.
+    and each batch extends the stored applications and account sums. These and the labels are kept
+    in ``n_buckets`` buckets by account, and a batch reads and rewrites only those that it touches.
     """
     out = Output(spark, output, "labels")
-    applications = out.table("applications", schema="row_id bigint, id bigint")
-    accounts = out.table("account_sums", ["id"], "id bigint, coarse double, fine double")
-    labels = out.table("labels", ["row_id"], _LABEL_SCHEMA)
+    schemas = {
+        "applications": "row_id bigint, id bigint",
+        "account_sums": "id bigint, coarse double, fine double",
+        "labels": _LABEL_SCHEMA,
+    }
+    applications, accounts, labels = (
+        BucketedTable.create(spark, out.path(name), schema, "id", n_buckets)
+        for name, schema in schemas.items()
+    )
     coarse, fine = sum_parts(F.col("month_score"))
 
     def relabel(batch: DataFrame, batch_id: int) -> None:
         applied = batch.where("row_id IS NOT NULL").select("row_id", "id")
-        months = batch.where("row_id IS NULL").groupBy("id")
-        sums = months.agg(coarse.alias("coarse"), fine.alias("fine"))
-        writes = (
-            lambda: applications.add(applied, batch_id),
-            lambda: accounts.accumulate(sums, batch_id),
-        )
-        new, changed = concurrently(spark, writes)
-        touched = accounts.read().join(new.select("id").union(changed.select("id")), "id", "semi")
-        scores = touched.select("id", final_score(F.expr("coarse + fine")).alias("risk_score"))
-        levels = scores.withColumn("risk_level", DEFAULT_RULE.level(F.col("risk_score")))
-        labels.add(lookup_join(applications.read(), levels, ["id"]), batch_id)
+        months = batch.where("row_id IS NULL")
+
+        def extend_applications() -> set[int]:
+            touched = applications.buckets_of(applied)
+            applications.rewrite(touched, applications.read(touched).union(applied), batch_id)
+            return touched
+
+        def extend_sums() -> set[int]:
+            touched = accounts.buckets_of(months)
+            parts = accounts.read(touched).union(months.groupBy("id").agg(coarse, fine))
+            accounts.rewrite(touched, parts.groupBy("id").sum("coarse", "fine"), batch_id)
+            return touched
+
+        touched = set.union(*concurrently(spark, (extend_applications, extend_sums)))
+        score = final_score(F.expr("coarse + fine"))
+        scores = accounts.read(touched).select("id", score.alias("risk_score"))
+        scored = lookup_join(applications.read(touched), size_up(scores), ["id"])
+        level = DEFAULT_RULE.level(F.col("risk_score"))
+        labels.rewrite(touched, scored.select("row_id", "id", "risk_score", level), batch_id)
 
     history = stream_table(spark, data_dir, "credit_history")
     both = history.select("id", DEFAULT_RULE.month_score().alias("month_score")).unionByName(

@@ -1,12 +1,13 @@
 """Streams give the batch result however their rows arrive, and wherever they are stopped."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskframe.plans import workflows
+from riskframe.plans import labelling, workflows
 from riskframe.schema import HISTORY_RECORD
 from riskframe.sources.csv_files import read_csv_folder
 from riskframe.sources.outputs import StoredTable
@@ -81,6 +82,20 @@ def test_late_rows_and_a_crash_do_not_change_the_result(
     assert_matches_sql(result, sql, awkward_dir)
 
 
+def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "stream_table", partial(history.stream_table, files_per_batch=1))
+    deliver(tmp_path, "applications", 0, [{"row_id": n, "id": n % 20} for n in range(40)])
+    deliver(tmp_path, "credit_history", 0, [(account, 0, "1") for account in range(19)])
+    history.stream_label_applicants(spark, str(tmp_path), f"{tmp_path}/out", n_buckets=4)
+    for lot_no in range(1, 25):
+        deliver(tmp_path, "credit_history", lot_no, [(lot_no % 20, -lot_no // 9, "5")])
+    labels = history.stream_label_applicants(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(labels, labelling.labeled_applicants(spark, str(tmp_path)).select(labels.columns))
+    versions = sorted(tmp_path.glob("out/labels/v*"))
+    assert [len(list(version.glob("rows/bucket=*"))) for version in versions] == [4] + [1] * 24
+    assert len(list(tmp_path.glob("out/applications/v*"))) == 1
+
+
 def test_streamed_decisions_are_those_of_batch_scoring_each_once(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
