@@ -4,18 +4,24 @@ One account may hold a large part of the history. Every operator here sums per a
 anything else, so Spark's partial aggregation shrinks such an account ahead of the first shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import materialize
+from riskframe.cluster import TASK_ROWS, materialize, parallelism
 from riskframe.functions.literals import array_of, class_code
 from riskframe.functions.numbers import is_finite, stable_sum
 from riskframe.functions.risk import DEFAULT_RULE, RiskRule, final_score, month_weight
-from riskframe.operators.joins import lookup_join
+from riskframe.operators.joins import lookup_join, measure_few
+from riskframe.operators.ranking import with_rank
 from riskframe.schema import LEVELS
 
+_WEIGHTED_MONTHS = "collect_list(if(weight != 0, struct(as_of_month AS month, weight), NULL))"
+_WEIGHT_OF_PAST = """aggregate(past, 0D,
+    (sum, m) -> if(m.month > as_of_month, sum, sum + m.weight / (1D + as_of_month - m.month)))"""
+
 
 def weigh_months(history: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """Add each row's month_weight, status_weight and their product month_score."""
@@ -63,24 +69,57 @@ def score_as_of_each_month(history: DataFrame, rule: RiskRule = DEFAULT_RULE) ->
     """Each account's score and level as they stood in every month that it reported.
 
     Recency weights shift with the cut-off, so a score is no running sum and needs all earlier
-    months. Rows are first summed per month: an account's window is as long as the calendar,
-    however many rows the account has.
+    months. Rows are first summed per month. An account with more months than one task should pair
+    up with each other is then cut into stretches, which are weighed in different tasks.
     """
-    months = (
+    months = materialize(
         history.dropna(subset=["id", "months_balance"])
         .groupBy("id", F.col("months_balance").alias("as_of_month"))
         .agg(F.sum(rule.status_weight(F.col("status"))).cast("double").alias("weight"))
     )
+    stretch = math.isqrt(TASK_ROWS.of(history.sparkSession))
+    long = measure_few(months.groupBy("id").count().where(f"count > {stretch}").select("id"))
+    if long.n_rows == 0:
+        totals = _totals_by_window(months)
+    else:
+        totals = _totals_by_window(lookup_join(months, long, ["id"], "left_anti")).unionByName(
+            _totals_by_stretch(lookup_join(months, long, ["id"], "left_semi"), stretch)
+        )
+    previous = F.when(F.col("previous").isNotNull(), rule.level(final_score(F.col("previous"))))
+    return totals.select(
+        "id",
+        "as_of_month",
+        final_score(F.col("total")).alias("risk_score"),
+        rule.level(final_score(F.col("total"))).alias("risk_level"),
+        previous.alias("previous_level"),
+    )
+
+
+def _totals_by_window(months: DataFrame) -> DataFrame:
+    """Per id and as_of_month: the ``total`` of the weighted past, and the ``previous`` month's."""
     in_time = Window.partitionBy("id").orderBy("as_of_month")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    weighted_month = F.expr("CASE WHEN weight != 0 THEN struct(as_of_month AS month, weight) END")
-    total = F.expr("aggregate(past, 0D, (sum, m) -> sum + m.weight / (1D + as_of_month - m.month))")
     return (
-        months.withColumn("past", F.collect_list(weighted_month).over(so_far))
-        .select("id", "as_of_month", final_score(total).alias("risk_score"))
-        .withColumn("risk_level", rule.level(F.col("risk_score")))
-        .withColumn("previous_level", F.lag("risk_level").over(in_time))
+        months.withColumn("past", F.expr(_WEIGHTED_MONTHS).over(so_far))
+        .selectExpr("id", "as_of_month", f"{_WEIGHT_OF_PAST} AS total")
+        .withColumn("previous", F.lag("total").over(in_time))
+    )
+
+
+def _totals_by_stretch(months: DataFrame, length: int) -> DataFrame:
+    """The same totals. Each month visits its own stretch of ``length`` months and earlier ones."""
+    ranked = with_rank(months, ["id"], ["as_of_month"], "place", "n_months")
+    own = F.expr(f"place DIV {length}")
+    stretches = ranked.groupBy("id", own.alias("stretch")).agg(F.expr(f"{_WEIGHTED_MONTHS} AS past"))
+    visits = ranked.withColumn("stretch", F.explode(F.sequence(F.lit(0), own)))
+    spread = visits.repartition(parallelism(months.sparkSession), "id", "stretch")
+    totals = materialize(
+        spread.join(stretches, ["id", "stretch"])
+        .groupBy("id", "place", "as_of_month")
+        .agg(stable_sum(F.expr(_WEIGHT_OF_PAST)).alias("total"))
     )
+    earlier = totals.selectExpr("id", "place + 1 AS place", "total AS previous")
+    return totals.join(earlier, ["id", "place"], "left").drop("place")
 
 
 def compare_schemes(
