@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numbers import nan_to_null
 
 DAYS_PER_YEAR = 365
+AGE_COLUMN = "days_birth"
 MAX_CHILDREN = 5
 MAX_FAMILY_MEMBERS = 6
 
@@ -41,13 +42,15 @@ def capped(value: Column, cap: int) -> Column:
 
 
 def derived_features(
-    max_children: int = MAX_CHILDREN, max_family_members: int = MAX_FAMILY_MEMBERS
+    max_children: int = MAX_CHILDREN,
+    max_family_members: int = MAX_FAMILY_MEMBERS,
+    age_column: str = AGE_COLUMN,
 ) -> dict[str, Column]:
     """The features that are not plain copies of attributes, for use with ``withColumns``."""
     return {
         "cnt_children": capped(F.col("cnt_children"), max_children),
         "amt_income_total": nan_to_null(F.col("amt_income_total")),
         "cnt_fam_members": capped(nan_to_null(F.col("cnt_fam_members")), max_family_members),
-        "age": whole_years(F.col("days_birth")),
+        "age": whole_years(F.col(age_column)),
         "experience_level": experience_level(F.col("days_employed")),
     }

@@ -1,73 +1,159 @@
-"""The fitted steps as stages of a ``pyspark.ml.Pipeline``, to be mixed freely with MLlib's own."""
+"""The preprocessing steps as stages of a ``pyspark.ml.Pipeline``, to be mixed with MLlib's own.
 
-from collections.abc import Callable, Sequence
-from functools import partial
+Their settings are ``Param``s, given by keyword, so a ``ParamGridBuilder`` can vary them. Stages and
+fitted stages are saved and loaded with their pipeline.
+"""
+
+from typing import ClassVar
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 
-from riskframe.functions.features import MAX_CHILDREN, MAX_FAMILY_MEMBERS, derived_features
-from riskframe.models.imputation import TreeImputer
+from riskframe.functions import features
+from riskframe.models.imputation import MAX_BINS, TreeImputer
 from riskframe.operators.encoding import Dictionary
 from riskframe.operators.outliers import Fences
 from riskframe.sources.outputs import Saveable
 
+_INT, _TEXT, _NAMES = TypeConverters.toInt, TypeConverters.toString, TypeConverters.toListString
+
+
+def _param(name: str, about: str, converter) -> Param:
+    return Param(Params._dummy(), name, about, converter)
 
-class FittedStage(Model):
-    """A fitted stage. What it learned is in ``fitted``, which can be saved and loaded."""
 
-    def __init__(self, fitted: Saveable, apply: Callable[[DataFrame], DataFrame]):
+class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
+    _defaults: ClassVar[dict] = {}
+
+    def __init__(self, **settings):
         super().__init__()
-        self.fitted, self._apply = fitted, apply
+        self._setDefault(**self._defaults)
+        self._set(**settings)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._apply(dataset)
+    def _values(self, *names: str) -> list:
+        return [self.getOrDefault(name) for name in names]
+
+
+class _FittedWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.fitted.save(self.sparkSession, f"{path}/fitted")
+
+
+class _FittedReader(DefaultParamsReader):
+    def load(self, path: str) -> "FittedStage":
+        stage = super().load(path)
+        stage.fitted = stage.fitted_type.load(self.sparkSession, f"{path}/fitted")
+        return stage
 
 
-class DeriveFeatures(Transformer):
-    """Adds age and experience_level, and caps the household counts."""
+class FittedStage(_Stage, Model):
+    """A stage with its estimator's settings, and what that learned in ``fitted``."""
 
-    def __init__(
-        self, max_children: int = MAX_CHILDREN, max_family_members: int = MAX_FAMILY_MEMBERS
-    ):
+    fitted_type: ClassVar[type[Saveable]]
+
+    def __init__(self, fitted: Saveable | None = None):
         super().__init__()
-        self.max_children, self.max_family_members = max_children, max_family_members
+        self.fitted = fitted
+
+    def write(self) -> _FittedWriter:
+        return _FittedWriter(self)
+
+    @classmethod
+    def read(cls) -> _FittedReader:
+        return _FittedReader(cls)
+
+
+class DeriveFeatures(_Stage, Transformer):
+    """Adds age and experience_level, caps the household counts, and drops unwanted columns."""
+
+    max_children = _param("max_children", "cap on cnt_children", _INT)
+    max_family_members = _param("max_family_members", "cap on cnt_fam_members", _INT)
+    age_column = _param("age_column", "the day count that age is taken from", _TEXT)
+    dropped = _param("dropped", "columns to leave out of the result", _NAMES)
+    _defaults: ClassVar = {
+        "max_children": features.MAX_CHILDREN,
+        "max_family_members": features.MAX_FAMILY_MEMBERS,
+        "age_column": features.AGE_COLUMN,
+        "dropped": [],
+    }
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(derived_features(self.max_children, self.max_family_members))
+        settings = self._values("max_children", "max_family_members", "age_column")
+        derived = dataset.withColumns(features.derived_features(*settings))
+        return derived.drop(*self.getOrDefault("dropped"))
+
+
+class _RankSettings(_Stage):
+    columns = _param("columns", "columns to replace by their ranks", _NAMES)
+    strict = _param("strict", "whether an unseen value is an error", TypeConverters.toBoolean)
+    _defaults: ClassVar = {"strict": False}
+
 
+class EncodeRanksModel(_RankSettings, FittedStage):
+    fitted_type = Dictionary
 
-class EncodeRanks(Estimator):
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        encode = self.fitted.encode_strictly if self.getOrDefault("strict") else self.fitted.encode
+        return encode(dataset)
+
+
+class EncodeRanks(_RankSettings, Estimator):
     """Replaces values by their rank. An unseen value becomes -1 or, if ``strict``, an error."""
 
-    def __init__(self, columns: Sequence[str], strict: bool = False):
-        super().__init__()
-        self.columns, self.strict = columns, strict
+    def _fit(self, dataset: DataFrame) -> EncodeRanksModel:
+        fitted = Dictionary.fit(dataset, self.getOrDefault("columns"))
+        return self._copyValues(EncodeRanksModel(fitted))
 
-    def _fit(self, dataset: DataFrame) -> FittedStage:
-        fitted = Dictionary.fit(dataset, self.columns)
-        return FittedStage(fitted, fitted.encode_strictly if self.strict else fitted.encode)
 
+class _ImputerSettings(_Stage):
+    target = _param("target", "column whose nulls are filled", _TEXT)
+    key = _param("key", "column that identifies a row", _TEXT)
+    predictors = _param("predictors", "columns to learn from; all others if empty", _NAMES)
+    unused = _param("unused", "columns never to learn from", _NAMES)
+    max_bins = _param("max_bins", "most values of a predictor that are told apart", _INT)
+    _defaults: ClassVar = {"predictors": [], "unused": [], "max_bins": MAX_BINS}
 
-class ImputeWithTree(Estimator):
-    """Fills the nulls of ``target`` from ``predictors``. ``key`` identifies a row."""
 
-    def __init__(self, target: str, predictors: Sequence[str], key: str):
-        super().__init__()
-        self.target, self.predictors, self.key = target, predictors, key
+class ImputeWithTreeModel(_ImputerSettings, FittedStage):
+    fitted_type = TreeImputer
 
-    def _fit(self, dataset: DataFrame) -> FittedStage:
-        fitted = TreeImputer.fit(dataset, [self.target], self.predictors)
-        return FittedStage(fitted, partial(fitted.fill, key=self.key))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.fill(dataset, self.getOrDefault("key"))
 
 
-class ClipToFences(Estimator):
-    """Moves the outliers of ``columns`` to their box-plot fences."""
+class ImputeWithTree(_ImputerSettings, Estimator):
+    """Fills the nulls of ``target`` with a tree learned from the rows that have a value."""
 
-    def __init__(self, columns: Sequence[str]):
-        super().__init__()
-        self.columns = columns
+    def _fit(self, dataset: DataFrame) -> ImputeWithTreeModel:
+        target, key, named, unused = self._values("target", "key", "predictors", "unused")
+        predictors = [c for c in named or dataset.columns if c not in (target, key, *unused)]
+        max_bins = self.getOrDefault("max_bins")
+        fitted = TreeImputer.fit(dataset, [target], predictors, max_bins=max_bins)
+        return self._copyValues(ImputeWithTreeModel(fitted))
+
+
+class _FenceSettings(_Stage):
+    columns = _param("columns", "columns whose outliers are clipped", _NAMES)
+
+
+class ClipToFencesModel(_FenceSettings, FittedStage):
+    fitted_type = Fences
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.fitted.clip(dataset)
+
+
+class ClipToFences(_FenceSettings, Estimator):
+    """Moves the outliers of ``columns`` to their box-plot fences."""
 
-    def _fit(self, dataset: DataFrame) -> FittedStage:
-        fitted = Fences.fit(dataset, self.columns)
-        return FittedStage(fitted, fitted.clip)
+    def _fit(self, dataset: DataFrame) -> ClipToFencesModel:
+        fitted = Fences.fit(dataset, self.getOrDefault("columns"))
+        return self._copyValues(ClipToFencesModel(fitted))

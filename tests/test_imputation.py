@@ -5,13 +5,14 @@ import math
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder
 
 from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS
 from riskframe.ml_stages import ClipToFences, DeriveFeatures, EncodeRanks, ImputeWithTree
 from riskframe.models.imputation import TreeImputer, attribute_predictors
-from riskframe.models.preprocessing import IMPUTED_FEATURES, Preprocessor
+from riskframe.models.preprocessing import IMPUTED_FEATURES, PreprocessingOptions, Preprocessor
 from riskframe.plans import features, features_sql, imputation, labelling, labelling_sql
 from riskframe.schema import FEATURES
 from riskframe.sources.outputs import Output
@@ -132,21 +133,40 @@ def test_prepared_codes_are_the_ranks_and_the_saved_steps_repeat_them(
     assert_same_rows(saved.encode(labelled, "row_id", ["risk_level"]), result)
 
 
-def test_the_steps_compose_with_mllib_stages(spark, small_dir):
+def test_the_steps_compose_with_mllib_stages_and_are_saved_with_them(spark, small_dir, tmp_path):
     applications = read_table(spark, small_dir, "applications")
+    predictors = ["age", "name_income_type"]
     pipeline = Pipeline(
         stages=[
             DeriveFeatures(max_children=2),
-            ClipToFences(["amt_income_total"]),
-            ImputeWithTree("experience_level", ["age", "name_income_type"], "row_id"),
-            EncodeRanks(["experience_level", "code_gender"], strict=True),
+            ClipToFences(columns=["amt_income_total"]),
+            ImputeWithTree(target="experience_level", predictors=predictors, key="row_id"),
+            EncodeRanks(columns=["experience_level", "code_gender"], strict=True),
             VectorAssembler(inputCols=["experience_level", "n_capped"], outputCol="vector"),
         ]
     )
-    model = pipeline.fit(applications)
+    pipeline.save(f"{tmp_path}/pipeline")
+    fitted = Pipeline.load(f"{tmp_path}/pipeline").fit(applications)
+    fitted.save(f"{tmp_path}/model")
+    model = PipelineModel.load(f"{tmp_path}/model")
+    assert_same_rows(*(each.transform(applications).drop("vector") for each in (model, fitted)))
     rows = model.transform(applications).collect()
     assert len(rows) == applications.count()
     assert {row.vector[0] for row in rows} == {0, 1, 2, 3}
     assert max(row.cnt_children or 0 for row in rows) == 2
     with pytest.raises(PySparkException, match="code_gender has the unseen value Z"):
         model.transform(applications.replace("F", "Z", "code_gender")).collect()
+
+
+def test_a_parameter_grid_changes_a_cap(spark, small_dir):
+    applications, derive = read_table(spark, small_dir, "applications"), DeriveFeatures()
+    grid = ParamGridBuilder().addGrid(derive.max_children, [0, 1]).build()
+    models = Pipeline(stages=[derive]).fit(applications, grid)
+    assert [m.transform(applications).toPandas().cnt_children.max() for m in models] == [0, 1]
+
+
+def test_features_can_be_dropped_and_age_taken_from_another_column(spark, small_dir):
+    applications = read_table(spark, small_dir, "applications").selectExpr("*", "-800 AS born")
+    options = PreprocessingOptions(age_column="born", dropped=IMPUTED_FEATURES)
+    coded = Preprocessor.fit(applications, "row_id", options=options).encode(applications, "row_id")
+    assert len(coded.columns) == 14 and coded.select("age").distinct().collect() == [(0,)]
