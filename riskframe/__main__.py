@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from riskframe.cluster import get_session
+from riskframe.models.forest import RandomForest
 from riskframe.plans import (
     evaluation,
     features,
@@ -13,10 +14,12 @@ from riskframe.plans import (
     labelling,
     outliers,
     sampling,
+    saved_models,
     training,
     tuning,
     workflows,
 )
+from riskframe.plans.stages import saved_forest
 from riskframe.streaming import history, scoring
 
 _MODULES = (
@@ -30,6 +33,7 @@ _MODULES = (
     tuning,
     evaluation,
     workflows,
+    saved_models,
     history,
     scoring,
 )
@@ -59,6 +63,8 @@ def _parser() -> argparse.ArgumentParser:
                 command.add_argument(f"--{parameter.name}")
             elif parameter.annotation is int:
                 command.add_argument(f"--{parameter.name}", type=int, default=parameter.default)
+            elif parameter.annotation == RandomForest | None:
+                command.add_argument("--forest", help="a run's folder, to take its forest's settings")
         command.add_argument("--result", help="a new Parquet folder for the whole result")
     return parser
 
@@ -66,7 +72,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(_parser().parse_args(arguments))
     job, destination = given.pop("job"), given.pop("result")
-    result = job(get_session(f"riskframe {job.__name__}"), **given)
+    spark = get_session(f"riskframe {job.__name__}")
+    if given.get("forest"):
+        given["forest"] = RandomForest(**saved_forest(spark, given["forest"])[0].settings)
+    result = job(spark, **given)
     if destination:
         result.write.parquet(destination)
     else:

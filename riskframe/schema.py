@@ -63,6 +63,22 @@ TABLES = {
         "logged_at": "timestamp",
     },
     "weight_schemes": {"scheme_name": "string", "status": "string", "weight": "double"},
+    "saved_codes": {
+        "feature": "string",
+        "code": "bigint",
+        "text_value": "string",
+        "number_value": "double",
+    },
+    "saved_nodes": {
+        "tree_no": "bigint",
+        "node_no": "bigint",
+        "target": "string",
+        "feature": "string",
+        "threshold": "double",
+        "left_no": "bigint",
+        "right_no": "bigint",
+        "weights": "array<double>",
+    },
 }
 
 

@@ -27,6 +27,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 

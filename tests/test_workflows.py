@@ -6,15 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.cluster import ENSEMBLE_ROWS, TASK_ROWS
 from riskframe.models import search
 from riskframe.models.boosting import BoostingModel, GradientBoosting
 from riskframe.models.forest import ForestModel, RandomForest
 from riskframe.models.holdout import Holdout
-from riskframe.models.preprocessing import Preprocessor
+from riskframe.models.preprocessing import PreprocessingOptions, Preprocessor
 from riskframe.models.scoring import RiskScorer
-from riskframe.plans import labelling_sql, tuning, workflows
+from riskframe.plans import imputation, labelling_sql, saved_models, training, tuning, workflows
 from riskframe.schema import ATTRIBUTES, CATEGORICALS, LEVELS, PROBABILITIES
-from riskframe.sources.outputs import Output
+from riskframe.sources.outputs import Output, StaleOutputError
 from riskframe.sources.tables import read_samples
 from riskframe.trees.training_sets import TrainingSets
 from tests.support import (
@@ -114,7 +115,7 @@ def test_a_leak_free_search_never_learns_from_the_rows_it_is_judged_on(spark, sm
     incomes = out.part("fold_2").load("preprocessor", Preprocessor).dictionary.entries
     incomes = incomes.where("column_name = 'amt_income_total'").toPandas().number
     assert set(incomes) == set(training.amt_income_total.dropna())
-    decisions = workflows.score_with_saved_model(spark, small_dir, str(tmp_path)).toPandas()
+    decisions = saved_models.score_with_saved_model(spark, small_dir, str(tmp_path)).toPandas()
     assert_sound_predictions(decisions[decisions.accepted])
 
 
@@ -145,7 +146,9 @@ def test_requests_are_refused_or_scored_in_line_with_the_labels(spark, medium_di
     assert assessed == rows.loc[0, list(assessed)].to_dict()
 
 
-def test_splitting_first_is_accurate_and_restartable(spark, medium_dir, tmp_path, monkeypatch):
+def test_splitting_first_is_accurate_and_restartable(
+    spark, medium_dir, small_dir, tmp_path, monkeypatch
+):
     def stop(*_, **__):
         raise InterruptedError
 
@@ -158,6 +161,8 @@ def test_splitting_first_is_accurate_and_restartable(spark, medium_dir, tmp_path
     assert rows.is_test.sum() == math.ceil(len(rows) / 5)
     assert_sound_predictions(rows)
     assert_better_than_guessing(rows[rows.is_test])
+    with pytest.raises(StaleOutputError, match="other inputs"):
+        workflows.end_to_end_split_first(spark, small_dir, str(tmp_path))
 
 
 def test_test_rows_have_no_influence_on_other_rows(spark, small_dir, tmp_path):
@@ -199,3 +204,51 @@ def test_the_whole_workflow_leaves_all_its_results(spark, small_dir, tmp_path):
         assert out.table(table).read().count() == size
     assert out.table("roc_points").read().select("model_name").distinct().count() == 5
     assert {path.name for path in (tmp_path / "models").iterdir()} == set(names)
+    with pytest.raises(StaleOutputError, match="forest_tuned"):
+        workflows.end_to_end_run(spark, small_dir, str(tmp_path), FORESTS[:1], BOOSTERS)
+
+
+def test_one_call_leads_from_csv_files_to_all_confusion_matrices(spark, small_dir, tmp_path):
+    for table in ("applications", "credit_history"):
+        rows = pd.DataFrame(read_rows(small_dir, table), dtype=object)
+        rows.rename(columns=str.upper).to_csv(tmp_path / f"{table}.csv", index=False)
+    files = f"{tmp_path}/applications.csv", f"{tmp_path}/credit_history.csv"
+    out = Output(spark, f"{tmp_path}/out")
+    cells = workflows.end_to_end_from_csv(spark, *files, small_dir, out.folder, FORESTS, BOOSTERS)
+    cells = cells.toPandas()
+    levels = run_sql(labelling_sql.LABELED_APPLICANTS, small_dir).to_pandas().risk_level
+    assert len(cells) == 45 and cells.labeled_rows.equals(cells.true_level.map(levels.value_counts()))
+    for _, own in cells.groupby("model_name"):
+        matrix = own.pivot_table("n_rows", "true_level", "predicted_level").to_numpy()
+        both_sides = own.groupby("true_level").train_rows.max() + matrix.sum(1)
+        assert both_sides.max() <= cells.labeled_rows.max()
+        assert matrix.sum() == math.ceil(both_sides.sum() / 5)
+        f1 = 2 * matrix.diagonal() / (matrix.sum(0) + matrix.sum(1))
+        np.testing.assert_allclose(own.weighted_f1, np.average(f1, weights=matrix.sum(1)))
+    assert out.table("decisions").exists() and out.table("loaded/rejected_history_lines").exists()
+
+
+def test_preprocessing_options_are_searched_and_saved_with_the_model(spark, small_dir, tmp_path):
+    tight = PreprocessingOptions(0, 1, dropped=("code_gender",), unused_by_imputers=("age",))
+    candidates = [tight, PreprocessingOptions()]
+    rows = tuning.tune_preprocessing(spark, small_dir, str(tmp_path), candidates, FORESTS[1])
+    labelled = run_sql(labelling_sql.LABELED_APPLICANTS, small_dir).to_pandas()
+    children, family, rows = labelled.cnt_children, labelled.cnt_fam_members, rows.collect()
+    assert [row[:6] for row in rows] == [
+        (1, 0, 1, "code_gender", 14, ((children > 0) | (family > 1)).sum()),
+        (2, 5, 6, None, 15, ((children > 5) | (family > 6)).sum()),
+    ]
+    best, other = sorted(rows, key=lambda row: -row.mean_f1)
+    assert best.is_best and best.test_auc > 0.5 and other[-3:] == (False, None, None)
+    saved = Output(spark, str(tmp_path)).load("scorer", RiskScorer)
+    assert saved.preprocessor.options == candidates[best.candidate_no - 1]
+
+
+@pytest.mark.parametrize(
+    "job", [training.random_forest, imputation.impute_missing_values, workflows.score_applicants]
+)
+def test_size_limits_change_no_prediction(spark, small_dir, job):
+    expected = job(spark, small_dir).toArrow()
+    for limit in (200, 70):
+        with settings(spark, {TASK_ROWS.setting: limit, ENSEMBLE_ROWS.setting: limit}):
+            assert_same_rows(job(spark, small_dir), expected, tolerance=0)
