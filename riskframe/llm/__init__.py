@@ -7,6 +7,8 @@ The operators take a DataFrame and return its rows with new columns. They share
 - Every input row gives one output row, even if its id is null or repeated. An empty table gives an
   empty result with the same columns.
 - Other columns pass through unchanged. One that has the name of a result column is replaced.
+- Operators that gather corpus statistics read their input more than once, so it must not change
+  between reads. They join their results back by id and content.
 
 The rest of the library does not depend on this package.
 """

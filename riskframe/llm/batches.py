@@ -1,6 +1,6 @@
 """Arrow batches inside a task: cutting them to size, and ragged arrays as flat numpy ones.
 
-A ragged array is held as its values and its *bounds*: row ``i`` is ``values[bounds[i]:bounds[i+1]]``.
+A ragged array is its values and their *bounds*: row ``i`` is ``values[bounds[i]:bounds[i+1]]``.
 """
 
 from collections.abc import Callable, Iterable, Iterator

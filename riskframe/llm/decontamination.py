@@ -104,7 +104,8 @@ def _passages(batch: pa.RecordBatch, rule: Containment) -> dict:
             items.append(item)
             passages.append(words.phrase(first, first + length - 1))
             lengths.append(length)
-            shingles.append(sorted({shingle_at[first + i] for i in range(max(length - width, 0) + 1)}))
+            starts = range(first, first + max(length - width, 0) + 1)
+            shingles.append(sorted({shingle_at[start] for start in starts}))
     return {
         "item_id": batch["item_id"].take(pa.array(items, pa.int64())),
         "passage": pa.array(passages, pa.string()),
@@ -170,7 +171,8 @@ def _in_rarity_order(sets: DataFrame, keys: list[str], rarity: Measured) -> Data
 
 def _candidates(pieces: DataFrame, passages: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of a piece and a passage that pass the prefix, length and positional filters."""
-    rarity = measure(pieces.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count())
+    in_corpus = pieces.select(F.explode("shingles").alias("shingle"))
+    rarity = measure(in_corpus.groupBy("shingle").count())
     prefixes = (
         _in_rarity_order(passages.select("passage", "shingles").distinct(), ["passage"], rarity)
         .withColumn("needed", F.ceil(F.col("size").cast("long") * min_percent / 100))
@@ -205,8 +207,8 @@ def _occurrences(
     pairs = _candidates(pieces, passages, rule.min_percent)
     verified = map_slices(pairs, partial(_verify, rule=rule, stride=stride), _VERIFIED, "piece")
     sources = passages.select("passage", "item_id").distinct()
-    windows = lookup_join(verified.select("key", "passage", F.inline("windows")), sources, ["passage"])
-    return scanned.select("key", "n_words").distinct(), windows
+    windows = verified.select("key", "passage", F.inline("windows"))
+    return scanned.select("key", "n_words").distinct(), lookup_join(windows, sources, ["passage"])
 
 
 def _covered(spans: Column) -> Column:

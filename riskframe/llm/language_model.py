@@ -238,7 +238,8 @@ class LanguageModel:
         with Scratch(docs.sparkSession) as scratch:
             score = partial(_score, lexicon=self.lexicon, model=self.maxent)
             scores = scratch.store(map_slices(texts, score, _SCORED).dropDuplicates(["key"]))
-            found = scores.select("key", F.explode("rest").alias("token")).join(self.counts, "token")
+            unlisted = scores.select("key", F.explode("rest").alias("token"))
+            found = unlisted.join(self.counts, "token")
             # Decimals add up to the same sum in any order.
             gain = F.log10(F.col("n") / _SMOOTHING + 1).cast("decimal(18, 15)")
             corrections = found.groupBy("key").agg(
@@ -262,7 +263,8 @@ class LanguageModel:
         spark = self.counts.sparkSession
         self.counts.write.parquet(f"{folder}/counts")
         blocks = enumerate(block.tobytes() for block in self.maxent.weights.reshape(_N_BLOCKS, -1))
-        spark.createDataFrame(blocks, "block long, weights binary").write.parquet(f"{folder}/weights")
+        weights = spark.createDataFrame(blocks, "block long, weights binary")
+        weights.write.parquet(f"{folder}/weights")
         write_json(spark, f"{folder}/settings.json", asdict(self.settings))
 
     @classmethod

@@ -169,7 +169,7 @@ class _Scanner:
         ranked = np.argsort(-gains, kind="stable")
         return [(index, gains[index]) for index in ranked if gains[index] >= self.scan.min_gain]
 
-    def _confirm(self, wanted: list[str], words: list[str]) -> Iterator[tuple[int, int, list, list]]:
+    def _confirm(self, wanted: list[str], words: list[str]) -> Iterator[tuple]:
         """The first and last word, and the differences, of each place where a template stands."""
         allowed, unused = self.scan.max_difference * len(wanted), list(words)
         while len(set(wanted).difference(unused)) <= allowed:
@@ -179,8 +179,7 @@ class _Scanner:
             if not runs or len(missing) + len(added) > allowed:
                 return
             first, end = runs[0].b, runs[-1].b + runs[-1].size
-            altered = _DECISIVE.intersection(missing + added) or any(w[0].isdigit() for w in missing)
-            if not altered:
+            if _DECISIVE.isdisjoint(missing + added) and not any(w[0].isdigit() for w in missing):
                 yield first, end - 1, missing, added
             unused[first:end] = [""] * (end - first)
 

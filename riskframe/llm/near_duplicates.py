@@ -109,8 +109,9 @@ class _Search:
         crowds = members.groupBy("pivot").agg(self._n_blocks().alias("n_blocks"))
         crowds = measure(crowds.where("n_blocks > 1"))
         block = F.pmod(F.xxhash64("id", "pivot"), F.coalesce("n_blocks", F.lit(1)))
+        tile = F.concat_ws(":", "pivot", block)
         tiles = lookup_join(members, crowds, ["pivot"], "left").withColumns(
-            {"tile": F.concat_ws(":", "pivot", block), "asks": F.lit(True), "component": F.col("id")}
+            {"tile": tile, "asks": F.lit(True), "component": F.col("id")}
         )
         found = connected_components(known_links.union(self._links(tiles)), self.scratch)
         if crowds.n_rows == 0:
@@ -161,13 +162,15 @@ class _Search:
         entries = self.scratch.store(sets).select(
             "id", "component", F.explode(F.array_distinct("shingles")).alias("shingle")
         )
-        spread = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("x"))
-        crossing = lookup_join(entries, spread.where("x").drop("x"), ["shingle"], "left_semi")
+        crosses = F.expr("min(component) < max(component) AS crosses")
+        spread = entries.groupBy("shingle").agg(crosses)
+        crossing = lookup_join(entries, spread.where("crosses"), ["shingle"], "left_semi")
         bounded = members.join(crossing.groupBy("id").agg(F.count("*").alias("shared")), "id")
         shared, size, alike = F.col("shared"), F.col("size"), self.minhash.is_alike
         bounded = self.scratch.store(bounded.where(alike(shared, size, shared)))
         smallest = bounded.groupBy("pivot").agg(F.min("size").alias("smallest"))
-        return lookup_join(bounded, smallest, ["pivot"]).where(alike(shared, size, F.col("smallest")))
+        beside_smallest = lookup_join(bounded, smallest, ["pivot"])
+        return beside_smallest.where(alike(shared, size, F.col("smallest")))
 
     def _outsider_tiles(self, members: DataFrame) -> DataFrame:
         """Tiles that pair each member outside its neighbourhood's main component with all others.
@@ -203,7 +206,8 @@ def _groups(texts: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     distinct = marked.where("low IS NULL").union(marked.where("low = id").distinct())
     components = _Search(texts, distinct, minhash, scratch).components(copy_links)
     rows = sketches.groupBy("key", "id", "size").agg(F.count("*").alias("n_rows"))
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own_if_unlinked = F.coalesce("component", "id")
+    return rows.join(components, "id", "left").withColumn("component", own_if_unlinked)
 
 
 def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> tuple[Column, DataFrame]:

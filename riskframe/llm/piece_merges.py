@@ -27,9 +27,10 @@ class Merges:
             if piece[:cut] in ids and piece[cut:] in ids
         }
         self._pairs = pd.Index(list(merged), np.int64)
+        _, ranks = np.unique(-np.array(model.scores), return_inverse=True)
         # Both end with the entry for -1, which stands for no merge.
         self._merged = np.array([*merged.values(), -1], np.int32)
-        self._ranks = np.append(np.unique(-np.array(model.scores), return_inverse=True)[1], _NO_RANK)
+        self._ranks = np.append(ranks, _NO_RANK)
         inside = {ids[left] * base + ids[right] for piece in ids for left, right in pairwise(piece)}
         self._neighbours = pd.Index(sorted(inside), np.int64)
 
@@ -78,7 +79,8 @@ class Merges:
             lengths = lengths[goes_on] - 1
             at += np.cumsum(lengths) + 1 - ends[goes_on]
             changed = np.concatenate([at - 1, at])
-            merged[changed] = self._look_up(symbols[changed], symbols.take(changed + 1, mode="clip"))
+            following = symbols.take(changed + 1, mode="clip")
+            merged[changed] = self._look_up(symbols[changed], following)
         return pieces
 
     def _merge_by_heap(self, symbols: list[int]) -> list[int]:

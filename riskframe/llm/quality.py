@@ -1,4 +1,4 @@
-"""Quality rules: remove the lines that a host repeats, and reject documents left with too little."""
+"""Quality rules: remove lines that a host repeats, and reject documents left with too little."""
 
 import string
 from dataclasses import dataclass

@@ -154,7 +154,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Per document: its number of tokens, and digests of their ids and of the text they decode to."""
+    """Per document: its number of tokens, and digests of their ids and of their decoded text."""
     tokenizer = load_tokenizer(tokenizer_dir)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return tokenizer.decode(tokenizer.encode(read_corpus(spark, data_dir))).select(

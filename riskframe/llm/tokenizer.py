@@ -33,7 +33,8 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self._merges, self._adds_space = Merges(model), model.adds_space
         typed = list(enumerate(zip(model.pieces, model.types)))
-        letters = {ord(piece): i for i, (piece, kind) in typed if kind == NORMAL and len(piece) == 1}
+        normal = {piece: i for i, (piece, kind) in typed if kind == NORMAL}
+        letters = {ord(piece): i for piece, i in normal.items() if len(piece) == 1}
         self._letters, self._letter_ids = pd.Index(list(letters)), np.array(list(letters.values()))
         by_value = {int(piece[1:-1], 16): i for i, (piece, kind) in typed if kind == BYTE}
         self._byte_ids = np.array([by_value[value] for value in range(256)], np.int32)
@@ -107,7 +108,7 @@ class _Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             escaped = (text.decode(errors="surrogateescape") for text in texts.to_pylist())
-            return pa.array([_STRAY_BYTE.sub("�", text) for text in escaped], pa.string())
+            return pa.array([_STRAY_BYTE.sub("\ufffd", text) for text in escaped], pa.string())
 
 
 class PieceTokenizer:

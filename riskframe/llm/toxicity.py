@@ -243,7 +243,7 @@ class ToxicityTrainer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's evidence is the sum of the ``weights`` of its features, given by their hashes."""
+    """A sentence's evidence is the sum of the ``weights`` of its features' hashes."""
 
     weights: dict[int, float]
     leak: float
@@ -277,7 +277,7 @@ class ToxicityModel:
         sentence_threshold: float = 0.5,
         text_column: str = "text",
     ) -> DataFrame:
-        """Add ``toxicity`` from 0 to 1, ``is_toxic`` from ``threshold`` up, and ``toxic_sentences``.
+        """Add ``toxicity`` from 0 to 1, ``is_toxic`` at ``threshold``, and ``toxic_sentences``.
 
         Those are the sentences that reach ``sentence_threshold``, with start and end in code
         points and their own score. In a toxic text without one, they are all that share the blame.

@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo disguises and remember where each character came from."""
 
 import re
 import unicodedata
@@ -13,7 +13,7 @@ _LOOKALIKES = (
     "aeopcyxijsdhlqwABEKMHOPCTYXIJSaikvopuABEZHIKMNOPTYX..-----",
 )
 # Soft hyphen, zero-width spaces and joiners, direction marks and the byte-order mark.
-_INVISIBLE = "[­​-‏‪-‮⁠﻿]"
+_INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060\ufeff]"
 _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 
@@ -112,7 +112,9 @@ def standard_transducers() -> tuple[Transducer, ...]:
         ),
         _rule(r"\bplus ?(?=[0-9])", lambda _: "+", cue=r"\bplus ?[0-9]"),
         _rule(_bracketed("at|@") + "| @ |_at_", lambda _: "@"),
-        # A bare "at" is an everyday word. It counts only before a domain that is disguised too.
+        # A bare "at" is an everyday word. It counts only in capitals amid small letters, or before
+        # a domain that is disguised too.
+        _rule(r"(?-i:(?<=[a-z0-9]) AT (?=[a-z]))", lambda _: "@", cue="(?-i: AT )"),
         _rule(rf" at (?!(?:the|an?|this|that) )(?=[a-z0-9.-]++(?:{dot}))", lambda _: "@", cue=dot),
         _rule(dot, lambda _: "."),
     )

@@ -12,6 +12,7 @@ from riskframe.operators.joins import lookup_join
 from riskframe.sources.folders import qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
@@ -55,13 +56,14 @@ def payload_digest(payload: Column) -> Column:
         return F.concat(*(F.lpad(part, 8, "0") for part in parts))
 
     digits = let(F.sha1(payload), recode)
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
 
 
 def _record_id(page: Column, content: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response without having seen it."""
     name = F.md5(F.concat(F.to_json(page), F.hex(content)))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def archive_pages(

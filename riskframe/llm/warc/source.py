@@ -9,7 +9,7 @@ Predicates on headers are tested before a record's block is touched, and no bloc
 unless the schema asks for it. Paths are opened with ``pyarrow.fs``.
 
 Prefer ``read_warc`` to ``spark.read.format("warc")``. Spark 4.1 reuses the predicates of an earlier
-query when a DataFrame of a Python source is filtered in several ways, and that function prevents it.
+query when a DataFrame of a Python source is filtered in several ways; that function prevents it.
 """
 
 import io
@@ -161,7 +161,8 @@ class WarcReader(api.DataSourceReader):
                     row.update(file=path, offset=offset)
                     if all(holds(row) for holds in self._predicates):
                         if wants_block:
-                            row.update(zip(_BLOCK_COLUMNS, split_http(headers, records.read_block())))
+                            block = records.read_block()
+                            row.update(zip(_BLOCK_COLUMNS, split_http(headers, block)))
                         yield row
             except (WarcError, zlib.error) as damage:
                 if not self._ignore_damage:

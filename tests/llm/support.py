@@ -33,7 +33,8 @@ def prose(n, seed):
 
 def table(name, rows):
     """Tuples in column order; columns that they leave out are null."""
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name], r)) for r in rows], pa.schema(SCHEMAS[name]))
+    records = [dict(zip(SCHEMAS[name], row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(SCHEMAS[name]))
 
 
 def frame(spark, name, rows):

@@ -28,7 +28,7 @@ def naive_hits(text, items, rule):
 
 @pytest.mark.parametrize(
     "rule",
-    [Containment(), Containment(None, 3, 60, verbatim=False), Containment(6, 2, 80, verbatim=False)],
+    [Containment(), Containment(None, 3, 60, False), Containment(6, 2, 80, False)],
     ids=["verbatim runs", "whole items", "loose runs"],
 )
 def test_no_filter_loses_a_window(spark, rule):
@@ -42,7 +42,8 @@ def test_no_filter_loses_a_window(spark, rule):
     for _ in range(60):
         quoted = draw.choice(items)[1].split()[draw.randrange(3) :]
         quoted[draw.randrange(len(quoted))] = draw.choice("ab")
-        texts.append(" ".join(babble(draw.choice([0, 9, 33])) + quoted + babble(draw.choice([0, 20]))))
+        before, after = babble(draw.choice([0, 9, 33])), babble(draw.choice([0, 20]))
+        texts.append(" ".join(before + quoted + after))
     marked = mark_contamination(numbered(spark, texts), frame(spark, "benchmark", items), rule)
     found = [(row.hit_spans, row.item_ids, row.n_hit) for row in in_order(marked)]
     assert found == [naive_hits(text, items, rule) for text in texts]

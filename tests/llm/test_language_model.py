@@ -27,7 +27,8 @@ def assert_counts_are_exact(rows, texts, training):
     for row, text in zip(rows, texts, strict=True):
         own = [counts[token] for token in tokens(text)]
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
-        assert row.base_score == pytest.approx(sum(math.log10((n + 0.5) / mass) for n in own), 1e-11)
+        expected = sum(math.log10((n + 0.5) / mass) for n in own)
+        assert row.base_score == pytest.approx(expected, 1e-11)
     return counts.total()
 
 
@@ -56,7 +57,8 @@ def test_skip_features_are_learned_alike_under_any_partitioning_and_saved(spark,
     right, wrong = in_order(model.score(probes), "score")
     assert right > wrong + 1
     SMALL.fit(docs.repartition(7)).save(str(tmp_path))
-    assert in_order(LanguageModel.load(spark, str(tmp_path)).score(probes), "score") == [right, wrong]
+    reloaded = LanguageModel.load(spark, str(tmp_path))
+    assert in_order(reloaded.score(probes), "score") == [right, wrong]
 
 
 def test_a_model_of_no_rows_knows_only_the_unknown_token(spark):

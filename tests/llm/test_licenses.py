@@ -60,7 +60,8 @@ def test_own_templates_need_a_cue_and_ties_go_to_the_first(spark):
     twins = [Template(name, "text", "Share this recipe with every baker") for name in "BA"]
     with pytest.raises(ValueError, match="no cue"):
         LicenseScan(twins)
-    (found,) = notices(spark, ["Do share this recipe with every baker!"], templates=twins, cues="bak")
+    texts = ["Do share this recipe with every baker!"]
+    (found,) = notices(spark, texts, templates=twins, cues="bak")
     assert [(notice.license, notice.start, notice.rank) for notice in found] == [("B", 3, 1)]
 
 

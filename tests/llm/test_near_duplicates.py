@@ -111,6 +111,7 @@ def test_pairs_at_the_threshold_pass_as_often_as_promised(n_shared, least, most)
     banded = pairs[(buckets[::2] == buckets[1::2]).any(axis=1)]
     assert set(sizes) == {70}
     assert least <= len(minhash.survivors(signatures, banded)) / n_pairs <= most
-    rates, similarity = (signatures[::2] == signatures[1::2]).mean(axis=1), n_shared / (140 - n_shared)
+    rates = (signatures[::2] == signatures[1::2]).mean(axis=1)
+    similarity = n_shared / (140 - n_shared)
     assert rates.mean() == pytest.approx(similarity, abs=0.01)
     assert rates.var() == pytest.approx(similarity * (1 - similarity) / 256, rel=0.15)

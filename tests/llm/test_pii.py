@@ -17,8 +17,9 @@ PATTERNS = {
 DISGUISES = [
     ("email", "jane [at] example [dot] org", "jane@example.org"),
     ("email", "jane DOT doe at mail dot example dot com", "jane.doe@mail.example.com"),
-    ("email", "jаne＠exа​mple．org", "jane@example.org"),
+    ("email", "jаne＠exа\u200bmple．org", "jane@example.org"),
     ("email", "jane(аt)example.org", "jane@example.org"),
+    ("email", "jane AT example.org", "jane@example.org"),
     ("ip", "one nine two dot zero dot two dot Seven", "192.0.2.7"),
     ("ip", "192[.]0[.]2[.]1", "192.0.2.1"),
     ("card", "four one one one 1111 １１１１ 𝟏𝟏𝟏𝟏", "4111 1111 1111 1111"),
@@ -52,8 +53,8 @@ def test_plain_spans_are_those_of_the_plain_patterns(spark):
 
 
 def test_disguised_spans_cover_exactly_their_source_characters(spark):
-    before = "😀 é​ two dot\nsix­ lines, write: "
-    texts = [f"{before}{written}​, or not" for _, written, _ in DISGUISES]
+    before = "😀 é\u200b two dot\nsix\u00ad lines, write: "
+    texts = [f"{before}{written}\u200b, or not" for _, written, _ in DISGUISES]
     found = in_order(find_personal_data(numbered(spark, texts)), "pii_spans")
     assert found == [
         [(kind, len(before), len(before) + len(written), plain, True)]

@@ -65,7 +65,7 @@ def test_empty_tables_give_empty_reports(spark, empty_corpus, report):
 @pytest.mark.parametrize("added", OPERATORS)
 def test_every_row_and_foreign_column_survives(spark, added):
     repeated = (50, prose(30, 1), "host")
-    rows = [*enumerate(ODD_TEXTS), repeated, repeated, (50, prose(30, 2)), (None, None), (None, "x")]
+    rows = [*enumerate(ODD_TEXTS), repeated, repeated, (50, "other"), (None, None), (None, "x")]
     # The last text is deliberately corrupt: its bytes are not UTF-8.
     docs = frame(spark, "documents", rows).unionByName(
         spark.sql("SELECT 60L AS doc_id, string(X'61FF20C3') AS text"), allowMissingColumns=True

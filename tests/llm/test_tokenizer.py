@@ -29,7 +29,7 @@ def test_odd_and_random_texts_encode_and_decode_as_in_the_library(spark, library
     pieces = [library.id_to_piece(n) for n in range(len(library))]
     texts = [
         *ODD_TEXTS,
-        "▁a ▁▁ <s></s><0x41> �﻿",
+        "▁a ▁▁ <s></s><0x41> \ufffd\ufeff",
         *(mark * n + "a" for mark in " -=*.\n" for n in (*range(1, 40), 255, 256, 257, 5000)),
         *("".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(2000)),
         *("".join(draw.choices("etaon  é漢𠀀", k=draw.randrange(60))) for _ in range(2000)),

@@ -60,7 +60,8 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, medium_di
     assert list(scores.held_out) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in scores.doc_id]
     labelled = scores.merge(pd.read_parquet(f"{medium_dir}/labels.parquet"))
     test = labelled[labelled.held_out]
-    assert test.predicted[test.toxic == 1].mean() > 0.5 > 10 * test.predicted[test.toxic == 0].mean()
+    flagged = test.groupby("toxic").predicted.mean()
+    assert flagged[1] > 0.5 and flagged[0] < 0.05
 
     flipped = zip(labelled.doc_id, labelled.toxic ^ labelled.held_out.astype(int))
     changed = write_corpus(tmp_path, documents=enumerate(read_texts(medium_dir)), labels=flipped)

@@ -106,7 +106,8 @@ def test_small_payloads_ties_missing_ids_and_foreign_columns(spark, tmp_path):
     pages = frame(spark, "pages", rows).selectExpr("*", "0 AS payload", "0 AS content", "0 AS page")
     folder = str(tmp_path / "with space é")
     archive_pages(pages, folder, min_revisit_bytes=5)
-    tiny, larger = (base64.b32encode(hashlib.sha1(p).digest()).decode() for p in (b"tiny", b"larger"))
+    digests = (hashlib.sha1(payload).digest() for payload in (b"tiny", b"larger"))
+    tiny, larger = (base64.b32encode(digest).decode() for digest in digests)
     assert archived_pages(spark, folder).orderBy("page_id").collect() == [
         (None, 6, larger, "revisit", 5),
         (1, 4, tiny, "response", None),
