@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.annotation is int:
                 command.add_argument(f"--{parameter.name}", type=int, default=parameter.default)
             elif parameter.annotation == RandomForest | None:
-                command.add_argument("--forest", help="a run's folder, to take its forest's settings")
+                command.add_argument("--forest", help="a run whose forest's settings to use")
         command.add_argument("--result", help="a new Parquet folder for the whole result")
     return parser
 

@@ -28,7 +28,7 @@ class Dictionary:
     """Codes from 0 for the values of several columns: numbers by size, text by code point.
 
     ``entries`` has a row per column and value: column_name, the value, code and n_codes, and after
-    ``fit`` n_rows. The value is in ``text``, in ``whole`` for a bigint column, or else in ``number``.
+    ``fit`` n_rows. The value is in ``text``, in ``whole`` for a bigint, or else in ``number``.
     It stays a table, because a column such as income keeps gaining values. Null and NaN take no
     code.
     """
@@ -77,7 +77,8 @@ class Dictionary:
             value = F.expr(_stored_value(name, self.types[name]))
             if name in self._vocabularies:
                 known, their_codes = self._vocabularies[name]
-                codes[prefix + name] = F.get(their_codes, F.array_position(known, value).cast("int"))
+                place = F.array_position(known, value).cast("int")
+                codes[prefix + name] = F.get(their_codes, place)
             else:
                 code = F.expr(f"CASE WHEN _value IS NOT NULL THEN coalesce(_code, {UNSEEN}) END")
                 rows = self._join(rows.withColumn("_value", value), name, "_value")

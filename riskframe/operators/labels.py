@@ -110,7 +110,8 @@ def _totals_by_stretch(months: DataFrame, length: int) -> DataFrame:
     """The same totals. Each month visits its own stretch of ``length`` months and earlier ones."""
     ranked = with_rank(months, ["id"], ["as_of_month"], "place", "n_months")
     own = F.expr(f"place DIV {length}")
-    stretches = ranked.groupBy("id", own.alias("stretch")).agg(F.expr(f"{_WEIGHTED_MONTHS} AS past"))
+    past = F.expr(_WEIGHTED_MONTHS).alias("past")
+    stretches = ranked.groupBy("id", own.alias("stretch")).agg(past)
     visits = ranked.withColumn("stretch", F.explode(F.sequence(F.lit(0), own)))
     spread = visits.repartition(parallelism(months.sparkSession), "id", "stretch")
     totals = materialize(

@@ -28,7 +28,8 @@ def _shortfalls(samples: DataFrame, label: str, within: Sequence[str]) -> Measur
     """The smaller classes, with their size and the number of rows they lack."""
     largest = F.max("class_size").over(Window.partitionBy(*within))
     sizes = samples.groupBy(*within, label).agg(F.count("*").alias("class_size"))
-    return measure_few(sizes.withColumn("lacking", largest - F.col("class_size")).where("lacking > 0"))
+    lacking = largest - F.col("class_size")
+    return measure_few(sizes.withColumn("lacking", lacking).where("lacking > 0"))
 
 
 def minority_samples(samples: DataFrame, label: str) -> DataFrame:
@@ -136,7 +137,8 @@ def rebalance(
 
 def rebalance_and_split(samples: DataFrame, key: str, label: str, seed: int = SEED) -> DataFrame:
     """The balanced set with each row's outcome: removed by cleaning, or else train or test."""
-    judged = result_of_stage(samples.sparkSession, lambda: rebalance(samples, key, label, seed=seed))
+    spark = samples.sparkSession
+    judged = result_of_stage(spark, lambda: rebalance(samples, key, label, seed=seed))
     split = stratified_split(judged.where("kept"), label, [label, *MEMBER], seed=seed)
     kept = split.selectExpr("* EXCEPT (kept, is_test)", "if(is_test, 'test', 'train') AS outcome")
     removed = judged.where("NOT kept").selectExpr("* EXCEPT (kept)", "'removed' AS outcome")

@@ -57,7 +57,8 @@ def grow_branches(
     branch, below, above, gain = map(np.concatenate, zip(*levels))
     leaf_no = np.cumsum(below < 0) - 1
     values = rule.criterion.leaf_values(leaf_no[node_of_row], target, copies)
-    feature, threshold = np.where(below < 0, LEAF, bins.feature[below]), bins.threshold(below, above)
+    feature = np.where(below < 0, LEAF, bins.feature[below])
+    threshold = bins.threshold(below, above)
     for nodes in np.split(np.argsort(branch, kind="stable"), np.cumsum(np.bincount(branch))[:-1]):
         splits, leaves = nodes[below[nodes] >= 0], nodes[below[nodes] < 0]
         gains = np.bincount(feature[splits], gain[splits], cells.shape[1])

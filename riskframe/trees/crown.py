@@ -43,7 +43,8 @@ class Crown:
         self.fits, self.bins, self.row_type = fits, sets.bins, sets.row_type
         self.nodes = roots = np.zeros(len(trees), NODE)
         roots["model"], roots["tree_no"] = np.transpose(trees)
-        roots["parent"], roots["left"], roots["below"] = -1, np.arange(len(trees)), _BEYOND_ALL_CELLS
+        roots["parent"], roots["below"] = -1, _BEYOND_ALL_CELLS
+        roots["left"] = np.arange(len(trees))
         self._roots = {m: np.flatnonzero(roots["model"] == m) for m in np.unique(roots["model"])}
         for model, own in self._roots.items():
             roots["seed"][own] = fits[model][1].root_seeds(roots["tree_no"][own])
@@ -79,7 +80,7 @@ class Crown:
             yield self.nodes["model"][own[0][0]], own
 
     def split(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Note the sizes of ``nodes``, make those of their ``splits`` that exist; return children."""
+        """Note the sizes of ``nodes``, make the ``splits`` that exist, and return the children."""
         self.nodes["n_rows"][nodes] = splits["n_rows"]
         nodes, splits = nodes[splits["below"] >= 0], splits[splits["below"] >= 0]
         numbers = len(self.nodes) + np.arange(2 * len(nodes))

@@ -92,7 +92,7 @@ class TreeEnsemble:
         return self.branches.selectExpr("tree_no", "posexplode(gain) AS (feature, gain)")
 
     def tested_features(self) -> DataFrame:
-        """A row for every split, with its feature. One above the branches counts at the leftmost."""
+        """The feature of every split. One above the branches is counted at the leftmost."""
         n_own = "array_position(reverse(array_prepend(path_side, 1S)), 1S) - 1"
         own = f"concat(feature, slice(reverse(path_feature), 1, int({n_own})))"
         return self.branches.selectExpr(f"explode({own}) AS feature").where(f"feature != {LEAF}")

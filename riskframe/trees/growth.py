@@ -63,7 +63,8 @@ def _bundles(crown: Crown, n_slots: int) -> np.ndarray:
     """Each node's bundle, or -1. A bundle is consecutive branches of one model."""
     ends = crown.ends()
     sizes, models = crown.nodes["n_rows"][ends], crown.nodes["model"][ends]
-    lots = (np.cumsum(sizes) - sizes // 2) // min(_MAX_BUNDLE_ROWS, math.ceil(sizes.sum() / n_slots))
+    bundle_rows = min(_MAX_BUNDLE_ROWS, math.ceil(sizes.sum() / n_slots))
+    lots = (np.cumsum(sizes) - sizes // 2) // bundle_rows
     bundles = np.full(len(crown.nodes), -1)
     bundles[ends] = np.unique(lots + models, return_inverse=True)[1]
     return bundles
@@ -85,7 +86,8 @@ def _finish(
             ends, sizes = np.unique(lot & 0xFFFFFFFF, return_counts=True)
             tops, branches = crown.nodes[ends], []
             set_no, rule = crown.fits[tops["model"][0]]
-            shapes = grow_branches(rule, crown.bins[set_no], rows, sizes, tops["seed"], tops["depth"])
+            bins = crown.bins[set_no]
+            shapes = grow_branches(rule, bins, rows, sizes, tops["seed"], tops["depth"])
             for end, top, shape in zip(ends, tops, shapes):
                 path, gain = crown.path_to(end)
                 place = top["model"], first_bundle + bundles[end], top["tree_no"], rule.slot

@@ -51,7 +51,8 @@ def each_parcel(batches: Batches, kind: np.dtype) -> Iterator[tuple[int, int, np
 
 def deliver(parcels: DataFrame, n_tasks: int, task: Column) -> DataFrame:
     """Bring each group's parcels to its ``task``, one group after the other."""
-    return parcels.repartitionById(n_tasks, task.cast("int")).sortWithinPartitions("group", "sender")
+    dealt = parcels.repartitionById(n_tasks, task.cast("int"))
+    return dealt.sortWithinPartitions("group", "sender")
 
 
 def whole_groups(
@@ -85,6 +86,6 @@ def thin_out(
 
     while n_senders > FAN_IN:
         n_senders = math.ceil(n_senders / FAN_IN)
-        by_relay = parcels.withColumn("relay", F.col("sender") % n_senders).groupBy("group", "relay")
-        parcels = by_relay.applyInArrow(merge, PARCEL_SCHEMA)
+        relayed = parcels.withColumn("relay", F.col("sender") % n_senders)
+        parcels = relayed.groupBy("group", "relay").applyInArrow(merge, PARCEL_SCHEMA)
     return parcels

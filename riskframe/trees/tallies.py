@@ -8,7 +8,9 @@ from riskframe.trees.parcels import Grouped, run_starts
 from riskframe.trees.rule import Attempt, TreeRule, varying_columns
 
 TALLY = np.dtype([(name, "i8") for name in ("cell", "channel", "amount", "copies", "n_rows")])
-SPLIT = np.dtype([*((name, "i8") for name in ("below", "above", "n_left", "n_rows")), ("gain", "f8")])
+SPLIT = np.dtype(
+    [("below", "i8"), ("above", "i8"), ("n_left", "i8"), ("n_rows", "i8"), ("gain", "f8")]
+)
 
 # Under this cell a block reports a node's lowest and highest target, as two channels.
 _TARGET = -1
@@ -60,9 +62,7 @@ def tally(rule: TreeRule, nodes: np.ndarray, rows: np.ndarray, seeds: np.ndarray
     return np.insert(owners, firsts, owners[firsts]), matrix.view(TALLY).ravel()
 
 
-def split(
-    rule: TreeRule, bins: Bins, parts: Grouped, seeds: np.ndarray, depth: int
-) -> Grouped:
+def split(rule: TreeRule, bins: Bins, parts: Grouped, seeds: np.ndarray, depth: int) -> Grouped:
     """The split of each node, from all blocks' tallies for it."""
     nodes, tallies = pool(*parts)
     nodes, owner = np.unique(nodes, return_inverse=True)
@@ -98,5 +98,6 @@ def split(
         splits[name][chosen] = values
     stride = bins.n_cells + 1
     cuts = np.searchsorted(owner * stride + cell, chosen * stride + best.below, "right")
-    splits["n_left"][chosen] = rows_before[cuts] - rows_before[starts[chosen, bins.feature[best.below]]]
+    feature_starts = starts[chosen, bins.feature[best.below]]
+    splits["n_left"][chosen] = rows_before[cuts] - rows_before[feature_starts]
     return nodes, splits

@@ -35,7 +35,7 @@ def leaf_shares(tree, row):
 
 
 def naive_probabilities(row, codes, trees):
-    coded = {name: -1 if row[name] is None else codes.get((name, row[name]), -1) for name in FEATURES}
+    coded = {f: -1 if row[f] is None else codes.get((f, row[f]), -1) for f in FEATURES}
     if any(row[name] is not None and coded[name] == -1 for name in CATEGORICALS):
         return [np.nan] * 3
     seen = coded | {name: row[name] for name in (*NUMBERS, "age") if row[name] is not None}
@@ -73,11 +73,14 @@ def test_importances_equal_the_naive_sums(spark, small_dir):
     def impurity(node):
         return sum(node["weights"]) - np.square(node["weights"]).sum() / sum(node["weights"])
 
+    def decrease(tree, node):
+        return impurity(node) - sum(impurity(tree[node[side]]) for side in ("left_no", "right_no"))
+
     splits = pd.DataFrame(
-        (n, node["feature"], impurity(node) - impurity(tree[left]) - impurity(tree[node["right_no"]]))
+        (n, node["feature"], decrease(tree, node))
         for n, tree in enumerate(trees_by_target(small_dir)["risk_level"])
         for node in tree.values()
-        if (left := node["left_no"]) != -1
+        if node["left_no"] != -1
     )
     gains = splits.pivot_table(2, 1, 0, "sum", fill_value=0)
     expected = (gains / gains.sum()).mean(axis=1).sort_values(ascending=False)

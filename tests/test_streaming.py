@@ -90,7 +90,8 @@ def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, monk
     for lot_no in range(1, 25):
         deliver(tmp_path, "credit_history", lot_no, [(lot_no % 20, -lot_no // 9, "5")])
     labels = history.stream_label_applicants(spark, str(tmp_path), f"{tmp_path}/out")
-    assert_same_rows(labels, labelling.labeled_applicants(spark, str(tmp_path)).select(labels.columns))
+    in_batch = labelling.labeled_applicants(spark, str(tmp_path))
+    assert_same_rows(labels, in_batch.select(labels.columns))
     versions = sorted(tmp_path.glob("out/labels/v*"))
     assert [len(list(version.glob("rows/bucket=*"))) for version in versions] == [4] + [1] * 24
     assert len(list(tmp_path.glob("out/applications/v*"))) == 1

@@ -121,11 +121,11 @@ def test_trees_are_the_same_whichever_nodes_spark_splits(spark, monkeypatch):
         [TreeRule(CRITERIA["shares"], features_per_split=2, min_leaf_rows=2, **random)],
         [TreeRule(Category(), **random), TreeRule(Quantity(2**-40), slot=1, max_depth=9)],
     ):
-        results = []
+        fits, results = [(0, rule) for rule in rules], []
         for limit in (1000, 150, 60):
             monkeypatch.setattr("riskframe.trees.parcels.FAN_IN", 3 if limit == 150 else 64)
             with settings(spark, {ENSEMBLE_ROWS.setting: limit}):
-                trees = grow_trees(training, [(0, rule) for rule in rules], 64, limit).materialized()
+                trees = grow_trees(training, fits, 64, limit).materialized()
             gains = trees.gains().groupBy("feature").sum("gain").orderBy("feature").collect()
             n_splits, n_branches = trees.tested_features().count(), trees.branches.count()
             results.append((totals(trees, between_samples), gains, n_splits, n_branches))

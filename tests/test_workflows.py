@@ -217,7 +217,8 @@ def test_one_call_leads_from_csv_files_to_all_confusion_matrices(spark, small_di
     cells = workflows.end_to_end_from_csv(spark, *files, small_dir, out.folder, FORESTS, BOOSTERS)
     cells = cells.toPandas()
     levels = run_sql(labelling_sql.LABELED_APPLICANTS, small_dir).to_pandas().risk_level
-    assert len(cells) == 45 and cells.labeled_rows.equals(cells.true_level.map(levels.value_counts()))
+    assert len(cells) == 45
+    assert cells.labeled_rows.equals(cells.true_level.map(levels.value_counts()))
     for _, own in cells.groupby("model_name"):
         matrix = own.pivot_table("n_rows", "true_level", "predicted_level").to_numpy()
         both_sides = own.groupby("true_level").train_rows.max() + matrix.sum(1)
