@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 from riskframe.cluster import BROADCAST_BYTES, parallelism
 from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.sources.folders import RollingCheckpoint
-from riskframe.trees import parcels
 from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.histograms import Block, BoostingSettings, RoundTrees, Splits
-from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, Grouped
+from riskframe.trees.parcels import (
+    PARCEL_SCHEMA,
+    Batches,
+    Grouped,
+    deliver,
+    each_parcel,
+    pack,
+    run_starts,
+    thin_out,
+    unpack,
+    whole_groups,
+)
 from riskframe.trees.training_sets import BinnedSets
 
 ROUNDS_PER_CHECKPOINT = 10
@@ -58,7 +68,7 @@ def resumed_state(sets: BinnedSets, earlier: TreeEnsemble) -> DataFrame:
     kind, values = sets.row_type, sets.bins[0].highest
 
     def as_rows(blocks: Batches) -> Batches:
-        for _, sender, rows in parcels.each_parcel(blocks, kind):
+        for _, sender, rows in each_parcel(blocks, kind):
             columns = [np.full(len(rows), sender), np.arange(len(rows))]
             columns.append(from_matrix(values[rows["cells"]]))
             yield pa.record_batch(columns, ["sender", "place", "features"])
@@ -135,8 +145,8 @@ def _pool(groups: np.ndarray, sums: np.ndarray) -> Grouped:
 def _choose(delivered: Batches, growing: dict[int, RoundTrees]) -> Batches:
     """The best split of every node from all its cell sums. A group is a model and a node."""
     lot_size = _CELLS_PER_STEP // 64
-    for groups, sums in parcels.whole_groups(delivered, _CELL_SUM, lot_size):
-        borders = parcels.run_starts(groups >> 32)[1:]
+    for groups, sums in whole_groups(delivered, _CELL_SUM, lot_size):
+        borders = run_starts(groups >> 32)[1:]
         for own, own_sums in zip(np.split(groups, borders), np.split(sums, borders)):
             own, place = np.unique(own, return_inverse=True)
             trees = growing[own[0] >> 32]
@@ -144,7 +154,7 @@ def _choose(delivered: Batches, growing: dict[int, RoundTrees]) -> Batches:
             cells = place * trees.bins.n_cells + own_sums["cell"]
             np.add.at(histograms.ravel(), cells, own_sums["sum"])
             splits = trees.best_splits(own & 0xFFFFFFFF, histograms)
-            yield parcels.pack(own, np.rec.fromarrays(splits, _SPLIT))
+            yield pack(own, np.rec.fromarrays(splits, _SPLIT))
 
 
 def _split_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTrees]) -> None:
@@ -154,7 +164,7 @@ def _split_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTre
     def sum_gradients(batches: Batches) -> Batches:
         for row, trees, block in _each_block(batches, kind, growing):
             for nodes, sums in _cell_sums(block, trees):
-                yield parcels.pack(row["model"] << 32 | nodes, sums, row["sender"])
+                yield pack(row["model"] << 32 | nodes, sums, row["sender"])
 
     summed = state.mapInArrow(sum_gradients, PARCEL_SCHEMA)
     n_cells = sum(len(trees.open_nodes) * trees.bins.n_cells for trees in growing.values())
@@ -163,12 +173,12 @@ def _split_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTre
         chosen = list(_choose(delivered.to_batches(), growing))
     else:
         n_tasks = parallelism(spark)
-        thinned = parcels.thin_out(summed, n_senders, _CELL_SUM, _pool)
-        delivered = parcels.deliver(thinned, n_tasks, F.pmod(F.hash("group"), F.lit(n_tasks)))
+        thinned = thin_out(summed, n_senders, _CELL_SUM, _pool)
+        delivered = deliver(thinned, n_tasks, F.pmod(F.hash("group"), F.lit(n_tasks)))
         chosen = delivered.mapInArrow(lambda batches: _choose(batches, growing), PARCEL_SCHEMA)
         chosen = chosen.toArrow().sort_by("group").to_batches()
-    nothing = parcels.pack(np.zeros(0), np.zeros(0, _SPLIT))
-    groups, splits = parcels.unpack(pa.Table.from_batches(chosen or [nothing]), _SPLIT)
+    nothing = pack(np.zeros(0), np.zeros(0, _SPLIT))
+    groups, splits = unpack(pa.Table.from_batches(chosen or [nothing]), _SPLIT)
     for model, trees in growing.items():
         trees.split(Splits(*(splits[name][groups >> 32 == model] for name in Splits._fields)))
 
