@@ -7,11 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.cluster import TASK_ROWS
 from riskframe.operators.joins import lookup_join
 from riskframe.sources.folders import Scratch
 
 # Most links that a task contracts at once.
 _LOT_LINKS = 1_000_000
+_ROOTS = "id long, root long"
 
 
 def _roots(links: pa.Table) -> pa.RecordBatch:
@@ -44,8 +46,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` are stored rows of ``low`` and ``high``. Tasks contract a range of them each, so the
     links of a hub are spread and a chain of consecutive ids falls together at once. A node then has
     at most one root per lot. Its roots belong together, and are the links of the next round.
+    Once those are counted to be few, one task finishes them.
     """
-    contracted = links.repartitionByRange("low", "high").mapInArrow(_contract, "id long, root long")
+    contracted = links.repartitionByRange("low", "high").mapInArrow(_contract, _ROOTS)
     roots = Window.partitionBy("id").orderBy("root")
     claims = scratch.store(
         contracted.withColumns(
@@ -54,8 +57,12 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     )
     labels = claims.where("is_first").select("id", "component")
     rivals = claims.where("root != component").selectExpr("component AS low", "root AS high")
-    if rivals.isEmpty():
+    n_rivals = rivals.count()
+    if n_rivals == 0:
         return labels
-    merged = connected_components(rivals, scratch).toDF("component", "merged")
-    relabelled = lookup_join(labels, merged, ["component"], "left")
+    if n_rivals < min(TASK_ROWS.of(links.sparkSession), _LOT_LINKS):
+        merged = rivals.repartition(1).mapInArrow(_contract, _ROOTS)
+    else:
+        merged = connected_components(rivals, scratch)
+    relabelled = lookup_join(labels, merged.toDF("component", "merged"), ["component"], "left")
     return scratch.store(relabelled.selectExpr("id", "coalesce(merged, component) AS component"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.cluster import TASK_ROWS
 from riskframe.llm import near_duplicates
 from riskframe.llm.components import connected_components
 from riskframe.llm.minhash import MinHash
@@ -87,14 +88,15 @@ def test_a_shared_passage_alone_makes_no_second_wave_of_tiles(spark, monkeypatch
     assert sizes[0] > 200 and sizes[1:] == [0]
 
 
-def test_components_of_chains_and_hubs_spread_over_partitions(spark):
+@pytest.mark.parametrize("task_rows", [1, 1000])
+def test_components_of_chains_and_hubs_spread_over_partitions(spark, task_rows):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     links = [(n, n + 1) for n in range(-50, 150)] + [(500, n) for n in range(400, 700)]
     links += zip(shuffled, shuffled[1:])
     nodes = sorted({node for link in links for node in link})
     table = spark.createDataFrame(pa.table(list(np.sort(links).T), ["low", "high"]))
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, uncoalesced), Scratch(spark) as scratch:
+    with settings(spark, uncoalesced | {TASK_ROWS.setting: task_rows}), Scratch(spark) as scratch:
         found = in_order(connected_components(table, scratch), "component")
     assert found == smallest_reachable(nodes, links)
 
