@@ -26,7 +26,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _spare_name(rows: DataFrame, name: str) -> str:
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A variant of ``name`` that no column of ``rows`` has."""
     taken = {existing.lower() for existing in rows.columns}
     while name in taken:
         name += "_"
@@ -37,8 +38,10 @@ def with_derived(
     rows: DataFrame, value: Column, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add several ``columns`` that all derive from one costly ``value``."""
-    name = _spare_name(rows, "_value")
-    return rows.withColumn(name, value).withColumns(columns(F.col(name))).drop(name)
+    name = spare_name(rows, "_value")
+    # Going through explode keeps Spark from working the value out once more for a later filter.
+    once = rows.withColumn(name, F.explode(F.array(value)))
+    return once.withColumns(columns(F.col(name))).drop(name)
 
 
 def with_results(
@@ -52,7 +55,7 @@ def with_results(
     ``results`` has at most one row per ``key``. Only repeated rows share a key, and Spark splits
     such a partition as it does in any plain join.
     """
-    key_name, found = _spare_name(rows, "_key"), _spare_name(rows, "_found")
+    key_name, found = spare_name(rows, "_key"), spare_name(rows, "_found")
     fields = F.struct(*results.drop("key").columns)
     packed = results.select(F.col("key").alias(key_name), fields.alias(found))
     joined = rows.withColumn(key_name, key).join(packed, key_name, "left")

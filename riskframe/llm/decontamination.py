@@ -12,8 +12,8 @@ al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
    order (positional bound).
 4. The windows of each remaining pair are compared word by word.
 
-The corpus is read once. A Bloom filter keeps the pieces without any benchmark shingle from leaving
-their task; its size is bounded, and a fuller one only lets more pieces into the join.
+A Bloom filter keeps the pieces without any benchmark shingle from leaving their task; its size is
+bounded, and a fuller one only lets more pieces into the join.
 """
 
 from collections import defaultdict
@@ -27,17 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import map_slices
+from riskframe.llm.batches import map_slices, map_texts
 from riskframe.llm.corpus import column, row_key, text_of, with_results
 from riskframe.llm.words import ALPHANUMERIC_LOWER, Words
 from riskframe.operators.joins import Measured, lookup_join, measure
 from riskframe.sources.folders import Scratch
 
-_PIECE = pa.struct({"start": pa.int64(), "piece": pa.string(), "shingles": pa.list_(pa.int64())})
-_SCANNED = (
-    "key string, n_words long,"
-    " pieces array<struct<start: long, piece: string, shingles: array<long>>>"
-)
+_PIECE = "key string, start long, piece string, shingles array<long>"
 _WINDOW = pa.struct({"start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
 _VERIFIED = (
     "key string, passage string,"
@@ -115,7 +111,7 @@ def _passages(batch: pa.RecordBatch, rule: Containment) -> dict:
 
 
 def _scan(batch: pa.RecordBatch, known: _BloomFilter, widths: list[int], stride: int) -> dict:
-    """Each text's word count, and those of its pieces that may hold a benchmark shingle.
+    """The pieces of the texts that may hold a benchmark shingle.
 
     ``stride`` is the longest passage's length. A piece answers for the windows that begin in its
     first ``stride`` words, and runs on as far as they reach.
@@ -131,13 +127,17 @@ def _scan(batch: pa.RecordBatch, known: _BloomFilter, widths: list[int], stride:
             for start in (place - place % stride, place - place % stride - stride):
                 if start >= 0 and place + width <= start + reach:
                     shingles[text, start].add(shingle)
-    pieces = [[] for _ in range(len(batch))]
-    for (text, start), held in shingles.items():
-        first = bounds[text] + start
-        piece = words.phrase(first, min(first + reach, bounds[text + 1]) - 1)
-        pieces[text].append((start, piece, sorted(held)))
-    pieces = pa.array(pieces, pa.list_(_PIECE))
-    return {"key": batch["key"], "n_words": words.counts, "pieces": pieces}
+    pieces = [
+        words.phrase(bounds[text] + start, min(bounds[text] + start + reach, bounds[text + 1]) - 1)
+        for text, start in shingles
+    ]
+    texts, starts = np.array(list(shingles), np.int64).reshape(-1, 2).T
+    return {
+        "key": batch["key"].take(texts),
+        "start": starts,
+        "piece": pa.array(pieces, pa.string()),
+        "shingles": pa.array(map(sorted, shingles.values()), pa.list_(pa.int64())),
+    }
 
 
 def _windows(pair: dict, rule: Containment, stride: int) -> Iterator[tuple[int, int, float]]:
@@ -190,8 +190,8 @@ def _candidates(pieces: DataFrame, passages: DataFrame, min_percent: int) -> Dat
 
 def _occurrences(
     texts: DataFrame, items: DataFrame, rule: Containment, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The word count of every text, and a row for each window and item whose passage it holds."""
+) -> DataFrame:
+    """A row for each window of a text and each item whose passage it holds."""
     id_type = items.schema["item_id"].dataType.simpleString()
     schema = f"item_id {id_type}, passage string, length long, shingles array<long>"
     passages = scratch.store(map_slices(items, partial(_passages, rule=rule), schema))
@@ -202,13 +202,16 @@ def _occurrences(
     ).first()
     known = _BloomFilter.of(passages.select(F.explode("shingles").alias("hash")), n_shingles)
     scan = partial(_scan, known=known, widths=widths, stride=stride)
-    scanned = scratch.store(map_slices(texts, scan, _SCANNED))
-    pieces = scratch.store(scanned.select("key", F.inline("pieces")).distinct())
+    pieces = scratch.store(map_slices(texts, scan, _PIECE).distinct())
     pairs = _candidates(pieces, passages, rule.min_percent)
     verified = map_slices(pairs, partial(_verify, rule=rule, stride=stride), _VERIFIED, "piece")
     sources = passages.select("passage", "item_id").distinct()
     windows = verified.select("key", "passage", F.inline("windows"))
-    return scanned.select("key", "n_words").distinct(), lookup_join(windows, sources, ["passage"])
+    return lookup_join(windows, sources, ["passage"])
+
+
+def _count_words(texts: pa.Array) -> pa.Array:
+    return pa.array(Words(texts, ALPHANUMERIC_LOWER).counts)
 
 
 def _covered(spans: Column) -> Column:
@@ -249,17 +252,17 @@ def mark_contamination(
         column(item_id_column).alias("item_id"), text_of(item_text_column).alias("text")
     )
     with Scratch(docs.sparkSession) as scratch:
-        counts, windows = _occurrences(texts, items, rule, scratch)
+        windows = _occurrences(texts, items, rule, scratch)
         hits = windows.groupBy("key").agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
             F.max("containment").alias("containment"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        results = scratch.keep(counts.join(hits, "key", "left"))
+        results = measure(hits).for_join()
 
     def marked(result: Column) -> dict[str, Column]:
         return {
-            "n_words": result.n_words,
+            "n_words": map_texts(text, _count_words, "long"),
             "hit_spans": F.coalesce(result.spans, F.array()),
             "n_hit": F.coalesce(_covered(result.spans), F.lit(0)),
             "containment": F.coalesce(result.containment, F.lit(0.0)),

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.corpus import column, row_key, text_of, with_results
-from riskframe.llm.lines import frequent_lines, line_positions, without_lines
+from riskframe.cluster import materialize
+from riskframe.llm.corpus import column, text_of, with_derived
+from riskframe.llm.lines import beside_host_lines, frequent_lines, positions_among, without_lines
 from riskframe.sources.folders import Scratch
 
 
@@ -35,28 +36,23 @@ def drop_boilerplate(
     there, and a repeated row is another page. Rows without a host form one host. A null text is an
     empty page and stays null; a page of nothing but boilerplate becomes empty.
 
-    Only hashes are counted; the texts go through one join. No Python runs on the executors.
+    One pass counts line hashes and a second rewrites the texts. No Python runs on the executors.
     """
-    text, host = text_of(text_column), column(host_column)
-    key = row_key(id_column, host, text)
+    text, host = text_of(text_column), F.xxhash64(column(host_column))
+    hashes = F.transform(F.split(text, "\n"), _line_hash)
     with Scratch(pages.sparkSession) as scratch:
-        hashed = scratch.store(
-            pages.select(
-                key.alias("key"),
-                F.xxhash64(host).alias("host"),
-                F.xxhash64(text).alias("content"),
-                F.transform(F.split(text, "\n"), _line_hash).alias("lines"),
-            )
-        )
-        counted = hashed.drop("key").distinct() if copies_count_once else hashed
-        edits = scratch.keep(line_positions(hashed, frequent_lines(counted, min_pages, max_ratio)))
-
-    def edited(edit: Column) -> dict[str, Column]:
-        shortened = without_lines(text, edit.removed)
+        content = F.xxhash64(text).alias("content")
+        hashed = scratch.store(pages.select(host.alias("host"), content, hashes.alias("lines")))
+        counted = hashed.distinct() if copies_count_once else hashed
+        boilerplate = materialize(frequent_lines(counted, min_pages, max_ratio))
+
+    def edited(removed: Column) -> dict[str, Column]:
+        shortened = without_lines(text, removed)
         return {
-            text_column: F.when(edit.isNull(), column(text_column)).otherwise(shortened),
+            text_column: F.when(F.size(removed) > 0, shortened).otherwise(column(text_column)),
             "n_lines": F.size(F.split(text, "\n")),
-            "removed_lines": F.coalesce(edit.removed, F.array()),
+            "removed_lines": removed,
         }
 
-    return with_results(pages, key, edits, edited)
+    pages, host_lines = beside_host_lines(pages, host, boilerplate)
+    return with_derived(pages, positions_among(hashes, F.col(host_lines)), edited).drop(host_lines)

@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.corpus import let
+from riskframe.llm.corpus import let, spare_name
 from riskframe.operators.joins import lookup_join
 
 
 def frequent_lines(pages: DataFrame, min_pages: int, max_share: float) -> DataFrame:
-    """The lines on at least ``min_pages`` and more than ``max_share`` of their host's pages.
+    """Per ``host``, the sorted ``lines`` on at least ``min_pages`` and over ``max_share`` of pages.
 
     ``pages`` has a ``host`` and the hashes of its ``lines``, null for those that do not count.
-    Tasks count their own pages first, so a large host or a common line is no hot key.
+    Tasks count their own pages first, so a large host or a common line is no hot key. However many
+    pages a host has, its list is at most 1 / ``max_share`` times as long as its average page.
     """
+    if max_share <= 0:
+        raise ValueError("the share of pages must be positive")
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = (
         pages.select("host", F.explode(F.array_distinct("lines")).alias("line"))
@@ -21,15 +24,39 @@ def frequent_lines(pages: DataFrame, min_pages: int, max_share: float) -> DataFr
         .agg(F.count("*").alias("line_pages"))
         .where(F.col("line_pages") >= min_pages)
     )
-    rated = lookup_join(counts, totals.where(F.col("host_pages") >= min_pages), ["host"])
-    return rated.where(F.col("line_pages") / F.col("host_pages") > max_share)
+    return (
+        lookup_join(counts, totals.where(F.col("host_pages") >= min_pages), ["host"])
+        .where(F.col("line_pages") / F.col("host_pages") > max_share)
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    )
+
+
+def beside_host_lines(rows: DataFrame, host: Column, frequent: DataFrame) -> tuple[DataFrame, str]:
+    """``rows`` with their host's frequent lines, or null, in a new column; and that column's name.
+
+    The lists go to the rows if they are measured to be small. Otherwise the rows are shuffled, with
+    a large host's dealt to several tasks.
+    """
+    name = spare_name(rows, "_host_lines")
+    packed = rows.select(host.alias("host"), F.struct("*").alias("row"))
+    joined = lookup_join(packed, frequent, ["host"], "left")
+    return joined.select("row.*", F.col("lines").alias(name)), name
+
+
+def positions_among(hashes: Column, ordered: Column) -> Column:
+    """The positions of the ``hashes`` that a sorted array holds, found by binary search."""
+
+    def is_held(value: Column) -> Column:
+        def step(place: Column, bit: Column) -> Column:
+            further = place + F.pow(F.lit(2), bit).cast("int")
+            return F.when(F.get(ordered, further) <= value, further).otherwise(place)
 
+        bits = F.sequence(F.floor(F.log2(F.size(ordered))), F.lit(0))
+        return F.get(ordered, F.aggregate(bits, F.lit(0), step)) == value
 
-def line_positions(pages: DataFrame, lines: DataFrame) -> DataFrame:
-    """For the ``key`` of each page that has some of ``lines``, their positions as ``removed``."""
-    every_line = pages.select("key", "host", F.posexplode("lines").alias("position", "line"))
-    found = lookup_join(every_line, lines.select("host", "line"), ["host", "line"], "left_semi")
-    return found.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("removed"))
+    found = F.array_compact(F.transform(hashes, lambda value, at: F.when(is_held(value), at)))
+    return F.when(ordered.isNotNull(), found).otherwise(F.array())
 
 
 def without_lines(text: Column, positions: Column) -> Column:

@@ -252,10 +252,10 @@ def drop_near_duplicates(
     key, texts = _keyed_texts(docs, id_column, text_column)
     with Scratch(docs.sparkSession) as scratch:
         groups = _groups(texts, minhash, scratch).withColumn("kept", F.expr("id <=> component"))
-        affected = scratch.keep(groups.where("NOT kept OR n_rows > 1").select("key", "kept"))
+        affected = measure(groups.where("NOT kept OR n_rows > 1").select("key", "kept"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    staying = rows.join(affected, "key", "left_anti")
-    repeated = size_up(affected.where("kept"))
+    staying = lookup_join(rows, affected, ["key"], "left_anti")
+    repeated = size_up(affected.rows.where("kept"))
     if repeated.n_rows:
         copies = lookup_join(rows, repeated, ["key"], "left_semi")
         staying = staying.union(copies.dropDuplicates(["key"]))

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import from_lists, map_slices, owners_of, row_sums, to_lists
-from riskframe.llm.corpus import column, row_key, text_of, with_results
-from riskframe.llm.lines import frequent_lines, line_positions, without_lines
+from riskframe.cluster import materialize
+from riskframe.llm.batches import from_lists, map_texts, owners_of, row_sums, to_lists
+from riskframe.llm.corpus import column, text_of, with_derived
+from riskframe.llm.lines import beside_host_lines, frequent_lines, positions_among, without_lines
 from riskframe.llm.words import NOT_ALPHANUMERIC, SPACED, Words, alphabet, combine
 from riskframe.sources.folders import Scratch
 
@@ -21,9 +22,7 @@ _SYMBOL = "[#*$%&|<>]"
 # Templated lines differ in their numbers and punctuation, so neither tells lines apart.
 _LINE_LETTERS = alphabet(NOT_ALPHANUMERIC, string.digits, "0" * 10)
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_PROFILE = "key string, host long, content long, lines array<long>, line_words array<long>, " + (
-    ", ".join(f"{name} long" for name in MEASURES)
-)
+_PROFILE = "lines array<long>, line_words array<long>, " + ", ".join(f"{m} long" for m in MEASURES)
 
 
 @dataclass(frozen=True)
@@ -60,19 +59,25 @@ def _repeated_words(words: Words, window: int) -> np.ndarray:
     return row_sums(covered, words.bounds)
 
 
-def _profile(batch: pa.RecordBatch, repeat_window: int) -> dict:
+def _line_hashes(lines: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Per text, the hash of each normalised line; null for one without a letter or digit."""
+    words = Words(pc.utf8_lower(lines), _LINE_LETTERS)
+    return to_lists(pa.array(words.text_hashes().view(np.int64), mask=words.counts == 0), bounds)
+
+
+def _hash_lines(texts: pa.Array) -> pa.Array:
+    return _line_hashes(*from_lists(pc.split_pattern(texts, "\n")))
+
+
+def _profile(texts: pa.Array, repeat_window: int) -> pa.Array:
     """Each text's measures, and the hash and word count of each of its lines."""
-    texts = batch["text"]
     lines, bounds = from_lists(pc.split_pattern(texts, "\n"))
     by_line = Words(lines, SPACED)
     words = by_line.regrouped(bounds)
-    normalised = Words(pc.utf8_lower(lines), _LINE_LETTERS)
-    hashes = pa.array(normalised.text_hashes().view(np.int64), mask=normalised.counts == 0)
     # White space is ASCII, so every byte beyond a character's first lies in a word.
     extra_bytes = pc.binary_length(texts).to_numpy() - pc.utf8_length(texts).to_numpy()
-    return {
-        **{name: batch[name] for name in ("key", "host", "content")},
-        "lines": to_lists(hashes, bounds),
+    fields = {
+        "lines": _line_hashes(lines, bounds),
         "line_words": to_lists(by_line.counts, bounds),
         "n_words": words.counts,
         "word_chars": row_sums(words.ends - words.starts, words.bounds) - extra_bytes,
@@ -80,26 +85,24 @@ def _profile(batch: pa.RecordBatch, repeat_window: int) -> dict:
         "n_dup_lines": _duplicate_lines(lines, bounds, by_line.counts > 0),
         "n_repeat_words": _repeated_words(words, repeat_window),
     }
+    return pa.record_batch(fields).to_struct_array()
 
 
-def _verdicts(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    documents = profiles.select("host", "content", "lines").distinct()
-    frequent = frequent_lines(documents, rules.max_documents + 1, rules.max_share)
-    removed = F.coalesce("removed", F.array())
-    lost = F.aggregate(removed, F.lit(0).cast("long"), lambda n, at: n + F.get("line_words", at))
-    n_words = F.col("n_words")
-    left = n_words - F.col("n_removed_words")
-    too_little = (left < rules.min_words) | (left < rules.min_kept_share * n_words)
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    return (
-        profiles.select("key", "line_words", *MEASURES)
-        .distinct()
-        .join(line_positions(profiles, frequent), "key", "left")
-        .select("key", *MEASURES, removed.alias("removed_lines"), lost.alias("n_removed_words"))
-        .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
-        .withColumn("depleted", (left < n_words) & too_little)
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-    )
+def _verdict(profile: Column, removed: Column, rules: QualityRules) -> dict[str, Column]:
+    n_words, none = profile.n_words, F.lit(0).cast("long")
+    lost = F.aggregate(removed, none, lambda total, at: total + F.get(profile.line_words, at))
+    needed = F.greatest(F.lit(rules.min_words), rules.min_kept_share * n_words)
+    depleted = (lost > 0) & (n_words - lost < needed)
+    repetitive = 100 * profile.n_repeat_words > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | repetitive
+    return {
+        **{name: profile[name] for name in MEASURES},
+        "base_failed": base_failed,
+        "removed_lines": removed,
+        "n_removed_words": lost,
+        "depleted": depleted,
+        "kept": ~base_failed & ~depleted,
+    }
 
 
 def apply_quality_rules(
@@ -121,24 +124,18 @@ def apply_quality_rules(
     repeated rows and exact copies count once and are left for deduplication to settle. Rows
     without a host form one host. A null or empty text measures 0 throughout and is rejected.
     """
-    text, host = text_of(text_column), column(host_column)
-    key = row_key(id_column, host, text)
-    rows = docs.select(
-        key.alias("key"),
-        F.xxhash64(host).alias("host"),
-        F.xxhash64(text).alias("content"),
-        text.alias("text"),
-    )
+    text, host = text_of(text_column), F.xxhash64(column(host_column))
     with Scratch(docs.sparkSession) as scratch:
-        profile = partial(_profile, repeat_window=rules.repeat_window)
-        profiles = scratch.store(map_slices(rows, profile, _PROFILE))
-        verdicts = scratch.keep(_verdicts(profiles, rules))
-
-    def judged(verdict: Column) -> dict[str, Column]:
-        shortened = without_lines(text, verdict.removed_lines)
-        return {
-            **{name: verdict[name] for name in verdicts.drop("key").columns},
-            "clean_text": F.when(F.size(verdict.removed_lines) == 0, text).otherwise(shortened),
-        }
-
-    return with_results(docs, key, verdicts, judged)
+        hashes = map_texts(text, _hash_lines, "array<long>").alias("lines")
+        hashed = docs.select(host.alias("host"), F.xxhash64(text).alias("content"), hashes)
+        documents = scratch.store(hashed.distinct())
+        frequent = materialize(frequent_lines(documents, rules.max_documents + 1, rules.max_share))
+    docs, host_lines = beside_host_lines(docs, host, frequent)
+
+    def judged(profile: Column) -> dict[str, Column]:
+        removed = positions_among(profile.lines, F.col(host_lines))
+        clean_text = F.when(F.size(removed) > 0, without_lines(text, removed)).otherwise(text)
+        return _verdict(profile, removed, rules) | {"clean_text": clean_text}
+
+    profiles = map_texts(text, partial(_profile, repeat_window=rules.repeat_window), _PROFILE)
+    return with_derived(docs, profiles, judged).drop(host_lines)

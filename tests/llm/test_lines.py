@@ -32,8 +32,9 @@ def test_copies_can_count_as_one_page_and_no_python_runs(spark):
 
 
 def test_a_text_of_very_many_lines_is_rebuilt_whole(spark):
-    lines = [f"line {n}" if n % 2 else "menu" for n in range(100_000)]
-    pages = drop_boilerplate(numbered(spark, ["\n".join(lines), "menu"]), 0.9, min_pages=2)
+    lines = [f"line {n}" for n in range(100_000)]
+    pages = numbered(spark, ["\n".join(lines), "\n".join(lines[::2])])
+    pages = drop_boilerplate(pages, 0.9, min_pages=2)
     assert in_order(pages, "text") == ["\n".join(lines[1::2]), ""]
 
 
