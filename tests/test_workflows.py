@@ -25,6 +25,7 @@ from tests.support import (
     f1_by_class,
     read_rows,
     run_sql,
+    settings,
     write_tables,
 )
 
