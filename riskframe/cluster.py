@@ -125,7 +125,8 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: in
 
     If one fails, those that have not started yet are dropped.
     """
-    inherit_job_group = inheritable_thread_target(spark)
-    in_this_stage = [partial(copy_context().run, job) for job in jobs]
+    # Each job needs its own copy of the caller's job group and other local properties. Spark keeps
+    # the running query's id among them, so threads that shared one copy would clear each other's.
+    calls = [inheritable_thread_target(spark)(partial(copy_context().run, job)) for job in jobs]
     with ThreadPoolExecutor(width) as pool:
-        return list(pool.map(operator.call, map(inherit_job_group, in_this_stage)))
+        return list(pool.map(operator.call, calls))

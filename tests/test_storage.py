@@ -3,13 +3,14 @@
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from riskframe.cluster import shared_folder
+from riskframe.cluster import concurrently, shared_folder
 from riskframe.operators.resampling import rebalance_and_split
 from riskframe.plans import ingestion, ingestion_sql, labelling, labelling_sql
 from riskframe.sources import outputs
@@ -89,6 +90,17 @@ def test_resampling_takes_eight_checkpoints_and_a_finished_stage_keeps_none(
     assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*")) == before
 
 
+def test_concurrent_jobs_do_not_share_their_local_properties(spark):
+    both_have_set = Barrier(2)
+
+    def set_and_read(value):
+        spark.sparkContext.setLocalProperty("riskframe.test", value)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("riskframe.test")
+
+    assert concurrently(spark, (partial(set_and_read, value) for value in "ab")) == ["a", "b"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
