@@ -9,12 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text that is worked on at once. The arrays made from it then stay within the processor's caches.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -80,6 +82,15 @@ def slices(
             yield batch[rows]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session sets their size.
+
+    A batch is held several times over outside the executor's heap, and allocators keep that memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], dict],
@@ -93,6 +104,7 @@ def map_slices(
         for batch in slices(batches, column, size):
             yield pa.record_batch(function(batch))
 
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -106,4 +118,5 @@ def map_texts(
         parts = cuts(pc.binary_length(texts).to_numpy(), size)
         return pa.concat_arrays([function(texts[rows]) for rows in parts])
 
+    limit_batches(SparkSession.active())
     return apply(text)

@@ -43,7 +43,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lot in slices(batches, size=16 << 20):
+    for lot in slices(batches, size=8 << 20):
         tokens = np.concatenate([_tokens(part["text"])[0] for part in slices([lot])])
         yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "n"])
 

@@ -1,5 +1,8 @@
 """Quality rules and boilerplate removal on hand-worked hosts."""
 
+import pyarrow as pa
+
+from riskframe.llm.batches import map_texts
 from riskframe.llm.line_dedup import drop_boilerplate
 from riskframe.llm.quality import MEASURES, QualityRules, apply_quality_rules
 from tests.llm.support import frame, in_order, numbered, prose
@@ -38,6 +41,12 @@ def test_a_text_of_very_many_lines_is_rebuilt_whole(spark):
     assert in_order(pages, "text") == ["\n".join(lines[1::2]), ""]
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(20, numPartitions=1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = map_texts(docs.text, lambda texts: pa.array([len(texts)] * len(texts)), "long", 1 << 30)
+    assert max(docs.select(sizes).collect()) <= (5,)
+
+
 def test_measures_of_a_worked_example(spark):
     run = "a b c d e f g h"
     docs = numbered(spark, [f"{run} é#\n\n{run} é#\n\n<x>", None, prose(19, 0), prose(20, 0)])
