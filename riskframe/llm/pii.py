@@ -73,6 +73,13 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
+def _is_plausible(kind: str, rebuilt: str) -> bool:
+    """Whether undoing disguises gave more than a price like "3 @ 4.50" or a chorus of "oh oh"."""
+    if kind == "email":
+        return rebuilt.rpartition(".")[2].isalpha()
+    return len(set(filter(str.isdigit, rebuilt))) > 1 or kind == "ip"
+
+
 def _line_spans(line: str, transducers: Sequence[Transducer]) -> list[Span]:
     spans = {found: Span(*found, line[found[1] : found[2]], False) for found in _identifiers(line)}
     plain, alignments = line, []
@@ -81,8 +88,7 @@ def _line_spans(line: str, transducers: Sequence[Transducer]) -> list[Span]:
         alignments.append(alignment)
     for kind, start, end in _identifiers(plain) if plain != line else ():
         value = plain[start:end]
-        # "3 @ 4.50" is a price: a rebuilt address must end in a name.
-        if kind != "email" or value.rpartition(".")[2].isalpha():
+        if _is_plausible(kind, value):
             for alignment in reversed(alignments):
                 start, end = alignment.source_span(start, end)
             spans.setdefault((kind, start, end), Span(kind, start, end, value, True))

@@ -1,5 +1,6 @@
 """Transducers that undo disguises and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -14,7 +15,20 @@ _LOOKALIKES = (
 )
 # Soft hyphen, zero-width spaces and joiners, direction marks and the byte-order mark.
 _INVISIBLE = "[\u00ad\u200b-\u200f\u202a-\u202e\u2060\ufeff]"
-_DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Marks that underline or strike through the character before them, or put it on a keycap.
+_OVERLAY = "[\u0332-\u0338\ufe0f\u20e3]"
+# The digits from 0 to 9 in English, German, French and Spanish.
+_DIGIT_NAMES = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+_DIGIT_WORDS = _DIGIT_NAMES[0].split()
+# What the words of a dictated number stand for.
+_DIGITS = {"oh": "0"} | {w: str(n) for names in _DIGIT_NAMES for n, w in enumerate(names.split())}
+_POINTS = dict.fromkeys(("dot", "point", "punkt", "punto"), ".")
+_REPEATS = {"double": 2, "triple": 3}
 
 
 @dataclass
@@ -83,7 +97,7 @@ def _homoglyphs() -> dict[int, str]:
     """The digits of all scripts, wide and styled forms of ASCII, and the listed lookalikes."""
     table = dict(zip(map(ord, _LOOKALIKES[0]), _LOOKALIKES[1], strict=True))
     for code in range(0x80, 0x20000):
-        plain = str(unicodedata.decimal(chr(code), unicodedata.normalize("NFKC", chr(code))))
+        plain = str(unicodedata.digit(chr(code), unicodedata.normalize("NFKC", chr(code))))
         if len(plain) == 1 and plain.isascii():
             table[code] = plain
     return table
@@ -97,21 +111,54 @@ def _rule(pattern: str, replacement: Callable[[re.Match], str], cue: str | None
     return Rewrite(re.compile(pattern, re.IGNORECASE), replacement, f"(?i:{cue or pattern})")
 
 
+def _unescaped(match: re.Match) -> str:
+    """What a character reference or percent code stands for, unless it is a control character."""
+    written = match[0]
+    plain = chr(int(written[1:], 16)) if written[0] == "%" else html.unescape(written)
+    return plain if plain >= " " else written
+
+
+def _dictated_numbers() -> Rewrite:
+    """Three or more digit words in a row. Alone, "un", "null" and "oh" are everyday words."""
+
+    def written(match: re.Match) -> str:
+        words = re.split("[ -]", match[0].lower())
+        return "".join(
+            (_DIGITS.get(word) or _POINTS.get(word, "")) * _REPEATS.get(before, 1)
+            for before, word in zip(["", *words], words)
+        )
+
+    digit = f"(?:(?:{'|'.join(_REPEATS)}) )?(?:{'|'.join(_DIGITS)})"
+    gap = f"(?: (?:{'|'.join(_POINTS)}) |[ -])"
+    return _rule(rf"\b(?a:{digit})(?:(?a:{gap}{digit})\b){{2,}}+", written, cue=digit + gap + digit)
+
+
 @cache
 def standard_transducers() -> tuple[Transducer, ...]:
-    """Invisible characters, homoglyphs, spelled digits, and spelled plus, at and dot, in order."""
+    """Escapes, invisible marks, homoglyphs, spelled digits and spelled signs, in that order."""
     digit = "(?a:" + "|".join(_DIGIT_WORDS) + ")"
-    dot = _bracketed(r"dot|\.") + "| dot |_dot_"
+    dot = _bracketed("|".join([*_POINTS, r"\."])) + "| (?:dot|punkt|punto) |_dot_"
     return (
+        _rule("&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);|%[2-7][0-9a-f]", _unescaped),
         _rule(_INVISIBLE + "+", lambda _: ""),
         Substitution(_homoglyphs()),
+        _rule(f"([ -~]){_OVERLAY}+", lambda match: match[1], cue=_OVERLAY),
+        _dictated_numbers(),
+        # After a number and a full stop, a digit word begins the next sentence.
         _rule(
-            rf"\b({digit})\b(?:[ -](?={digit}\b))?",
+            rf"\b(?<![0-9]\. )({digit})\b(?:[ -](?={digit}\b))?",
             lambda match: str(_DIGIT_WORDS.index(match[1].lower())),
             cue=rf"\b({'|'.join(_DIGIT_WORDS)})\b",
         ),
         _rule(r"\bplus ?(?=[0-9])", lambda _: "+", cue=r"\bplus ?[0-9]"),
-        _rule(_bracketed("at|@") + "| @ |_at_", lambda _: "@"),
+        _rule(
+            r"(?<!\S)(?:[a-z0-9._+-] ){1,64}+@(?: [a-z0-9.-](?!\w)){3,}+",
+            lambda match: match[0].replace(" ", ""),
+            cue=" @ ",
+        ),
+        _rule(_bracketed("dash|hyphen|minus"), lambda _: "-"),
+        _rule(_bracketed("underscore"), lambda _: "_"),
+        _rule(_bracketed("at|ät|arobase|arroba|@") + "| (?:@|arobase|arroba) |_at_", lambda _: "@"),
         # A bare "at" is an everyday word. It counts only in capitals amid small letters, or before
         # a domain that is disguised too.
         _rule(r"(?-i:(?<=[a-z0-9]) AT (?=[a-z]))", lambda _: "@", cue="(?-i: AT )"),

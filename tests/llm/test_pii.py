@@ -24,6 +24,17 @@ DISGUISES = [
     ("ip", "192[.]0[.]2[.]1", "192.0.2.1"),
     ("card", "four one one one 1111 １１１１ 𝟏𝟏𝟏𝟏", "4111 1111 1111 1111"),
     ("phone", "plus one (two-zero-two) 555 ٠١٤٣", "+1 (202) 555 0143"),
+    ("email", "&#106;ane&#x40;example&period;or&#103;", "jane@example.org"),
+    ("email", "jane%40example%2Eorg", "jane@example.org"),
+    ("email", "j a n e @ e x a m p l e . o r g", "jane@example.org"),
+    ("email", "j [underscore] doe arroba my (dash) example punto org", "j_doe@my-example.org"),
+    ("email", "jane (ät) example (Punkt) org", "jane@example.org"),
+    ("email", "".join(f"{letter}\u0336" for letter in "jane@example.org"), "jane@example.org"),
+    ("ip", "un neuf deux point zéro point deux point sept", "192.0.2.7"),
+    ("ip", "❶❾❷.0.2.7\ufe0f\u20e3", "192.0.2.7"),
+    ("card", "cuatro uno uno uno 1111 1111 1111", "4111 1111 1111 1111"),
+    ("phone", "plus one two oh two triple five oh one four three", "+12025550143"),
+    ("phone", "plus eins zwei null zwei fünf fünf fünf 0143", "+1202555 0143"),
 ]
 
 
@@ -73,6 +84,18 @@ def test_everyday_wording_and_endless_tokens_are_left_alone(spark):
     assert in_order(find_personal_data(numbered(spark, texts)), "pii_spans") == [[]] * 5
 
 
+def test_digit_words_in_prose_neither_make_nor_lengthen_a_number(spark):
+    texts = [
+        "oh " * 16 + "and " + "null " * 16 + "we look at some point later, 50%40 &#10; &#0;",
+        "Call +1 202 555 0143. One of us will answer.",
+        "Au +1 202 555 0143 un ami répond.",
+        "uno dos " * 100_000 + "a " * 100_000 + "@ b",
+    ]
+    found = in_order(find_personal_data(numbered(spark, texts)), "pii_spans")
+    number = ["+1 202 555 0143"]
+    assert [[span.value for span in spans] for spans in found] == [[], number, number, []]
+
+
 def test_masking_merges_overlapping_spans(spark):
     texts = ["To jоhn@example.org\nfrom 192.0.2.1.", "nothing", None]
     masked = in_order(mask_personal_data(numbered(spark, texts)), "text")
