@@ -15,13 +15,14 @@ _MIT = """Permission is hereby granted, free of charge, to any person obtaining
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-Software is furnished to do so, subject to the following conditions: The above copyright notice and
-this permission notice shall be included in all copies or substantial portions of the Software. The
-Software is provided "as is", without warranty of any kind, express or implied, including but not
-limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.
-In no event shall the authors or copyright holders be liable for any claim, damages or other
-liability, whether in an action of contract, tort or otherwise, arising from, out of or in
-connection with the Software or the use or other dealings in the Software."""
+Software is furnished to do so{condition}. The Software is provided "as is", without warranty of any
+kind, express or implied, including but not limited to the warranties of merchantability, fitness
+for a particular purpose and noninfringement. In no event shall the authors or copyright holders be
+liable for any claim, damages or other liability, whether in an action of contract, tort or
+otherwise, arising from, out of or in connection with the Software or the use or other dealings in
+the Software."""
+_MIT_CONDITION = """, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software"""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted{condition}. The software is provided "as is" and the author disclaims
@@ -61,6 +62,12 @@ _GNU = """This program is free software: you can redistribute it and/or modify i
 the {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
 
+_GNU_ONE_VERSION = """This program is free software; you can redistribute it and/or modify it under
+the terms of the {name} version {version} as published by the Free Software Foundation."""
+
+_ECLIPSE = """This program and the accompanying materials are made available under the terms of the
+Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""
+
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -85,6 +92,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_CC_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 # What follows "licensed under" or "released under" in a one-line statement.
 _NAMES = (
     ("MIT", "the MIT License"),
@@ -94,29 +102,42 @@ _NAMES = (
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "the Apache 2.0 License"),
     ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("EPL-2.0", "the Eclipse Public License, version 2.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the {name}, version {number}") for spdx, (name, number) in _GNU_LICENSES.items()),
-    *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
+    *((f"CC-{code}-{n}", f"CC {code} {n}") for code in _CREATIVE_COMMONS for n in _CC_VERSIONS),
     *(
-        (f"CC-{code}-4.0", f"a Creative Commons {name} 4.0 International License")
+        (f"CC-{code}-{number}", f"a Creative Commons {name} {number} {scope} License")
         for code, name in _CREATIVE_COMMONS.items()
+        for number, scope in _CC_VERSIONS.items()
     ),
 )
+_TAGS = (
+    *dict(_NAMES),
+    *(f"{spdx}-{versions}" for spdx in _GNU_LICENSES for versions in ("only", "or-later")),
+    "MIT-0",
+    "0BSD",
+    "Unlicense",
+)
 
 STANDARD_TEMPLATES = (
-    Template("MIT", "text", _MIT),
+    Template("MIT", "text", _MIT.format(condition=_MIT_CONDITION)),
+    Template("MIT-0", "text", _MIT.format(condition="")),
     Template("ISC", "text", _ISC.format(condition=_ISC_CONDITION)),
     Template("0BSD", "text", _ISC.format(condition="")),
     Template("BSD-2-Clause", "text", _BSD.format(clause="")),
     Template("BSD-3-Clause", "text", _BSD.format(clause=_BSD_THIRD_CLAUSE)),
     Template("Apache-2.0", "header", _APACHE),
     Template("MPL-2.0", "header", _MOZILLA),
+    Template("EPL-2.0", "header", _ECLIPSE),
     Template("Unlicense", "header", _UNLICENSE),
     *(
-        Template(f"{spdx}-or-later", "header", _GNU.format(name=name, version=number))
+        Template(f"{spdx}-{versions}", "header", header.format(name=name, version=number))
         for spdx, (name, number) in _GNU_LICENSES.items()
+        for versions, header in (("or-later", _GNU), ("only", _GNU_ONE_VERSION))
     ),
     Template("LicenseRef-All-Rights-Reserved", "statement", "All rights reserved"),
     *(Template(spdx, "statement", f"under {name}") for spdx, name in _NAMES),
-    *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *(Template(spdx, "tag", f"SPDX-License-Identifier: {spdx}") for spdx in _TAGS),
 )
