@@ -21,7 +21,6 @@ def drop_boilerplate(
     max_ratio: float = 0.02,
     min_pages: int = 5,
     copies_count_once: bool = False,
-    id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:

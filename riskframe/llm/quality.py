@@ -108,7 +108,6 @@ def _verdict(profile: Column, removed: Column, rules: QualityRules) -> dict[str,
 def apply_quality_rules(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
-    id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
