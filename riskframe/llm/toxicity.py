@@ -161,14 +161,15 @@ class ToxicityTrainer:
     that lean towards toxic documents with a likelihood-ratio statistic of ``min_evidence``. Their
     weights are then fitted on a sample, drawn by hash, of at most ``max_documents`` rows and about
     ``max_entries`` occurrences of those features. Weights are never negative, so padding cannot
-    excuse a sentence, and ``penalty`` per unit of weight keeps most of them at 0.
+    excuse a sentence. The ``penalty`` is on half their squares: words that offend together in
+    training then share the blame, and each is still recognised when it stands alone.
     """
 
     max_features: int = 2_000
     min_evidence: float = 12.0
     max_documents: int = 100_000
     max_entries: int = 2_000_000
-    penalty: float = 0.05
+    penalty: float = 0.002
     n_steps: int = 300
 
     def fit(
@@ -233,7 +234,7 @@ class ToxicityTrainer:
         parameters = np.append(np.zeros(n_features), -3)
         steps, previous = np.full(len(parameters), 0.1), np.zeros(len(parameters))
         for _ in range(self.n_steps):
-            signs = np.sign(loss(parameters)[1] + penalties + 1e-12)
+            signs = np.sign(loss(parameters)[1] + penalties * parameters + 1e-12)
             turned = signs * previous
             steps = (steps * np.select([turned > 0, turned < 0], [1.2, 0.5], 1)).clip(1e-6, 0.5)
             previous = np.where(turned < 0, 0, signs)

@@ -40,6 +40,14 @@ def test_the_offending_sentence_is_located_even_in_a_very_long_text(spark, tmp_p
     assert [row.toxicity for row in clean[1:]] == pytest.approx([1 - np.exp(-model.leak)] * 3)
 
 
+def test_an_insult_seen_only_beside_a_commoner_one_is_still_learned(spark):
+    docs = labelled_docs(spark)
+    paired = F.expr("if(doc_id % 8 = 0, replace(text, 'zorgl', 'quibbuxo zorgl'), text)")
+    model = ToxicityTrainer().fit(docs.withColumn("text", paired))
+    alone, empty = in_order(model.score(numbered(spark, ["quibbuxo", ""])), "toxicity")
+    assert alone > 100 * empty
+
+
 def test_the_loss_is_the_noisy_or_likelihood_with_its_true_gradient():
     bags = {
         "label": [True, False, True],
