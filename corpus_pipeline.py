@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return ``DOCUMENT_COLUMNS``; other columns are dropped. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from riskframe.llm.line_dedup import drop_boilerplate
 from riskframe.llm.near_duplicates import drop_near_duplicates
 from riskframe.llm.quality import apply_quality_rules
 from riskframe.llm.queries import load_tokenizer, read_corpus
-from riskframe.sources.folders import new_folder
+from riskframe.sources.outputs import Output, fingerprint
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -79,15 +81,22 @@ STAGES = [
 ]
 
 
+def _inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with the documents, the benchmark or the tokenizer."""
+    tables = fingerprint(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark"))
+    return tables + repr(load_tokenizer().model)
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Pass the folder's documents through all stages, and return the last one's table.
 
     Each stage is written as Parquet under its name in ``output``, by default a new folder in the
-    shared one, and is read from there by the next.
+    shared one, and is read from there by the next. Given the same ``output`` again, a stopped run
+    goes on after its last finished stage, or raises ``StaleOutputError`` if its inputs changed.
     """
-    folder = output or new_folder(spark, "corpus")
+    stored = Output(spark, output, "corpus")
+    inputs = _inputs(spark, sf_dir) if output else ""
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored.table_once(name, partial(stage, spark, docs, sf_dir), inputs)
     return docs

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from riskframe.llm.queries import load_tokenizer
+from riskframe.sources.outputs import Output, StaleOutputError
 from tests.llm.support import frame, in_order, prose, write_corpus
 
 
@@ -22,7 +23,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     tokens = run(spark, data_dir, f"{tmp_path}/out")
     assert in_order(load_tokenizer().decode(tokens), "decoded") == bodies
     assert all(in_order(tokens, "round_trips"))
-    stages = [in_order(spark.read.parquet(f"{tmp_path}/out/{name}")) for name, _ in STAGES]
+    stages = [in_order(Output(spark, f"{tmp_path}/out").table(name).read()) for name, _ in STAGES]
     assert [len(rows) for rows in stages] == [27, 27, 18, 17, 17]
     assert (stages[0][0].text, stages[0][12].text) == (bodies[0], f"{bodies[12]}\nHome")
     assert (stages[1][12].text, stages[1][12].n_chars) == (bodies[12], len(bodies[12]))
@@ -41,3 +42,21 @@ def test_a_stage_copes_with_nulls_repeats_and_foreign_columns(spark, odd_corpus,
 
 def test_an_empty_corpus_gives_no_tokens(spark, empty_corpus):
     assert run(spark, empty_corpus).collect() == []
+
+
+def test_a_stopped_run_goes_on_unless_its_inputs_changed(spark, tmp_path, monkeypatch):
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped here").cast("string"))
+
+    def run_with(*stages):
+        monkeypatch.setattr("corpus_pipeline.STAGES", list(zip(("first", "last"), stages)))
+        return run(spark, data_dir, f"{tmp_path}/out")
+
+    documents = [(1, prose(30, "kept")), (2, "too short")]
+    data_dir = write_corpus(tmp_path, documents=documents)
+    with pytest.raises(Exception, match="stopped here"):
+        run_with(STAGES[0][1], fail_while_writing)
+    assert in_order(run_with(fail_while_writing, STAGES[-1][1]), "doc_id") == [1]
+    write_corpus(tmp_path, documents=documents, benchmark=[(1, "a new item")])
+    with pytest.raises(StaleOutputError):
+        run_with(STAGES[0][1], STAGES[-1][1])
