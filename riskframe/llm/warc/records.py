@@ -16,6 +16,8 @@ _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\0\0\0\0\0\xff" + b"\x0c\0sl\x08\0"
 _TWO_WORDS = "<II"
 _END_OF_RECORD = b"\r\n\r\n"
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
+_RECORD_START = re.compile(rb"WARC/[0-9]\.[0-9]{1,2}\r\n[A-Za-z-]{1,64}:")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _MAX_HEADER_BYTES = 16 << 20
 _HEADER_STEP, _STEP = 1 << 10, 1 << 20
@@ -45,6 +47,32 @@ def split_http(headers: Mapping[str, str], block: bytes) -> tuple[str | None, by
     return head.decode(errors="replace"), b"".join(payload)
 
 
+def search_record(file: BinaryIO, start: int, end: int) -> int:
+    """The first byte from ``start`` at which a record seems to begin, or else ``end``.
+
+    A payload that is an archive itself can look the same, so a caller must confirm the answer.
+    """
+    file.seek(0)
+    is_gzip = file.read(2) == _GZIP_MAGIC
+    for at in range(start, end, _STEP):
+        file.seek(at)
+        window = file.read(_STEP + _HEADER_STEP)
+        for found in (_MEMBER_START if is_gzip else _RECORD_START).finditer(window):
+            if (place := found.start()) >= min(_STEP, end - at):
+                break
+            if not is_gzip or _inflates_to_record(window[place : place + _HEADER_STEP]):
+                return at + place
+    return end
+
+
+def _inflates_to_record(member_head: bytes) -> bool:
+    try:
+        head = zlib.decompressobj(wbits=31).decompress(member_head, _HEADER_STEP)
+    except zlib.error:
+        return False
+    return bool(_RECORD_START.match(head))
+
+
 class _PlainBytes:
     """An uncompressed archive."""
 

@@ -1,9 +1,10 @@
 """The ``warc`` data source.
 
 A column is named after its header, in lower case and with underscores: ``warc_type`` holds
-``WARC-Type``. Any header can be read by naming it in the schema, as a string or a long. Four
-columns are no headers: ``file`` and ``offset`` locate a record, and ``http_head`` and ``payload``
-are its block. Payloads are given as stored, without undoing any HTTP transfer encoding.
+``WARC-Type``. Any header can be read by naming it in the schema, as a string or a long. Five
+columns are no headers: ``file`` and ``offset`` locate a record, ``http_head`` and ``payload`` are
+its block as stored, and ``http_body`` is the payload without its chunking and compression. That is
+null if it cannot be decoded, or would inflate beyond ``maxBodyBytes`` (64 MiB).
 
 Predicates on headers are tested before a record's block is touched, and no block is inflated
 unless the schema asks for it. Paths are opened with ``pyarrow.fs``.
@@ -16,9 +17,10 @@ import io
 import operator
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,7 +28,14 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from riskframe.llm.warc.records import RecordReader, WarcError, encode_record, split_http
+from riskframe.llm.warc.http_bodies import decoded_body
+from riskframe.llm.warc.records import (
+    RecordReader,
+    WarcError,
+    encode_record,
+    search_record,
+    split_http,
+)
 
 HEADER_SCHEMA = (
     "file string, offset long, warc_type string, warc_record_id string, warc_date string,"
@@ -35,11 +44,12 @@ HEADER_SCHEMA = (
 )
 FULL_SCHEMA = HEADER_SCHEMA + ", http_head string, payload binary"
 
-_BLOCK_COLUMNS = ("http_head", "payload")
+_BLOCK_COLUMNS = ("http_head", "payload", "http_body")
 _DERIVED_COLUMNS = ("file", "offset", "content_length", *_BLOCK_COLUMNS)
 _REQUIRED_COLUMNS = ("warc_type", "warc_record_id", "warc_date")
 _ACRONYMS = ("warc", "id", "uri", "ip")
 _BATCH_BYTES, _BATCH_ROWS = 8 << 20, 5_000
+_MIN_PARTITION_BYTES = 8 << 10
 _TESTS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -77,7 +87,7 @@ def _sibling(path: str, suffix: str) -> str:
 
 @dataclass
 class _Ranges(api.InputPartition):
-    """Path, first byte and end of the stretches that one task reads. Each begins at a record."""
+    """Path, first byte and end of the stretches that one task answers for."""
 
     ranges: list[tuple[str, int, int]]
 
@@ -85,9 +95,14 @@ class _Ranges(api.InputPartition):
 class WarcReader(api.DataSourceReader):
     """Reads a file, or all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    Small files are packed into partitions of about ``partitionBytes``. A larger one is split at
-    the record offsets that the writer left beside it; without them, it is one partition. A damaged
-    file stops the read, unless ``ignoreCorruptFiles`` is true: then the rest of the range is lost.
+    Files are packed or cut into partitions of about ``partitionBytes`` by their sizes alone, so
+    planning opens none. A task moves its borders on to the record offsets that the writer left
+    beside the file. A file without them is read whole by its first task, unless ``searchRecords``
+    is true: then tasks search for their first record, and each confirms the next one's find. Should
+    that lie in a payload which is an archive itself, the read fails rather than repeat records.
+
+    A damaged file stops the read, unless ``ignoreCorruptFiles`` is true: then the rest of the range
+    is lost.
     """
 
     def __init__(self, schema: StructType, options: dict):
@@ -96,6 +111,8 @@ class WarcReader(api.DataSourceReader):
         self._partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self._min_partitions = int(options.get("minPartitions", 1))
         self._ignore_damage = options.get("ignoreCorruptFiles", "false").lower() == "true"
+        self._searches = options.get("searchRecords", "false").lower() == "true"
+        self._max_body_bytes = int(options.get("maxBodyBytes", 64 << 20))
         self._predicates = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -110,34 +127,25 @@ class WarcReader(api.DataSourceReader):
             listed = files.get_file_info(fs.FileSelector(root, recursive=True))
             archives = [f for f in listed if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
         total = sum(archive.size for archive in archives)
-        target = min(self._partition_bytes, total // self._min_partitions + 1)
+        share = total // self._min_partitions + 1
+        target = max(min(self._partition_bytes, share), _MIN_PARTITION_BYTES)
         partitions, room = [_Ranges([])], target
         for archive in sorted(archives, key=lambda archive: archive.path):
-            offsets = self._offsets(files, archive.path) if archive.size > target else []
-            for start, end in pairwise([0, *offsets, archive.size]):
+            for start in range(0, archive.size, target):
                 if room <= 0:
                     partitions.append(_Ranges([]))
                     room = target
+                end = min(start + target, archive.size)
                 room -= end - start
-                ranges = partitions[-1].ranges
-                if start and ranges:
-                    _, start, _ = ranges.pop()
-                ranges.append((archive.path, start, end))
+                partitions[-1].ranges.append((archive.path, start, end))
         return partitions
 
-    @staticmethod
-    def _offsets(files: fs.FileSystem, path: str) -> list[int]:
-        if not files.get_file_info(_sibling(path, "offsets")).is_file:
-            return []
-        with files.open_input_stream(_sibling(path, "offsets")) as listing:
-            return [int(offset) for offset in listing.read().split()]
-
     def read(self, partition: _Ranges) -> Iterator[pa.RecordBatch]:
         files, _ = fs.FileSystem.from_uri(self._uri)
         schema, rows, n_bytes = to_arrow_schema(self._schema), [], 0
         for row in chain.from_iterable(self._rows(files, *part) for part in partition.ranges):
             rows.append(row)
-            n_bytes += len(row.get("payload", b""))
+            n_bytes += sum(len(row.get(name) or b"") for name in _BLOCK_COLUMNS)
             if n_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, n_bytes = [], 0
@@ -152,22 +160,49 @@ class WarcReader(api.DataSourceReader):
             if field.name not in _BLOCK_COLUMNS
         ]
         with io.BufferedReader(files.open_input_file(path), 1 << 18) as file:
+            size = file.raw.size()
+            start, end = self._record_borders(files, path, file, start, end)
+            if start >= end:
+                return
             try:
                 records = RecordReader(file, start)
-                for offset, headers in records:
-                    if offset >= end:
+                for offset, headers in chain(records, [(size, {})]):
+                    if offset > end:
+                        raise ValueError(f"{path} was split inside a record, at byte {end}")
+                    if offset == end:
                         return
                     row = {name: _typed(headers.get(key), is_long) for name, key, is_long in fields}
                     row.update(file=path, offset=offset)
                     if all(holds(row) for holds in self._predicates):
-                        if wants_block:
-                            block = records.read_block()
-                            row.update(zip(_BLOCK_COLUMNS, split_http(headers, block)))
-                        yield row
+                        yield row | self._block(headers, records) if wants_block else row
             except (WarcError, zlib.error) as damage:
                 if not self._ignore_damage:
                     raise WarcError(f"{path}: {damage}") from damage
 
+    def _record_borders(
+        self, files: fs.FileSystem, path: str, file: io.BufferedReader, start: int, end: int
+    ) -> tuple[int, int]:
+        """A range's borders moved on to records, as the ranges beside it move theirs."""
+        size, listing = file.raw.size(), _sibling(path, "offsets")
+        if (start, end) == (0, size):
+            return start, end
+        if files.get_file_info(listing).is_file:
+            with files.open_input_stream(listing) as listed:
+                offsets = [0, *map(int, listed.read().split())]
+            offsets = [*offsets[: bisect_left(offsets, size)], size]
+            return offsets[bisect_left(offsets, start)], offsets[bisect_left(offsets, end)]
+        if not self._searches:
+            return (size if start else 0), size
+        first = start and search_record(file, start, end)
+        return first, search_record(file, end, size) if first < end else end
+
+    def _block(self, headers: dict[str, str], records: RecordReader) -> dict:
+        head, payload = split_http(headers, records.read_block())
+        block = {"http_head": head, "payload": payload}
+        if "http_body" in self._schema.names:
+            block["http_body"] = decoded_body(head, payload, self._max_body_bytes)
+        return block
+
 
 def _typed(value: str | None, is_long: bool) -> str | int | None:
     if value is None or not is_long:

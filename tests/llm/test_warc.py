@@ -3,16 +3,17 @@
 import base64
 import gzip
 import hashlib
+import zlib
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql.types import StructType
 
-from riskframe.llm.warc.archive import archive_pages, archived_pages, read_warc
-from riskframe.llm.warc.records import WarcError
+from riskframe.llm.warc.archive import archive_pages, archived_pages, read_warc, write_warc
+from riskframe.llm.warc.records import WarcError, encode_record
 from riskframe.llm.warc.source import WarcDataSource, WarcReader, WarcWriter
-from tests.llm.support import frame, prose
+from tests.llm.support import frame, in_order, prose
 
 RECORDS = [
     {
@@ -62,6 +63,51 @@ def test_files_of_other_writers_are_read(tmp_path, packing):
     assert read(tmp_path / "theirs.warc") == RECORDS
     requests = [api.EqualTo(("warc_type",), "request")]
     assert read(tmp_path / "theirs.warc", filters=requests) == RECORDS[1::3]
+    for searches in ("false", "true"):
+        assert read(tmp_path / "theirs.warc", partitionBytes=1, searchRecords=searches) == RECORDS
+
+
+def test_a_searched_file_is_shared_by_its_tasks(tmp_path):
+    (tmp_path / "theirs.warc.gz").write_bytes(write(tmp_path / "ours")[0].read_bytes())
+    options = {"path": f"{tmp_path}/theirs.warc.gz", "minPartitions": 5, "searchRecords": "true"}
+    reader = WarcReader(HEADERS, options)
+    counts = [sum(map(len, reader.read(partition))) for partition in reader.partitions()]
+    assert len(counts) == 5 and min(counts) > 0 and sum(counts) == len(RECORDS)
+
+
+def test_an_archive_inside_a_payload_never_yields_records(tmp_path):
+    inner = write(tmp_path / "inner")[0].read_bytes()
+    (path := tmp_path / "outer.warc.gz").write_bytes(encode_record({}, inner, level=0))
+    assert [row["payload"] for row in read(path, minPartitions=4)] == [inner]
+    with pytest.raises(ValueError, match="split inside a record"):
+        read(path, minPartitions=4, searchRecords="true", ignoreCorruptFiles="true")
+
+
+def test_bodies_are_decoded_unless_damaged_or_too_large(spark, tmp_path):
+    page = prose(100, "page").encode()
+    zipped = gzip.compress(page)
+    chunked = b"9;note\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (zipped[:9], len(zipped) - 9, zipped[9:])
+    # The payloads that are cut short are deliberately corrupted.
+    cases = [
+        ("Content-Encoding: identity", page, page),
+        ("Content-Encoding: GZIP\r\nTransfer-Encoding: chunked", chunked, page),
+        ("transfer-encoding: gzip, chunked", chunked, page),
+        ("Content-Encoding: deflate", zlib.compress(page), page),
+        ("Content-Encoding: deflate", zlib.compress(page, wbits=-15), page),
+        ("Content-Encoding: gzip", b"", b""),
+        ("Content-Encoding: gzip", zipped[:-20], None),
+        ("Transfer-Encoding: chunked", chunked[:-20], None),
+        ("Content-Encoding: gzip", gzip.compress(bytes(10**6)), None),
+        ("Content-Encoding: br", page, None),
+    ]
+    common = RECORDS[0] | {"content_type": "application/http; msgtype=response"}
+    records = [
+        common | {"serial_no": n, "http_head": f"HTTP/1.1 200 OK\r\n{head}", "payload": payload}
+        for n, (head, payload, _) in enumerate(cases)
+    ]
+    write_warc(spark.createDataFrame(pa.Table.from_pylist(records)), str(tmp_path))
+    bodies = read_warc(spark, str(tmp_path), "serial_no long, http_body binary", maxBodyBytes=5000)
+    assert in_order(bodies, "http_body") == [body for *_, body in cases]
 
 
 def test_unwanted_payloads_are_never_inflated_and_damage_is_reported(tmp_path):
