@@ -103,8 +103,9 @@ def boost_across_tasks(
             # The last round's cache is dropped once this round's has been filled from it.
             with cached.pop_all():
                 cached.callback(state.persist().unpersist)
+                parents = {}
                 while unfinished := {m: trees for m, trees in growing.items() if trees.is_open}:
-                    _split_level(state, sets, unfinished)
+                    _split_level(state, sets, unfinished, parents)
             state = _with_new_margins(state, sets.row_type, growing)
             yield growing
 
@@ -121,13 +122,16 @@ def _each_block(
                 yield row, growing[model], Block.of(rows, np.frombuffer(margins))
 
 
-def _cell_sums(block: Block, trees: RoundTrees) -> Iterator[Grouped]:
+def _cell_sums(block: Block, trees: RoundTrees, lighter_only: bool) -> Iterator[Grouped]:
     """A block's sums of gradients, for each open node and each cell that its rows there have."""
     gradients = block.gradients(trees.settings, trees.round_no)
     row, node = trees.descend(block)
+    is_counted = gradients.imag > 0
+    if lighter_only:
+        is_counted &= np.isin(node, trees.first_open + trees.lighter_children, kind="table")
     step = max(1, _CELLS_PER_STEP // trees.bins.n_cells)
     for first in range(trees.first_open, len(trees.tree), step):
-        counted = np.flatnonzero((node >= first) & (node < first + step) & (gradients.imag > 0))
+        counted = np.flatnonzero((node >= first) & (node < first + step) & is_counted)
         histograms = np.zeros((min(step, len(trees.tree) - first), trees.bins.n_cells), complex)
         block.add_to(histograms, row[counted], node[counted] - first, gradients[counted])
         nodes, cells = np.nonzero(histograms.imag)
@@ -142,43 +146,79 @@ def _pool(groups: np.ndarray, sums: np.ndarray) -> Grouped:
     return groups[: len(cells)], pooled
 
 
+def _histograms(places: np.ndarray, sums: np.ndarray, n_nodes: int, n_cells: int) -> np.ndarray:
+    """Cell sums added up in the histograms of the nodes at their ``places``."""
+    histograms = np.zeros((n_nodes, n_cells), complex)
+    np.add.at(histograms.ravel(), places * n_cells + sums["cell"], sums["sum"])
+    return histograms
+
+
 def _choose(delivered: Batches, growing: dict[int, RoundTrees]) -> Batches:
-    """The best split of every node from all its cell sums. A group is a model and a node."""
+    """The best split of every node from all its cell sums."""
     lot_size = _CELLS_PER_STEP // 64
     for groups, sums in whole_groups(delivered, _CELL_SUM, lot_size):
         borders = run_starts(groups >> 32)[1:]
         for own, own_sums in zip(np.split(groups, borders), np.split(sums, borders)):
-            own, place = np.unique(own, return_inverse=True)
+            own, places = np.unique(own, return_inverse=True)
             trees = growing[own[0] >> 32]
-            histograms = np.zeros((len(own), trees.bins.n_cells), complex)
-            cells = place * trees.bins.n_cells + own_sums["cell"]
-            np.add.at(histograms.ravel(), cells, own_sums["sum"])
+            histograms = _histograms(places, own_sums, len(own), trees.bins.n_cells)
             splits = trees.best_splits(own & 0xFFFFFFFF, histograms)
             yield pack(own, np.rec.fromarrays(splits, _SPLIT))
 
 
-def _split_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTrees]) -> None:
-    """One pass. Histograms that are known to be small together are added up without a shuffle."""
-    spark, kind, n_senders = state.sparkSession, sets.row_type, max(sets.n_blocks.values())
+def _summed(
+    state: DataFrame, kind: np.dtype, growing: dict[int, RoundTrees], lighter_only: set[int]
+) -> DataFrame:
+    """Every block's cell sums as parcels. A group is a model and a node."""
 
     def sum_gradients(batches: Batches) -> Batches:
         for row, trees, block in _each_block(batches, kind, growing):
-            for nodes, sums in _cell_sums(block, trees):
+            for nodes, sums in _cell_sums(block, trees, row["model"] in lighter_only):
                 yield pack(row["model"] << 32 | nodes, sums, row["sender"])
 
-    summed = state.mapInArrow(sum_gradients, PARCEL_SCHEMA)
+    return state.mapInArrow(sum_gradients, PARCEL_SCHEMA)
+
+
+def _split_level(
+    state: DataFrame,
+    sets: BinnedSets,
+    growing: dict[int, RoundTrees],
+    parents: dict[int, np.ndarray],
+) -> None:
+    """One pass. Histograms that are known to be small are kept in ``parents`` for the next.
+
+    That pass then counts only the lighter child of each split; the other is what remains of the
+    parent. Their size depends on the settings, and not on the number of rows.
+    """
+    n_senders, max_bytes = max(sets.n_blocks.values()), BROADCAST_BYTES.of(state.sparkSession)
     n_cells = sum(len(trees.open_nodes) * trees.bins.n_cells for trees in growing.values())
-    if n_senders * n_cells * _CELL_SUM.itemsize <= BROADCAST_BYTES.of(spark):
-        delivered = summed.toArrow().sort_by([("group", "ascending"), ("sender", "ascending")])
-        chosen = list(_choose(delivered.to_batches(), growing))
-    else:
-        n_tasks = parallelism(spark)
-        thinned = thin_out(summed, n_senders, _CELL_SUM, _pool)
-        delivered = deliver(thinned, n_tasks, F.pmod(F.hash("group"), F.lit(n_tasks)))
-        chosen = delivered.mapInArrow(lambda batches: _choose(batches, growing), PARCEL_SCHEMA)
-        chosen = chosen.toArrow().sort_by("group").to_batches()
-    nothing = pack(np.zeros(0), np.zeros(0, _SPLIT))
-    groups, splits = unpack(pa.Table.from_batches(chosen or [nothing]), _SPLIT)
+    if n_cells * _CELL_SUM.itemsize > max_bytes:
+        parents.clear()
+        _split_wide_level(state, sets, growing)
+        return
+    summed = _summed(state, sets.row_type, growing, set(parents))
+    if n_senders * n_cells * _CELL_SUM.itemsize > max_bytes:
+        summed = thin_out(summed, n_senders, _CELL_SUM, _pool, to_one=True)
+    delivered = summed.toArrow().sort_by([("group", "ascending"), ("sender", "ascending")])
+    groups, sums = unpack(delivered, _CELL_SUM)
+    for model, trees in growing.items():
+        level, own = trees.open_nodes, slice(*np.searchsorted(groups >> 32, [model, model + 1]))
+        places = (groups[own] & 0xFFFFFFFF) - level[0]
+        histograms = _histograms(places, sums[own], len(level), trees.bins.n_cells)
+        if model in parents:
+            lighter = trees.lighter_children
+            histograms[lighter ^ 1] = parents[model] - histograms[lighter]
+        splits = trees.split(trees.best_splits(level, histograms))
+        parents[model] = histograms[splits.node - level[0]]
+
+
+def _split_wide_level(state: DataFrame, sets: BinnedSets, growing: dict[int, RoundTrees]) -> None:
+    """One pass for a level of so many nodes that tasks must choose their splits as well."""
+    n_senders, n_tasks = max(sets.n_blocks.values()), parallelism(state.sparkSession)
+    thinned = thin_out(_summed(state, sets.row_type, growing, set()), n_senders, _CELL_SUM, _pool)
+    delivered = deliver(thinned, n_tasks, F.pmod(F.hash("group"), F.lit(n_tasks)))
+    chosen = delivered.mapInArrow(lambda batches: _choose(batches, growing), PARCEL_SCHEMA)
+    groups, splits = unpack(chosen.toArrow().sort_by("group"), _SPLIT)
     for model, trees in growing.items():
         trees.split(Splits(*(splits[name][groups >> 32 == model] for name in Splits._fields)))
 

@@ -119,6 +119,12 @@ class RoundTrees:
     def open_nodes(self) -> np.ndarray:
         return np.arange(self.first_open, len(self.tree))
 
+    @property
+    def lighter_children(self) -> np.ndarray:
+        """Below the roots: the place in the open level of the lighter child of each split."""
+        weights = self.sums[self.first_open :].imag
+        return np.arange(0, len(weights), 2) + (weights[1::2] < weights[::2])
+
     @property
     def is_open(self) -> bool:
         """Whether another level may be split."""
@@ -233,7 +239,7 @@ def boost_block(block: Block, trees: RoundTrees) -> None:
             row, node, place, is_drawn = row[moving], node[moving], place[moving], is_drawn[moving]
 
         parents = histograms[splits.node - level[0]]
-        lighter = 2 * np.arange(len(parents)) + (splits.right_sum.imag < splits.left_sum.imag)
+        lighter = trees.lighter_children
         is_lighter = np.zeros(len(trees.tree), bool)
         is_lighter[trees.first_open + lighter] = True
         histograms = count(is_lighter[node])

@@ -77,14 +77,18 @@ def whole_groups(
 
 
 def thin_out(
-    parcels: DataFrame, n_senders: int, kind: np.dtype, pool: Callable[..., Grouped]
+    parcels: DataFrame,
+    n_senders: int,
+    kind: np.dtype,
+    pool: Callable[..., Grouped],
+    to_one: bool = False,
 ) -> DataFrame:
-    """``pool`` parcels in a tree of shuffles until no group has more than ``FAN_IN`` of them."""
+    """``pool`` parcels in a tree of shuffles until a group has ``FAN_IN`` at most, or just one."""
 
     def merge(key: tuple, bundled: pa.Table) -> pa.Table:
         return pa.table(pack(*pool(*unpack(bundled.sort_by("sender"), kind)), key[1].as_py()))
 
-    while n_senders > FAN_IN:
+    while n_senders > (1 if to_one else FAN_IN):
         n_senders = math.ceil(n_senders / FAN_IN)
         relayed = parcels.withColumn("relay", F.col("sender") % n_senders)
         parcels = relayed.groupBy("group", "relay").applyInArrow(merge, PARCEL_SCHEMA)
