@@ -130,7 +130,8 @@ def _dictated_numbers() -> Rewrite:
 
     digit = f"(?:(?:{'|'.join(_REPEATS)}) )?(?:{'|'.join(_DIGITS)})"
     gap = f"(?: (?:{'|'.join(_POINTS)}) |[ -])"
-    return _rule(rf"\b(?a:{digit})(?:(?a:{gap}{digit})\b){{2,}}+", written, cue=digit + gap + digit)
+    run = rf"\b(?a:{digit})(?:(?a:{gap}{digit})\b){{2,}}+"
+    return _rule(run, written, cue=digit + gap + digit)
 
 
 @cache
