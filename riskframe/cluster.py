@@ -1,5 +1,6 @@
 """What the library asks of the cluster: a session, a shared folder and a few size limits."""
 
+import gc
 import operator
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# More objects than Python freezes by itself, and fewer than a worker's modules hold.
+_FROZEN_OBJECTS = 10_000
 
 _stage_checkpoints: ContextVar[list[DataFrame]] = ContextVar("stage_checkpoints")
 
@@ -120,6 +123,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def settle_worker() -> None:
+    """Inside a task: exempt the loaded modules from garbage collection, once per Python worker.
+
+    PySpark collects all garbage after every task. Walking the objects of pandas and pyarrow takes
+    it about 50 ms, which is several times the work in one task of a short pass.
+    """
+    if gc.get_freeze_count() < _FROZEN_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], width: int = 6) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order.
 

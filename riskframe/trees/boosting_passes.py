@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.cluster import BROADCAST_BYTES, parallelism
+from riskframe.cluster import BROADCAST_BYTES, parallelism, settle_worker
 from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.sources.folders import RollingCheckpoint
 from riskframe.trees.ensemble import TreeEnsemble
@@ -172,6 +172,7 @@ def _summed(
     """Every block's cell sums as parcels. A group is a model and a node."""
 
     def sum_gradients(batches: Batches) -> Batches:
+        settle_worker()
         for row, trees, block in _each_block(batches, kind, growing):
             for nodes, sums in _cell_sums(block, trees, row["model"] in lighter_only):
                 yield pack(row["model"] << 32 | nodes, sums, row["sender"])

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.cluster import settle_worker
+
 PARCEL_SCHEMA = "group bigint, sender bigint, records binary"
 
 # Most parcels of one group that a task adds up.
@@ -44,6 +46,7 @@ def unpack(parcels: pa.RecordBatch | pa.Table, kind: np.dtype) -> Grouped:
 
 def each_parcel(batches: Batches, kind: np.dtype) -> Iterator[tuple[int, int, np.ndarray]]:
     """The group, sender and records of one parcel after the other."""
+    settle_worker()
     for batch in batches:
         for group, sender, records in zip(*batch.columns):
             yield group.as_py(), sender.as_py(), np.frombuffer(records.as_buffer(), kind)
