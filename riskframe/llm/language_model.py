@@ -2,20 +2,21 @@
 
 A text's tokens are its words, between ASCII white space and with A-Z in lower case, and one end
 mark. Tokens are told apart by a 64-bit hash. Every token of the training texts is counted, in a
-table that grows with the corpus. A bounded number of the most frequent ones are predicted from
-their context. All others, and one unknown token, share a class in proportion to their count + 0.5,
-so the probabilities of all tokens add up to 1.
+table that grows with the corpus, and every token is a context by its own hash. The softmax ends in
+the frequent tokens, in hashed sub-classes of all others, and in one unknown token. Tokens that hash
+to one sub-class share it in proportion to their count + 0.5, so all probabilities add up to 1.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,16 @@ _END_MARK = 0
 _SMOOTHING = 0.5
 # The weights travel in this many blocks, and one task adds up at most so many copies of a block.
 _N_BLOCKS, _FAN_IN = 32, 128
+# The token hashes that a shard mixes and learns from at once.
+_STEP_BYTES = 2 << 20
 _UPDATE = "block long, shard long, change binary"
 _SCORED = (
-    "key string, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+    "key string, n_tokens long, n_known long, base_score double, score double, "
+    "rest array<struct<token: long, lift: float>>"
 )
 
+_Features = tuple[tuple[int, ...], ...]
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, SPACED_LOWER)
@@ -50,16 +56,21 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent tokens, which every task holds, commonest first, and the corpus's totals."""
+    """What every task holds: the frequent tokens, commonest first, and the others' sub-classes.
+
+    The model's words are the listed tokens, then the sub-classes that hold a token, then the
+    unknown token. ``masses`` has their smoothed counts, and ``hashed`` the word of each sub-class.
+    """
 
     tokens: np.ndarray
-    counts: np.ndarray
-    n_modelled: int
+    hashed: np.ndarray
+    masses: np.ndarray
+    classes: WordClasses
     n_tokens: int
     n_distinct: int
 
     @classmethod
-    def of(cls, counts: DataFrame, max_listed: int, max_modelled: int) -> Self:
+    def of(cls, counts: DataFrame, max_listed: int, n_sub_classes: int) -> Self:
         # Tokens are admitted by whole levels of frequency, which bounds them without a sort.
         level = F.floor(8 * F.log2("n"))
         levels = counts.groupBy(level).agg(F.count("*"), F.sum("n")).collect()
@@ -68,10 +79,17 @@ class _Lexicon:
             n_distinct += size
             if n_distinct <= max_listed:
                 lowest = value
-        listed = counts.where(level >= lowest).toArrow()
-        listed = listed.sort_by([("n", "descending"), ("token", "ascending")])
-        n_modelled, n_tokens = min(len(listed), max_modelled), sum(total for *_, total in levels)
-        return cls(*(values.to_numpy() for values in listed), n_modelled, n_tokens, n_distinct)
+        smoothed = counts.withColumn("mass", F.col("n") + _SMOOTHING)
+        listed = smoothed.where(level >= lowest).select("token", "mass").toArrow()
+        listed = listed.sort_by([("mass", "descending"), ("token", "ascending")])
+        sub_class = F.pmod("token", F.lit(n_sub_classes)).alias("sub_class")
+        others = smoothed.where(level < lowest).groupBy(sub_class).agg(F.sum("mass").alias("mass"))
+        others = others.toArrow().sort_by("sub_class")
+        masses = np.concatenate([listed["mass"], others["mass"], [_SMOOTHING]])
+        hashed = np.full(n_sub_classes, len(masses) - 1, np.int32)
+        hashed[others["sub_class"].to_numpy()] = len(listed) + np.arange(len(others))
+        tokens, n_tokens = listed["token"].to_numpy(), sum(total for *_, total in levels)
+        return cls(tokens, hashed, masses, WordClasses.of(masses), n_tokens, n_distinct)
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -82,33 +100,38 @@ class _Lexicon:
         return self.n_tokens + _SMOOTHING * (self.n_distinct + 1)
 
     @property
-    def masses(self) -> np.ndarray:
-        """The smoothed counts of the modelled words, and then that of all other tokens."""
-        modelled = self.counts[: self.n_modelled] + _SMOOTHING
-        return np.append(modelled, self.total_mass - modelled.sum())
+    def unknown(self) -> int:
+        return len(self.masses) - 1
 
-    def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the list, or -1, and its number in the model."""
-        places = self._index.get_indexer(tokens)
-        return places, np.minimum(places.view(np.uint64), self.n_modelled).astype(np.uint16)
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's word in the model."""
+        words = self._index.get_indexer(tokens)
+        unlisted = np.flatnonzero(words < 0)
+        words[unlisted] = self.hashed[tokens[unlisted] % len(self.hashed)]
+        return words
 
 
-def _encode(batch: pa.RecordBatch, lexicon: _Lexicon) -> dict:
-    tokens, bounds = _tokens(batch["text"])
-    return {"draw": batch["draw"], "words": to_binary(lexicon.look_up(tokens)[1], bounds)}
+def _encode(batch: pa.RecordBatch) -> dict:
+    return {"draw": batch["draw"], "tokens": to_binary(*_tokens(batch["text"]))}
 
 
 def _train_shard(
-    batches: Iterator[pa.RecordBatch], model: MaxEnt, rate: float
+    batches: Iterator[pa.RecordBatch],
+    shared_lexicon: Broadcast,
+    features: _Features,
+    weights: Broadcast,
+    rate: float,
 ) -> Iterator[pa.RecordBatch]:
     """The change that one pass over a shard makes to the weights, block by block."""
-    own, shard = replace(model, weights=model.weights.copy()), None
+    lexicon = shared_lexicon.value
+    own, shard = MaxEnt(lexicon.classes, features, weights.value.copy()), None
     uses = np.ones(len(own.weights), np.float32)
-    for batch in slices(batches, "words"):
-        own.learn(*from_binary(batch["words"], np.uint16), rate, uses)
+    for batch in slices(batches, "tokens", _STEP_BYTES):
+        tokens, bounds = from_binary(batch["tokens"], np.int64)
+        own.learn(lexicon.look_up(tokens), bounds, tokens, rate, uses)
         shard = batch["shard"][0].as_py()
     if shard is not None:
-        change = (own.weights - model.weights).ravel()
+        change = (own.weights - weights.value).ravel()
         blocks = to_binary(change, np.arange(_N_BLOCKS + 1) * (len(change) // _N_BLOCKS))
         columns = [np.arange(_N_BLOCKS), np.full(_N_BLOCKS, shard), blocks]
         yield pa.record_batch(columns, ["block", "shard", "change"])
@@ -133,22 +156,32 @@ def _mean_change(updates: DataFrame, n_shards: int) -> np.ndarray | float:
     return total.reshape(-1, FAN_OUT) / n_shards if len(total) else 0.0
 
 
-def _score(batch: pa.RecordBatch, lexicon: _Lexicon, model: MaxEnt) -> dict:
-    """Score texts as if their unlisted tokens were unknown, and return those as ``rest``."""
+def _score(
+    batch: pa.RecordBatch, shared_lexicon: Broadcast, features: _Features, weights: np.ndarray
+) -> dict:
+    """Score texts as if their unlisted tokens were unknown; ``rest`` has those that may not be.
+
+    A token's ``lift`` is how much more its context favours its sub-class than the unknown token.
+    """
+    lexicon = shared_lexicon.value
+    model = MaxEnt(lexicon.classes, features, weights)
     tokens, bounds = _tokens(batch["text"])
-    places, words = lexicon.look_up(tokens)
-    listed = places >= 0
-    log_masses = np.full(len(tokens), math.log10(_SMOOTHING))
-    log_masses[listed] = np.log10(lexicon.counts[places[listed]] + _SMOOTHING)
-    within_class = (log_masses - math.log10(lexicon.masses[-1])) * (words == lexicon.n_modelled)
-    rest = np.flatnonzero(~listed)
+    words = lexicon.look_up(tokens)
+    listed = words < len(lexicon.tokens)
+    assumed = np.where(listed, words, lexicon.unknown)
+    log_masses = np.log10(lexicon.masses[assumed])
+    scores = model.log10_probabilities(assumed, bounds, tokens)
+    rest = np.flatnonzero(words != assumed)
+    lifts = model.log10_probabilities(words, bounds, tokens, rest) - scores[rest]
+    lifts -= np.log10(lexicon.masses[words[rest]] / _SMOOTHING)
+    unsettled = pa.record_batch({"token": tokens[rest], "lift": lifts.astype(np.float32)})
     return {
         "key": batch["key"],
         "n_tokens": np.diff(bounds),
         "n_known": row_sums(listed, bounds),
         "base_score": row_sums(log_masses - math.log10(lexicon.total_mass), bounds),
-        "score": row_sums(model.log10_probabilities(words, bounds) + within_class, bounds),
-        "rest": to_lists(tokens[rest], np.searchsorted(rest, bounds)),
+        "score": row_sums(scores, bounds),
+        "rest": to_lists(unsettled.to_struct_array(), np.searchsorted(rest, bounds)),
     }
 
 
@@ -158,8 +191,8 @@ class LanguageModelTrainer:
 
     ``features`` gives the distances of each feature's context words: by default the bigram, the
     trigram and two skip-bigrams. They hash into ``2 ** hash_bits`` rows of weights. Tasks hold the
-    counts of at most ``listed_words`` tokens and look up the rest by a join; ``modelled_words`` of
-    them are predicted from context.
+    counts of at most ``listed_words`` tokens and look up the rest by a join. The rest is predicted
+    from context too, through ``sub_classes`` hashed classes.
 
     Training reads every text once, in one of ``n_rounds`` rounds. A round is cut into at least
     ``min_shards`` shards of at most about ``shard_tokens`` tokens. Each takes gradient steps from
@@ -167,18 +200,18 @@ class LanguageModelTrainer:
     Strategies for the Structured Perceptron", 2010).
     """
 
-    features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
+    features: _Features = ((1,), (1, 2), (2,), (3,))
     hash_bits: int = 17
     listed_words: int = 500_000
-    modelled_words: int = 65_535
+    sub_classes: int = 1 << 20
     n_rounds: int = 3
     min_shards: int = 4
     shard_tokens: int = 3_000_000
     rate: float = 0.2
 
     def __post_init__(self):
-        if not 0 <= self.modelled_words < 1 << 16:
-            raise ValueError("modelled_words must fit 16 bits")
+        if self.sub_classes < 1:
+            raise ValueError("sub_classes must be positive")
 
     def fit(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -192,22 +225,23 @@ class LanguageModelTrainer:
         texts = docs.select(F.xxhash64(row_key(id_column, text)).alias("draw"), text.alias("text"))
         counted = texts.select("text").mapInArrow(_count_tokens, "token long, n long")
         counts = materialize(counted.groupBy("token").agg(F.sum("n").alias("n")))
-        lexicon = _Lexicon.of(counts, self.listed_words, self.modelled_words)
+        lexicon = _Lexicon.of(counts, self.listed_words, self.sub_classes)
         weights = np.zeros((1 << self.hash_bits, FAN_OUT), np.float32)
-        model = MaxEnt(WordClasses.of(lexicon.masses), self.features, weights)
+        broadcast = docs.sparkSession.sparkContext.broadcast
+        shared_lexicon = broadcast(lexicon)
         n_shards = math.ceil(lexicon.n_tokens / max(self.n_rounds, 1) / self.shard_tokens)
         n_shards = max(n_shards, self.min_shards)
-        with Scratch(docs.sparkSession) as scratch:
-            encode = partial(_encode, lexicon=lexicon)
-            encoded = scratch.store(map_slices(texts, encode, "draw long, words binary"))
+        train = partial(_train_shard, shared_lexicon=shared_lexicon, features=self.features)
+        for number in range(self.n_rounds):
+            lot = texts.where(F.pmod("draw", F.lit(self.n_rounds)) == number)
+            encoded = map_slices(lot, _encode, "draw long, tokens binary")
             encoded = encoded.withColumn("shard", F.pmod(F.hash("draw"), F.lit(n_shards)))
-            for number in range(self.n_rounds):
-                lot = encoded.where(F.pmod("draw", F.lit(self.n_rounds)) == number)
-                shards = lot.repartitionById(n_shards, "shard").sortWithinPartitions("draw")
-                train = partial(_train_shard, model=model, rate=self.rate / math.sqrt(1 + number))
-                change = _mean_change(shards.mapInArrow(train, _UPDATE), n_shards)
-                model = replace(model, weights=model.weights + change)
-        return LanguageModel(self, counts, lexicon, model)
+            shards = encoded.repartitionById(n_shards, "shard").sortWithinPartitions("draw")
+            start = broadcast(weights)
+            step = partial(train, weights=start, rate=self.rate / math.sqrt(1 + number))
+            weights = weights + _mean_change(shards.mapInArrow(step, _UPDATE), n_shards)
+            start.destroy()
+        return LanguageModel(self, counts, shared_lexicon, weights)
 
 
 @dataclass(frozen=True)
@@ -216,8 +250,12 @@ class LanguageModel:
 
     settings: LanguageModelTrainer
     counts: DataFrame
-    lexicon: _Lexicon
-    maxent: MaxEnt
+    shared_lexicon: Broadcast
+    weights: np.ndarray
+
+    @property
+    def lexicon(self) -> _Lexicon:
+        return self.shared_lexicon.value
 
     @property
     def train_tokens(self) -> int:
@@ -236,24 +274,32 @@ class LanguageModel:
         key = row_key(id_column, text)
         texts = docs.select(key.alias("key"), text.alias("text"))
         with Scratch(docs.sparkSession) as scratch:
-            score = partial(_score, lexicon=self.lexicon, model=self.maxent)
+            score = partial(
+                _score,
+                shared_lexicon=self.shared_lexicon,
+                features=self.settings.features,
+                weights=self.weights,
+            )
             scores = scratch.store(map_slices(texts, score, _SCORED).dropDuplicates(["key"]))
-            unlisted = scores.select("key", F.explode("rest").alias("token"))
+            unlisted = scores.select("key", F.inline("rest"))
             found = unlisted.join(self.counts, "token")
             # Decimals add up to the same sum in any order.
             gain = F.log10(F.col("n") / _SMOOTHING + 1).cast("decimal(18, 15)")
             corrections = found.groupBy("key").agg(
-                F.count("*").alias("n_found"), F.sum(gain).cast("double").alias("gain")
+                F.count("*").alias("n_found"),
+                F.sum(gain).cast("double").alias("gain"),
+                F.sum(F.col("lift").cast("decimal(18, 12)")).cast("double").alias("lift"),
             )
             results = scratch.keep(scores.drop("rest").join(corrections, "key", "left").fillna(0))
 
         def scored(result: Column) -> dict[str, Column]:
+            total = result.score + result.gain + result.lift
             return {
                 "n_tokens": result.n_tokens,
                 "n_known": result.n_known + result.n_found,
                 "base_score": result.base_score + result.gain,
-                "score": result.score + result.gain,
-                "perplexity": F.pow(F.lit(10), -(result.score + result.gain) / result.n_tokens),
+                "score": total,
+                "perplexity": F.pow(F.lit(10), -total / result.n_tokens),
             }
 
         return with_results(docs, key, results, scored)
@@ -262,7 +308,7 @@ class LanguageModel:
         """Write the model to a folder that does not exist yet."""
         spark = self.counts.sparkSession
         self.counts.write.parquet(f"{folder}/counts")
-        blocks = enumerate(block.tobytes() for block in self.maxent.weights.reshape(_N_BLOCKS, -1))
+        blocks = enumerate(block.tobytes() for block in self.weights.reshape(_N_BLOCKS, -1))
         weights = spark.createDataFrame(blocks, "block long, weights binary")
         weights.write.parquet(f"{folder}/weights")
         write_json(spark, f"{folder}/settings.json", asdict(self.settings))
@@ -271,9 +317,8 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         settings = LanguageModelTrainer(**read_json(spark, f"{folder}/settings.json"))
         counts = spark.read.parquet(f"{folder}/counts")
-        lexicon = _Lexicon.of(counts, settings.listed_words, settings.modelled_words)
+        lexicon = _Lexicon.of(counts, settings.listed_words, settings.sub_classes)
         blocks = spark.read.parquet(f"{folder}/weights").toArrow().sort_by("block")
         weights, _ = from_binary(blocks["weights"].combine_chunks(), np.float32)
-        classes = WordClasses.of(lexicon.masses)
-        maxent = MaxEnt(classes, settings.features, weights.reshape(-1, FAN_OUT))
-        return cls(settings, counts, lexicon, maxent)
+        shared_lexicon = spark.sparkContext.broadcast(lexicon)
+        return cls(settings, counts, shared_lexicon, weights.reshape(-1, FAN_OUT))

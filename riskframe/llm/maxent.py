@@ -7,7 +7,6 @@ each feature of the context, found by hashing the feature with the class (Mikolo
 "Strategies for Training Large Scale Neural Network Language Models", 2011).
 """
 
-import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -38,16 +37,24 @@ class WordClasses:
     @classmethod
     def of(cls, frequencies: np.ndarray) -> Self:
         n_classes = max(1, -(-(len(frequencies) - 1) // (FAN_OUT - 1)))
-        seats = np.full(len(frequencies) + n_classes, -1)
+        seats = np.full(len(frequencies) + n_classes, -1, np.int32)
         shares = np.zeros((n_classes, FAN_OUT))
-        heap = sorted((frequency, word) for word, frequency in enumerate(frequencies.tolist()))
+        waiting = np.argsort(frequencies, kind="stable")
+        masses, n_made = frequencies[waiting], 0
         n_members = len(frequencies) - (n_classes - 1) * (FAN_OUT - 1)
-        for index in range(n_classes):
-            masses, members = zip(*(heapq.heappop(heap) for _ in range(n_members)))
-            seats[list(members)] = index * FAN_OUT + np.arange(n_members)
-            shares[index, :n_members] = np.array(masses) / sum(masses)
-            heapq.heappush(heap, (sum(masses), len(frequencies) + index))
-            n_members = FAN_OUT
+        while n_made < n_classes:
+            # Whatever is no heavier than the next class is seated before it, so all at once.
+            n_light = np.searchsorted(masses, masses[:n_members].sum(), "right")
+            made = n_made + np.arange(n_light // FAN_OUT if n_made else 1)
+            n_seated = len(made) * n_members
+            seats[waiting[:n_seated]] = n_made * FAN_OUT + np.arange(n_seated)
+            seated = masses[:n_seated].reshape(len(made), n_members)
+            totals = seated.sum(axis=1)
+            shares[made, :n_members] = seated / totals[:, None]
+            places = np.searchsorted(masses[n_seated:], totals, "right")
+            masses = np.insert(masses[n_seated:], places, totals)
+            waiting = np.insert(waiting[n_seated:], places, len(frequencies) + made)
+            n_made, n_members = n_made + len(made), FAN_OUT
         with np.errstate(divide="ignore"):
             return cls(seats, np.log(shares).astype(np.float32))
 
@@ -71,25 +78,28 @@ class _Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """``features`` lists, for each kind of feature, how far back the words of its context lie."""
+    """``features`` lists, for each kind of feature, how far back the words of its context lie.
+
+    What is predicted are ``words``, numbered as in ``classes``. Contexts are made of ``tokens``,
+    which may be any 64-bit numbers and so need no vocabulary.
+    """
 
     classes: WordClasses
     features: Sequence[Sequence[int]]
     weights: np.ndarray
 
-    def _contexts(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """A hash per kind of feature and token. No context reaches into the text before."""
-        places, numbers = places_of(bounds), words.astype(np.int64) + 1
+        places, numbers = places_of(bounds), tokens.astype(np.int64) + 1
         kinds = mix(np.arange(1, len(self.features) + 1, dtype=np.uint64))
-        contexts = np.repeat(kinds[:, None], len(words), axis=1)
+        contexts = np.repeat(kinds[:, None], len(tokens), axis=1)
         for context, distances in zip(contexts, self.features):
             for distance in distances:
                 context[:] = combine(context, np.roll(numbers, distance) * (places >= distance))
         return contexts
 
-    def _batches(self, words: np.ndarray, bounds: np.ndarray, mixed: bool) -> Iterator[_Choices]:
+    def _batches(self, words: np.ndarray, contexts: np.ndarray, mixed: bool) -> Iterator[_Choices]:
         """The model's predictions, batch by batch. ``mixed`` batches draw on all texts at once."""
-        contexts = self._contexts(words, bounds)
         n_batches = -(-len(words) // _BATCH_TOKENS)
         shift = np.uint64(65 - len(self.weights).bit_length())
         for index in range(n_batches):
@@ -105,19 +115,37 @@ class MaxEnt:
             scores /= np.einsum("ij->i", scores)[:, None]
             yield _Choices(first + step * positions, members, rows, scores)
 
-    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For every word of some texts, its log probability given the words before it."""
-        totals = np.zeros(len(words))
-        for positions, members, _, probabilities in self._batches(words, bounds, mixed=False):
+    def log10_probabilities(
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        tokens: np.ndarray | None = None,
+        at: np.ndarray | slice = slice(None),
+    ) -> np.ndarray:
+        """For the words ``at`` some positions, their log probability given the tokens before them.
+
+        By default all words are scored, and they are their own tokens.
+        """
+        contexts = self._contexts(words if tokens is None else tokens, bounds)[:, at]
+        totals = np.zeros(contexts.shape[1])
+        for positions, members, _, probabilities in self._batches(words[at], contexts, mixed=False):
             chosen = probabilities[np.arange(len(members)), members]
             np.add.at(totals, positions, np.log10(chosen, dtype=np.float64))
         return totals
 
-    def learn(self, words: np.ndarray, bounds: np.ndarray, rate: float, uses: np.ndarray) -> None:
+    def learn(
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        tokens: np.ndarray,
+        rate: float,
+        uses: np.ndarray,
+    ) -> None:
         """Climb the log likelihood's gradient in place; a row's steps shrink with its ``uses``."""
         # Pairs of weights are updated as complex numbers, which halves the scattered additions.
         columns = self.weights.view(np.complex64).T
-        for _, members, rows, errors in self._batches(words, bounds, mixed=True):
+        contexts = self._contexts(tokens, bounds)
+        for _, members, rows, errors in self._batches(words, contexts, mixed=True):
             errors[np.arange(len(members)), members] -= 1
             before = uses[rows]
             np.add.at(uses, rows.ravel(), np.float32(1))

@@ -14,7 +14,7 @@ from riskframe.llm.maxent import FAN_OUT, MaxEnt, WordClasses
 from riskframe.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, in_order, numbered, read_texts
 
-SMALL = LanguageModelTrainer(hash_bits=12, listed_words=60, modelled_words=40, n_rounds=2)
+SMALL = LanguageModelTrainer(hash_bits=12, listed_words=60, n_rounds=2)
 
 
 def tokens(text):
@@ -61,6 +61,32 @@ def test_skip_features_are_learned_alike_under_any_partitioning_and_saved(spark,
     assert in_order(reloaded.score(probes), "score") == [right, wrong]
 
 
+def test_phrases_of_unlisted_words_are_learned_and_all_next_tokens_add_up_to_one(spark):
+    draw = random.Random(0)
+    pairs = [f"first{n} second{n}" for n in range(100)]
+    docs = numbered(spark, [" ".join(draw.choices(pairs, k=30)) + " stop" for _ in range(1000)])
+    model = replace(SMALL, features=((1,),), listed_words=2, sub_classes=1000).fit(docs)
+    assert len(model.lexicon.tokens) == 2
+    following = [*" ".join(pairs).split(), "stop", "unheard"]
+    probes = ["first1 second1 first2 second2", "first1 second2 first2 second1"]
+    right, swapped = in_order(model.score(numbered(spark, probes)), "score")
+    assert right > swapped + 1
+
+    # Contexts that lie further back than a text is long are all alike, so end marks cancel out.
+    blind = replace(model, settings=replace(model.settings, features=((9,),)))
+    end, *scores = in_order(blind.score(numbered(spark, ["", *following])), "score")
+    assert 10**end + sum(10 ** (score - end) for score in scores) == pytest.approx(1, 1e-5)
+    unheard = in_order(blind.score(numbered(spark, [f"new{n}" for n in range(50)])), "score")
+    assert unheard == pytest.approx([scores[-1]] * 50)
+
+
+def test_every_word_of_a_large_vocabulary_scores_on_its_own(spark):
+    vocabulary = [f"word{n}" for n in range(100_000)]
+    docs = numbered(spark, [" ".join(vocabulary[n::500]) for n in range(500)])
+    model = LanguageModelTrainer(hash_bits=12, n_rounds=1).fit(docs)
+    assert len(set(in_order(model.score(numbered(spark, vocabulary[-100:])), "score"))) == 100
+
+
 def test_a_model_of_no_rows_knows_only_the_unknown_token(spark):
     model = replace(SMALL, n_rounds=1).fit(numbered(spark, []))
     (row,) = model.score(numbered(spark, ["some words"])).collect()
