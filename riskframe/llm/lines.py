@@ -7,6 +7,34 @@ from riskframe.llm.corpus import let, spare_name
 from riskframe.operators.joins import lookup_join
 
 
+def _each_line(pages: DataFrame, *keys: str) -> DataFrame:
+    lines = pages.select(*keys, F.explode(F.array_distinct("lines")).alias("line"))
+    return lines.where("line IS NOT NULL")
+
+
+def _line_counts(pages: DataFrame, min_pages: int) -> DataFrame:
+    return (
+        _each_line(pages, "host")
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("line_pages"))
+        .where(F.col("line_pages") >= min_pages)
+    )
+
+
+def recurring_lines(pages: DataFrame, min_pages: int) -> DataFrame:
+    """Per page that has any, its sorted ``lines`` that are on at least ``min_pages`` of its host.
+
+    ``host`` and ``content`` identify a page. Nothing bounds how many such lines a host has, so
+    they are joined one by one instead of listed, and a common line's pages go to several tasks.
+    """
+    recurring = _line_counts(pages, min_pages).select("host", "line")
+    return (
+        lookup_join(_each_line(pages, "host", "content"), recurring, ["host", "line"], "left_semi")
+        .groupBy("host", "content")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    )
+
+
 def frequent_lines(pages: DataFrame, min_pages: int, max_share: float) -> DataFrame:
     """Per ``host``, the sorted ``lines`` on at least ``min_pages`` and over ``max_share`` of pages.
 
@@ -17,13 +45,7 @@ def frequent_lines(pages: DataFrame, min_pages: int, max_share: float) -> DataFr
     if max_share <= 0:
         raise ValueError("the share of pages must be positive")
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    counts = (
-        pages.select("host", F.explode(F.array_distinct("lines")).alias("line"))
-        .where("line IS NOT NULL")
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min_pages)
-    )
+    counts = _line_counts(pages, min_pages)
     return (
         lookup_join(counts, totals.where(F.col("host_pages") >= min_pages), ["host"])
         .where(F.col("line_pages") / F.col("host_pages") > max_share)
@@ -32,15 +54,18 @@ def frequent_lines(pages: DataFrame, min_pages: int, max_share: float) -> DataFr
     )
 
 
-def beside_host_lines(rows: DataFrame, host: Column, frequent: DataFrame) -> tuple[DataFrame, str]:
+def beside_host_lines(
+    rows: DataFrame, host: Column, frequent: DataFrame, content: Column | None = None
+) -> tuple[DataFrame, str]:
     """``rows`` with their host's frequent lines, or null, in a new column; and that column's name.
 
     The lists go to the rows if they are measured to be small. Otherwise the rows are shuffled, with
-    a large host's dealt to several tasks.
+    a large host's dealt to several tasks. With ``content``, ``frequent`` has a list per page.
     """
     name = spare_name(rows, "_host_lines")
-    packed = rows.select(host.alias("host"), F.struct("*").alias("row"))
-    joined = lookup_join(packed, frequent, ["host"], "left")
+    keys = {"host": host} if content is None else {"host": host, "content": content}
+    packed = rows.select(*(keys[key].alias(key) for key in keys), F.struct("*").alias("row"))
+    joined = lookup_join(packed, frequent, list(keys), "left")
     return joined.select("row.*", F.col("lines").alias(name)), name
 
 

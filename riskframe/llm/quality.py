@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.cluster import materialize
 from riskframe.llm.batches import from_lists, map_texts, owners_of, row_sums, to_lists
 from riskframe.llm.corpus import column, text_of, with_derived
-from riskframe.llm.lines import beside_host_lines, frequent_lines, positions_among, without_lines
+from riskframe.llm.lines import beside_host_lines, positions_among, recurring_lines, without_lines
 from riskframe.llm.words import NOT_ALPHANUMERIC, SPACED, Words, alphabet, combine
 from riskframe.sources.folders import Scratch
 
@@ -27,7 +27,7 @@ _PROFILE = "lines array<long>, line_words array<long>, " + ", ".join(f"{m} long"
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A line goes if it is in more than ``max_documents`` and ``max_share`` of a host's documents.
+    """A line goes if it is in more than ``max_documents`` documents of a host, however large.
 
     A document is *depleted* if that leaves it fewer than ``min_words`` words or less than
     ``min_kept_share`` of them. It *fails the base rules* if it never had ``min_words`` words, or if
@@ -35,7 +35,6 @@ class QualityRules:
     """
 
     max_documents: int = 10
-    max_share: float = 0.05
     min_words: int = 20
     min_kept_share: float = 0.5
     repeat_window: int = 8
@@ -128,8 +127,8 @@ def apply_quality_rules(
         hashes = map_texts(text, _hash_lines, "array<long>").alias("lines")
         hashed = docs.select(host.alias("host"), F.xxhash64(text).alias("content"), hashes)
         documents = scratch.store(hashed.distinct())
-        frequent = materialize(frequent_lines(documents, rules.max_documents + 1, rules.max_share))
-    docs, host_lines = beside_host_lines(docs, host, frequent)
+        frequent = materialize(recurring_lines(documents, rules.max_documents + 1))
+    docs, host_lines = beside_host_lines(docs, host, frequent, F.xxhash64(text))
 
     def judged(profile: Column) -> dict[str, Column]:
         removed = positions_among(profile.lines, F.col(host_lines))

@@ -40,8 +40,7 @@ WITH lines AS (
     FROM ({_LINES})
 ), marked AS (
     SELECT *, coalesce(normal, '') != ''
-        AND count(DISTINCT content) OVER (PARTITION BY source, normal)
-            > greatest(10, 0.05 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+        AND count(DISTINCT content) OVER (PARTITION BY source, normal) > 10 AS removed
     FROM lines
 ), runs AS (
     SELECT doc_id, unnest(range(len(w) - 7)) AS i,

@@ -1,11 +1,13 @@
 """Quality rules and boilerplate removal on hand-worked hosts."""
 
 import pyarrow as pa
+import pytest
 
 from riskframe.llm.batches import map_texts
 from riskframe.llm.line_dedup import drop_boilerplate
 from riskframe.llm.quality import MEASURES, QualityRules, apply_quality_rules
 from tests.llm.support import frame, in_order, numbered, prose
+from tests.support import AS_IF_LARGE, settings
 
 
 def test_a_line_goes_only_where_its_ratio_is_exceeded(spark):
@@ -74,3 +76,13 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert [doc.doc_id for doc in docs if doc.depleted] == [1, 2]
     assert [doc.doc_id for doc in docs if not doc.kept] == [1, 2]
     assert (docs[0].clean_text, docs[2].n_removed_words) == (prose(25, 0), 44)
+
+
+@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_the_document_limit_decides_alone_on_a_large_host(spark, limits):
+    notices = [prose(25, "over the limit")] * 11 + [prose(25, "at the limit")] * 10 + [""] * 400
+    texts = [f"{prose(20, n)}\n{notice}" for n, notice in enumerate(notices)]
+    with settings(spark, limits):
+        docs = in_order(apply_quality_rules(numbered(spark, texts)))
+    assert [doc.removed_lines for doc in docs] == [[1]] * 11 + [[]] * 410
+    assert [doc.doc_id for doc in docs if doc.depleted] == [*range(11)]
