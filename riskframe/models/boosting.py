@@ -1,9 +1,7 @@
 """Second-order gradient boosting of the softmax loss (Chen and Guestrin, 2016).
 
 MLlib's boosted trees know only two classes. Here a model is boosted by passes over blocks of rows,
-and the models of a search share their passes. Only when a search's training sets have been
-measured to fit a task are its many fits spread instead, one to a task, because thousands of passes
-would cost far more than the work in them. Both ways give the same trees.
+and the models of a search share their passes. No task is given a whole training set to boost.
 """
 
 import zlib
@@ -25,7 +23,7 @@ from riskframe.sources.outputs import StoredTable
 from riskframe.trees.boosting_passes import Run, boost_across_tasks, first_state, resumed_state
 from riskframe.trees.branches import BRANCH_SCHEMA, Branch, Path, to_table
 from riskframe.trees.ensemble import TreeEnsemble
-from riskframe.trees.histograms import Block, BoostingSettings, RoundTrees, boost_block
+from riskframe.trees.histograms import BoostingSettings, RoundTrees
 from riskframe.trees.parcels import Batches
 from riskframe.trees.training_sets import BinnedSets, TrainingSets
 
@@ -117,8 +115,7 @@ class GradientBoosting(BoostingSettings):
     def fit_many(cls, training: TrainingSets, fits: Sequence[tuple[int, Self]]) -> BoostingModel:
         """A model for each (set_no, settings) of a search. All have the same ``max_bins``."""
         sets = training.binned(fits[0][1].max_bins)
-        boost = _boost_side_by_side if training.fit_a_task else _boost_in_passes
-        branches = boost(sets, [settings._run(set_no) for set_no, settings in fits])
+        branches = _boost_in_passes(sets, [settings._run(set_no) for set_no, settings in fits])
         return BoostingModel(TreeEnsemble(branches, fits[0][1].n_classes), {})
 
 
@@ -144,20 +141,3 @@ def _boost_in_passes(sets: BinnedSets, runs: Sequence[Run]) -> DataFrame:
     lots = _lots_of_rounds(first_state(sets, runs), sets, runs, _ROUNDS_PER_WRITE)
     no_trees = spark.createDataFrame(to_table([]), BRANCH_SCHEMA)
     return result_of_stage(spark, lambda: reduce(DataFrame.union, map(materialize, lots), no_trees))
-
-
-def _boost_side_by_side(sets: BinnedSets, runs: Sequence[Run]) -> DataFrame:
-    bins, kind = sets.bins, sets.row_type
-
-    def boost(blocks: pa.Table) -> pa.Table:
-        model = blocks["model"][0].as_py()
-        set_no, settings, rounds = runs[model]
-        rows = np.frombuffer(b"".join(blocks.sort_by("sender")["records"].to_pylist()), kind)
-        block = Block.of(rows, np.zeros(settings.n_classes * len(rows)))
-        grown = [RoundTrees(settings, bins[set_no], round_no) for round_no in rounds]
-        for trees in grown:
-            boost_block(block, trees)
-        return _branches((model, trees) for trees in grown)
-
-    by_model = first_state(sets, runs).repartitionById(len(runs), "model").groupBy("model")
-    return materialize(by_model.applyInArrow(boost, BRANCH_SCHEMA))

@@ -20,7 +20,6 @@ _SMALLEST_CURVATURE = 1e-9
 # Arrays are worked through in steps that stay within a processor's cache.
 _ROWS_PER_STEP = 1024
 _CELLS_PER_STEP = 8192
-_MOVING_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -203,47 +202,3 @@ class RoundTrees:
             nodes = feature[own], self.bins.upper_edge[self.cell[splits]], values[own & is_leaf]
             shapes.append(Shape(*nodes, gains))
         return shapes
-
-
-def boost_block(block: Block, trees: RoundTrees) -> None:
-    """Grow one round's trees from a block that holds all their rows, and update its margins.
-
-    Only the lighter child of a split is counted; the other is what remains of the parent.
-    """
-    gradients = block.gradients(trees.settings, trees.round_no)
-    row, node = trees.descend(block)
-    place, last_node = np.arange(len(node)), node.copy()
-
-    def count(is_counted: np.ndarray) -> np.ndarray:
-        histograms = np.zeros((len(trees.open_nodes), trees.bins.n_cells), complex)
-        counted = np.flatnonzero(is_counted & is_drawn)
-        nodes = node[counted] - trees.first_open
-        block.add_to(histograms, row[counted], nodes, gradients[place[counted]])
-        return histograms
-
-    is_drawn = gradients.imag > 0
-    histograms = count(is_drawn)
-    while trees.depth < trees.settings.max_depth:
-        level = trees.open_nodes
-        splits = trees.split(trees.best_splits(level, histograms))
-        if len(splits.node) == 0:
-            break
-        node = trees.step(block, row, node)
-        if trees.depth == trees.settings.max_depth:
-            break
-
-        # Rows that have reached a leaf are set aside once they are worth the copying.
-        is_moving = node >= trees.first_open
-        if np.count_nonzero(is_moving) < _MOVING_SHARE * len(node):
-            last_node[place], moving = node, np.flatnonzero(is_moving)
-            row, node, place, is_drawn = row[moving], node[moving], place[moving], is_drawn[moving]
-
-        parents = histograms[splits.node - level[0]]
-        lighter = trees.lighter_children
-        is_lighter = np.zeros(len(trees.tree), bool)
-        is_lighter[trees.first_open + lighter] = True
-        histograms = count(is_lighter[node])
-        parents -= histograms[lighter]
-        histograms[lighter ^ 1] = parents
-    last_node[place] = node
-    block.margins[:] += trees.values()[last_node].reshape(block.margins.shape)

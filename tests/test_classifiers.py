@@ -16,7 +16,7 @@ from riskframe.models.adaboost import AdaBoost
 from riskframe.models.boosting import GradientBoosting
 from riskframe.models.forest import RandomForest
 from riskframe.models.holdout import DEFAULT_LEARNERS, Holdout
-from riskframe.models.search import refit
+from riskframe.models.search import Folds, refit, search
 from riskframe.operators.splitting import with_class_weights
 from riskframe.plans import training
 from riskframe.schema import FEATURES, LEVELS, PROBABILITIES
@@ -202,7 +202,7 @@ def naive_boosting(features, codes, fit):
 @pytest.mark.parametrize(
     "limits",
     [{}, IN_PASSES, IN_PASSES | {BROADCAST_BYTES.setting: 30_000}, IN_PASSES | NO_BROADCAST],
-    ids=["in a task", "in passes", "in passes that pool upper levels", "in passes that shuffle"],
+    ids=["by default", "in small blocks", "in passes that pool upper levels", "in passes that shuffle"],
 )
 def test_boosting_equals_the_naive_algorithm(spark, small_dir, limits, monkeypatch):
     monkeypatch.setattr(boosting_passes, "ROUNDS_PER_CHECKPOINT", 3)
@@ -246,6 +246,18 @@ def test_a_search_takes_no_more_passes_than_its_longest_fit(spark, small_dir, mo
     assert_same_rows(together, predictions(), tolerance=0)
 
 
+def test_small_sets_are_searched_and_refitted_in_passes(spark, small_dir, tmp_path, monkeypatch):
+    passes, split_level = [], boosting_passes._split_level
+    monkeypatch.setattr(boosting_passes, "_split_level", lambda *a: passes.append(split_level(*a)))
+    monkeypatch.setattr("riskframe.models.search.task_slots", lambda spark: 1)
+    folds = Folds.of(read_samples(spark, small_dir), ["sample_id"])
+    candidates = [GradientBoosting(n_rounds=2, max_depth=2, learning_rate=r) for r in (0.1, 0.3)]
+    _, best = search(candidates, folds, str(tmp_path))
+    assert len(passes) == 2 * 2
+    refit(best, folds.training)
+    assert len(passes) == 2 * 2 + 2 * 2
+
+
 def test_losses_need_no_broadcast_of_the_model(spark, small_dir):
     holdout = Holdout.of(read_samples(spark, small_dir), ["sample_id"])
     model = GradientBoosting(n_rounds=2, max_depth=2).fit(holdout.training)
