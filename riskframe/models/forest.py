@@ -8,7 +8,6 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.cluster import ENSEMBLE_ROWS
 from riskframe.functions.draws import SEED
 from riskframe.functions.literals import array_of
 from riskframe.functions.numbers import ratio
@@ -85,8 +84,7 @@ class RandomForest:
     def fit_many(cls, training: TrainingSets, fits: Sequence[tuple[int, Self]]) -> ForestModel:
         """A model for each (set_no, forest), in the same passes. All have the same ``max_bins``."""
         rules = [(set_no, forest._rule(training, set_no)) for set_no, forest in fits]
-        max_rows = ENSEMBLE_ROWS.of(training.rows.sparkSession)
-        trees = grow_trees(training, rules, fits[0][1].max_bins, max_rows)
+        trees = grow_trees(training, rules, fits[0][1].max_bins, training.branch_rows)
         return ForestModel(trees.materialized(), {})
 
     def _rule(self, training: TrainingSets, set_no: int) -> TreeRule:

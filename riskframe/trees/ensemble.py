@@ -40,11 +40,12 @@ def _bundles_reached(router: Broadcast, model: Column) -> Column:
             trees = np.flatnonzero((walker.model == number) | (number < 0))
             latest = np.zeros(len(rows), np.int64)
             for _, values in walker.reach(matrix[rows], trees):
-                # Bundles rise with the trees, so a row meets each one in a single stretch.
-                is_new = values[:, 0] > latest
+                is_new = (values[:, 0] > 0) & (values[:, 0] != latest)
                 latest[is_new] = values[is_new, 0]
                 pairs.append(rows[is_new] << 32 | latest[is_new] - 1)
         pairs = np.sort(np.concatenate(pairs))
+        # Several trees may lead a row to one bundle, which it must visit only once.
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(models)))
 
     return route("features", model)

@@ -27,6 +27,8 @@ from riskframe.trees.training_sets import BinnedSets, TrainingSets
 
 # Bounds the rows behind the branches that one task grows, and that one task later applies.
 _MAX_BUNDLE_ROWS = 2_000_000
+# A tree's branches are dealt into this many parts of similar size, which never share a task.
+_PARTS_PER_TREE = 8
 # Crowns travel with the tasks, so trees are grown in lots whose crowns have about so many nodes.
 _MAX_CROWN_NODES = 500_000
 _ROWS_PER_STEP = 30_000
@@ -60,16 +62,28 @@ def grow_trees(
 
 
 def _bundles(crown: Crown, n_slots: int) -> np.ndarray:
-    """Each node's bundle, or -1. A bundle is consecutive branches of one model."""
+    """Each node's bundle, or -1. A bundle is one part each of consecutive trees of one model."""
     ends = crown.ends()
-    sizes, models = crown.nodes["n_rows"][ends], crown.nodes["model"][ends]
+    lanes = crown.nodes["model"][ends] * _PARTS_PER_TREE + _parts(crown.nodes[ends])
+    order = np.argsort(lanes, kind="stable")
+    sizes = crown.nodes["n_rows"][ends[order]]
     bundle_rows = min(_MAX_BUNDLE_ROWS, math.ceil(sizes.sum() / n_slots))
     lots = (np.cumsum(sizes) - sizes // 2) // bundle_rows
     bundles = np.full(len(crown.nodes), -1)
-    bundles[ends] = np.unique(lots + models, return_inverse=True)[1]
+    bundles[ends[order]] = np.unique(lots + lanes[order], return_inverse=True)[1]
     return bundles
 
 
+def _parts(tops: np.ndarray) -> np.ndarray:
+    """For branches listed tree after tree, the part of its tree's rows that holds each's middle."""
+    sizes = tops["n_rows"]
+    firsts = parcels.run_starts(tops["model"].astype(np.int64) << 32 | tops["tree_no"])
+    tree = np.searchsorted(firsts, np.arange(len(tops)), "right") - 1
+    before = np.cumsum(sizes) - sizes
+    middles = before - before[firsts][tree] + sizes // 2
+    return middles * _PARTS_PER_TREE // np.add.reduceat(sizes, firsts)[tree]
+
+
 def _finish(
     crown: Crown, sets: BinnedSets, bundles: np.ndarray, first_bundle: int, max_rows: int
 ) -> DataFrame:

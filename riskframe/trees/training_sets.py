@@ -20,6 +20,7 @@ from riskframe.trees.parcels import PARCEL_SCHEMA, pack
 
 # Below this, a block is not worth a task of its own.
 _MIN_BLOCK_ROWS = 2_000
+_MAX_BRANCH_SHARE = 1 / 8
 
 
 def row_type(n_features: int, n_cells: int) -> np.dtype:
@@ -89,6 +90,12 @@ class TrainingSets:
         """Whether each of the sets is within the rows that a task may be given."""
         return max(self.sizes.values(), default=0) <= ENSEMBLE_ROWS.of(self.rows.sparkSession)
 
+    @property
+    def branch_rows(self) -> int:
+        """Most rows of a node that one task may finish: a small share of a set, or a tiny block."""
+        share = math.ceil(min(self.sizes.values(), default=0) * _MAX_BRANCH_SHARE)
+        return min(max(share, _MIN_BLOCK_ROWS), ENSEMBLE_ROWS.of(self.rows.sparkSession))
+
     @cached_property
     def class_sizes(self) -> dict[int, dict[int, int]]:
         """For targets that are class codes: the rows of each set and class, copies included."""

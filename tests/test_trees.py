@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskframe.cluster import ENSEMBLE_ROWS
+from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
+from riskframe.models.forest import RandomForest
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
 from riskframe.trees.branches import LEAF
@@ -177,6 +178,20 @@ def test_no_task_gets_too_many_rows_even_where_none_can_be_told_apart(spark, mon
     assert list(totals(trees.materialized(), samples)[:, 0]) == [77] * 401 + [*range(400, 900)]
 
 
+def test_a_task_gets_only_a_small_share_of_each_tree_of_a_forest(spark):
+    # Classes are random and rows all differ, so a branch's leaves stand for its rows.
+    draw, n_rows = np.random.default_rng(0), 16_000
+    rows = draw.random((n_rows, 4)), draw.integers(0, 3, n_rows, np.int32), 1
+    samples = as_samples(spark, *rows)
+    trees = RandomForest(n_trees=24, bootstrap=False).fit(TrainingSets.of(samples, "target")).trees
+    branches = trees.branches.selectExpr("tree_no", "bundle", "size(feature) AS n").toPandas()
+    shares = branches.n / branches.groupby("tree_no").n.transform("sum")
+    assert shares.max() < 0.15
+    assert shares.groupby([branches.tree_no, branches.bundle]).sum().max() < 0.3
+    with settings(spark, {BROADCAST_BYTES.setting: 0}):
+        np.testing.assert_array_equal(totals(trees, samples), 24 * np.eye(3)[rows[1]])
+
+
 @pytest.mark.parametrize("mean", [1, 3, 1000])
 def test_bootstrap_draws_follow_the_poisson_distribution(mean):
     draws = poisson(np.array([mean]), scramble(np.arange(200_000, dtype=np.uint64))[:, None])[:, 0]
