@@ -202,7 +202,7 @@ def naive_boosting(features, codes, fit):
 @pytest.mark.parametrize(
     "limits",
     [{}, IN_PASSES, IN_PASSES | {BROADCAST_BYTES.setting: 30_000}, IN_PASSES | NO_BROADCAST],
-    ids=["by default", "in small blocks", "in passes that pool upper levels", "in passes that shuffle"],
+    ids=["default", "small blocks", "in passes that pool upper levels", "in passes that shuffle"],
 )
 def test_boosting_equals_the_naive_algorithm(spark, small_dir, limits, monkeypatch):
     monkeypatch.setattr(boosting_passes, "ROUNDS_PER_CHECKPOINT", 3)
