@@ -11,6 +11,10 @@ from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS, parallelism, stored
 
 _SHARD = "_shard"
 _FEW_ROWS = 10_000
+# Rows are counted in this many hash slots, so finding hot keys takes the same memory at any size.
+_KEY_SLOTS = 1 << 18
+# About this much of a large lookup table is held by one task.
+_PART_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -69,28 +73,30 @@ def _width(value: str, kind: T.DataType) -> str:
 
 def _shard_hot_keys(
     rows: DataFrame, partner: DataFrame, keys: Sequence[str], salt: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a shard column, so that the ``rows`` of a key and shard fit one task.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides, and the columns to match them on so that equal ``rows`` in those fit one task.
 
     The rows of a hot key are dealt to shards by ``salt``, and its partner rows are copied to each
-    of those shards. All other keys keep a single shard.
+    of those shards. So are the few keys that share its slot; all others keep a single shard.
     """
+    # Equal values have equal hashes only if their types are equal too.
+    common = rows.select(*keys).union(partner.select(*keys)).schema
+    values = (F.col(key).cast(field.dataType) for key, field in zip(keys, common))
+    slot = F.pmod(F.xxhash64(*values), F.lit(_KEY_SLOTS)).alias("_slot")
     shards = F.ceil(F.count("*") / TASK_ROWS.of(rows.sparkSession)).alias("_n_shards")
-    hot = measure(rows.groupBy(*keys).agg(shards).where("_n_shards > 1"))
+    hot = measure_few(rows.groupBy(slot).agg(shards).where("_n_shards > 1"))
     if hot.n_rows == 0:
-        return rows.withColumn(_SHARD, F.lit(0)), partner.withColumn(_SHARD, F.lit(0))
+        return rows, partner, list(keys)
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        # A struct key also matches nulls, which are often the hottest key of all.
-        key = F.struct(*keys).alias("_key")
-        sizes = hot.for_join().select(key, "_n_shards")
-        joined = side.select("*", key).join(sizes, "_key", "left")
+        joined = side.select("*", slot).join(hot.for_join(), "_slot", "left")
         return joined.select(*side.columns, shard.alias(_SHARD))
 
     n_shards = F.coalesce("_n_shards", F.lit(1))
     return (
         with_shard(rows, F.pmod(F.xxhash64(salt), n_shards)),
         with_shard(partner, F.explode(F.sequence(F.lit(0), n_shards - 1))),
+        [*keys, _SHARD],
     )
 
 
@@ -107,8 +113,11 @@ def lookup_join(
         return rows.join(lookup.for_join(), list(keys), how)
     # Unlike a hash of the row, the input partition also spreads exact copies, and unlike a
     # random number it stays the same when a task is run again.
-    left, right = _shard_hot_keys(rows, lookup.rows, keys, salt=F.spark_partition_id())
-    return left.join(right.hint("merge"), [*keys, _SHARD], how).drop(_SHARD)
+    left, right, on = _shard_hot_keys(rows, lookup.rows, keys, salt=F.spark_partition_id())
+    # A task holds its part of the lookup, and the rows stream past that without being sorted.
+    n_tasks = max(parallelism(rows.sparkSession), lookup.n_bytes // _PART_BYTES)
+    left, right = (side.repartition(n_tasks, *on) for side in (left, right))
+    return left.join(right.hint("shuffle_hash"), on, how).drop(_SHARD)
 
 
 def cogroup_in_shards(
@@ -121,8 +130,7 @@ def cogroup_in_shards(
     """
     task_rows = TASK_ROWS.of(rows.sparkSession)
     if n_salts > task_rows:
-        rows, partner = _shard_hot_keys(rows, partner, keys, salt)
-        keys = [*keys, _SHARD]
+        rows, partner, keys = _shard_hot_keys(rows, partner, keys, salt)
     n_tasks = max(parallelism(rows.sparkSession), n_salts // task_rows)
     left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (rows, partner))
     return left.cogroup(right)

@@ -1,8 +1,10 @@
 """Lookups that are too large for a broadcast."""
 
-from riskframe.cluster import BROADCAST_BYTES
+import pytest
+
+from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS
 from riskframe.operators.joins import lookup_join, measure
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 
 def executed_plan(rows):
@@ -18,3 +20,21 @@ def test_a_lookup_measured_as_large_is_not_broadcast_on_sparks_low_estimate(spar
         rows = spark.range(6000)
         assert "Broadcast" not in executed_plan(lookup_join(rows, lookup, ["id"]))
         assert "Broadcast" not in executed_plan(rows.join(lookup.for_join(), "id"))
+
+
+def test_rows_stream_past_a_large_lookup_without_being_sorted(spark):
+    limits = {BROADCAST_BYTES.setting: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        kept = lookup_join(spark.range(6000), spark.range(10, 6000), ["id"], "left_anti")
+        assert "Sort" not in executed_plan(kept)
+    assert sorted(row.id for row in kept.collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_keys_that_share_a_slot_with_a_hot_one_keep_their_matches(spark, monkeypatch, how):
+    monkeypatch.setattr("riskframe.operators.joins._KEY_SLOTS", 16)
+    key = "int(CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END) AS key"
+    rows = spark.range(400).selectExpr(key, "id")
+    lookup = spark.range(300).selectExpr("nullif(id DIV 2, 0) AS key", "id AS value")
+    with settings(spark, {BROADCAST_BYTES.setting: 0, TASK_ROWS.setting: 40}):
+        assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
