@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from riskframe.functions.features import DAYS_PER_YEAR
 
@@ -36,15 +37,23 @@ def count_failures(rows: DataFrame, checks: Mapping[tuple[str, str], str]) -> Da
 
 
 def count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the rows beyond the first of each complete key, in the form of ``count_failures``."""
+    """Count the rows beyond the first of each complete key, in the form of ``count_failures``.
+
+    If the last key is a whole number, 64 consecutive values share a group and get one bit each.
+    An account's months thus take one or two groups instead of one each.
+    """
     is_complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    *leading, last = keys
+    stretch, bit = F.col(last), F.lit(1)
+    if isinstance(rows.select(last).schema[0].dataType, IntegralType):
+        stretch, bit = F.shiftright(last, 6), F.expr(f"shiftleft(1L, int(`{last}` & 63))")
     return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n"))
+        rows.groupBy(*leading, stretch.alias(last))
+        .agg(F.count("*").alias("n"), F.bit_count(F.bit_or(bit)).alias("n_keys"))
         .selectExpr(
-            f"'{keys[-1]}' AS column_name",
+            f"'{last}' AS column_name",
             "'repeated' AS check_name",
-            f"coalesce(sum(n - 1) FILTER (WHERE {is_complete}), 0) AS bad_rows",
+            f"coalesce(sum(n - n_keys) FILTER (WHERE {is_complete}), 0) AS bad_rows",
             "coalesce(sum(n), 0) AS total_rows",
         )
     )

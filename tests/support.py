@@ -47,6 +47,17 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+def shuffled(rows, metric):
+    """Compute ``rows`` and sum a metric over their shuffles. Adaptive execution must be off."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 def arrow_table(name, rows):
     """Rows given as dicts, or as tuples in column order, in the declared types of a table."""
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
