@@ -7,6 +7,7 @@ their sum. A node that holds most of the rows is thus no hot key.
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,6 +36,28 @@ _BEYOND_ALL_CELLS = np.iinfo(np.int32).max
 Fit = tuple[int, TreeRule]
 
 
+class Share(NamedTuple):
+    """The rows of a ``block`` that reach a node: their ``places``, and the ``copies`` drawn.
+
+    ``columns`` holds the block's cells feature by feature.
+    """
+
+    node: int
+    sender: int
+    block: np.ndarray
+    columns: np.ndarray
+    places: np.ndarray
+    copies: np.ndarray
+
+    def target(self) -> np.ndarray:
+        return self.block["target"][self.places]
+
+    def rows(self) -> np.ndarray:
+        drawn = self.block.take(self.places)
+        drawn["copies"], drawn["row_key"] = self.copies, 0
+        return drawn
+
+
 class Crown:
     """The upper ``nodes`` of some trees, level after level. An unsplit node is its own ``left``."""
 
@@ -49,30 +72,36 @@ class Crown:
         for model, own in self._roots.items():
             roots["seed"][own] = fits[model][1].root_seeds(roots["tree_no"][own])
 
-    def route(self, blocks: Batches, is_wanted: np.ndarray) -> Iterator[tuple[int, int, Grouped]]:
-        """Each block's sender, a model, and the rows that its trees draw, by their wanted node."""
-        feature, below, left = (self.nodes[name].copy() for name in ("feature", "below", "left"))
+    def route(self, blocks: Batches, is_wanted: np.ndarray) -> Iterator[Share]:
+        """Each block's share of each wanted node. No row goes where it cannot reach one."""
+        leads_there, above = is_wanted.copy(), np.flatnonzero(is_wanted)
+        while len(above := np.setdiff1d(self.nodes["parent"][above], [-1])):
+            leads_there[above] = True
+        feature, below, left = (self.nodes[name].tolist() for name in ("feature", "below", "left"))
         for set_no, sender, rows in parcels.each_parcel(blocks, self.row_type):
-            cells = np.ascontiguousarray(rows["cells"])
-            for model, roots in self._lots_of_roots(set_no, len(rows)):
-                draws = self.fits[model][1].draw(rows, self.nodes["seed"][roots])
-                tree, row = np.nonzero(draws)
-                node = roots[tree]
-                for _ in range(self.nodes["depth"][-1]):
-                    own_cells = cells.ravel()[row * cells.shape[1] + feature[node]]
-                    node = left[node] + (own_cells > below[node])
-                wanted = np.flatnonzero(is_wanted[node])
-                if len(wanted):
-                    wanted = np.sort(node[wanted].astype(np.int64) << 32 | wanted) & 0xFFFFFFFF
-                    drawn = rows.take(row[wanted])
-                    drawn["copies"], drawn["row_key"] = draws[tree[wanted], row[wanted]], 0
-                    yield sender, model, (node[wanted].astype(np.int64), drawn)
-
-    def _lots_of_roots(self, set_no: int, n_rows: int) -> Iterator[tuple[int, np.ndarray]]:
-        step = max(1, _PAIRS_PER_STEP // n_rows)
+            columns = np.ascontiguousarray(rows["cells"].T)
+            for root, copies in self._draws(set_no, rows, leads_there):
+                pending = [(root, np.flatnonzero(copies > 0))]
+                while pending:
+                    node, own = pending.pop()
+                    if left[node] != node:
+                        goes_right = columns[feature[node]].take(own) > below[node]
+                        for child, side in enumerate((~goes_right, goes_right), left[node]):
+                            if leads_there[child]:
+                                pending.append((child, own.compress(side)))
+                    elif len(own):
+                        yield Share(node, sender, rows, columns, own, copies.take(own))
+
+    def _draws(
+        self, set_no: int, rows: np.ndarray, is_wanted: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each wanted root of a set's trees, and how many copies of each row its tree draws."""
+        step = max(1, _PAIRS_PER_STEP // len(rows))
         for model, roots in self._roots.items():
             if self.fits[model][0] == set_no:
-                yield from ((model, roots[at : at + step]) for at in range(0, len(roots), step))
+                roots = roots[is_wanted[roots]]
+                for lot in (roots[at : at + step] for at in range(0, len(roots), step)):
+                    yield from zip(lot, self.fits[model][1].draw(rows, self.nodes["seed"][lot]))
 
     def by_model(self, nodes: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, Grouped]]:
         borders = parcels.run_starts(self.nodes["model"][nodes])
@@ -126,14 +155,20 @@ def grow_crown(crown: Crown, sets: BinnedSets, max_rows: int) -> None:
 def _best_splits(crown: Crown, sets: BinnedSets, level: np.ndarray, depth: int) -> Grouped:
     """One pass. Its parcels are grouped by a node's place in ``level``."""
 
+    def tally(share: Share) -> tuple[int, int, np.ndarray]:
+        rule = crown.fits[crown.nodes["model"][share.node]][1]
+        (order,) = rule.feature_order(crown.nodes["seed"][[share.node]], len(share.columns))
+        columns = (share.columns[feature].take(share.places) for feature in order)
+        counted = tallies.tally(rule, columns, share.target(), share.copies)
+        return level.searchsorted(share.node), share.sender, counted
+
     def count(blocks: Batches) -> Batches:
         is_open = np.isin(np.arange(len(crown.nodes)), level)
-        for sender, model, placed in crown.route(blocks, is_open):
-            nodes, counted = tallies.tally(crown.fits[model][1], *placed, crown.nodes["seed"])
-            yield parcels.pack(np.searchsorted(level, nodes), counted, sender)
+        return parcels.pack_each(map(tally, crown.route(blocks, is_open)))
 
     def choose(delivered: Batches) -> Batches:
-        for places, counted in parcels.whole_groups(delivered, tallies.TALLY, _TALLIES_PER_STEP):
+        lots = parcels.whole_groups(delivered, tallies.TALLY, _TALLIES_PER_STEP, tallies.pool)
+        for places, counted in lots:
             for model, parts in crown.by_model(level[places], counted):
                 set_no, rule = crown.fits[model]
                 bins, seeds = crown.bins[set_no], crown.nodes["seed"]

@@ -92,8 +92,8 @@ def _finish(
     is_crowded = (bundles >= 0) & (crown.nodes["n_rows"] > max_rows)
 
     def deal(blocks: Batches) -> Batches:
-        for sender, _, (nodes, rows) in crown.route(blocks, ~is_crowded):
-            yield parcels.pack(groups[nodes], rows, sender)
+        shares = crown.route(blocks, (bundles >= 0) & ~is_crowded)
+        return parcels.pack_each((groups[each.node], each.sender, each.rows()) for each in shares)
 
     def grow(delivered: Batches) -> Batches:
         for lot, rows in parcels.whole_groups(delivered, crown.row_type, _ROWS_PER_STEP):
@@ -120,8 +120,8 @@ def _condensed(crown: Crown, sets: BinnedSets, groups: np.ndarray, leaves: np.nd
     kind, width = crown.row_type, max(rule.criterion.width for _, rule in crown.fits)
 
     def targets(blocks: Batches) -> Batches:
-        for _, _, (nodes, rows) in crown.route(blocks, leaves):
-            columns = [groups[nodes], rows["target"].copy(), rows["copies"].copy()]
+        for share in crown.route(blocks, leaves):
+            columns = [np.full(len(share.places), groups[share.node]), share.target(), share.copies]
             yield pa.record_batch(columns, ["group", "target", "copies"])
 
     def as_rows(counts: pa.Table) -> pa.Table:

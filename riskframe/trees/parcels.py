@@ -6,6 +6,8 @@ histogram of one node.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ PARCEL_SCHEMA = "group bigint, sender bigint, records binary"
 
 # Most parcels of one group that a task adds up.
 FAN_IN = 64
+_BATCH_BYTES = 2 << 20
+_PILE_RECORDS = 200_000
 
 Batches = Iterator[pa.RecordBatch]
 # The group of every record, in rising order, and the records.
@@ -38,6 +42,25 @@ def pack(groups: np.ndarray, records: np.ndarray, sender: int = 0) -> pa.RecordB
     return pa.record_batch(columns, ["group", "sender", "records"])
 
 
+def pack_each(parcels: Iterable[tuple[int, int, np.ndarray]]) -> Batches:
+    """Parcels, each given by its group, sender and records, in batches of bounded size."""
+    lot, size = [], 0
+
+    def batch() -> pa.RecordBatch:
+        groups, senders, records = zip(*lot)
+        columns = [*np.array([groups, senders], np.int64), pa.array(records, pa.binary())]
+        return pa.record_batch(columns, ["group", "sender", "records"])
+
+    for group, sender, records in parcels:
+        lot.append((group, sender, records.tobytes()))
+        size += records.nbytes
+        if size >= _BATCH_BYTES:
+            yield batch()
+            lot, size = [], 0
+    if lot:
+        yield batch()
+
+
 def unpack(parcels: pa.RecordBatch | pa.Table, kind: np.dtype) -> Grouped:
     contents = parcels["records"].to_pylist()
     lengths = np.fromiter(map(len, contents), np.int64) // kind.itemsize
@@ -58,17 +81,46 @@ def deliver(parcels: DataFrame, n_tasks: int, task: Column) -> DataFrame:
     return dealt.sortWithinPartitions("group", "sender")
 
 
+def joined(parts: Iterable[np.ndarray], kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(part.view("u1") for part in parts), kind)
+
+
+def pool_on_arrival(
+    batches: Batches, kind: np.dtype, pool: Callable[..., Grouped]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """As ``each_parcel``, with one parcel per group. Its records are pooled whenever they pile up.
+
+    A task thus holds a group's distinct records about twice, however many senders there are.
+    """
+    for group, own in groupby(each_parcel(batches, kind), itemgetter(0)):
+        parts, n_pooled, n_new = [], 0, 0
+        for _, sender, records in own:
+            parts.append(records)
+            n_new += len(records)
+            if n_new > max(n_pooled, _PILE_RECORDS):
+                parts = [joined(parts, kind)]
+                parts = [pool(np.full(len(parts[0]), group), parts[0])[1]]
+                n_pooled, n_new = len(parts[0]), 0
+        yield group, sender, joined(parts, kind)
+
+
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], kind: np.dtype, lot_records: int
+    batches: Iterable[pa.RecordBatch],
+    kind: np.dtype,
+    lot_records: int,
+    pool: Callable[..., Grouped] | None = None,
 ) -> Iterator[Grouped]:
-    """Delivered records in lots of whole groups, each closed once it has ``lot_records``."""
+    """Delivered records in lots of whole groups, each closed once it has ``lot_records``.
+
+    With ``pool``, the records of a large group come partly added up.
+    """
     groups, parts, size = [], [], 0
 
     def lot() -> Grouped:
-        records = np.frombuffer(b"".join(part.view("u1") for part in parts), kind)
-        return np.repeat(groups, list(map(len, parts))), records
+        return np.repeat(groups, list(map(len, parts))), joined(parts, kind)
 
-    for group, _, records in each_parcel(batches, kind):
+    arrivals = pool_on_arrival(batches, kind, pool) if pool else each_parcel(batches, kind)
+    for group, _, records in arrivals:
         if size >= lot_records and group != groups[-1]:
             yield lot()
             groups, parts, size = [], [], 0

@@ -1,11 +1,13 @@
 """Splitting nodes whose rows are spread over many tasks, from sums per cell and channel."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pandas as pd
 
 from riskframe.trees.bins import Bins
-from riskframe.trees.parcels import Grouped, run_starts
-from riskframe.trees.rule import Attempt, TreeRule, varying_columns
+from riskframe.trees.parcels import Grouped, joined
+from riskframe.trees.rule import Attempt, TreeRule
 
 TALLY = np.dtype([(name, "i8") for name in ("cell", "channel", "amount", "copies", "n_rows")])
 SPLIT = np.dtype(
@@ -14,52 +16,61 @@ SPLIT = np.dtype(
 
 # Under this cell a block reports a node's lowest and highest target, as two channels.
 _TARGET = -1
+# Keys within such a range are counted in an array, without hashing them.
+_SHORT_RANGE = 4096
+
+
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place in a short rising list that has all of them, and that list."""
+    low, high = int(keys.min()), int(keys.max())
+    if high - low < max(len(keys), _SHORT_RANGE):
+        return keys - low, np.arange(low, high + 1)
+    return pd.factorize(keys, sort=True)
 
 
-def _pool_columns(nodes: np.ndarray, cell: np.ndarray, channel: np.ndarray, *sums) -> Grouped:
-    code, channels = pd.factorize(channel)
+def pool(nodes: np.ndarray, tallies: np.ndarray) -> Grouped:
+    """Add up the tallies of each node, cell and channel, and order them by node and cell."""
+    cell, (code, channels) = tallies["cell"], pd.factorize(tallies["channel"])
     keys = ((nodes - nodes.min()) * (int(cell.max()) + 2) + cell) * len(channels) + code
     place, distinct = pd.factorize(keys, sort=True)
     pooled, samples = np.zeros(len(distinct), TALLY), np.empty(len(distinct), np.int64)
     samples[place] = np.arange(len(place))
-    pooled["cell"], pooled["channel"] = cell[samples], channel[samples]
-    for name, values in zip(TALLY.names[2:], sums):
-        np.add.at(pooled[name], place, values)
+    pooled["cell"], pooled["channel"] = cell[samples], tallies["channel"][samples]
+    for name in TALLY.names[2:]:
+        np.add.at(pooled[name], place, tallies[name])
     return nodes[samples], pooled
 
 
-def pool(nodes: np.ndarray, tallies: np.ndarray) -> Grouped:
-    """Add up the tallies of each node, cell and channel, and order them by node and cell."""
-    return _pool_columns(nodes, *(tallies[name] for name in TALLY.names))
-
-
-def tally(rule: TreeRule, nodes: np.ndarray, rows: np.ndarray, seeds: np.ndarray) -> Grouped:
-    """One block's tallies, for the features that may turn out to be tried at each of its nodes.
+def tally(
+    rule: TreeRule, columns: Iterable[np.ndarray], target: np.ndarray, copies: np.ndarray
+) -> np.ndarray:
+    """One block's tallies for a node, for the features that may turn out to be tried there.
 
-    A node tries the first features, in its own order, that vary over all blocks. What varies in
-    this block varies overall, so none of them comes later than the last that this block would try.
+    ``columns`` gives the rows' cells feature by feature, in the node's own order. The node tries
+    the first features that vary over all blocks. What varies in this block varies overall, so none
+    of them comes later than the last that this block would try.
     """
-    starts, cells = run_starts(nodes), np.ascontiguousarray(rows["cells"])
-    owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(nodes)))
-    order = rule.feature_order(seeds[nodes[starts]], cells.shape[1])
-    varies = np.take_along_axis(varying_columns(cells, np.arange(len(rows)), starts), order, 1)
-    is_needed = np.empty_like(varies)
-    n_tried = rule.features_per_split or cells.shape[1]
-    np.put_along_axis(is_needed, order, varies.cumsum(1) - varies < n_tried, 1)
-
-    entries = np.flatnonzero(is_needed[owner])
-    row, copies = entries // cells.shape[1], rows["copies"].copy()
-    channel, amount = rule.criterion.amounts(rows["target"], copies)
-    sums = amount[row], copies[row], np.ones_like(row)
-    owners, tallies = _pool_columns(nodes[row], cells.ravel()[entries], channel[row], *sums)
-
-    extremes = np.zeros((len(starts), 2), TALLY)
+    channel, amount = rule.criterion.amounts(target, copies)
+    code, channels = _places(channel)
+    extremes = np.zeros(2, TALLY)
     extremes["cell"] = _TARGET
-    for side, extreme in zip(extremes.T, (np.minimum, np.maximum)):
-        side["channel"] = extreme.reduceat(rows["target"], starts).view(np.int64)
-    firsts = run_starts(owners).repeat(2)
-    matrix = np.insert(tallies.view("5i8"), firsts, extremes.ravel().view("5i8"), axis=0)
-    return np.insert(owners, firsts, owners[firsts]), matrix.view(TALLY).ravel()
+    extremes["channel"] = np.array([target.min(), target.max()]).view(np.int64)
+    parts, n_varying = [extremes], 0
+    for cells in columns:
+        place, keys = _places(np.multiply(cells, len(channels), dtype=np.int64) + code)
+        n_rows, sums = np.bincount(place), np.zeros((2, len(keys)), np.int64)
+        np.add.at(sums[0], place, amount)
+        np.add.at(sums[1], place, copies)
+        used = np.flatnonzero(n_rows)
+        part = np.empty(len(used), TALLY)
+        part["cell"], own_code = np.divmod(keys[used], len(channels))
+        part["channel"], part["n_rows"] = channels[own_code], n_rows[used]
+        part["amount"], part["copies"] = sums.take(used, axis=1)
+        parts.append(part)
+        n_varying += part["cell"][0] < part["cell"][-1]
+        if n_varying == (rule.features_per_split or -1):
+            break
+    return joined(parts, TALLY)
 
 
 def split(rule: TreeRule, bins: Bins, parts: Grouped, seeds: np.ndarray, depth: int) -> Grouped:

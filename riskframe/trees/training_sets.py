@@ -16,7 +16,7 @@ from riskframe.cluster import ENSEMBLE_ROWS, materialize, task_slots
 from riskframe.functions.vectors import to_matrix
 from riskframe.operators.splitting import per_class
 from riskframe.trees.bins import Bins, fit_bins
-from riskframe.trees.parcels import PARCEL_SCHEMA, pack
+from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, joined, pack
 
 # Below this, a block is not worth a task of its own.
 _MIN_BLOCK_ROWS = 2_000
@@ -122,20 +122,24 @@ class TrainingSets:
         }
         first_blocks = dict(zip(n_blocks, accumulate(n_blocks.values(), initial=0)))
 
-        def to_block(rows: pa.Table) -> pa.Table:
-            set_no, block = rows["set_no"][0].as_py(), rows["block"][0].as_py()
-            rows, records = rows.sort_by("row_key"), np.zeros(len(rows), kind)
-            records["cells"] = bins[set_no].cells_of(to_matrix(rows["features"]))
-            for name in ("target", "copies", "row_key"):
-                records[name] = rows[name].to_numpy()
-            return pa.table(pack(rows["set_no"].to_numpy(), records, block - first_blocks[set_no]))
+        def to_block(batches: Batches) -> Batches:
+            parts = []
+            for rows in batches:
+                set_no, block = rows["set_no"][0].as_py(), rows["block"][0].as_py()
+                parts.append(np.zeros(len(rows), kind))
+                parts[-1]["cells"] = bins[set_no].cells_of(to_matrix(rows["features"]))
+                for name in ("target", "copies", "row_key"):
+                    parts[-1][name] = rows[name].to_numpy(zero_copy_only=False)
+            if parts:
+                records, parts = joined(parts, kind), None
+                records = records.take(np.argsort(records["row_key"].view(np.int64)))
+                yield pack(np.full(len(records), set_no), records, block - first_blocks[set_no])
 
         within_set = F.pmod("row_key", per_class(n_blocks, "set_no"))
         blocks = (
             self.rows.withColumn("row_key", F.xxhash64("features", "target"))
             .withColumn("block", (per_class(first_blocks, "set_no") + within_set).cast("int"))
             .repartitionById(max(sum(n_blocks.values()), 1), "block")
-            .groupBy("block")
-            .applyInArrow(to_block, PARCEL_SCHEMA)
+            .mapInArrow(to_block, PARCEL_SCHEMA)
         )
         return BinnedSets(materialize(blocks, lasting=True), kind, bins, self.sizes, n_blocks)

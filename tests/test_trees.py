@@ -1,6 +1,8 @@
 """The tree learner against a naive one, and against itself under other size limits."""
 
+import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +12,7 @@ from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
+from riskframe.trees import parcels, tallies
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
 from riskframe.trees.branches import LEAF
@@ -199,3 +202,35 @@ def test_bootstrap_draws_follow_the_poisson_distribution(mean):
     shares = (np.bincount(values, minlength=2000) / len(values) for values in (draws, expected))
     np.testing.assert_allclose(*shares, atol=0.005)
     assert draws.mean() == pytest.approx(mean, rel=0.01)
+
+
+def test_a_block_is_tallied_in_little_more_memory_than_it_takes_itself(spark, monkeypatch):
+    tally, n_rows = tallies.tally, 40_000
+
+    def refuse_large_tallies(*arguments):
+        tracemalloc.start()
+        counted, peak = tally(*arguments), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        if peak > 100 * n_rows:
+            raise MemoryError
+        return counted
+
+    watched = SimpleNamespace(TALLY=tallies.TALLY, SPLIT=tallies.SPLIT, tally=refuse_large_tallies)
+    watched.pool, watched.split = tallies.pool, tallies.split
+    monkeypatch.setattr("riskframe.trees.crown.tallies", watched)
+    monkeypatch.setattr("riskframe.trees.training_sets.task_slots", lambda _: 2)
+    features = np.random.default_rng(0).integers(0, 4, (n_rows, 16)) * 1.0
+    samples = as_samples(spark, features, features[:, 0] // 2, 1)
+    trees = grow_trees(TrainingSets.of(samples, "target"), [(0, TreeRule(Category()))], 64, n_rows)
+    np.testing.assert_array_equal(totals(trees.materialized(), samples)[:, 0], features[:, 0] // 2)
+
+
+def test_a_nodes_tallies_do_not_pile_up_with_the_number_of_senders():
+    own = np.zeros(20_000, tallies.TALLY)
+    own["cell"], own["copies"] = np.arange(len(own)), 1
+    sent = parcels.pack_each((node, sender, own) for node in (3, 5) for sender in range(60))
+    lots = parcels.whole_groups(sent, tallies.TALLY, 1, tallies.pool)
+    for node, lot in zip((3, 5), lots, strict=True):
+        assert len(lot[1]) < 15 * len(own)
+        nodes, pooled = tallies.pool(*lot)
+        assert (nodes == node).all() and list(pooled["copies"]) == [60] * len(own)
