@@ -165,8 +165,8 @@ class Walker(NamedTuple):
         walk, end = np.arange(len(node)), np.empty_like(node)
         while len(node):
             for _ in range(4):
-                goes_right = values[row_start + self.feature[node]] > self.threshold[node]
-                node = self.left[node] + goes_right
+                tested = values.take(row_start + self.feature.take(node))
+                node = self.left.take(node) + (tested > self.threshold.take(node))
             end[walk] = node
             unfinished = np.flatnonzero(self.left[node] != node)
             node, row_start, walk = node[unfinished], row_start[unfinished], walk[unfinished]

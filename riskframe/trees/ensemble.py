@@ -3,20 +3,20 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Self
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.cluster import materialize, stored
-from riskframe.functions.vectors import from_matrix, to_lists, to_matrix
-from riskframe.operators.joins import cogroup_in_shards, size_up
+from riskframe.functions.vectors import from_matrix, to_matrix
+from riskframe.operators.joins import size_up
 from riskframe.sources.folders import read_json, write_json
 from riskframe.trees.branches import BRANCH_SCHEMA, LEAF, Path, Walker
+from riskframe.trees.visits import totals_by_key
 
 # The paths that lead rows to bundles are broadcast in lots of about this size.
 _ROUTER_BYTES = 32 << 20
@@ -28,29 +28,6 @@ def _broadcast(branches: DataFrame) -> Broadcast:
     return branches.sparkSession.sparkContext.broadcast(tuple(Walker.of(table)))
 
 
-def _bundles_reached(router: Broadcast, model: Column) -> Column:
-    """Per row, the bundles that the trees of its ``model``, or of all for -1, lead it to."""
-
-    @F.arrow_udf("array<int>")
-    def route(features: pa.Array, models: pa.Array) -> pa.Array:
-        walker, matrix, models = Walker(*router.value), to_matrix(features), models.to_numpy()
-        pairs = [np.zeros(0, np.int64)]
-        for number in np.unique(models):
-            rows = np.flatnonzero(models == number)
-            trees = np.flatnonzero((walker.model == number) | (number < 0))
-            latest = np.zeros(len(rows), np.int64)
-            for _, values in walker.reach(matrix[rows], trees):
-                is_new = (values[:, 0] > 0) & (values[:, 0] != latest)
-                latest[is_new] = values[is_new, 0]
-                pairs.append(rows[is_new] << 32 | latest[is_new] - 1)
-        pairs = np.sort(np.concatenate(pairs))
-        # Several trees may lead a row to one bundle, which it must visit only once.
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(models)))
-
-    return route("features", model)
-
-
 @dataclass(frozen=True)
 class TreeEnsemble:
     """The trees of one or more models. Applying a model sums ``width`` numbers for each row."""
@@ -86,7 +63,7 @@ class TreeEnsemble:
         """
         if model is None and self.shared_walker is not None:
             return rows.withColumn("totals", self._walk_in_place())
-        return self._walk_by_bundle(stored(rows), keys, F.lit(-1) if model is None else model)
+        return self._walk_by_bundle(stored(rows), keys, model)
 
     def gains(self) -> DataFrame:
         """The decrease of impurity due to each feature, in parts: tree_no, feature and gain."""
@@ -126,28 +103,11 @@ class TreeEnsemble:
         n_lots = max(math.ceil(stubs.n_bytes / _ROUTER_BYTES), 1)
         return [_broadcast(stubs.rows.where(f"bundle % {n_lots} = {n}")) for n in range(n_lots)]
 
-    def _walk_by_bundle(self, rows: DataFrame, keys: Sequence[str], model: Column) -> DataFrame:
-        width, keys = self.width, list(keys)
-        visits = (
-            rows.select(*keys, "features", F.explode(_bundles_reached(lot, model)).alias("bundle"))
-            for lot in self._routers
-        )
-
-        def walk(visitors: pa.Table, branches: pa.Table) -> pa.Table:
-            totals = np.empty((0, width))
-            if len(visitors):
-                totals = Walker.of(branches).totals(to_matrix(visitors["features"]), width)
-            return visitors.select(keys).append_column("part", from_matrix(totals))
-
-        schema = rows.selectExpr(*keys, "array(0D) AS part").schema.toNullable()
-        sums = ", ".join(f"sum(part[{slot}])" for slot in range(width))
-        visitors = reduce(DataFrame.union, visits)
-        totals = (
-            cogroup_in_shards(visitors, self.branches, ["bundle"], F.struct(*keys), rows.count())
-            .applyInArrow(walk, schema)
-            .groupBy(*keys)
-            .agg(F.expr(f"array({sums}) AS totals"))
-        )
-        return rows.join(totals, keys, "left").withColumn(
+    def _walk_by_bundle(
+        self, rows: DataFrame, keys: Sequence[str], model: Column | None
+    ) -> DataFrame:
+        width = self.width
+        totals = totals_by_key(rows, keys, model, self.branches, self._routers, width)
+        return rows.join(totals, list(keys), "left").withColumn(
             "totals", F.expr(f"coalesce(totals, array_repeat(0D, {width}))")
         )

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS
+from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, TASK_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
@@ -21,7 +21,7 @@ from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.growth import grow_trees
 from riskframe.trees.rule import TreeRule
 from riskframe.trees.training_sets import TrainingSets, row_type
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, settings, shuffled
 
 WEIGHTS = (3.1, 1.7, 0.6)
 CRITERIA = {"shares": ClassShares(WEIGHTS), "category": Category(), "quantity": Quantity()}
@@ -204,6 +204,25 @@ def test_bootstrap_draws_follow_the_poisson_distribution(mean):
     assert draws.mean() == pytest.approx(mean, rel=0.01)
 
 
+def test_bundles_are_not_copied_for_every_task_sized_share_of_their_rows(spark):
+    samples = as_samples(spark, *noisy_rows(300))
+    rule = TreeRule(CRITERIA["shares"], n_trees=30, features_per_split=2)
+    trees = grow_trees(TrainingSets.of(samples, "target"), [(0, rule)], 256, 200).materialized()
+    # Each column needs another type to be held exactly.
+    requests = noisy_rows(1600, seed=1)[0] * [1, 200, 0.1, 1]
+    requests = as_samples(spark, requests, np.zeros(1600), 1)
+    limits = {BROADCAST_BYTES.setting: 0, TASK_ROWS.setting: 50}
+    with settings(spark, limits | {"spark.sql.adaptive.enabled": False}):
+        large = TreeEnsemble(trees.branches, trees.width)
+        n_shuffled = shuffled(large.with_totals(requests, ["key"]), "shuffleRecordsWritten")
+        by_bundle = totals(large, requests)
+    # Four shuffles per row, a parcel each way between the 32 lots and the bundles, and the trees.
+    n_bundles = trees.branches.select("bundle").distinct().count()
+    n_copies = -(-spark.sparkContext.defaultParallelism // n_bundles)
+    assert n_shuffled <= 4 * 1600 + 2 * 32 * n_bundles + n_copies * trees.branches.count()
+    np.testing.assert_array_equal(by_bundle, totals(trees, requests))
+
+
 def test_a_block_is_tallied_in_little_more_memory_than_it_takes_itself(spark, monkeypatch):
     tally, n_rows = tallies.tally, 40_000
 
