@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.operators.cells import CELL_POINTS, divide
 from riskframe.operators.joins import measure
-from riskframe.operators.neighbours import APPROXIMATE, with_neighbours
+from riskframe.operators.neighbours import APPROXIMATE, _nearest_pairs, with_neighbours
 from riskframe.plans import sampling
 from riskframe.schema import FEATURES, LEVELS
 from riskframe.sources.outputs import StoredTable
@@ -70,6 +70,15 @@ def test_approximate_search_keeps_its_distance_bound_and_most_neighbours(spark,
     assert (reported <= fifth).mean() >= 0.9
 
 
+def test_only_visitors_with_a_point_in_their_radius_get_a_shortlist(monkeypatch):
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda x, k: ranked.append(len(x)) or partition(x, k))
+    points, queries = np.arange(50.0)[:, None], np.arange(200.0, 50, -1)[:, None]
+    ((query, point, squared),) = _nearest_pairs(queries, points, np.full(150, 4.0), 3)
+    assert (list(query), list(point), list(squared)) == ([149], [49], [4.0])
+    assert ranked == [1]
+
+
 def test_no_cell_is_left_crowded_or_nearly_empty(spark):
     rows = as_rows(spark, shapes()["far outliers"])
     points = rows.selectExpr("'' AS group", "key AS member", "features")
