@@ -253,3 +253,17 @@ def test_a_nodes_tallies_do_not_pile_up_with_the_number_of_senders():
         assert len(lot[1]) < 15 * len(own)
         nodes, pooled = tallies.pool(*lot)
         assert (nodes == node).all() and list(pooled["copies"]) == [60] * len(own)
+
+
+@pytest.mark.parametrize("kind", ["shares", "quantity"])
+def test_rows_summed_by_cell_give_the_same_tree_as_sorted_rows(kind, monkeypatch):
+    features, target, copies = noisy_rows(2000)
+    # So many bins do not fit one word of a packed row.
+    features = np.hstack([features, np.random.default_rng(1).random((2000, 8))])
+    rule = TreeRule(CRITERIA[kind], features_per_split=3)
+    (summed,) = grow_here(features, target, copies, rule)
+    monkeypatch.setattr("riskframe.trees.rule._CELLS_PER_ROW", 0)
+    (in_order,) = grow_here(features, target, copies, rule)
+    assert set(summed.feature) == {LEAF, *range(12)}
+    for own, expected in zip(summed, in_order):
+        np.testing.assert_array_equal(own, expected)
