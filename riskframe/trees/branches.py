@@ -23,6 +23,8 @@ BRANCH_SCHEMA = """model int, bundle int, tree_no int, slot int,
 
 _VALUE_GRID = float(1 << 30)
 _WALKS_PER_STEP = 1 << 15
+# Fewer rows are not worth dividing at one node at a time.
+_MIN_DIVIDED_ROWS = 256
 
 
 class Path(NamedTuple):
@@ -101,7 +103,10 @@ def _join_paths(branches: pa.Table, tops: np.ndarray, nowhere: int) -> tuple[dic
 
 
 class Walker(NamedTuple):
-    """Trees laid end to end, so that many rows can descend many of them at once."""
+    """Trees laid end to end, so that many rows can descend many of them at once.
+
+    The nodes of the branches come first. Those above them follow, from the leaf ``nowhere`` on.
+    """
 
     roots: np.ndarray
     model: np.ndarray
@@ -112,6 +117,7 @@ class Walker(NamedTuple):
     left: np.ndarray
     leaf_no: np.ndarray
     leaf_values: np.ndarray
+    nowhere: int
 
     @classmethod
     def of(cls, branches: pa.Table) -> Self:
@@ -138,36 +144,71 @@ class Walker(NamedTuple):
             *(np.append(own, np.array(more, own.dtype)) for own, more in zip(lower, zip(*upper))),
             leaf_no=np.append(np.cumsum(~splits) - 1, [n_leaves] * len(upper)).astype(np.int32),
             leaf_values=np.pad(values, [(0, 1), (0, 0)]),
+            nowhere=len(feature),
         )
 
-    def reach(self, features: np.ndarray, trees: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each of ``trees``, its slot and the values of the leaf that each row reaches."""
-        step = max(1, _WALKS_PER_STEP // len(features))
-        for start in range(0, len(trees), step):
-            part = trees[start : start + step]
-            reached = self.leaf_values.take(self._leaves(features, self.roots[part]), axis=0)
-            yield from zip(self.slot[part], reached)
+    def reach(self, features: np.ndarray, trees: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Walks through ``trees``, in lots: the row, the slot and the leaf values of each.
+
+        A walk that is bound for an absent branch may be left out.
+        """
+        values, width = features.ravel(), features.shape[1]
+
+        def walk() -> tuple[np.ndarray, ...]:
+            slots, nodes, row_starts = zip(*lot)
+            sizes, row_start = list(map(len, row_starts)), np.concatenate(row_starts)
+            leaves = self._leaves(values, row_start, np.repeat(nodes, sizes))
+            return row_start // width, np.repeat(slots, sizes), self.leaf_values.take(leaves, 0)
+
+        lot, size = [], 0
+        for entry in self._entries(values, width, trees):
+            lot.append(entry)
+            size += len(entry[-1])
+            if size >= _WALKS_PER_STEP:
+                yield walk()
+                lot, size = [], 0
+        if lot:
+            yield walk()
 
     def totals(
         self, features: np.ndarray, width: int, trees: np.ndarray | None = None
     ) -> np.ndarray:
         """Per row, the sum of the leaf values that it reaches in ``trees``, or in all."""
         trees = np.arange(len(self.roots)) if trees is None else trees
-        totals = np.zeros((len(features), width))
-        for slot, values in self.reach(features, trees):
-            totals[:, slot : slot + values.shape[1]] += values
-        return totals
-
-    def _leaves(self, features: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        values = features.ravel()
-        node = np.repeat(roots, len(features))
-        row_start = np.tile(np.arange(0, features.size, features.shape[1]), len(roots))
+        totals = np.zeros(len(features) * width)
+        for rows, slots, values in self.reach(features, trees):
+            places = rows * width + slots
+            for offset, column in enumerate(values.T):
+                np.add.at(totals[offset:], places, column)
+        return totals.reshape(len(features), width)
+
+    def _entries(self, values: np.ndarray, width: int, trees: np.ndarray) -> Iterator[tuple]:
+        """Divide the rows among each tree's branches: slot, node, and where their ``values`` start.
+
+        A bundle holds only a part of each tree, so most rows drop out after a split or two.
+        """
+        every_row = np.arange(0, len(values), width)
+        for slot, root in zip(self.slot[trees].tolist(), self.roots[trees].tolist()):
+            pending = [(root, every_row)]
+            while pending:
+                node, rows = pending.pop()
+                if (left := self.left[node]) < self.nowhere:
+                    yield slot, left, rows
+                elif len(rows) < _MIN_DIVIDED_ROWS:
+                    yield slot, node, rows
+                else:
+                    goes_right = values[self.feature[node] :].take(rows) > self.threshold[node]
+                    for child, side in ((left, ~goes_right), (left + 1, goes_right)):
+                        if self.left[child] != self.nowhere:
+                            pending.append((child, rows.compress(side)))
+
+    def _leaves(self, values: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> np.ndarray:
         walk, end = np.arange(len(node)), np.empty_like(node)
         while len(node):
             for _ in range(4):
                 tested = values.take(row_start + self.feature.take(node))
                 node = self.left.take(node) + (tested > self.threshold.take(node))
             end[walk] = node
-            unfinished = np.flatnonzero(self.left[node] != node)
-            node, row_start, walk = node[unfinished], row_start[unfinished], walk[unfinished]
-        return self.leaf_no[end].reshape(len(roots), len(features))
+            unfinished = np.flatnonzero(self.left.take(node) != node)
+            node, row_start, walk = (own.take(unfinished) for own in (node, row_start, walk))
+        return self.leaf_no.take(end)

@@ -11,7 +11,6 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.recfunctions import structured_to_unstructured
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,8 +123,8 @@ def _visits(lot: pa.Table, router: Walker, bundles: np.ndarray, n_copies: int) -
     for number in np.unique(models):
         rows = np.flatnonzero(models == number)
         trees = np.flatnonzero((router.model == number) | (number < 0))
-        for _, values in router.reach(matrix[rows], trees):
-            pairs.append(values[:, 0].astype(np.int64) - 1 << 32 | rows)
+        for walkers, _, values in router.reach(matrix[rows], trees):
+            pairs.append(values[:, 0].astype(np.int64) - 1 << 32 | rows.take(walkers))
     pairs = np.concatenate(pairs)
     pairs.sort()
     # Several trees may lead a row to one bundle, which it must visit only once.
@@ -136,6 +135,8 @@ def _visits(lot: pa.Table, router: Walker, bundles: np.ndarray, n_copies: int) -
     layout = "".join(column.dtype.char for column in columns)
     records = np.asarray(np.rec.fromarrays(columns, _record_type(layout)))
     starts, lot_no = run_starts(pairs >> 32), lot["_lot"][0].as_py()
+    # As plain bytes, records are copied whole instead of field by field.
+    records = records.view(f"V{records.itemsize}")
     visitors = [records.take(own).tobytes() for own in np.split(pairs & 0xFFFFFFFF, starts)[1:]]
     hosts = bundles.searchsorted(pairs[starts] >> 32) * n_copies + lot_no % n_copies
     return pa.table(
@@ -165,8 +166,8 @@ def _answers(meetings: Batches, answer: np.dtype) -> Iterator[tuple[int, int, np
             for lot, layout, visitors in zip(visits["lot"], visits["layout"], visits["visitors"]):
                 walker = walker or Walker.of(pa.Table.from_batches(branches))
                 records = np.frombuffer(visitors.as_buffer(), _record_type(layout.as_py()))
-                columns = structured_to_unstructured(records, float)
+                places, *columns = (records[name] for name in records.dtype.names)
                 sums = np.empty(len(records), answer)
-                sums["place"] = columns[:, 0]
-                sums["totals"] = walker.totals(columns[:, 1:].copy(), *answer["totals"].shape)
+                sums["place"] = places
+                sums["totals"] = walker.totals(np.array(columns, float).T, *answer["totals"].shape)
                 yield lot.as_py(), host, sums

@@ -15,7 +15,7 @@ from riskframe.models.forest import RandomForest
 from riskframe.trees import parcels, tallies
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
-from riskframe.trees.branches import LEAF
+from riskframe.trees.branches import LEAF, Branch, Path, Shape, Walker, to_table
 from riskframe.trees.criteria import Category, ClassShares, Quantity
 from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.growth import grow_trees
@@ -267,3 +267,15 @@ def test_rows_summed_by_cell_give_the_same_tree_as_sorted_rows(kind, monkeypatch
     assert set(summed.feature) == {LEAF, *range(12)}
     for own, expected in zip(summed, in_order):
         np.testing.assert_array_equal(own, expected)
+
+
+def test_rows_bound_for_an_absent_branch_are_not_walked():
+    path = Path(np.array([0, 1]), np.array([0.5, 0.75]), np.array([0, 1]))
+    stump = Shape(np.array([2, LEAF, LEAF]), np.array([0.5]), np.array([1.0, 2.0]), np.zeros(3))
+    walker = Walker.of(to_table(Branch(0, 0, tree_no, 0, path, stump) for tree_no in range(5)))
+    features = np.random.default_rng(0).random((4000, 3))
+    arrives = (features[:, 0] <= 0.5) & (features[:, 1] > 0.75)
+    assert sum(len(lot[-1]) for lot in walker.reach(features, np.arange(5))) == 5 * arrives.sum()
+    expected = 5 * arrives * (1 + (features[:, 2] > 0.5))
+    for n_rows in (4000, 300, 1):
+        np.testing.assert_array_equal(walker.totals(features[:n_rows], 1)[:, 0], expected[:n_rows])
