@@ -27,6 +27,8 @@ from riskframe.trees.training_sets import BinnedSets, TrainingSets
 
 # Bounds the rows behind the branches that one task grows, and that one task later applies.
 _MAX_BUNDLE_ROWS = 2_000_000
+# Large bundles only save visits where they join many trees. So many full branches of each suffice.
+_MAX_BRANCHES_PER_TREE = 3
 # A tree's branches are dealt into this many parts of similar size, which never share a task.
 _PARTS_PER_TREE = 8
 # Crowns travel with the tasks, so trees are grown in lots whose crowns have about so many nodes.
@@ -53,7 +55,7 @@ def grow_trees(
     for lot in batched(trees, math.ceil(_MAX_CROWN_NODES / crown_nodes)):
         crown = Crown(sets, fits, lot)
         grow_crown(crown, sets, max_rows)
-        bundles = _bundles(crown, task_slots(spark))
+        bundles = _bundles(crown, task_slots(spark), max_rows)
         parts.append(_finish(crown, sets, bundles, n_bundles, max_rows))
         n_bundles += int(bundles.max()) + 1
     branches = reduce(DataFrame.union, parts or [spark.createDataFrame(to_table([]))])
@@ -61,13 +63,15 @@ def grow_trees(
     return TreeEnsemble(branches, width)
 
 
-def _bundles(crown: Crown, n_slots: int) -> np.ndarray:
+def _bundles(crown: Crown, n_slots: int, max_rows: int) -> np.ndarray:
     """Each node's bundle, or -1. A bundle is one part each of consecutive trees of one model."""
     ends = crown.ends()
     lanes = crown.nodes["model"][ends] * _PARTS_PER_TREE + _parts(crown.nodes[ends])
     order = np.argsort(lanes, kind="stable")
     sizes = crown.nodes["n_rows"][ends[order]]
-    bundle_rows = min(_MAX_BUNDLE_ROWS, math.ceil(sizes.sum() / n_slots))
+    n_branches = _MAX_BRANCHES_PER_TREE * max(rule.n_trees for _, rule in crown.fits)
+    even_share = math.ceil(sizes.sum() / n_slots)
+    bundle_rows = min(_MAX_BUNDLE_ROWS, n_branches * max(max_rows, 1), even_share)
     lots = (np.cumsum(sizes) - sizes // 2) // bundle_rows
     bundles = np.full(len(crown.nodes), -1)
     bundles[ends[order]] = np.unique(lots + lanes[order], return_inverse=True)[1]

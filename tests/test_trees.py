@@ -279,3 +279,14 @@ def test_rows_bound_for_an_absent_branch_are_not_walked():
     expected = 5 * arrives * (1 + (features[:, 2] > 0.5))
     for n_rows in (4000, 300, 1):
         np.testing.assert_array_equal(walker.totals(features[:n_rows], 1)[:, 0], expected[:n_rows])
+
+
+def test_the_bundles_of_a_single_tree_do_not_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.trees.growth.task_slots", lambda _: 2)
+    # Every row ends in a leaf of its own.
+    ids = np.arange(3200.0)
+    samples = as_samples(spark, ids[:, None], ids, 1)
+    trees = grow_trees(TrainingSets.of(samples, "target"), [(0, TreeRule(Quantity()))], 4096, 50)
+    branches = trees.branches.selectExpr("bundle", "size(leaf_values) AS n_rows").toPandas()
+    assert branches.n_rows.sum() == 3200
+    assert branches.groupby("bundle").n_rows.sum().max() <= 4 * 50
