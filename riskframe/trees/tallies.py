@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from riskframe.trees.bins import Bins
-from riskframe.trees.parcels import Grouped, joined
+from riskframe.trees.parcels import Grouped, joined, run_starts
 from riskframe.trees.rule import Attempt, TreeRule
 
 TALLY = np.dtype([(name, "i8") for name in ("cell", "channel", "amount", "copies", "n_rows")])
@@ -23,22 +23,27 @@ _SHORT_RANGE = 4096
 def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's place in a short rising list that has all of them, and that list."""
     low, high = int(keys.min()), int(keys.max())
-    if high - low < max(len(keys), _SHORT_RANGE):
+    if high - low < max(2 * len(keys), _SHORT_RANGE):
         return keys - low, np.arange(low, high + 1)
     return pd.factorize(keys, sort=True)
 
 
 def pool(nodes: np.ndarray, tallies: np.ndarray) -> Grouped:
     """Add up the tallies of each node, cell and channel, and order them by node and cell."""
-    cell, (code, channels) = tallies["cell"], pd.factorize(tallies["channel"])
-    keys = ((nodes - nodes.min()) * (int(cell.max()) + 2) + cell) * len(channels) + code
-    place, distinct = pd.factorize(keys, sort=True)
-    pooled, samples = np.zeros(len(distinct), TALLY), np.empty(len(distinct), np.int64)
-    samples[place] = np.arange(len(place))
-    pooled["cell"], pooled["channel"] = cell[samples], tallies["channel"][samples]
+    code, channels = pd.factorize(tallies["channel"], size_hint=_SHORT_RANGE)
+    first, n_cells = nodes.min(), int(tallies["cell"].max()) + 1 - _TARGET
+    code += ((nodes - first) * n_cells + tallies["cell"] - _TARGET) * len(channels)
+    code, keys = _places(code)
+    used = np.flatnonzero(np.bincount(code))
+    pooled, n_keys, keys = np.empty(len(used), TALLY), len(keys), keys[used]
     for name in TALLY.names[2:]:
-        np.add.at(pooled[name], place, tallies[name])
-    return nodes[samples], pooled
+        sums = np.zeros(n_keys, np.int64)
+        np.add.at(sums, code, tallies[name])
+        pooled[name] = sums[used]
+    pooled["channel"] = channels[keys % len(channels)]
+    keys //= len(channels)
+    pooled["cell"] = keys % n_cells + _TARGET
+    return first + keys // n_cells, pooled
 
 
 def tally(
@@ -76,8 +81,10 @@ def tally(
 def split(rule: TreeRule, bins: Bins, parts: Grouped, seeds: np.ndarray, depth: int) -> Grouped:
     """The split of each node, from all blocks' tallies for it."""
     nodes, tallies = pool(*parts)
-    nodes, owner = np.unique(nodes, return_inverse=True)
+    distinct = nodes[run_starts(nodes)]
+    nodes, owner = distinct, distinct.searchsorted(nodes)
     cell, channel, amount, copies, n_rows = (tallies[name].copy() for name in TALLY.names)
+    del tallies
 
     # A node has one run of tallies for its target, and then one per feature.
     n_columns = len(bins.edges) + 1

@@ -290,3 +290,22 @@ def test_the_bundles_of_a_single_tree_do_not_grow_with_its_rows(spark, monkeypat
     branches = trees.branches.selectExpr("bundle", "size(leaf_values) AS n_rows").toPandas()
     assert branches.n_rows.sum() == 3200
     assert branches.groupby("bundle").n_rows.sum().max() <= 4 * 50
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_tallies_are_pooled_in_little_more_memory_than_they_take():
+    sent, nodes = np.zeros(200_000, tallies.TALLY), np.full(200_000, 7)
+    sent["cell"], sent["channel"] = np.divmod(np.arange(len(sent)) % 50_000, 20)
+    sent["copies"] = 1
+    assert peak_bytes(lambda: tallies.pool(nodes, sent)) < sent.nbytes
+    owners, pooled = tallies.pool(nodes, sent)
+    assert set(owners) == {7} and set(pooled["copies"]) == {4}
+    np.testing.assert_array_equal(pooled[["cell", "channel"]], sent[["cell", "channel"]][:50_000])
