@@ -7,6 +7,7 @@ their sum. A node that holds most of the rows is thus no hot key.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.cluster import task_slots
 from riskframe.trees import parcels, tallies
+from riskframe.trees.bins import Bins, packed_type
 from riskframe.trees.branches import Path
 from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, Grouped
 from riskframe.trees.rule import TreeRule
@@ -36,25 +38,35 @@ _BEYOND_ALL_CELLS = np.iinfo(np.int32).max
 Fit = tuple[int, TreeRule]
 
 
-class Share(NamedTuple):
-    """The rows of a ``block`` that reach a node: their ``places``, and the ``copies`` drawn.
+class _Block:
+    """A block's rows as ``columns``, and their ``cells`` feature by feature, for all its trees."""
+
+    def __init__(self, rows: np.ndarray, bins: Bins, kind: np.dtype):
+        self._rows, self._bins, self._kind = rows, bins, kind
+        self.cells = np.ascontiguousarray(rows["cells"].T)
+        self.columns = {name: rows[name].copy() for name in ("target", "copies", "row_key")}
+
+    @cached_property
+    def packed(self) -> np.ndarray:
+        return self._bins.packed(self._rows, self._kind)
 
-    ``columns`` holds the block's cells feature by feature.
-    """
+
+class Share(NamedTuple):
+    """The rows of a ``block`` that reach a node: their ``places``, and the ``copies`` drawn."""
 
     node: int
     sender: int
-    block: np.ndarray
-    columns: np.ndarray
+    block: _Block
     places: np.ndarray
     copies: np.ndarray
 
     def target(self) -> np.ndarray:
-        return self.block["target"][self.places]
+        return self.block.columns["target"].take(self.places)
 
     def rows(self) -> np.ndarray:
-        drawn = self.block.take(self.places)
-        drawn["copies"], drawn["row_key"] = self.copies, 0
+        """The rows packed, because every tree has its own draw of them shuffled."""
+        drawn = self.block.packed.take(self.places)
+        drawn["copies"] = self.copies
         return drawn
 
 
@@ -64,6 +76,7 @@ class Crown:
     def __init__(self, sets: BinnedSets, fits: Sequence[Fit], trees: Sequence[tuple[int, int]]):
         """Plant the roots of ``trees``, each given by the number of its fit and its own."""
         self.fits, self.bins, self.row_type = fits, sets.bins, sets.row_type
+        self.packed_type = packed_type(max(bins.n_words for bins in sets.bins.values()))
         self.nodes = roots = np.zeros(len(trees), NODE)
         roots["model"], roots["tree_no"] = np.transpose(trees)
         roots["parent"], roots["below"] = -1, _BEYOND_ALL_CELLS
@@ -79,24 +92,24 @@ class Crown:
             leads_there[above] = True
         feature, below, left = (self.nodes[name].tolist() for name in ("feature", "below", "left"))
         for set_no, sender, rows in parcels.each_parcel(blocks, self.row_type):
-            columns = np.ascontiguousarray(rows["cells"].T)
-            for root, copies in self._draws(set_no, rows, leads_there):
+            block = _Block(rows, self.bins[set_no], self.packed_type)
+            for root, copies in self._draws(set_no, block.columns, leads_there):
                 pending = [(root, np.flatnonzero(copies > 0))]
                 while pending:
                     node, own = pending.pop()
                     if left[node] != node:
-                        goes_right = columns[feature[node]].take(own) > below[node]
+                        goes_right = block.cells[feature[node]].take(own) > below[node]
                         for child, side in enumerate((~goes_right, goes_right), left[node]):
                             if leads_there[child]:
                                 pending.append((child, own.compress(side)))
                     elif len(own):
-                        yield Share(node, sender, rows, columns, own, copies.take(own))
+                        yield Share(node, sender, block, own, copies.take(own))
 
     def _draws(
-        self, set_no: int, rows: np.ndarray, is_wanted: np.ndarray
+        self, set_no: int, rows: dict[str, np.ndarray], is_wanted: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each wanted root of a set's trees, and how many copies of each row its tree draws."""
-        step = max(1, _PAIRS_PER_STEP // len(rows))
+        step = max(1, _PAIRS_PER_STEP // len(rows["copies"]))
         for model, roots in self._roots.items():
             if self.fits[model][0] == set_no:
                 roots = roots[is_wanted[roots]]
@@ -157,8 +170,8 @@ def _best_splits(crown: Crown, sets: BinnedSets, level: np.ndarray, depth: int)
 
     def tally(share: Share) -> tuple[int, int, np.ndarray]:
         rule = crown.fits[crown.nodes["model"][share.node]][1]
-        (order,) = rule.feature_order(crown.nodes["seed"][[share.node]], len(share.columns))
-        columns = (share.columns[feature].take(share.places) for feature in order)
+        (order,) = rule.feature_order(crown.nodes["seed"][[share.node]], len(share.block.cells))
+        columns = (share.block.cells[feature].take(share.places) for feature in order)
         counted = tallies.tally(rule, columns, share.target(), share.copies)
         return level.searchsorted(share.node), share.sender, counted
 

@@ -100,7 +100,7 @@ def _finish(
         return parcels.pack_each((groups[each.node], each.sender, each.rows()) for each in shares)
 
     def grow(delivered: Batches) -> Batches:
-        for lot, rows in parcels.whole_groups(delivered, crown.row_type, _ROWS_PER_STEP):
+        for lot, rows in parcels.whole_groups(delivered, crown.packed_type, _ROWS_PER_STEP):
             ends, sizes = np.unique(lot & 0xFFFFFFFF, return_counts=True)
             tops, branches = crown.nodes[ends], []
             set_no, rule = crown.fits[tops["model"][0]]
@@ -121,7 +121,7 @@ def _finish(
 
 def _condensed(crown: Crown, sets: BinnedSets, groups: np.ndarray, leaves: np.ndarray) -> DataFrame:
     """Reduce crowded nodes that cannot be split to the few target counts that decide their leaf."""
-    kind, width = crown.row_type, max(rule.criterion.width for _, rule in crown.fits)
+    kind, width = crown.packed_type, max(rule.criterion.width for _, rule in crown.fits)
 
     def targets(blocks: Batches) -> Batches:
         for share in crown.route(blocks, leaves):

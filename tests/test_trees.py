@@ -309,3 +309,13 @@ def test_tallies_are_pooled_in_little_more_memory_than_they_take():
     owners, pooled = tallies.pool(nodes, sent)
     assert set(owners) == {7} and set(pooled["copies"]) == {4}
     np.testing.assert_array_equal(pooled[["cell", "channel"]], sent[["cell", "channel"]][:50_000])
+
+
+def test_each_tree_has_its_rows_shuffled_in_packed_form(spark):
+    draw, n_rows = np.random.default_rng(0), 3000
+    rows = draw.integers(0, 6, (n_rows, 15)) * 1.0, draw.integers(0, 3, n_rows, np.int32), 1
+    training = TrainingSets.of(as_samples(spark, *rows), "target")
+    rule = TreeRule(CRITERIA["shares"], n_trees=10, features_per_split=3)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        n_bytes = shuffled(grow_trees(training, [(0, rule)], 256, n_rows).branches, "dataSize")
+    assert 0 < n_bytes < 26 * n_rows * rule.n_trees
