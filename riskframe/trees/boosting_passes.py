@@ -42,6 +42,8 @@ _CELL_SUM = np.dtype([("cell", "i8"), ("sum", "c16")])
 _SPLIT = np.dtype(list(zip(Splits._fields, ("i8", "i8", "f8", "c16", "c16"))))
 # Bounds the histograms that a task holds at once.
 _CELLS_PER_STEP = 1 << 20
+# A block is worked through in parts that stay within a processor's cache, whatever its size.
+_ROWS_PER_PART = 4096
 
 
 class Run(NamedTuple):
@@ -122,18 +124,32 @@ def _each_block(
                 yield row, growing[model], Block.of(rows, np.frombuffer(margins))
 
 
+def _parts(block: Block) -> Iterator[tuple[int, Block]]:
+    for start in range(0, len(block.target), _ROWS_PER_PART):
+        yield start, block.part(slice(start, start + _ROWS_PER_PART))
+
+
+def _counted(block: Block, trees: RoundTrees, nodes: np.ndarray) -> Iterator[tuple]:
+    """Part by part, the drawn rows that reach one of ``nodes``: row, node and gradient."""
+    is_wanted = np.zeros(len(trees.tree), bool)
+    is_wanted[nodes] = True
+    for start, part in _parts(block):
+        gradients, (row, node) = part.gradients(trees.settings, trees.round_no), trees.descend(part)
+        counted = np.flatnonzero(is_wanted.take(node) & (gradients.imag > 0))
+        yield start + row.take(counted), node.take(counted), gradients.take(counted)
+
+
 def _cell_sums(block: Block, trees: RoundTrees, lighter_only: bool) -> Iterator[Grouped]:
     """A block's sums of gradients, for each open node and each cell that its rows there have."""
-    gradients = block.gradients(trees.settings, trees.round_no)
-    row, node = trees.descend(block)
-    is_counted = gradients.imag > 0
-    if lighter_only:
-        is_counted &= np.isin(node, trees.first_open + trees.lighter_children, kind="table")
-    step = max(1, _CELLS_PER_STEP // trees.bins.n_cells)
+    wanted = trees.first_open + trees.lighter_children if lighter_only else trees.open_nodes
+    step, parts = max(1, _CELLS_PER_STEP // trees.bins.n_cells), _counted(block, trees, wanted)
+    if is_wide := len(trees.open_nodes) > step:
+        parts = list(parts)
     for first in range(trees.first_open, len(trees.tree), step):
-        counted = np.flatnonzero((node >= first) & (node < first + step) & is_counted)
         histograms = np.zeros((min(step, len(trees.tree) - first), trees.bins.n_cells), complex)
-        block.add_to(histograms, row[counted], node[counted] - first, gradients[counted])
+        for row, node, gradients in parts:
+            own = (node >= first) & (node < first + step) if is_wide else slice(None)
+            block.add_to(histograms, row[own], node[own] - first, gradients[own])
         nodes, cells = np.nonzero(histograms.imag)
         yield first + nodes, np.rec.fromarrays([cells, histograms[nodes, cells]], _CELL_SUM)
 
@@ -227,9 +243,10 @@ def _split_wide_level(state: DataFrame, sets: BinnedSets, growing: dict[int, Rou
 def _with_new_margins(state: DataFrame, kind: np.dtype, grown: dict[int, RoundTrees]) -> DataFrame:
     def update(batches: Batches) -> Batches:
         for row, trees, block in _each_block(batches, kind, grown):
-            _, leaf = trees.descend(block)
-            margins = (block.margins.ravel() + trees.values()[leaf]).tobytes()
-            changed = {"model": np.int32(row["model"]), "margins": margins}
+            block, values = block._replace(margins=block.margins.copy()), trees.values()
+            for _, part in _parts(block):
+                part.margins[:] += values.take(trees.descend(part)[1]).reshape(part.margins.shape)
+            changed = {"model": np.int32(row["model"]), "margins": block.margins.tobytes()}
             yield pa.RecordBatch.from_pylist([row | changed])
 
     return state.mapInArrow(update, _STATE_SCHEMA)

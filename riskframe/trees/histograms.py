@@ -58,7 +58,10 @@ class Block(NamedTuple):
     def of(cls, rows: np.ndarray, margins: np.ndarray) -> Self:
         """From binned rows, and their margins laid out class after class."""
         columns = (np.ascontiguousarray(rows[name]) for name in cls._fields[:-1])
-        return cls(*columns, margins.reshape(-1, len(rows)).copy())
+        return cls(*columns, margins.reshape(-1, len(rows)))
+
+    def part(self, rows: slice) -> Self:
+        return Block(*(column[rows] for column in self[:-1]), self.margins[:, rows])
 
     def gradients(self, settings: BoostingSettings, round_no: int) -> np.ndarray:
         """The softmax loss's derivatives, class after class; zero for rows that are not drawn."""
@@ -173,16 +176,14 @@ class RoundTrees:
         self.sums = np.concatenate([self.sums, sums])
         return splits
 
-    def step(self, block: Block, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The node that each ``row`` of the block moves to from its ``node``."""
-        cell = block.cells.ravel()[row * block.cells.shape[1] + self.bins.feature[self.cell][node]]
-        return self.left[node] + (cell > self.cell.astype(cell.dtype)[node])
-
     def descend(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Every row once per class, in the order of the gradients, and the node it reaches."""
         node, row = np.indices(block.margins.shape).reshape(2, -1)
+        feature, last_left = self.bins.feature[self.cell], self.cell.astype(block.cells.dtype)
+        row_start = row * block.cells.shape[1]
         for _ in range(self.depth):
-            node = self.step(block, row, node)
+            goes_right = block.cells.take(row_start + feature.take(node)) > last_left.take(node)
+            node = self.left.take(node) + goes_right
         return row, node
 
     def values(self) -> np.ndarray:

@@ -12,13 +12,14 @@ from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, TASK_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
-from riskframe.trees import parcels, tallies
+from riskframe.trees import boosting_passes, parcels, tallies
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
 from riskframe.trees.branches import LEAF, Branch, Path, Shape, Walker, to_table
 from riskframe.trees.criteria import Category, ClassShares, Quantity
 from riskframe.trees.ensemble import TreeEnsemble
 from riskframe.trees.growth import grow_trees
+from riskframe.trees.histograms import Block, BoostingSettings, RoundTrees
 from riskframe.trees.rule import TreeRule
 from riskframe.trees.training_sets import TrainingSets, row_type
 from tests.support import AS_IF_LARGE, settings, shuffled
@@ -319,3 +320,14 @@ def test_each_tree_has_its_rows_shuffled_in_packed_form(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         n_bytes = shuffled(grow_trees(training, [(0, rule)], 256, n_rows).branches, "dataSize")
     assert 0 < n_bytes < 26 * n_rows * rule.n_trees
+
+
+def test_a_boosting_pass_needs_less_memory_than_its_block():
+    values, n_rows = np.arange(10.0), 300_000
+    bins, rows = Bins(np.zeros(10), values, values), np.zeros(n_rows, row_type(1, 10))
+    rows["cells"][:, 0], rows["copies"] = np.arange(n_rows) % 10, 1
+    block, trees = Block.of(rows, np.zeros(3 * n_rows)), RoundTrees(BoostingSettings(), bins, 0)
+    lots, summed = [], boosting_passes._cell_sums(block, trees, False)
+    assert peak_bytes(lambda: lots.extend(summed)) < rows.nbytes
+    ((nodes, sums),) = lots
+    np.testing.assert_allclose(sums["sum"], n_rows / 10 * (1 / 3 - (nodes == 0) + 2j / 9))
