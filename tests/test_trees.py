@@ -331,3 +331,18 @@ def test_a_boosting_pass_needs_less_memory_than_its_block():
     assert peak_bytes(lambda: lots.extend(summed)) < rows.nbytes
     ((nodes, sums),) = lots
     np.testing.assert_allclose(sums["sum"], n_rows / 10 * (1 / 3 - (nodes == 0) + 2j / 9))
+
+
+def test_rows_for_many_models_travel_in_few_parcels(spark):
+    samples = as_samples(spark, *noisy_rows(200)[:2], 1)
+    fits = [(0, TreeRule(CRITERIA["shares"], features_per_split=2, seed=n)) for n in range(12)]
+    trees = grow_trees(TrainingSets.of(samples, "target"), fits, 256, 200).materialized()
+    cases = samples.selectExpr("*", "explode(sequence(0, 11)) AS model")
+    with settings(spark, {TASK_ROWS.setting: 20, "spark.sql.adaptive.enabled": False}):
+        answered = trees.with_totals(cases, ["model", "key"], cases["model"])
+        n_shuffled = shuffled(answered, "shuffleRecordsWritten")
+    # Four shuffles per row, a parcel each way between a bundle and its model's ten lots, the trees.
+    n_bundles = trees.branches.select("bundle").distinct().count()
+    n_copies = -(-max(spark.sparkContext.defaultParallelism, 30) // n_bundles)
+    assert n_shuffled <= 4 * 2400 + 2 * 10 * n_bundles + n_copies * trees.branches.count()
+    np.testing.assert_allclose([sum(row.totals) for row in answered.collect()], [1] * 2400)
