@@ -332,3 +332,23 @@ def test_rebalancing_before_the_split_inflates_the_scores(spark, medium_dir):
     assert variants.support.sum().equals(variants.n_predicted.sum())
     assert variants.support.agg(list)["none"] == variants.support.agg(list)["after_split"]
     assert variants.f1.mean()["before_split"] > variants.f1.mean()["after_split"]
+
+
+def test_the_models_of_a_search_share_the_copies_of_a_block(spark):
+    rows = spark.range(300).selectExpr("array(double(id), id % 7) AS features", "id % 3 AS target")
+    sets = TrainingSets.of(rows, "target").binned(256)
+    runs = [boosting_passes.Run(0, GradientBoosting(seed=n), range(1)) for n in range(20)]
+    state = boosting_passes.first_state(sets, runs).collect()
+    assert sum(len(row.records) for row in state) == 4 * 300 * sets.row_type.itemsize
+    served = sorted((row.sender, model) for row in state for model in row.models)
+    assert served == [(block, model) for block in range(2) for model in range(20)]
+
+
+def test_no_pass_is_spent_on_nodes_too_light_to_split(spark, monkeypatch):
+    passes, split_level = [], boosting_passes._split_level
+    monkeypatch.setattr(boosting_passes, "_split_level", lambda *a: passes.append(split_level(*a)))
+    rows = spark.range(12).selectExpr("array(double(id)) AS features", "id DIV 6 AS target")
+    # A row weighs 2/9, so no child of a root can have two children of weight 1.
+    model = GradientBoosting(n_rounds=1).fit(TrainingSets.of(rows, "target"))
+    assert len(passes) == 1
+    assert sorted(row.threshold for row in model.trees.branches.collect()) == [[], [5.5], [5.5]]
