@@ -346,3 +346,18 @@ def test_rows_for_many_models_travel_in_few_parcels(spark):
     n_copies = -(-max(spark.sparkContext.defaultParallelism, 30) // n_bundles)
     assert n_shuffled <= 4 * 2400 + 2 * 10 * n_bundles + n_copies * trees.branches.count()
     np.testing.assert_allclose([sum(row.totals) for row in answered.collect()], [1] * 2400)
+
+
+def test_boosting_scores_only_the_cells_that_hold_rows(monkeypatch):
+    scored, score = [], RoundTrees._score
+    monkeypatch.setattr(RoundTrees, "_score", lambda t, s: scored.append(s.size) or score(t, s))
+    values = np.tile(np.arange(256.0), 2)
+    trees = RoundTrees(BoostingSettings(), Bins(np.arange(2).repeat(256), values, values), 0)
+    histograms = np.zeros((3, 512), complex)
+    histograms[0, [7, 200, 300]] = -4 + 3j, 4 + 3j, 6j
+    histograms[1, [9, 260, 511]] = 2 + 4j, 3 + 2j, -1 + 2j
+    histograms[2, [5, 400]] = 1 + 4j
+    splits = trees.split(trees.best_splits(np.arange(3), histograms))
+    assert (list(splits.node), list(splits.cell)) == ([0, 1], [7, 260])
+    np.testing.assert_allclose(splits.gain, [8, 10 / 3 - 4 / 5])
+    assert sum(scored) < 40
