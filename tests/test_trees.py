@@ -13,6 +13,7 @@ from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
 from riskframe.trees import boosting_passes, parcels, tallies
+from riskframe.trees import rule as tree_rule
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
 from riskframe.trees.branches import LEAF, Branch, Path, Shape, Walker, to_table
@@ -361,3 +362,17 @@ def test_boosting_scores_only_the_cells_that_hold_rows(monkeypatch):
     assert (list(splits.node), list(splits.cell)) == ([0, 1], [7, 260])
     np.testing.assert_allclose(splits.gain, [8, 10 / 3 - 4 / 5])
     assert sum(scored) < 40
+
+
+def test_a_nodes_rows_are_summed_once_for_each_feature_tried(monkeypatch):
+    summed, by_slot = [], tree_rule._summed_by_slot
+
+    def counting(slots, slot_ends):
+        used, cuts = by_slot(slots, slot_ends)
+        return used, cuts._replace(arrange=lambda own: summed.append(len(own)) or cuts.arrange(own))
+
+    monkeypatch.setattr(tree_rule, "_summed_by_slot", counting)
+    ids = np.arange(40)
+    (shape,) = grow_here(ids[:, None] * 1.0, ids // 20, ids % 3 + 1, TreeRule(CRITERIA["shares"]))
+    assert list(shape.threshold) == [19.5]
+    assert summed == [40]
