@@ -203,7 +203,8 @@ class Walker(NamedTuple):
                             pending.append((child, rows.compress(side)))
 
     def _leaves(self, values: np.ndarray, row_start: np.ndarray, node: np.ndarray) -> np.ndarray:
-        walk, end = np.arange(len(node)), np.empty_like(node)
+        end, walk = node, np.flatnonzero(self.left.take(node) != node)
+        node, row_start = node.take(walk), row_start.take(walk)
         while len(node):
             for _ in range(4):
                 tested = values.take(row_start + self.feature.take(node))

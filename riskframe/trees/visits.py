@@ -6,7 +6,7 @@ so the trees are not copied more often as the rows grow along with them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -25,6 +25,11 @@ from riskframe.trees.parcels import PARCEL_SCHEMA, Batches, each_parcel, pack_ea
 _VISIT_SCHEMA = "host int, lot bigint, layout string, visitors binary"
 # Bounds the pairs of a row and a tree that one lot routes, and so the sums that it gets back.
 _PAIRS_PER_LOT = 2_000_000
+# Parcels get smaller as bundles get more, so they are gathered to so many rows for a walk.
+_ROWS_PER_WALK = 30_000
+
+# A lot, and the places and features of its rows that need a bundle.
+_Visit = tuple[int, np.ndarray]
 
 
 def totals_by_key(
@@ -169,15 +174,37 @@ def _answers(meetings: Batches, answer: np.dtype) -> Iterator[tuple[int, int, np
     )
     for host, own in groupby(pieces, lambda piece: piece["host"][0].as_py()):
         branches, walker = [], None
-        for piece in own:
-            if n_branches := piece["lot"].null_count:
-                branches.append(piece[:n_branches])
-            visits = piece[n_branches:]
-            for lot, layout, visitors in zip(visits["lot"], visits["layout"], visits["visitors"]):
-                walker = walker or Walker.of(pa.Table.from_batches(branches))
-                records = np.frombuffer(visitors.as_buffer(), _record_type(layout.as_py()))
-                places, *columns = (records[name] for name in records.dtype.names)
-                sums = np.empty(len(records), answer)
-                sums["place"] = places
-                sums["totals"] = walker.totals(np.array(columns, float).T, *answer["totals"].shape)
-                yield lot.as_py(), host, sums
+        for visits in _gathered(own, branches):
+            walker = walker or Walker.of(pa.Table.from_batches(branches))
+            for (lot, _), sums in zip(visits, _walk_together(walker, visits, answer)):
+                yield lot, host, sums
+
+
+def _gathered(pieces: Iterable[pa.RecordBatch], branches: list) -> Iterator[list[_Visit]]:
+    """A host's visits, enough for one walk at a time. Its branches are put into ``branches``."""
+    gathered, size = [], 0
+    for piece in pieces:
+        if n_branches := piece["lot"].null_count:
+            branches.append(piece[:n_branches])
+        visits = piece[n_branches:]
+        for lot, layout, visitors in zip(visits["lot"], visits["layout"], visits["visitors"]):
+            records = np.frombuffer(visitors.as_buffer(), _record_type(layout.as_py()))
+            gathered.append((lot.as_py(), records))
+            size += len(records)
+            if size >= _ROWS_PER_WALK:
+                yield gathered
+                gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+def _walk_together(walker: Walker, visits: list[_Visit], answer: np.dtype) -> list[np.ndarray]:
+    """The sums for each visit."""
+    bounds = list(accumulate((len(records) for _, records in visits), initial=0))
+    sums = np.empty(bounds[-1], answer)
+    features = np.empty((len(sums), len(visits[0][1].dtype) - 1))
+    for (_, records), (start, end) in zip(visits, pairwise(bounds)):
+        sums["place"][start:end], *columns = (records[name] for name in records.dtype.names)
+        features[start:end] = np.array(columns, float).T
+    sums["totals"] = walker.totals(features, *answer["totals"].shape)
+    return np.split(sums, bounds[1:-1])

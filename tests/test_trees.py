@@ -12,7 +12,7 @@ from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, TASK_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
-from riskframe.trees import boosting_passes, parcels, tallies
+from riskframe.trees import boosting_passes, parcels, tallies, visits
 from riskframe.trees import rule as tree_rule
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
@@ -376,3 +376,21 @@ def test_a_nodes_rows_are_summed_once_for_each_feature_tried(monkeypatch):
     (shape,) = grow_here(ids[:, None] * 1.0, ids // 20, ids % 3 + 1, TreeRule(CRITERIA["shares"]))
     assert list(shape.threshold) == [19.5]
     assert summed == [40]
+
+
+def test_small_parcels_walk_a_bundle_together(monkeypatch):
+    walks, totals = [], Walker.totals
+    monkeypatch.setattr(Walker, "totals", lambda *a: walks.append(len(a[1])) or totals(*a))
+    stump = Shape(np.array([0, LEAF, LEAF]), np.array([50.5]), np.array([1.0, 2.0]), np.zeros(1))
+    bundle = to_table([Branch(0, 0, 0, 0, Path(), stump)]).append_column("host", [[0]])
+    places, lots = np.arange(500, dtype=np.int16), range(100)
+    sent = [np.rec.fromarrays([places, places % 7 + lot]).tobytes() for lot in lots]
+    guests = pa.table({"host": [0] * 100, "lot": lots, "layout": ["hh"] * 100, "visitors": sent})
+    meetings = pa.concat_tables([bundle, guests], promote_options="default").to_batches(7)
+    answer = np.dtype([("place", "i4"), ("totals", "f8", (1,))])
+    answers = list(visits._answers(iter(meetings), answer))
+    assert [lot for lot, _, _ in answers] == list(lots)
+    for lot, _, sums in answers:
+        np.testing.assert_array_equal(sums["place"], places)
+        np.testing.assert_array_equal(sums["totals"][:, 0], 1 + (places % 7 + lot > 50))
+    assert walks == [30_000, 20_000]
