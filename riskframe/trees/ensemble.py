@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.cluster import materialize, stored
+from riskframe.cluster import BROADCAST_BYTES, materialize, stored
 from riskframe.functions.vectors import from_matrix, to_matrix
 from riskframe.operators.joins import size_up
 from riskframe.sources.folders import read_json, write_json
@@ -20,6 +20,8 @@ from riskframe.trees.visits import totals_by_key
 
 # The paths that lead rows to bundles are broadcast in lots of about this size.
 _ROUTER_BYTES = 32 << 20
+# An executor holds a broadcast table once, but each of its Python workers unpacks its own trees.
+_COPIES_PER_EXECUTOR = 4
 
 
 def _broadcast(branches: DataFrame) -> Broadcast:
@@ -49,8 +51,10 @@ class TreeEnsemble:
 
     @cached_property
     def shared_walker(self) -> Broadcast | None:
-        """The trees as a broadcast, if they are measured to be within its limit."""
-        return _broadcast(self.branches) if size_up(self.branches).is_small else None
+        """The trees as a broadcast, if an executor's copies are measured to be within its limit."""
+        n_bytes = size_up(self.branches).n_bytes * _COPIES_PER_EXECUTOR
+        is_small = n_bytes <= BROADCAST_BYTES.of(self.branches.sparkSession)
+        return _broadcast(self.branches) if is_small else None
 
     def with_totals(
         self, rows: DataFrame, keys: Sequence[str], model: Column | None = None

@@ -12,6 +12,7 @@ from riskframe.cluster import BROADCAST_BYTES, ENSEMBLE_ROWS, TASK_ROWS
 from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
+from riskframe.operators.joins import size_up
 from riskframe.trees import boosting_passes, parcels, tallies, visits
 from riskframe.trees import rule as tree_rule
 from riskframe.trees.bins import Bins
@@ -394,3 +395,16 @@ def test_small_parcels_walk_a_bundle_together(monkeypatch):
         np.testing.assert_array_equal(sums["place"], places)
         np.testing.assert_array_equal(sums["totals"][:, 0], 1 + (places % 7 + lot > 50))
     assert walks == [30_000, 20_000]
+
+
+def test_trees_are_broadcast_only_if_every_workers_copy_fits(spark):
+    ids = np.arange(400.0)
+    samples = as_samples(spark, ids[:, None], ids, 1)
+    grown = grow_trees(TrainingSets.of(samples, "target"), [(0, TreeRule(Quantity()))], 512, 400)
+    trees = grown.materialized()
+    n_bytes = size_up(trees.branches).n_bytes
+    for n_copies, is_broadcast in ((4, True), (3, False)):
+        with settings(spark, {BROADCAST_BYTES.setting: n_copies * n_bytes}):
+            own = replace(trees)
+            assert (own.shared_walker is not None) == is_broadcast
+            assert own.with_totals(samples, ["key"]).where("totals[0] = target").count() == 400
