@@ -205,3 +205,15 @@ def test_folds_are_rebalanced_without_their_validation_rows(spark, small_dir, tm
     stored = StoredTable(spark, f"{tmp_path}/train").read()
     assert stored.count() == (rows.outcome == "train").sum()
     assert set(FEATURES) < set(stored.columns)
+
+
+@pytest.mark.parametrize("wanted", [1, 4, 200])
+def test_a_shortlist_ranks_a_small_share_of_a_cell_and_keeps_the_tie_order(wanted, monkeypatch):
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda x, k: ranked.append(x.size) or partition(x, k))
+    points = np.random.default_rng(0).integers(0, 6, (2001, 4)) * 1.0
+    found = _nearest_pairs(points[:100], points, np.full(100, np.inf), wanted)
+    _, point, _ = map(np.concatenate, zip(*found))
+    distances = ((points[:100, None] - points) ** 2).sum(2)
+    np.testing.assert_array_equal(point, distances.argsort(kind="stable")[:, :wanted].ravel())
+    assert sum(ranked) <= distances.size / 10
