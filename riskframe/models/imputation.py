@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.cluster import TASK_ROWS
+from riskframe.cluster import TASK_ROWS, stored
 from riskframe.functions.features import valid_days_employed
 from riskframe.functions.numbers import is_finite
 from riskframe.functions.vectors import assemble
@@ -146,7 +146,8 @@ class AttributeImputer:
 
     def fill(self, applications: DataFrame, key: str) -> DataFrame:
         completed = _without_placeholders(self.occupation.fill(applications, key))
-        return self.employment.fill(completed, key)
+        # In one stage, the two trees would take two Python workers per task, each holding both.
+        return self.employment.fill(stored(completed), key)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.occupation.save(spark, f"{path}/occupation")

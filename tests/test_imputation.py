@@ -11,10 +11,10 @@ from pyspark.ml.tuning import ParamGridBuilder
 
 from riskframe.cluster import BROADCAST_BYTES, TASK_ROWS
 from riskframe.ml_stages import ClipToFences, DeriveFeatures, EncodeRanks, ImputeWithTree
-from riskframe.models.imputation import TreeImputer, attribute_predictors
+from riskframe.models.imputation import AttributeImputer, TreeImputer, attribute_predictors
 from riskframe.models.preprocessing import IMPUTED_FEATURES, PreprocessingOptions, Preprocessor
 from riskframe.plans import features, features_sql, imputation, labelling, labelling_sql
-from riskframe.schema import FEATURES
+from riskframe.schema import ATTRIBUTES, FEATURES
 from riskframe.sources.outputs import Output
 from riskframe.sources.tables import read_table
 from tests.support import assert_same_rows, read_rows, run_sql, settings, write_tables
@@ -170,3 +170,14 @@ def test_features_can_be_dropped_and_age_taken_from_another_column(spark, small_
     options = PreprocessingOptions(age_column="born", dropped=IMPUTED_FEATURES)
     coded = Preprocessor.fit(applications, "row_id", options=options).encode(applications, "row_id")
     assert len(coded.columns) == 14 and coded.select("age").distinct().collect() == [(0,)]
+
+
+def test_the_two_attribute_trees_are_not_applied_in_one_stage(spark):
+    given = {"occupation_type": "if(id = 0, NULL, id % 2)", "days_employed": "if(id = 1, 9, -100)"}
+    columns = (f"{kind}({given.get(c, 'id % 2')}) AS {c}" for c, kind in ATTRIBUTES.items())
+    rows = spark.range(20).selectExpr("id AS row_id", *columns)
+    filled = AttributeImputer.fit(rows, "row_id").fill(rows, "row_id")
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    result = by_row(filled)
+    assert list(result.occupation_type) == ["0", "1"] * 10
+    assert list(result.days_employed) == [-100] * 20
