@@ -23,6 +23,7 @@ from riskframe.schema import FEATURES, LEVELS, PROBABILITIES
 from riskframe.sources.outputs import Output, StoredTable
 from riskframe.sources.tables import read_samples
 from riskframe.trees import boosting_passes
+from riskframe.trees.histograms import BoostingSettings
 from riskframe.trees.training_sets import TrainingSets
 from tests.support import (
     assert_better_than_guessing,
@@ -352,3 +353,37 @@ def test_no_pass_is_spent_on_nodes_too_light_to_split(spark, monkeypatch):
     model = GradientBoosting(n_rounds=1).fit(TrainingSets.of(rows, "target"))
     assert len(passes) == 1
     assert sorted(row.threshold for row in model.trees.branches.collect()) == [[], [5.5], [5.5]]
+
+
+def tangled_rows(spark, n_rows):
+    """Rows whose classes take deep trees to tell apart, and of which some are copies."""
+    features = ", ".join(f"double(pmod(hash(id % 800, {n}), {n}))" for n in (2, 9, 40, 700))
+    rows = spark.range(n_rows).selectExpr("id", f"array({features}) AS features")
+    return TrainingSets.of(rows, F.expr("pmod(hash(id), 3)"))
+
+
+def test_deep_trees_need_no_pass_for_each_level_below_small_nodes(spark, monkeypatch):
+    passes, split_level = [], boosting_passes._split_level
+    monkeypatch.setattr(boosting_passes, "_split_level", lambda *a: passes.append(split_level(*a)))
+    sets = tangled_rows(spark, 900).binned(256)
+    runs = [boosting_passes.Run(0, BoostingSettings(max_depth=12), range(1))]
+    state = boosting_passes.first_state(sets, runs)
+    (grown,) = boosting_passes.boost_across_tasks(state, sets, runs)
+    assert (grown[0].depth, len(passes)) == (12, 2)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {ENSEMBLE_ROWS.setting: 250}, {ENSEMBLE_ROWS.setting: 250} | NO_BROADCAST],
+    ids=["below two levels", "at several depths", "after passes that shuffle"],
+)
+def test_branches_finished_in_tasks_equal_those_grown_in_passes(spark, limits, monkeypatch):
+    deep = GradientBoosting(n_rounds=2, max_depth=7, max_bins=300)
+    drawing = replace(deep, max_depth=8, row_share=0.7, feature_share=0.75, min_split_gain=0.5)
+    fits = [(0, deep), (0, drawing), (0, replace(deep, max_depth=2))]
+    rows = tangled_rows(spark, 900)
+    with settings(spark, limits):
+        finished = GradientBoosting.fit_many(rows, fits).trees.branches.collect()
+    monkeypatch.setattr(boosting_passes, "_SHALLOW_DEPTH", math.inf)
+    in_passes = GradientBoosting.fit_many(rows, fits).trees.branches.collect()
+    assert sorted(finished) == sorted(in_passes)

@@ -13,7 +13,7 @@ from riskframe.functions.draws import poisson, scramble
 from riskframe.functions.vectors import from_matrix
 from riskframe.models.forest import RandomForest
 from riskframe.operators.joins import size_up
-from riskframe.trees import boosting_passes, parcels, tallies, visits
+from riskframe.trees import boosted_branches, boosting_passes, parcels, tallies, visits
 from riskframe.trees import rule as tree_rule
 from riskframe.trees.bins import Bins
 from riskframe.trees.branch_growth import grow_branches
@@ -408,3 +408,30 @@ def test_trees_are_broadcast_only_if_every_workers_copy_fits(spark):
             own = replace(trees)
             assert (own.shared_walker is not None) == is_broadcast
             assert own.with_totals(samples, ["key"]).where("totals[0] = target").count() == 400
+
+
+def test_boosting_counts_only_the_features_that_a_tree_may_use():
+    values, rows = np.tile([0.0, 1.0], 4), np.zeros(10, row_type(4, 8))
+    rows["cells"], rows["copies"] = [0, 2, 4, 6], 1
+    bins = Bins(np.arange(4).repeat(2), values, values)
+    trees = RoundTrees(BoostingSettings(feature_share=0.5), bins, 0)
+    ((nodes, sums),) = boosting_passes._cell_sums(Block.of(rows, np.zeros(30)), trees, False)
+    assert len(sums) == 3 * 2 and trees.may_use[nodes, bins.feature[sums["cell"]]].all()
+
+
+def test_wide_boosted_branches_grow_alike_in_bounded_memory(monkeypatch):
+    draw, values, n_rows = np.random.default_rng(0), np.tile(np.arange(256.0), 4), 6000
+    bins = Bins(np.arange(4).repeat(256), values, values)
+    trees = RoundTrees(BoostingSettings(max_depth=30, min_child_weight=0), bins, 0)
+    cells = draw.integers(256, size=(4, n_rows)) + bins.first_cell[:, None]
+    rows = np.arange(n_rows) % 3, cells, draw.choice([-0.5, 0.5], n_rows) + 0.25j
+    grown, peaks = [], []
+
+    def grow():
+        grown.append(boosted_branches._grow(trees, np.arange(3), *rows))
+
+    for n_nodes in (n_rows, 8):
+        monkeypatch.setattr(boosted_branches, "_CELLS_PER_LEVEL", n_nodes * bins.n_cells)
+        peaks.append(peak_bytes(grow))
+    np.testing.assert_array_equal(*grown)
+    assert len(grown[0]) > 1000 and peaks[1] < peaks[0] / 2
