@@ -1,5 +1,8 @@
 """The tree learner against a naive one, and against itself under other size limits."""
 
+import pickle
+import time
+import timeit
 import tracemalloc
 from dataclasses import replace
 from types import SimpleNamespace
@@ -435,3 +438,15 @@ def test_wide_boosted_branches_grow_alike_in_bounded_memory(monkeypatch):
         peaks.append(peak_bytes(grow))
     np.testing.assert_array_equal(*grown)
     assert len(grown[0]) > 1000 and peaks[1] < peaks[0] / 2
+
+
+def test_tallies_are_pooled_as_fast_once_their_type_has_travelled_with_a_task():
+    counted, nodes = np.ones(100_000, tallies.TALLY), np.zeros(100_000, int)
+    travelled = np.frombuffer(counted.tobytes(), pickle.loads(pickle.dumps(tallies.TALLY)))
+
+    def seconds(records):
+        timer = timeit.Timer(lambda: tallies.pool(nodes, records), timer=time.thread_time)
+        return min(timer.repeat(repeat=7, number=3))
+
+    assert tallies.pool(nodes, travelled)[1].tolist() == [(1, 1, 100_000, 100_000, 100_000)]
+    assert seconds(travelled) < 3 * seconds(counted)

@@ -254,3 +254,14 @@ def test_size_limits_change_no_prediction(spark, small_dir, job):
     for limit in (200, 70):
         with settings(spark, {TASK_ROWS.setting: limit, ENSEMBLE_ROWS.setting: limit}):
             assert_same_rows(job(spark, small_dir), expected, tolerance=0)
+
+
+def test_boosters_on_many_rows_are_searched_in_lots_of_similar_effort(spark, monkeypatch):
+    monkeypatch.setattr(search, "task_slots", lambda spark: 8)
+    fits = [(fold_no, booster) for booster in search.boosting_candidates() for fold_no in range(5)]
+    longest_first = sorted(fits, key=lambda fit: -fit[1].effort)
+    for n_rows, sizes in ((2_000, [100]), (80_000, [25] * 4), (5_000_000, [5] * 20)):
+        sets = TrainingSets(spark.range(0), dict.fromkeys(range(5), n_rows), {}, 15, "")
+        lots = list(search._lots(fits, sets))
+        assert list(map(len, lots)) == sizes
+        assert [fit for lot in lots for fit in lot] == longest_first
